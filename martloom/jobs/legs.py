@@ -27,14 +27,15 @@ def validated_load(
     tickets = read_table(spark, source, "tickets").select("ticket_no", F.lit(True).alias("ticket"))
     flights = read_table(spark, source, "flights").select("flight_id", F.lit(True).alias("flight"))
     legs = airline.Legs(spark, source)
-    counted = legs.stored.groupBy(*expected.names).agg(F.count("*").alias("copies"))
+    flagged = legs.by_ticket(legs.on_flights(legs.stored.select(expected.names), flights, "left"))
+    counted = flagged.groupBy(flagged.columns).agg(F.count("*").alias("copies"))
     reason = (
         F.when(F.isnull("ticket"), "unknown_ticket")
         .when(F.isnull("flight"), "unknown_flight")
         .when(F.isnull("amount") | (F.col("amount") < 0), "bad_amount")
     )
-    matched = legs.of_tickets(legs.on_flights(counted, flights, "left"), tickets, "left")
-    judged = materialize(matched.select(*counted.columns, reason.alias("reason")), "judged_legs")
+    matched = legs.of_tickets(counted, tickets, "left")
+    judged = materialize(matched.select(*expected.names, "copies", reason.alias("reason")), "legs")
 
     accepted = replace_table(judged.where(F.isnull("reason")).drop("reason"), target)
     refused = replace_table(judged.dropna(subset="reason"), quarantine or f"{target}_quarantine")
@@ -56,7 +57,7 @@ def publish_fact_mart(spark: SparkSession, source: Source, target: str | None =
     )
     tickets = read_table(spark, source, "tickets").select("ticket_no", "book_ref", "passenger_id")
     legs = airline.Legs(spark, source)
-    own = legs.once("fare_conditions", "amount")
+    own = legs.by_ticket(legs.repeated("fare_conditions", "amount")).distinct()
     mart = legs.on_flights(legs.of_tickets(own, tickets, "left"), flights, "left")
     return replace_table(
         mart.select(*own.columns, *tickets.columns[1:], *flights.columns[1:]),

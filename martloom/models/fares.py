@@ -22,15 +22,14 @@ _TRAITS = ("fare_conditions", "minutes", "days_ahead")
 _LARGEST_FARE = 1e8
 
 
-def priced_legs(spark: SparkSession, source: Source, flights: DataFrame) -> DataFrame:
+def priced_legs(legs: airline.Legs, flights: DataFrame, booking_dates: DataFrame) -> DataFrame:
     """The legs on ``flights``, each once, with their amount and the traits that set a fare."""
     minutes = divide_truncating(seconds_between("scheduled_departure", "scheduled_arrival"), 60)
     schedule = flights.select("flight_id", "scheduled_departure", minutes.alias("minutes"))
-    legs = airline.Legs(spark, source)
-    scheduled = legs.on_flights(legs.repeated("fare_conditions", "amount"), schedule).distinct()
-    booked = legs.of_tickets(scheduled, ticket_booking_dates(spark, source), "left")
+    scheduled = legs.on_flights(legs.repeated("fare_conditions", "amount"), schedule)
+    booked = legs.of_tickets(legs.by_ticket(scheduled).distinct(), booking_dates, "left")
     ahead = divide_truncating(seconds_between("book_date", "scheduled_departure"), SECONDS_PER_DAY)
-    return booked.withColumn("days_ahead", ahead).select("ticket_no", "flight_id", "amount", *_TRAITS)
+    return booked.withColumn("days_ahead", ahead)
 
 
 def _with_features(legs: DataFrame) -> DataFrame:
@@ -74,7 +73,8 @@ def predict_fares(
     start: dt.date = airline.FORECAST_START,
 ) -> DataFrame:
     """Train on the legs scheduled before ``start``, save the model, and price the later ones."""
-    flights = read_table(spark, source, "flights")
+    flights, legs = read_table(spark, source, "flights"), airline.Legs(spark, source)
+    dates = materialize(ticket_booking_dates(spark, source), "booking_dates")
     past = F.col("scheduled_departure") < instant(start)
-    model = save_and_reload(spark, train(priced_legs(spark, source, flights.where(past))), models)
-    return score(model, priced_legs(spark, source, flights.where(~past)))
+    model = save_and_reload(spark, train(priced_legs(legs, flights.where(past), dates)), models)
+    return score(model, priced_legs(legs, flights.where(~past), dates))

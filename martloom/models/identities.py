@@ -32,73 +32,89 @@ _CLUES = {
 _NAMELESS_CLUE = "email"
 # The clues that are strong enough to join two tickets of which neither has a document.
 _DECISIVE_CLUES = ("name_and_email", "name_and_phone")
+# Relatives of one name share these, so they can't give someone a second ticket in a booking.
+_HOUSEHOLD_CLUES = ("name_and_phone", "name_and_companion")
 _PHONE_DIGITS = 10
 
 
 def _name_words(name: Column) -> Column:
     """A name's words in upper case and sorted, so that case, spacing and word order don't count."""
-    return F.array_sort(F.array_remove(F.split(F.upper(name), r"[^\p{L}\p{N}]+"), ""))
+    return F.sort_array(F.regexp_extract_all(F.upper(name), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def _traits(tickets: DataFrame, placeholder_names: Sequence[str]) -> DataFrame:
     """What is known about each ticket's holder, in comparable form."""
-    words = _name_words(F.col("passenger_name"))
-    pending = F.coalesce(words.isin(*(_name_words(F.lit(n)) for n in placeholder_names)), F.lit(False))
+    words = F.col("words")
+    pending = words.isNotNull() & words.isin([_name_words(F.lit(n)) for n in placeholder_names])
+    name = F.when(~pending & (F.size(words) > 0), F.array_join(words, " "))
+    sounds = F.array(F.soundex(F.get(words, 0)), F.soundex(F.try_element_at(words, F.lit(-1))))
     # A number of nothing but zeros and punctuation is a placeholder.
     is_real = F.col("passenger_id").rlike(r"[\p{L}1-9]")
-    named = ~pending & (F.size(words) > 0)
-    return with_contacts(tickets).select(
+    holders = with_contacts(tickets).withColumn("words", _name_words(F.col("passenger_name")))
+    return holders.select(
         "ticket_no",
         "book_ref",
-        F.when(is_real, F.upper(F.regexp_replace("passenger_id", r"[\s-]", ""))).alias("document"),
-        F.when(named, F.array_join(words, " ")).alias("name"),
-        F.when(named, F.array_join(F.array_sort(F.transform(words, F.soundex)), " ")).alias("sound"),
+        F.when(is_real, F.upper(F.translate("passenger_id", " -", ""))).alias("document"),
+        name.alias("name"),
+        F.when(name.isNotNull(), F.array_join(F.sort_array(sounds), " ")).alias("sound"),
         F.when(~pending, F.col("email")).alias("email"),
         F.right("phone", F.lit(_PHONE_DIGITS)).alias("phone"),
         F.when(F.isnull("email") & F.isnull("phone"), "yes").alias("unreachable"),
     )
 
 
-def _clues(traits: DataFrame) -> DataFrame:
-    """One row per ticket and clue for which it has all the traits."""
-    ends = traits.groupBy("book_ref").agg(F.min("document").alias("low"), F.max("document").alias("high"))
-    companion = F.coalesce(F.nullif("low", "document"), F.nullif("high", "document"))
-    clues = [
-        F.struct(F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), F.array(*parts).alias("parts"))
-        for rank, (kind, parts) in enumerate(_CLUES.items())
-    ]
-    return (
-        lookup(traits, ends, "book_ref")
-        .withColumn("companion", companion)
-        .select("ticket_no", "document", "name", F.explode(F.array(*clues)).alias("clue"))
-        .where(F.forall("clue.parts", F.isnotnull))
+def _with_companion(traits: DataFrame) -> DataFrame:
+    """Add one other document from each ticket's booking: its smallest, or else its largest."""
+    ends = traits.groupBy("book_ref").agg(
+        F.min("document").alias("low"), F.max("document").alias("high")
     )
+    companion = F.coalesce(F.nullif("low", "document"), F.nullif("high", "document"))
+    return lookup(traits, ends, "book_ref").withColumn("companion", companion)
+
 
+def _clues(traits: DataFrame, kinds: Sequence[str] = tuple(_CLUES)) -> DataFrame:
+    """One row per ticket and kind of clue for which it has all the traits."""
 
-def _match_to_documents(clues: DataFrame) -> DataFrame:
+    def clue(kind: str) -> Column:
+        # No trait holds a line break, and a missing trait makes the whole clue null.
+        lines = [part for trait in _CLUES[kind] for part in (F.col(trait), F.lit("\n"))]
+        return F.struct(F.lit(kind).alias("kind"), F.concat(*lines, F.lit(kind)).alias("clue"))
+
+    ranked = F.posexplode(F.array(*map(clue, kinds))).alias("rank", "found")
+    found = traits.select("ticket_no", "book_ref", "document", "name", ranked)
+    return found.select("*", "found.*").drop("found").dropna(subset="clue")
+
+
+def _match_to_documents(traits: DataFrame) -> DataFrame:
     """For tickets without a document, the ``person`` that their strongest clear clue points to."""
+    applies = F.isnull("name") | (F.col("kind") != _NAMELESS_CLUE)
+    asked = materialize(_clues(traits.where(F.isnull("document"))).where(applies), "clues")
+    documented = traits.dropna(subset="document")
     owners = (
-        clues.dropna(subset="document")
+        lookup(_clues(documented), asked.select("clue").distinct(), "clue")
         .groupBy("clue")
         .agg(F.min("document").alias("person"), F.max("document").alias("rival"))
         .where(F.col("person") == F.col("rival"))
     )
-    applies = F.isnull("name") | (F.col("clue.kind") != _NAMELESS_CLUE)
-    best = F.min(F.struct("clue.rank", "clue.kind", "person"))
+    seated = documented.select(
+        "book_ref", F.col("document").alias("person"), F.lit(True).alias("household")
+    )
+    best = F.min(F.struct("rank", "kind", "person"))
     return (
-        lookup(clues.where(F.isnull("document") & applies), owners, "clue")
+        lookup(asked, owners, "clue")
+        .withColumn("household", F.col("kind").isin(*_HOUSEHOLD_CLUES))
+        .join(seated, seated.columns, "left_anti")
         .groupBy("ticket_no")
         .agg(best["person"].alias("person"), best["kind"].alias("kind"))
     )
 
 
-def _group_strangers(clues: DataFrame) -> DataFrame:
+def _group_strangers(traits: DataFrame) -> DataFrame:
     """For tickets that share decisive clues, directly or in a chain, their ``first_ticket``."""
-    decisive = clues.where(F.col("clue.kind").isin(*_DECISIVE_CLUES))
-    firsts = decisive.groupBy("clue").agg(F.min("ticket_no").alias("first"))
-    groups = connected_components(lookup(decisive, firsts, "clue").select("ticket_no", "first"))
-    names = groups.groupBy("component").agg(F.min("node").alias("first_ticket"))
-    return lookup(groups, names, "component").select(F.col("node").alias("ticket_no"), "first_ticket")
+    clues = _clues(traits, _DECISIVE_CLUES).select("ticket_no", "clue")
+    firsts = clues.groupBy("clue").agg(F.min("ticket_no").alias("first"))
+    groups = connected_components(lookup(clues, firsts, "clue").drop("clue"))
+    return groups.drop("size").toDF("ticket_no", "first_ticket")
 
 
 def match_identities(
@@ -106,9 +122,8 @@ def match_identities(
 ) -> DataFrame:
     """Each ticket's ``person_id``, and in ``matched_by`` the evidence for it."""
     traits = materialize(_traits(read_table(spark, source, "tickets"), placeholder_names), "traits")
-    clues = _clues(traits)
-    matches = materialize(_match_to_documents(clues), "matches")
-    strangers = clues.where(F.isnull("document")).join(matches, "ticket_no", "left_anti")
+    matches = materialize(_match_to_documents(_with_companion(traits)), "matches")
+    strangers = traits.where(F.isnull("document")).join(matches, "ticket_no", "left_anti")
     person_id = F.coalesce(
         F.concat(F.lit("document:"), F.coalesce("document", "person")),
         F.concat(F.lit("ticket:"), F.coalesce("first_ticket", "ticket_no")),

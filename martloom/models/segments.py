@@ -41,7 +41,7 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int) -> Da
 
 def passenger_segments(spark: SparkSession, source: Source, segments: int = 5) -> DataFrame:
     """Every passenger's bookings, legs and spending, and the segment that these put them in."""
-    per_ticket = airline.fares_per_ticket(airline.Legs(spark, source).once("amount"))
+    per_ticket = airline.Legs(spark, source).fares_per_ticket()
     activity = totals_per_passenger(
         read_table(spark, source, "tickets"),
         per_ticket,

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from martloom.operators.columns import rename_columns, require_unique_names
-from martloom.operators.skew import lookup
+from martloom.operators.skew import HotKeys, skewed_join
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +27,7 @@ def join_many(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame
         return rename_columns(table, {name: f"{prefix}_{name}" for name in shared})
 
     parts = [prefixed(prefix, table) for prefix, table in tables.items()]
-    joined = reduce(lambda left, right: lookup(left, right, keys, keys_like=parts[0]), parts)
+    hot = HotKeys(parts[0], *keys)
+    joined = reduce(lambda left, right: skewed_join(left, right, keys, hot=hot), parts)
     require_unique_names(joined.columns, "Joining")
     return joined

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.combine import union_all
 from martloom.operators.ordered import OrderedGroups, next_row, with_position
-from martloom.operators.skew import lookup
+from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize, materialize_and_measure
 
 
@@ -64,7 +64,7 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     steps = links.toDF("b", "onward")
     levels = [links]
     while size:
-        stepped = lookup(levels[-1], steps, "b").select("a", F.col("onward").alias("b"))
+        stepped = skewed_join(levels[-1], steps, "b").select("a", F.col("onward").alias("b"))
         fresh = stepped.where(F.col("a") != F.col("b")).withColumn("known", F.lit(False))
         known = union_all(levels[-2:]).withColumn("known", F.lit(True))
         reached = fresh.union(known).groupBy("a", "b").agg(F.bool_or("known").alias("known"))
@@ -77,7 +77,7 @@ def hop_distances(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node with an edge to another. The label is one of the members.
+    """For each ``node`` with an edge to another, its component's ``first`` node and ``size``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
     its neighbourhood with the smallest hash. A fixed share of the nodes goes in each iteration
@@ -97,16 +97,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = _both_ways(remaining).groupBy(F.col("a").alias("node")).agg(chosen)
         merges.append(materialize(merge, "merges"))
         half_moved = lookup(remaining, merges[-1].toDF("a", "new_a"), "a")
-        moved = lookup(half_moved, merges[-1].toDF("b", "new_b"), "b", keys_like=remaining)
+        moved = lookup(half_moved, merges[-1].toDF("b", "new_b"), "b", hot=HotKeys(remaining, "b"))
         remaining, size = simple(moved.select("new_a", "new_b"))
         if not size:
             break
 
+    # Going back, each iteration's nodes take the label that their merged node ended up with.
     labels = merges.pop()
     for merge in reversed(merges):
         later = lookup(merge, labels.toDF("component", "final"), "component", "left")
         labels = later.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+    labels = materialize(labels, "components")
+    summaries = labels.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
+    return lookup(labels, summaries, "component").drop("component")
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:

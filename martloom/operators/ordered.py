@@ -11,13 +11,23 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from martloom.operators.skew import hot_key_test
+from martloom.operators.sizes import is_small
+from martloom.operators.skew import HotKeys
 from martloom.scratch import materialize
 
 _SLICE = "__slice"
 _SERIAL = "__serial"
 _PIECE = "__piece"
 _CARRIED = "__carried"
+_LEAD = "__lead"
+
+
+def sort_lead(*keys: str) -> Column:
+    """A column to group by ahead of ``keys`` wherever Spark groups by sorting.
+
+    Spark's sort is fast only while the first eight bytes differ, and serial ids share those.
+    """
+    return F.xxhash64(*keys)
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -103,33 +113,29 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        *,
-        keys_like: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
     ) -> Self:
-        """Group ``rows``. Hot keys are looked for in ``keys_like`` if that is cheaper to read."""
-        is_hot = hot_key_test(rows if keys_like is None else keys_like, keys)
-        if is_hot is None:
-            return cls(keys, order, rows, None)
-        stored = materialize(rows, "groups")
-        hot = _sliced(stored.where(is_hot), [*keys, *order]).drop(_SERIAL)
-        return cls(keys, order, stored.where(~is_hot), hot)
+        """Group ``rows``. Passing the ``hot`` keys of their source saves a pass if there are none."""
+        ordinary, sliced = rows, None
+        if not is_small(rows) and (hot is None or hot):
+            ordinary = stored = materialize(rows, "groups")
+            if hot := HotKeys(stored, *keys):
+                ordinary = stored.where(~hot.contains())
+                sliced = _sliced(stored.where(hot.contains()), [*keys, *order]).drop(_SERIAL)
+        clustered = ordinary.repartition(*keys).withColumn(_LEAD, sort_lead(*keys))
+        return cls(keys, order, clustered, sliced)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan. A later call can build on the columns of an earlier one."""
-        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        group = Window.partitionBy(_LEAD, *self.keys).orderBy(*self.order)
         columns = {name: scan.over(scan.value, group) for name, scan in scans.items()}
         hot = None if self.hot is None else self._scan_slices(scans)
         return replace(self, ordinary=self.ordinary.withColumns(columns), hot=hot)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.hot is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.hot.drop(_SLICE))
+        ordinary = self.ordinary.drop(_LEAD)
+        return ordinary if self.hot is None else ordinary.unionByName(self.hot.drop(_SLICE))
 
     def _scan_slices(self, scans: dict[str, Scan]) -> DataFrame:
         piece = F.struct(*self.keys, _SLICE).alias(_PIECE)

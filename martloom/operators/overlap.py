@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.skew import lookup
+from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize
 
 
@@ -18,10 +18,12 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     lost, while a huge group pairs up only those of its members who are in a still larger one.
     The one shared group that may have been set aside is then looked up for each pair found.
     """
-    distinct = memberships.toDF("group", "member").dropna().distinct()
+    memberships = memberships.toDF("group", "member").dropna()
+    distinct = memberships.distinct()
     sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(distinct, sizes, "group", keys_like=memberships.toDF("group", "member"))
-    ranked = materialize(sized.select("member", F.struct("size", "group").alias("group")), "members")
+    sized = lookup(distinct, sizes, "group", hot=HotKeys(memberships, "group"))
+    # Groups are ranked by size and then by name, so that all members agree on which is larger.
+    ranked = materialize(sized.select("member", F.struct("size", "group").alias("group")), "ranked")
     members = (
         ranked.groupBy("member")
         .agg(F.count("*").alias("groups"), F.max("group").alias("largest"))
@@ -30,10 +32,11 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     prefixes = (
         lookup(ranked.where(F.col("group.size") > 1), members, "member")
         .where(F.col("group") != F.col("largest"))
-        .select("group", F.struct("member", "groups", "largest"))
+        .select("group.group", F.struct("member", "groups", "largest"))
     )
+    hot = HotKeys(ranked.select("group.group"), "group")
     met = (
-        lookup(prefixes.toDF("group", "a"), prefixes.toDF("group", "b"), "group")
+        skewed_join(prefixes.toDF("group", "a"), prefixes.toDF("group", "b"), "group", hot=hot)
         .where(F.col("a.member") < F.col("b.member"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("meetings"))
@@ -47,7 +50,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
         }
     )
     return (
-        probes.join(ranked.withColumn("found", F.lit(1)), ["group", "member"], "left")
+        probes.join(ranked.withColumn("found", F.lit(1)), ["member", "group"], "left")
         .select(
             F.col("a.member").alias("a"),
             F.col("b.member").alias("b"),

@@ -68,3 +68,17 @@ def key_coverage(children: DataFrame, parents: DataFrame, key: str) -> DataFrame
         sum_or_zero(F.when(above == 0, below)).alias("orphans"),
         sum_or_zero(F.when(below == 0, above)).alias("childless"),
     )
+
+
+def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
+    """The non-null values that fill at least ``share`` of a column, as ``(value, occurrences)``.
+
+    One pass with a summary of ``1 / share`` counters names the candidates, and a second counts
+    just those. The result is exact, and the other values are never shuffled.
+    """
+    values = rows.select(column(name).alias("value")).dropna()
+    candidates = values.stat.freqItems(["value"], share).first()[0]
+    candidate = F.when(F.col("value").isin(candidates), F.col("value"))
+    counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("occurrences"))
+    total = values.agg(F.count("*")).scalar()
+    return counts.dropna().where(F.col("occurrences") / total >= share)

@@ -1,91 +1,107 @@
 """Finding keys that hold a large share of the rows, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.sizes import hash_side, is_broadcastable, is_small
 from martloom.session import shuffle_partitions
 
-# Keys below this share are never treated as hot, which bounds the list to 1,000 keys.
+# Less than this share is never treated as hot, which bounds what is collected to 1,000 rows.
 _SMALLEST_HOT_SHARE = 0.001
+_BUCKETS_PER_PARTITION = 32
 _SALT = "__salt"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``.
+class HotKeys:
+    """The keys of a table that would each fill half a shuffle partition or more.
 
-    Only file and table statistics are consulted. An input of unknown size is not small.
+    They are found when first asked for, by counting the rows in hash buckets of the key. That
+    reads the key once and shuffles only the counts. The few ordinary keys that share a bucket
+    with a hot one are treated as hot too, which changes no result. A small table has no hot keys.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
 
-
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
-    """The non-null values that fill at least ``share`` of a column, as ``(value, occurrences)``.
-
-    One pass with a summary of ``1 / share`` counters names the candidates, and a second counts
-    just those. The result is exact, and the other values are never shuffled.
-    """
-    values = rows.select(value.alias("value")).where(F.col("value").isNotNull())
-    candidates = values.stat.freqItems(["value"], share).first()[0]
-    candidate = F.when(F.col("value").isin(candidates), F.col("value"))
-    counts = values.groupBy(candidate.alias("value")).agg(F.count("*").alias("occurrences"))
-    total = counts.agg(F.sum("occurrences")).scalar()
-    return counts.where(F.col("value").isNotNull() & (F.col("occurrences") >= total * share))
-
-
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys that would fill half a shuffle partition alone, or None."""
-    if rows.isStreaming or is_small(rows):
-        return None
-    share = max(_SMALLEST_HOT_SHARE, 0.5 / shuffle_partitions(rows.sparkSession))
-    key_hash = F.xxhash64(*keys)
-    hot = [row.value for row in frequent_values(rows, key_hash, share).collect()]
-    return key_hash.isin(hot) if hot else None
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._rows = rows
+        self._partitions = shuffle_partitions(rows.sparkSession)
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_PARTITION * self._partitions))
+
+    @cached_property
+    def _shares(self) -> dict[int, float]:
+        if self._rows.isStreaming or is_small(self._rows):
+            return {}
+        counts = self._rows.groupBy(self._bucket.alias("bucket")).count()
+        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        hot = counts.select("bucket", share.alias("share")).where(
+            F.col("share") >= max(_SMALLEST_HOT_SHARE, 0.5 / self._partitions)
+        )
+        return dict(hot.collect())
+
+    def __bool__(self) -> bool:
+        return bool(self._shares)
+
+    def contains(self) -> Column:
+        """Whether a row's key is hot, in any table that has key columns of the same types."""
+        return self._bucket.isin(list(self._shares))
+
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key must be cut for each to be a quarter of a partition."""
+        entries = (
+            f"{bucket}L, {math.ceil(4 * share * self._partitions)}"
+            for bucket, share in self._shares.items()
+        )
+        return F.when(self.contains(), F.expr(f"map({', '.join(entries)})")[self._bucket]).otherwise(1)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: Column, how: str = "inner"
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], pieces: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join with the facts of hot keys spread over all partitions and their matches copied to each.
+    """Join with each key's facts cut into ``pieces``, and its rows of ``other`` copied to each.
 
     The salt depends on a row's content and never on row order, so a task that runs again after
     an executor is lost sends each row where it went the first time.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A salted join can't keep unmatched dimension rows, as {how!r} asks")
+        raise ValueError(f"A salted join can't keep the unmatched rows of both sides: {how!r}")
     for key in keys:
-        if facts.schema[key].dataType != dimension.schema[key].dataType:
+        if facts.schema[key].simpleString() != other.schema[key].simpleString():
             raise TypeError(f"The join key {key!r} must have one type on both sides")
-    salts = shuffle_partitions(facts.sparkSession)
     # The input partition is hashed too, so that identical copies of a row are also spread.
-    spread = F.pmod(F.hash(F.spark_partition_id(), "*"), F.lit(salts))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))
-    copied = dimension.withColumn(_SALT, F.explode(copies))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
+    copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def lookup(
+def skewed_join(
     facts: DataFrame,
-    dimension: DataFrame,
+    other: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    *,
-    keys_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension when any one key may hold a large share of the facts.
+    """A join in which any one key may hold a large share of the facts.
 
-    A small dimension is left for Spark to broadcast. Beyond that size the facts' hot keys are
-    found and salted. Finding them reads the keys twice, so if ``facts`` is costly to compute, pass
-    the stored table that its keys come from as ``keys_like``.
+    If ``other`` is small, Spark broadcasts it and nothing is shuffled. Otherwise the facts' hot
+    keys are salted. Where ``facts`` is costly to compute, pass the ``hot`` keys of the stored
+    table that it comes from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_small(dimension):
-        is_hot = hot_key_test(facts if keys_like is None else keys_like, keys)
-        if is_hot is not None:
-            return salted_join(facts, dimension, keys, is_hot, how)
-    return facts.join(dimension, keys, how)
+    if not is_broadcastable(other):
+        hot = HotKeys(facts, *keys) if hot is None else hot
+        if hot:
+            return salted_join(facts, other, keys, hot.pieces(), how)
+    return facts.join(other, keys, how)
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """A ``skewed_join`` to a table that has at most one row per key."""
+    return skewed_join(facts, hash_side(dimension), on, how, hot)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.text import delimited
 from martloom.functions.times import seconds_between, utc_day
-from martloom.operators.skew import lookup
+from martloom.operators.skew import HotKeys, lookup
 from martloom.sources.tables import Source, read_table
 
 AIRLINE_TABLES = ("bookings", "tickets", "ticket_flights", "flights", "airports", "aircrafts")
@@ -92,6 +92,8 @@ class Legs:
 
     def __init__(self, spark: SparkSession, source: Source):
         self.stored = read_table(spark, source, "ticket_flights")
+        self.hot_flights = HotKeys(self.stored, "flight_id")
+        self.hot_tickets = HotKeys(self.stored, "ticket_no")
 
     def repeated(self, *columns: str) -> DataFrame:
         """Every stored row, with its key and these columns. A leg loaded twice comes twice."""
@@ -101,13 +103,22 @@ class Legs:
         """Every leg once, with its key and these columns."""
         return self.repeated(*columns).distinct()
 
+    def by_ticket(self, legs: DataFrame) -> DataFrame:
+        """Shuffle rows by ticket once for all following steps, unless a hot ticket rules it out."""
+        return legs if self.hot_tickets else legs.repartition("ticket_no")
+
     def on_flights(self, legs: DataFrame, flights: DataFrame, how: str = "inner") -> DataFrame:
         """Give rows made from these legs the columns of ``flights``."""
-        return lookup(legs, flights, "flight_id", how, keys_like=self.stored)
+        return lookup(legs, flights, "flight_id", how, self.hot_flights)
 
     def of_tickets(self, legs: DataFrame, tickets: DataFrame, how: str = "inner") -> DataFrame:
         """Give rows made from these legs the columns of ``tickets``."""
-        return lookup(legs, tickets, "ticket_no", how, keys_like=self.stored)
+        return lookup(legs, tickets, "ticket_no", how, self.hot_tickets)
+
+    def fares_per_ticket(self) -> DataFrame:
+        """Each ticket's different ``legs`` and the sum of their ``fares``, on any flights."""
+        tickets = self.by_ticket(self.repeated("amount")).distinct().groupBy("ticket_no")
+        return tickets.agg(F.count("*").alias("legs"), F.sum("amount").alias("fares"))
 
 
 def sales_per_flight(legs: DataFrame) -> DataFrame:
@@ -124,8 +135,3 @@ def totals_per_ticket(legs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("payable"), F.col("amount"))).alias("spent"),
         F.sum("flown_seconds").alias("flown_seconds"),
     )
-
-
-def fares_per_ticket(legs: DataFrame) -> DataFrame:
-    """Each ticket's ``legs`` and the sum of their ``fares``, whatever became of the flights."""
-    return legs.groupBy("ticket_no").agg(F.count("*").alias("legs"), F.sum("amount").alias("fares"))

@@ -79,12 +79,12 @@ def register_vs_service(spark: SparkSession, source: Source) -> DataFrame:
 
 def status_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's runs of equal status over repeated fetches, with the period of each run."""
-    log = responses.read_responses(spark, source, ["req"])
-    seen = _statuses(log.where(responses.usable())).distinct()
+    usable = responses.read_responses(spark, source, ["req"]).where(responses.usable())
+    seen = _statuses(usable).distinct()
     previous = F.col("previous")
     starts_run = (previous.isNull() | ~previous["status"].eqNullSafe(F.col("status"))).cast("int")
     fetches = (
-        OrderedGroups.of(seen, ["inn"], responses.FETCH_ORDER, keys_like=log)
+        OrderedGroups.of(seen, ["inn"], responses.FETCH_ORDER)
         .scan(previous=previous_row("status"), next=next_row("fetched_at"))
         .scan(earlier_runs=sum_before(starts_run))
     )

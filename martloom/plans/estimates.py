@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from martloom.functions.times import utc_day
 from martloom.operators.combine import union_all
-from martloom.operators.skew import frequent_values
+from martloom.operators.profile import frequent_values
 from martloom.plans import airline
 from martloom.plans.report import measures
+from martloom.scratch import materialize
+from martloom.session import session_settings
 from martloom.sources.tables import Source, read_table
 
 # 2**14 registers: a standard error of 0.8% in a sketch of at most 16 KB.
 _SKETCH_BITS = 14
 # A quantile's rank is off by at most this fraction of its group.
 _RANK_ERROR = 0.001
+_SKETCHES_PER_TASK = 4096
 
 KEY_COLUMNS = ("ticket_flights.flight_id", "tickets.passenger_id", "flights.departure_airport")
 
@@ -23,6 +26,16 @@ def _passenger_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("passenger_id"), _SKETCH_BITS)
 
 
+def _summarised(groups: DataFrame) -> DataFrame:
+    """Run an aggregation of sketches without the sort that Spark starts beyond 128 groups.
+
+    That guard is meant for aggregates of unbounded size, which sketches are not.
+    """
+    limit = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_PER_TASK)}
+    with session_settings(groups.sparkSession, limit):
+        return materialize(groups, "estimates")
+
+
 def _passenger_legs(spark: SparkSession, source: Source, flights: DataFrame) -> DataFrame:
     """The stored legs of known passengers on ``flights``."""
     tickets = read_table(spark, source, "tickets").select("ticket_no", "passenger_id").dropna()
@@ -35,7 +48,7 @@ def route_passengers(spark: SparkSession, source: Source) -> DataFrame:
     flights = read_table(spark, source, "flights").select("flight_id", *airline.ROUTE)
     passengers = F.hll_sketch_estimate(_passenger_sketch())
     routes = _passenger_legs(spark, source, flights).groupBy(*airline.ROUTE)
-    return routes.agg(F.count("*").alias("legs"), passengers.alias("passengers"))
+    return _summarised(routes.agg(F.count("*").alias("legs"), passengers.alias("passengers")))
 
 
 def daily_passenger_sketches(spark: SparkSession, source: Source) -> DataFrame:
@@ -69,7 +82,7 @@ def fare_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     fares = legs.stored.select("flight_id", "fare_conditions", "amount").dropna(subset="amount")
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("amount", [p / 100 for p in percents], int(1 / _RANK_ERROR))
-    return (
+    return _summarised(
         legs.on_flights(fares, flights)
         .groupBy("departure_airport", "fare_conditions")
         .agg(
@@ -84,7 +97,7 @@ def hot_keys(spark: SparkSession, source: Source, share: float = 0.01) -> DataFr
 
     def frequent_in(qualified: str) -> DataFrame:
         table, name = qualified.split(".")
-        return frequent_values(read_table(spark, source, table), F.col(name), share).select(
+        return frequent_values(read_table(spark, source, table), name, share).select(
             F.lit(qualified).alias("column_name"),
             F.col("value").cast("string"),
             F.col("occurrences").alias("estimate"),

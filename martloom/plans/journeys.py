@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.numbers import MONEY_TOTAL
 from martloom.functions.times import micros, micros_between
-from martloom.operators.ordered import OrderedGroups, previous_row
+from martloom.operators.ordered import OrderedGroups, previous_row, sort_lead
 from martloom.plans import airline
 from martloom.plans.report import measures
 from martloom.sources.tables import Source, read_table
@@ -18,18 +19,19 @@ _LEG_ORDER = ("scheduled_departure", "flight_id")
 
 
 def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
-    """Each ticket's legs on known flights as one route, with its ends, gaps and price."""
+    """Each ticket's legs on known flights as one route, with its ends, gaps and price.
+
+    The route is one value, so a ticket's different flights must meet in one task. Repeats of a leg
+    are dropped before the shuffle.
+    """
     flights = read_table(spark, source, "flights").select(
         *_LEG_ORDER, "scheduled_arrival", *airline.ROUTE
     )
     legs = airline.Legs(spark, source)
     journeys = (
-        legs.on_flights(legs.once("amount"), flights)
-        .groupBy("ticket_no")
-        .agg(
-            F.sort_array(F.collect_list(F.struct(*flights.columns))).alias("journey"),
-            F.sum("amount").alias("amount"),
-        )
+        legs.on_flights(legs.repeated("amount"), flights)
+        .groupBy(sort_lead("ticket_no"), "ticket_no")
+        .agg(F.sort_array(F.collect_set(F.struct(*flights.columns, "amount"))).alias("journey"))
     )
     journey = F.col("journey")
     first, last = F.element_at(journey, 1), F.element_at(journey, -1)
@@ -37,6 +39,11 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     breaks = F.filter(
         journey, lambda leg, n: leg["departure_airport"] != F.get(journey, n - 1)["arrival_airport"]
     )
+    amount = F.aggregate(
+        journey["amount"],
+        F.lit(None).cast(MONEY_TOTAL),
+        lambda total, fare: F.coalesce(total + fare, total, fare).cast(MONEY_TOTAL),
+    )
     return journeys.select(
         "ticket_no",
         F.size(journey).alias("legs"),
@@ -45,7 +52,7 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
         last["scheduled_arrival"].alias("last_arrival"),
         F.size(breaks).alias("breaks"),
         (last["arrival_airport"] == first["departure_airport"]).alias("round_trip"),
-        "amount",
+        amount.alias("amount"),
     )
 
 
@@ -58,12 +65,18 @@ def _connections(spark: SparkSession, source: Source, *columns: str) -> DataFram
         *_LEG_ORDER, "scheduled_arrival", *airline.ROUTE, *columns
     )
     legs = airline.Legs(spark, source)
-    journeys = OrderedGroups.of(
-        legs.on_flights(legs.once(), flights), ["ticket_no"], _LEG_ORDER, keys_like=legs.stored
-    ).scan(inbound=previous_row("scheduled_arrival", *airline.ROUTE, *columns))
-    same_airport = F.col("inbound.arrival_airport") == F.col("departure_airport")
+    # Repeats of a leg end up next to each other, so they need a shuffle of their own only if
+    # they are many enough to make a ticket hot.
+    flown = legs.on_flights(legs.once() if legs.hot_tickets else legs.repeated(), flights)
+    journeys = OrderedGroups.of(flown, ["ticket_no"], _LEG_ORDER, legs.hot_tickets)
     layover = micros_between("inbound.scheduled_arrival", "scheduled_departure")
-    return journeys.rows().where(same_airport & layover.between(0, micros(LONGEST_LAYOVER)))
+    return (
+        journeys.scan(inbound=previous_row(*flights.columns))
+        .rows()
+        .where(F.col("inbound.flight_id") != F.col("flight_id"))
+        .where(F.col("inbound.arrival_airport") == F.col("departure_airport"))
+        .where(layover.between(0, micros(LONGEST_LAYOVER)))
+    )
 
 
 def missed_connections(spark: SparkSession, source: Source) -> DataFrame:

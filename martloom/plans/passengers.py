@@ -11,6 +11,7 @@ from martloom.functions.times import format_duration
 from martloom.operators.graphs import connected_components
 from martloom.operators.ordered import OrderedGroups, max_before, next_row, with_position
 from martloom.operators.overlap import repeated_pairs
+from martloom.operators.sizes import hash_side
 from martloom.operators.skew import lookup
 from martloom.plans import airline
 from martloom.plans.report import measures
@@ -20,7 +21,7 @@ from martloom.sources.tables import Source, read_table
 def totals_per_passenger(tickets: DataFrame, per_ticket: DataFrame, *totals: Column) -> DataFrame:
     """Each known passenger's ``bookings``, and ``totals`` over their tickets' figures."""
     return (
-        tickets.where(F.col("passenger_id").isNotNull())
+        hash_side(tickets.select("ticket_no", "book_ref", "passenger_id").dropna())
         .join(per_ticket, "ticket_no", "left")
         .groupBy("passenger_id")
         .agg(F.count_distinct("book_ref").alias("bookings"), *totals)
@@ -38,10 +39,10 @@ def passenger_totals(spark: SparkSession, source: Source) -> DataFrame:
         airline.plausible_flown_seconds().alias("flown_seconds"),
     )
     legs = airline.Legs(spark, source)
-    per_ticket = airline.totals_per_ticket(legs.on_flights(legs.once("amount"), flights, "left"))
+    flown = legs.by_ticket(legs.on_flights(legs.repeated("amount"), flights, "left")).distinct()
     totals = totals_per_passenger(
         read_table(spark, source, "tickets"),
-        per_ticket,
+        airline.totals_per_ticket(flown),
         F.count("*").alias("tickets"),
         sum_or_zero("legs").alias("legs"),
         money_total("spent").alias("spent"),
@@ -117,14 +118,11 @@ def co_traveller_groups(spark: SparkSession, source: Source) -> DataFrame:
     # Linking everyone to one member connects a booking as well as linking all its pairs would.
     firsts = members.groupBy("book_ref").agg(F.min("passenger_id").alias("first"))
     links = lookup(members, firsts, "book_ref").select("passenger_id", "first")
-    components = connected_components(links).toDF("passenger_id", "component")
-    groups = components.groupBy("component").agg(
-        F.min("passenger_id").alias("group_id"), F.count("*").alias("group_size")
-    )
+    groups = connected_components(links).toDF("passenger_id", "group_id", "group_size")
     return (
         members.select("passenger_id")
         .distinct()
-        .join(lookup(components, groups, "component"), "passenger_id", "left")
+        .join(groups, "passenger_id", "left")
         .select(
             "passenger_id",
             F.coalesce("group_id", "passenger_id").alias("group_id"),

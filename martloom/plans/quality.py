@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from martloom.functions.numbers import MONEY_TOTAL, sum_or_zero
 from martloom.operators.combine import union_all
 from martloom.operators.profile import key_coverage
+from martloom.operators.sizes import hash_side
 from martloom.operators.snapshots import diff_snapshots
 from martloom.plans import airline
 from martloom.sources.tables import Source, read_table
@@ -66,9 +67,9 @@ def integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def booking_total_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings whose recorded total is missing or is not the sum of their legs' fares."""
-    per_ticket = airline.fares_per_ticket(airline.Legs(spark, source).once("amount"))
+    per_ticket = airline.Legs(spark, source).fares_per_ticket()
     per_booking = (
-        read_table(spark, source, "tickets")
+        hash_side(read_table(spark, source, "tickets").select("ticket_no", "book_ref"))
         .join(per_ticket, "ticket_no")
         .groupBy("book_ref")
         .agg(F.sum("legs").alias("legs"), F.sum("fares").alias("fares"))

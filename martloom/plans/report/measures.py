@@ -15,6 +15,7 @@ from martloom.functions.numbers import divide_truncating
 from martloom.functions.times import format_duration, seconds_between, utc_day, within
 from martloom.operators.graphs import missing_pairs, undirected
 from martloom.operators.ranking import extreme_rows
+from martloom.operators.sizes import hash_side
 from martloom.operators.skew import lookup
 from martloom.plans import airline
 from martloom.sources.tables import Source, read_table
@@ -117,7 +118,8 @@ def ticket_leg_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket that has legs, with its booking, its passenger and the number of legs."""
     legs = read_table(spark, source, "ticket_flights")
     tickets = read_table(spark, source, "tickets").select("ticket_no", "book_ref", "passenger_id")
-    return tickets.join(legs.groupBy("ticket_no").agg(F.count("*").alias("legs")), "ticket_no")
+    counts = legs.groupBy("ticket_no").agg(F.count("*").alias("legs"))
+    return hash_side(tickets).join(counts, "ticket_no")
 
 
 @shareable
@@ -134,7 +136,7 @@ def ticket_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
     legs = airline.Legs(spark, source)
     totals = airline.totals_per_ticket(legs.on_flights(legs.repeated("amount"), flights, "left"))
-    return read_table(spark, source, "tickets").join(totals, "ticket_no")
+    return hash_side(read_table(spark, source, "tickets")).join(totals, "ticket_no")
 
 
 def identity_totals(spark: SparkSession, source: Source, measure: str) -> DataFrame:

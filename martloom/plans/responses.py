@@ -16,6 +16,7 @@ from martloom.operators import nested
 from martloom.operators.json_schema import infer_paths
 from martloom.operators.ranking import latest_per_key
 from martloom.operators.skew import lookup
+from martloom.scratch import materialize
 from martloom.sources.tables import Source, read_table
 
 ENDPOINTS = ("req", "contacts", "buh", "analytics", "egrDetails")
@@ -115,7 +116,7 @@ def field_drift(spark: SparkSession, source: Source) -> DataFrame:
     Bodies are reduced to their layouts before the shuffle, and only the few different layouts
     are taken apart into fields.
     """
-    layouts = (
+    layouts = materialize(
         read_responses(spark, source)
         .where(usable())
         .select("endpoint", *FETCH_ORDER, field_kinds(F.col("body")).alias("layouts"))
@@ -126,7 +127,8 @@ def field_drift(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("documents"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
-        )
+        ),
+        "layouts",
     )
     backwards = F.reverse("layout")
     last_of_each_key = F.filter(

@@ -23,10 +23,10 @@ def booking_curve(spark: SparkSession, source: Source) -> DataFrame:
     """How each fare class's sales build up over the days before departure."""
     flights = read_table(spark, source, "flights").select("flight_id", "scheduled_departure")
     legs = airline.Legs(spark, source)
-    scheduled = legs.on_flights(legs.once("fare_conditions", "amount"), flights)
+    scheduled = legs.on_flights(legs.repeated("fare_conditions", "amount"), flights)
     days_ahead = F.datediff(utc_day("scheduled_departure"), utc_day("book_date"))
     daily = (
-        legs.of_tickets(scheduled, ticket_booking_dates(spark, source))
+        legs.of_tickets(legs.by_ticket(scheduled).distinct(), ticket_booking_dates(spark, source))
         .groupBy("fare_conditions", days_ahead.alias("days_ahead"))
         .agg(F.count("*").alias("legs"), money_total("amount").alias("revenue"))
     )
@@ -60,7 +60,7 @@ def flight_load_factor(spark: SparkSession, source: Source) -> DataFrame:
             sum_or_zero(F.when(F.col("fare_conditions").isNotNull(), excess)).alias("oversold"),
         )
     )
-    return lookup(per_flight, capacity, "aircraft_code", "left", keys_like=flights).select(
+    return lookup(per_flight, capacity, "aircraft_code", "left").select(
         "flight_id",
         F.zeroifnull("seats").alias("seats"),
         "legs",

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.text import quoted
-from martloom.operators.skew import is_small
+from martloom.operators.sizes import is_small
 from martloom.scratch import scratch_path, unique_name
 
 # How staging tables are stored as ORC: Snappy, with row indexes, encoded for speed, no trash copy.

@@ -17,6 +17,7 @@ from martloom.plans import airline
 from martloom.streaming.outputs import Output, append_rows, upsert_rows
 
 _LEG_KEY = ["ticket_no", "flight_id"]
+_HOT_TICKET_PIECES = 1024
 
 
 def land_flights(flights: DataFrame, output: Output) -> StreamingQuery:
@@ -66,7 +67,8 @@ def match_ticket_legs(
     holders = tickets.select("ticket_no", "book_ref", "passenger_id")
     fresh = legs.select(*_LEG_KEY, "amount").dropDuplicates(_LEG_KEY)
     if hot_tickets:
-        matched = salted_join(fresh, holders, ["ticket_no"], F.col("ticket_no").isin(*hot_tickets))
+        pieces = F.when(F.col("ticket_no").isin(*hot_tickets), _HOT_TICKET_PIECES).otherwise(1)
+        matched = salted_join(fresh, holders, ["ticket_no"], pieces)
     else:
         matched = fresh.join(holders, "ticket_no")
     return append_rows(matched.select(*_LEG_KEY, "book_ref", "passenger_id", "amount"), output)
