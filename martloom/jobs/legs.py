@@ -8,7 +8,7 @@ from martloom.operators.columns import require_columns
 from martloom.plans import airline, estimates
 from martloom.plans.report.measures import dated_flights
 from martloom.scratch import materialize
-from martloom.sinks.tables import replace_table, scratch_table
+from martloom.sinks.tables import replace_table, replace_tables, scratch_table
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.tables import Source, read_as_stored, read_table
 
@@ -37,8 +37,11 @@ def validated_load(
     matched = legs.of_tickets(counted, tickets, "left")
     judged = materialize(matched.select(*expected.names, "copies", reason.alias("reason")), "legs")
 
-    accepted = replace_table(judged.where(F.isnull("reason")).drop("reason"), target)
-    refused = replace_table(judged.dropna(subset="reason"), quarantine or f"{target}_quarantine")
+    parts = {
+        target: judged.where(F.isnull("reason")).drop("reason"),
+        quarantine or f"{target}_quarantine": judged.where(F.isnotnull("reason")),
+    }
+    accepted, refused = replace_tables(spark, parts)
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 

@@ -17,13 +17,21 @@ from martloom.plans import responses
 from martloom.plans.dossiers import pending_requests
 from martloom.plans.responses import DOCUMENT_KEYS
 from martloom.scratch import materialize
-from martloom.sinks.tables import append_to_table, replace_table, scratch_database, scratch_table
+from martloom.sinks.tables import (
+    append_to_table,
+    replace_table,
+    replace_tables,
+    scratch_database,
+    scratch_table,
+)
 from martloom.sources.http import Service, fetch
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.tables import Source, read_table
 
 CORRUPT_RECORD = "corrupt_record"
 
+_FLAT_SUMMARY = "endpoint string, documents bigint, flat_rows bigint, flat_columns string"
+
 
 def fetch_pending(
     spark: SparkSession,
@@ -74,8 +82,8 @@ def quarantine_responses(
         "judged_responses",
     )
     sound = F.col("verdict") == "ok"
-    accepted = replace_table(judged.where(sound), target)
-    refused = replace_table(judged.where(~sound), quarantine or f"{target}_quarantine")
+    parts = {target: judged.where(sound), quarantine or f"{target}_quarantine": judged.where(~sound)}
+    accepted, refused = replace_tables(spark, parts)
     return accepted.union(refused).select("response_id", "endpoint", "inn", "verdict", "documents")
 
 
@@ -88,6 +96,10 @@ def _stored_bodies(chosen: DataFrame) -> DataFrame:
     return materialize(chosen.select("endpoint", "body", count), "bodies")
 
 
+def _documents(bodies: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
+    return responses.documents(bodies.where(F.col("endpoint") == endpoint), schema)
+
+
 def _profiles(bodies: DataFrame, endpoints: Sequence[str]) -> DataFrame:
     """The endpoints' documents, nested as their schemas are inferred, joined on the shared keys."""
     valid = bodies.where(F.col("documents") > 0)
@@ -96,7 +108,7 @@ def _profiles(bodies: DataFrame, endpoints: Sequence[str]) -> DataFrame:
 
     def documents_of(endpoint: str) -> DataFrame:
         others = [field for field in schemas.get(endpoint, []) if field.name not in DOCUMENT_KEYS]
-        return responses.documents(valid.where(F.col("endpoint") == endpoint), StructType(keys + others))
+        return _documents(valid, endpoint, StructType(keys + others))
 
     return join_many({_plain_name(name): documents_of(name) for name in endpoints}, DOCUMENT_KEYS)
 
@@ -166,32 +178,31 @@ def publish_joined_profiles(
     )
 
 
-def publish_flat_tables(spark: SparkSession, source: Source, database: str | None = None) -> DataFrame:
+def _tally(endpoint: str, saved: DataFrame) -> DataFrame:
+    return saved.agg(
+        F.lit(endpoint).alias("endpoint"),
+        F.count("*").alias("flat_rows"),
+        F.lit(",".join(sorted(saved.columns))).alias("flat_columns"),
+    )
+
+
+def publish_flat_tables(
+    spark: SparkSession, source: Source, database: str | None = None
+) -> DataFrame:
     """Replace one fully flat table per endpoint, named after it, whatever its documents hold.
 
     All schemas are checked before any table is touched. Returns each table's size and columns.
     """
     bodies = _stored_bodies(responses.latest_usable(spark, source)).where(F.col("documents") > 0)
     schemas = infer_schemas(bodies, "endpoint", "body", empty_object=StructType())
+    if not schemas:
+        return spark.createDataFrame([], _FLAT_SUMMARY)
     require_unique_names(map(_plain_name, schemas), "Naming tables after endpoints")
-    tables = {
-        endpoint: flatten_nested(responses.documents(bodies.where(F.col("endpoint") == endpoint), schema))
+    database = database or scratch_database(spark)
+    flat = {
+        f"{database}.{_plain_name(endpoint)}": flatten_nested(_documents(bodies, endpoint, schema))
         for endpoint, schema in schemas.items()
     }
-    database = database or scratch_database(spark)
-    tallies = [
-        bodies.select("endpoint", "documents", F.lit(0).alias("rows"), F.lit("").alias("columns"))
-    ]
-    for endpoint, flat in tables.items():
-        saved = replace_table(flat, f"{database}.{_plain_name(endpoint)}")
-        tally = (endpoint, 0, 1, ",".join(sorted(saved.columns)))
-        tallies.append(saved.select(*map(F.lit, tally)).toDF(*tallies[0].columns))
-    return (
-        union_all(tallies)
-        .groupBy("endpoint")
-        .agg(
-            F.sum("documents").alias("documents"),
-            F.sum("rows").alias("flat_rows"),
-            F.max("columns").alias("flat_columns"),
-        )
-    )
+    tallies = union_all(map(_tally, schemas, replace_tables(spark, flat)))
+    counts = bodies.groupBy("endpoint").agg(F.sum("documents").alias("documents"))
+    return counts.join(tallies, "endpoint")

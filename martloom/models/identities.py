@@ -69,7 +69,7 @@ def _with_companion(traits: DataFrame) -> DataFrame:
         F.min("document").alias("low"), F.max("document").alias("high")
     )
     companion = F.coalesce(F.nullif("low", "document"), F.nullif("high", "document"))
-    return lookup(traits, ends, "book_ref").withColumn("companion", companion)
+    return lookup(traits, ends, "book_ref").select(*traits.columns, companion.alias("companion"))
 
 
 def _clues(traits: DataFrame, kinds: Sequence[str] = tuple(_CLUES)) -> DataFrame:
@@ -121,8 +121,9 @@ def match_identities(
     spark: SparkSession, source: Source, placeholder_names: Sequence[str] = PLACEHOLDER_NAMES
 ) -> DataFrame:
     """Each ticket's ``person_id``, and in ``matched_by`` the evidence for it."""
-    traits = materialize(_traits(read_table(spark, source, "tickets"), placeholder_names), "traits")
-    matches = materialize(_match_to_documents(_with_companion(traits)), "matches")
+    own_traits = _traits(read_table(spark, source, "tickets"), placeholder_names)
+    traits = materialize(_with_companion(own_traits), "traits")
+    matches = materialize(_match_to_documents(traits), "matches")
     strangers = traits.where(F.isnull("document")).join(matches, "ticket_no", "left_anti")
     person_id = F.coalesce(
         F.concat(F.lit("document:"), F.coalesce("document", "person")),

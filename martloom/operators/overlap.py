@@ -29,14 +29,14 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("groups"), F.max("group").alias("largest"))
         .where(F.col("groups") > 1)
     )
-    prefixes = (
+    prefixes = materialize(
         lookup(ranked.where(F.col("group.size") > 1), members, "member")
         .where(F.col("group") != F.col("largest"))
-        .select("group.group", F.struct("member", "groups", "largest"))
+        .select("group.group", F.struct("member", "groups", "largest").alias("member")),
+        "prefixes",
     )
-    hot = HotKeys(ranked.select("group.group"), "group")
     met = (
-        skewed_join(prefixes.toDF("group", "a"), prefixes.toDF("group", "b"), "group", hot=hot)
+        skewed_join(prefixes.toDF("group", "a"), prefixes.toDF("group", "b"), "group")
         .where(F.col("a.member") < F.col("b.member"))
         .groupBy("a", "b")
         .agg(F.count("*").alias("meetings"))

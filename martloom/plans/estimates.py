@@ -9,7 +9,7 @@ from martloom.operators.profile import frequent_values
 from martloom.plans import airline
 from martloom.plans.report import measures
 from martloom.scratch import materialize
-from martloom.session import session_settings
+from martloom.session import session_settings, side_by_side
 from martloom.sources.tables import Source, read_table
 
 # 2**14 registers: a standard error of 0.8% in a sketch of at most 16 KB.
@@ -103,4 +103,4 @@ def hot_keys(spark: SparkSession, source: Source, share: float = 0.01) -> DataFr
             F.col("occurrences").alias("estimate"),
         )
 
-    return union_all(map(frequent_in, KEY_COLUMNS))
+    return union_all(side_by_side(spark, frequent_in, KEY_COLUMNS))

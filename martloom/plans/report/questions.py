@@ -5,7 +5,8 @@ that decided it. Where one row must be picked from a tie, the smallest key wins.
 """
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from martloom.operators.combine import union_all
 from martloom.plans import airline
 from martloom.plans.report import measures
 from martloom.scratch import materialize
+from martloom.session import side_by_side
 from martloom.sources.tables import Source, read_table
 
 
@@ -231,6 +233,10 @@ QUESTIONS = (
     long_haul_cities,
 )
 
+_SHARED_MEASURES = (measures.ticket_totals, measures.flight_sales, measures.city_links)
+# Spark plans a query anew after each of its stages, which is slow for all questions in one union.
+_QUESTIONS_PER_QUERY = 3
+
 
 def all_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The ``(id, response)`` rows of all 21 questions, in no order.
@@ -239,7 +245,14 @@ def all_answers(spark: SparkSession, source: Source) -> DataFrame:
     legs once instead of five times, and the route network is derived once instead of three times.
     """
     tables = {name: read_table(spark, source, name) for name in airline.AIRLINE_TABLES}
-    for measure in (measures.ticket_totals, measures.flight_sales, measures.city_links):
-        tables[measure.__name__] = materialize(measure(spark, tables), measure.__name__)
+
+    def computed(measure: measures.Plan) -> tuple[str, DataFrame]:
+        return measure.__name__, materialize(measure(spark, tables), measure.__name__)
+
+    def answered(questions: Sequence[measures.Plan]) -> DataFrame:
+        answers = (question(spark, tables).select("id", "response") for question in questions)
+        return materialize(union_all(answers), "answers")
+
+    tables.update(side_by_side(spark, computed, _SHARED_MEASURES))
     tables["ticket_leg_counts"] = tables["ticket_totals"]
-    return union_all(question(spark, tables).select("id", "response") for question in QUESTIONS)
+    return union_all(side_by_side(spark, answered, batched(QUESTIONS, _QUESTIONS_PER_QUERY)))

@@ -1,10 +1,11 @@
 """Creating a Spark session and working with its settings."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. They are what the jobs run best with.
@@ -13,15 +14,20 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# These shorten planning, and can't be set once a session has started.
+_START_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     app_name: str = "martloom", *, hive: bool = False, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Whatever ``settings`` or spark-submit set wins over the recommendations."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=_START_SETTINGS | (settings or {}))
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not given.contains(key):
             spark.conf.set(key, value)
@@ -50,6 +56,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
+    """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
+
+    They stay in the caller's job group. They share the session, so none may change its settings.
+    """
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions inside each task, so executors don't need this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

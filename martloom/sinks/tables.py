@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.functions.text import quoted
 from martloom.operators.sizes import is_small
 from martloom.scratch import scratch_path, unique_name
+from martloom.session import side_by_side
 
 # How staging tables are stored as ORC: Snappy, with row indexes, encoded for speed, no trash copy.
 ORC_OPTIONS = {
@@ -112,6 +113,13 @@ def replace_table(
     return spark.table(sql_name(table))
 
 
+def replace_tables(spark: SparkSession, contents: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace several tables at the same time, and return them read back in the same order."""
+    for table in contents:
+        ensure_database_of(spark, table)
+    return side_by_side(spark, lambda table: replace_table(contents[table], table), contents)
+
+
 def replace_orc_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace a table with an ORC one, stored as ``ORC_OPTIONS`` says."""
     return replace_table(rows, table, file_format="orc", options=ORC_OPTIONS)
