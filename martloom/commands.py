@@ -93,6 +93,7 @@ JOBS = {
     "profiles": service.publish_profiles,
     "joined-profiles": service.publish_joined_profiles,
     "flat-tables": service.publish_flat_tables,
+    "child-tables": service.publish_child_tables,
     "stream-flights": stream_flights,
     "stream-departures": stream_departures,
     "stream-revenue": stream_revenue,
@@ -124,6 +125,8 @@ ANALYSES = {
         sales.route_revenue_rollup,
         sales.fleet_monthly_usage,
         sales.top_flights_per_city,
+        sales.route_yield,
+        sales.booking_cohorts,
         operations.route_punctuality,
         operations.city_daily_departures,
         operations.onward_connections,
@@ -147,6 +150,7 @@ ANALYSES = {
         dossiers.status_history,
         dossiers.statements,
         dossiers.ultimate_parents,
+        dossiers.holdings,
         delays.predict_delays,
         fares.predict_fares,
         demand.forecast_city_demand,

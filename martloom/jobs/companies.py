@@ -20,4 +20,5 @@ def publish_current_records(
     """Replace a table with each company's newest row. Returns the columns that chose the row."""
     target = target or scratch_table(spark, "current_companies")
     deciding = [STAGING_NAMES.get(name, name) for name in VERSION_ORDER]
-    return replace_table(current_records(spark, source), target).select("inn", *deciding, "versions")
+    saved = replace_table(current_records(spark, source), target)
+    return saved.select("inn", *deciding, "versions")

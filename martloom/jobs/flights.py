@@ -35,6 +35,7 @@ def upsert(spark: SparkSession, source: Source, target: str | None = None) -> Da
     """
     target = target or scratch_table(spark, "flights")
     if not recover_table(spark, target):
-        replace_table(read_table(spark, source, "flights").withColumn(DELETED, F.lit(False)), target)
+        initial = read_table(spark, source, "flights").withColumn(DELETED, F.lit(False))
+        replace_table(initial, target)
     stored, live = spark.table(sql_name(target)), read_table(spark, source, "flights_v")
     return replace_table(merge_snapshot(stored, live, "flight_id"), target)

@@ -1,20 +1,15 @@
 """Publishing the airline report."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.plans.airline import AIRLINE_TABLES
 from martloom.plans.report.questions import all_answers
-from martloom.sinks.tables import replace_table, scratch_database, scratch_table
-from martloom.sources.tables import Source, register_folder
+from martloom.sinks.tables import replace_table, scratch_table
+from martloom.sources.tables import Source
 
 
 def publish_answers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Answer the 21 questions from six warehouse tables and replace the table of answers.
 
-    The tables are read from the catalog by name. Those of a folder are first given names there.
+    The tables are looked up by name in ``source``; ``catalog_source`` names those of a database.
     """
-    if not isinstance(source, Mapping):
-        source = register_folder(spark, source, scratch_database(spark), AIRLINE_TABLES)
     return replace_table(all_answers(spark, source), target or scratch_table(spark, "answers"))

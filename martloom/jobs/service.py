@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martloom.functions.documents import checked_documents
+from martloom.functions.documents import checked_documents, parse_documents
 from martloom.functions.text import is_blank
+from martloom.operators import nested
 from martloom.operators.columns import require_unique_names
 from martloom.operators.combine import join_many, union_all
 from martloom.operators.json_schema import infer_schemas
-from martloom.operators.nested import flatten_nested, optional_field, optional_length
 from martloom.plans import responses
 from martloom.plans.dossiers import pending_requests
 from martloom.plans.responses import DOCUMENT_KEYS
 from martloom.scratch import materialize
 from martloom.sinks.tables import (
     append_to_table,
+    ensure_table,
     replace_table,
     replace_tables,
     scratch_database,
@@ -30,8 +31,6 @@ from martloom.sources.tables import Source, read_table
 
 CORRUPT_RECORD = "corrupt_record"
 
-_FLAT_SUMMARY = "endpoint string, documents bigint, flat_rows bigint, flat_columns string"
-
 
 def fetch_pending(
     spark: SparkSession,
@@ -45,7 +44,7 @@ def fetch_pending(
 
     Every call is appended to the log, failed ones too, so the next run asks only for the rest.
     """
-    log = append_to_table(spark.createDataFrame([], SCHEMAS["api_responses"]), log_table)
+    log = ensure_table(spark, log_table, StructType.fromDDL(SCHEMAS["api_responses"]))
     tables = {"companies": read_table(spark, source, "companies"), "api_responses": log}
     requests = pending_requests(spark, tables, endpoints).select("endpoint", "inn")
     first_id = (log.agg(F.max("response_id")).first()[0] or 0) + 1
@@ -63,7 +62,7 @@ def quarantine_responses(
     """
     target = target or scratch_table(spark, "responses")
     body, keys = F.col("body"), F.col("keys")
-    lacks_key = F.exists(keys, lambda document: F.greatest(*(F.isnull(document[k]) for k in DOCUMENT_KEYS)))
+    lacks_key = F.greatest(*(F.exists(keys[name], F.isnull) for name in DOCUMENT_KEYS))
     verdict = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(~responses.answered(), "http_error")
@@ -82,7 +81,8 @@ def quarantine_responses(
         "judged_responses",
     )
     sound = F.col("verdict") == "ok"
-    parts = {target: judged.where(sound), quarantine or f"{target}_quarantine": judged.where(~sound)}
+    quarantine = quarantine or f"{target}_quarantine"
+    parts = {target: judged.where(sound), quarantine: judged.where(~sound)}
     accepted, refused = replace_tables(spark, parts)
     return accepted.union(refused).select("response_id", "endpoint", "inn", "verdict", "documents")
 
@@ -93,7 +93,7 @@ def _stored_bodies(chosen: DataFrame) -> DataFrame:
     They are stored because they are read at least twice, to infer the schemas and to parse.
     """
     count = F.array_size(checked_documents(F.col("body"))).alias("documents")
-    return materialize(chosen.select("endpoint", "body", count), "bodies")
+    return materialize(chosen.select("endpoint", "response_id", "body", count), "bodies")
 
 
 def _documents(bodies: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
@@ -108,7 +108,7 @@ def _profiles(bodies: DataFrame, endpoints: Sequence[str]) -> DataFrame:
 
     def documents_of(endpoint: str) -> DataFrame:
         others = [field for field in schemas.get(endpoint, []) if field.name not in DOCUMENT_KEYS]
-        return _documents(valid, endpoint, StructType(keys + others))
+        return nested.tell_cases_apart(_documents(valid, endpoint, StructType(keys + others)))
 
     return join_many({_plain_name(name): documents_of(name) for name in endpoints}, DOCUMENT_KEYS)
 
@@ -140,16 +140,16 @@ def publish_profiles(
     )
     target = target or scratch_table(spark, "company_profiles")
     if flat:
-        return replace_table(flatten_nested(rows), target)
+        return replace_table(nested.flatten_nested(rows), target)
     saved = replace_table(rows, target)
     return saved.select(
         *DOCUMENT_KEYS,
-        optional_field(saved, "org.name.short").alias("short_name"),
-        optional_field(saved, "org.status.dissolved", "boolean").alias("dissolved"),
-        optional_field(saved, "org.capital", "bigint").alias("capital"),
-        optional_field(saved, "trader.fio").alias("trader_fio"),
-        optional_length(saved, "org.heads").alias("heads"),
-        optional_length(saved, "org.branches").alias("branches"),
+        nested.optional_field(saved, "org.name.short").alias("short_name"),
+        nested.optional_field(saved, "org.status.dissolved", "boolean").alias("dissolved"),
+        nested.optional_field(saved, "org.capital", "bigint").alias("capital"),
+        nested.optional_field(saved, "trader.fio").alias("trader_fio"),
+        nested.optional_length(saved, "org.heads").alias("heads"),
+        nested.optional_length(saved, "org.branches").alias("branches"),
         CORRUPT_RECORD,
     )
 
@@ -170,20 +170,34 @@ def publish_joined_profiles(
     saved = replace_table(_profiles(bodies, endpoints), target)
     return saved.select(
         *DOCUMENT_KEYS,
-        optional_field(saved, "org.name.short").alias("short_name"),
-        optional_length(saved, "phones").alias("phones"),
-        optional_length(saved, "forms").alias("forms"),
-        optional_field(saved, "contacts_updated").alias("contacts_updated"),
-        optional_field(saved, "buh_updated").alias("buh_updated"),
+        nested.optional_field(saved, "org.name.short").alias("short_name"),
+        nested.optional_length(saved, "phones").alias("phones"),
+        nested.optional_length(saved, "forms").alias("forms"),
+        nested.optional_field(saved, "contacts_updated").alias("contacts_updated"),
+        nested.optional_field(saved, "buh_updated").alias("buh_updated"),
     )
 
 
-def _tally(endpoint: str, saved: DataFrame) -> DataFrame:
-    return saved.agg(
-        F.lit(endpoint).alias("endpoint"),
-        F.count("*").alias("flat_rows"),
-        F.lit(",".join(sorted(saved.columns))).alias("flat_columns"),
-    )
+def _inferred(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[str, StructType]]:
+    """The latest usable bodies that hold a document, and the schemas of their endpoints."""
+    bodies = _stored_bodies(responses.latest_usable(spark, source)).where(F.col("documents") > 0)
+    return bodies, infer_schemas(bodies, "endpoint", "body", empty_object=StructType())
+
+
+def _publish_all(
+    spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], database: str | None
+) -> DataFrame:
+    """Replace named tables, and return each one's ``name``, ``rows`` and sorted ``columns``."""
+    require_unique_names((_plain_name(name) for name, _ in tables), "Naming the tables")
+    database = database or scratch_database(spark)
+    contents = {f"{database}.{_plain_name(name)}": rows for name, rows in tables}
+    tallies = [
+        saved.agg(F.lit(name), F.count("*"), F.lit(",".join(sorted(saved.columns))))
+        for (name, _), saved in zip(tables, replace_tables(spark, contents), strict=True)
+    ]
+    if not tallies:
+        return spark.createDataFrame([], "name string, rows bigint, columns string")
+    return union_all(tally.toDF("name", "rows", "columns") for tally in tallies)
 
 
 def publish_flat_tables(
@@ -193,16 +207,29 @@ def publish_flat_tables(
 
     All schemas are checked before any table is touched. Returns each table's size and columns.
     """
-    bodies = _stored_bodies(responses.latest_usable(spark, source)).where(F.col("documents") > 0)
-    schemas = infer_schemas(bodies, "endpoint", "body", empty_object=StructType())
-    if not schemas:
-        return spark.createDataFrame([], _FLAT_SUMMARY)
-    require_unique_names(map(_plain_name, schemas), "Naming tables after endpoints")
-    database = database or scratch_database(spark)
-    flat = {
-        f"{database}.{_plain_name(endpoint)}": flatten_nested(_documents(bodies, endpoint, schema))
+    bodies, schemas = _inferred(spark, source)
+    flat = [
+        (endpoint, nested.flatten_nested(_documents(bodies, endpoint, schema)))
         for endpoint, schema in schemas.items()
-    }
-    tallies = union_all(map(_tally, schemas, replace_tables(spark, flat)))
+    ]
+    tallies = _publish_all(spark, flat, database).toDF("endpoint", "flat_rows", "flat_columns")
     counts = bodies.groupBy("endpoint").agg(F.sum("documents").alias("documents"))
     return counts.join(tallies, "endpoint")
+
+
+def publish_child_tables(
+    spark: SparkSession, source: Source, database: str | None = None
+) -> DataFrame:
+    """Replace a table of each endpoint's documents, and a child table for each array in them.
+
+    A company with many heads and many branches has their product in the flat tables, and only
+    their sum here. ``response_id`` and ``document_index`` link a child to its document. Returns
+    each table's size and columns.
+    """
+    bodies, schemas = _inferred(spark, source)
+    keys, tables = ["response_id", "document_index"], []
+    for endpoint, schema in schemas.items():
+        each = F.posexplode(parse_documents(F.col("body"), schema)).alias(keys[1], "document")
+        numbered = bodies.where(F.col("endpoint") == endpoint).select(keys[0], each)
+        tables += nested.split_arrays(numbered.select(*keys, "document.*"), endpoint, keys)
+    return _publish_all(spark, tables, database)

@@ -63,7 +63,8 @@ def train(companies: DataFrame) -> LogisticRegressionModel:
 
 def score(model: LogisticRegressionModel, companies: DataFrame) -> DataFrame:
     """Each company's ``probability`` of being closed, beside whether it is if that is known."""
-    return model.transform(_with_features(companies)).select("inn", "closed", positive_probability())
+    scored = model.transform(_with_features(companies))
+    return scored.select("inn", "closed", positive_probability())
 
 
 def predict_closures(spark: SparkSession, source: Source, models: str | None = None) -> DataFrame:

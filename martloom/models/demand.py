@@ -40,12 +40,15 @@ def _weekday_factors(history: DataFrame, days: list[dt.date]) -> Column:
     return history.agg(F.array(*map(factor, range(7)))).scalar()
 
 
-def forecast(history: DataFrame, history_start: dt.date, start: dt.date, days: int) -> DataFrame:
+def forecast(
+    history: DataFrame, history_start: dt.date, start: dt.date, days: int, expected: bool = False
+) -> DataFrame:
     """From daily demand before ``start``, each city's ``forecast`` for the next ``days`` days.
 
-    The forecast is the typical day, which makes absolute errors smallest. Passengers come by the
-    planeload, so in a small city that is well below the mean. It is taken as the median of a
-    gamma distribution with the city's mean and variance, by Wilson and Hilferty's formula.
+    The forecast is the typical day, which makes absolute errors smallest. It is taken as the
+    median of a gamma distribution with the city's mean and variance, by Wilson and Hilferty's
+    formula. Passengers come by the planeload, so in a small city that is well below the mean:
+    ask for the ``expected`` demand instead if the forecasts are to be added up.
     """
     past = [history_start + dt.timedelta(n) for n in range((start - history_start).days)]
     mean = F.sum("legs") / len(past)
@@ -54,10 +57,11 @@ def forecast(history: DataFrame, history_start: dt.date, start: dt.date, days: i
     calendar = F.sequence(F.lit(start), F.lit(start + dt.timedelta(days - 1)))
     return (
         history.groupBy("city")
-        .agg(typical.alias("typical"))
+        .agg((mean if expected else typical).alias("level"))
         .withColumn("factors", _weekday_factors(history, past))
         .withColumn("day", F.explode(calendar))
-        .select("city", "day", (F.col("typical") * F.col("factors")[F.weekday("day")]).alias("forecast"))
+        .withColumn("forecast", F.col("level") * F.col("factors")[F.weekday("day")])
+        .select("city", "day", "forecast")
     )
 
 
@@ -67,12 +71,13 @@ def forecast_city_demand(
     history_start: dt.date = HISTORY_START,
     start: dt.date = airline.FORECAST_START,
     days: int = 14,
+    expected: bool = False,
 ) -> DataFrame:
-    """Forecast ``days`` days from ``start`` for every city with a history, beside the actual demand."""
+    """Forecast ``days`` days from ``start`` for each city with a history, beside its demand."""
     end = start + dt.timedelta(days)
     demand = materialize(daily_demand(spark, source, history_start, end), "demand")
     return (
-        forecast(demand.where(F.col("day") < start), history_start, start, days)
+        forecast(demand.where(F.col("day") < start), history_start, start, days, expected)
         .join(demand, ["city", "day"], "left")
         .select("city", "day", F.zeroifnull("legs").alias("actual"), "forecast")
     )

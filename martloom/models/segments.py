@@ -34,7 +34,9 @@ def with_segments(rows: DataFrame, measures: Sequence[str], segments: int) -> Da
     cells = rows.groupBy(*(F.floor(axis / _CELL_SIZE) for axis in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("weight")
     )
-    model = KMeans(k=segments, weightCol="weight", maxIter=100, tol=0.01, seed=1).fit(cells)
+    # Spark's usual start prefers far points, and would spend a segment on a placeholder id.
+    kmeans = KMeans(k=segments, weightCol="weight", initMode="random", maxIter=99, tol=0.01, seed=1)
+    model = kmeans.fit(materialize(cells, "cells"))
     assigned = model.transform(rows.withColumn("features", array_to_vector(F.array(*point))))
     return assigned.select(*rows.columns, F.col("prediction").alias("segment"))
 

@@ -17,7 +17,7 @@ def require_unique_names(names: Iterable[str], cause: str) -> None:
     uses = Counter(name.lower() for name in names)
     clashing = sorted({name for name in names if uses[name.lower()] > 1})
     if clashing:
-        raise SchemaError(f"{cause} makes column names collide: {', '.join(clashing)}")
+        raise SchemaError(f"{cause} makes names collide: {', '.join(clashing)}")
 
 
 def require_columns(rows: DataFrame, expected: StructType) -> None:

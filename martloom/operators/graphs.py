@@ -92,7 +92,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     remaining, size = simple(edges)
     for seed in count():
-        own, other = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
+        own, other = (
+            F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")
+        )
         chosen = F.min(F.least(own, other))["node"].alias("component")
         merge = _both_ways(remaining).groupBy(F.col("a").alias("node")).agg(chosen)
         merges.append(materialize(merge, "merges"))

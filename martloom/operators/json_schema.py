@@ -61,7 +61,7 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _typed_steps(texts: DataFrame, group: str, text: str) -> DataFrame:
     """The merged ``data_type`` of every path seen, those below a path of mixed kinds included."""
-    # Text that Spark's variant type refuses, such as an object with a repeated key, is its own shape.
+    # Text that the variant type refuses, such as an object with a repeated key, is its own shape.
     shape = F.coalesce(F.schema_of_variant(F.try_parse_json(text)), F.col(text))
     examples = texts.groupBy(F.col(group).alias("group"), shape).agg(F.min(text).alias("text"))
     kinds = F.array_sort(F.collect_set("kind"))

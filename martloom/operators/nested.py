@@ -1,7 +1,8 @@
 """Turning nested columns into plain ones. Only the schema is walked, and nothing is shuffled."""
 
 import math
-from collections.abc import Collection, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,54 @@ def flatten_nested(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     return flat
 
 
+def split_arrays(
+    rows: DataFrame, name: str, keys: Sequence[str]
+) -> Iterator[tuple[str, DataFrame]]:
+    """Turn nested rows with unique ``keys`` into named flat tables: their own, and one per array.
+
+    An array's table has a row per element, keyed by its parent's keys and ``<array>_index``. So
+    the sizes of sibling arrays add up, where ``flatten_nested`` multiplies them.
+    """
+
+    def tables(table: str, nested: DataFrame, own_keys: Sequence[str]) -> Iterator:
+        flat = flatten_structs(nested)
+        arrays = [field.name for field in flat.schema if isinstance(field.dataType, ArrayType)]
+        yield table, flat.drop(*arrays)
+        for array in arrays:
+            # An array directly inside another would otherwise get the same name.
+            element = f"{array}_item" if f"{array}_index" in own_keys else array
+            index = f"{element}_index"
+            elements = F.posexplode(column(array)).alias(index, element)
+            children = flat.select(*map(column, own_keys), elements)
+            yield from tables(f"{name}_{element}", children, [*own_keys, index])
+
+    return tables(name, rows, keys)
+
+
+def _numbered_cases(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_numbered_cases(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    seen, renamed = Counter(), StructType()
+    for field in kind:
+        seen[field.name.lower()] += 1
+        number = seen[field.name.lower()]
+        name = field.name if number == 1 else f"{field.name}__{number}"
+        renamed.add(name, _numbered_cases(field.dataType))
+    return renamed
+
+
+def tell_cases_apart(rows: DataFrame) -> DataFrame:
+    """Add ``__2`` and so on to names that differ from an earlier sibling's only in case.
+
+    JSON allows ``inn`` beside ``INN``, but a table doesn't, at any depth.
+    """
+    renamed = _numbered_cases(rows.schema)
+    fields = (column(field.name).cast(field.dataType) for field in renamed)
+    return rows if renamed == rows.schema else rows.toDF(*renamed.names).select(*fields)
+
+
 def _find_field(rows: DataFrame, path: str) -> tuple[Column, DataType]:
     value, kind = None, rows.schema
     for name in path.split("."):

@@ -115,7 +115,7 @@ class OrderedGroups:
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
     ) -> Self:
-        """Group ``rows``. Passing the ``hot`` keys of their source saves a pass if there are none."""
+        """Group ``rows``. Knowing that their source has no ``hot`` keys saves searching them."""
         ordinary, sliced = rows, None
         if not is_small(rows) and (hot is None or hot):
             ordinary = stored = materialize(rows, "groups")

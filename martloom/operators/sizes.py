@@ -22,8 +22,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark, by its own size check, can be left to broadcast ``rows`` in a join."""
-    return is_small(rows) or _estimated_bytes(rows) <= _task_limit(rows)
+    """Whether Spark, by its own size check, will broadcast ``rows`` in a join."""
+    return _estimated_bytes(rows) <= _task_limit(rows)
 
 
 def hash_side(rows: DataFrame) -> DataFrame:
@@ -37,3 +37,9 @@ def hash_side(rows: DataFrame) -> DataFrame:
     limit, partitions = _task_limit(rows), shuffle_partitions(rows.sparkSession)
     fits = limit < _estimated_bytes(rows) <= limit * partitions
     return rows.hint("shuffle_hash") if fits else rows
+
+
+def spread_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a part of a small input, which Spark reads in one task, before slow work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows

@@ -53,7 +53,8 @@ class HotKeys:
             f"{bucket}L, {math.ceil(4 * share * self._partitions)}"
             for bucket, share in self._shares.items()
         )
-        return F.when(self.contains(), F.expr(f"map({', '.join(entries)})")[self._bucket]).otherwise(1)
+        by_bucket = F.expr(f"map({', '.join(entries)})")
+        return F.when(self.contains(), by_bucket[self._bucket]).otherwise(1)
 
 
 def salted_join(
@@ -89,7 +90,7 @@ def skewed_join(
     table that it comes from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not is_broadcastable(other):
+    if not is_small(facts) and not is_broadcastable(other):
         hot = HotKeys(facts, *keys) if hot is None else hot
         if hot:
             return salted_join(facts, other, keys, hot.pieces(), how)

@@ -70,10 +70,11 @@ def events_in_windows(events: DataFrame, windows: DataFrame, width: int) -> Data
     other = F.when(F.col("next.label") != F.col("label"), F.col("next.id"))
     inherited = F.last(F.when(is_event, other), ignorenulls=True)
     later = reverse.rowsBetween(Window.unboundedPreceding, -1)
+    first_id = F.coalesce(other, inherited.over(later))
     return (
         counted.where(F.col("offset") >= 0)
         .withColumn("next", upcoming.over(later))
-        .withColumn("first_id", F.when(F.col("events") > 0, F.coalesce(other, inherited.over(later))))
+        .withColumn("first_id", F.when(F.col("events") > 0, first_id))
         .where(~is_event)
         .select(*_EVENT, "events", "labels", "first_id")
     )

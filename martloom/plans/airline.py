@@ -129,7 +129,7 @@ def sales_per_flight(legs: DataFrame) -> DataFrame:
 
 
 def totals_per_ticket(legs: DataFrame) -> DataFrame:
-    """Each ticket's ``legs``, the amount ``spent`` on those marked payable, and ``flown_seconds``."""
+    """Each ticket's ``legs``, the amount ``spent`` on the payable ones, and ``flown_seconds``."""
     return legs.groupBy("ticket_no").agg(
         F.count("*").alias("legs"),
         F.sum(F.when(F.col("payable"), F.col("amount"))).alias("spent"),

@@ -1,4 +1,4 @@
-"""The company register: a wide table without a key, in which a company may have several versions."""
+"""The company register: a wide, keyless table in which a company may have several versions."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ def staged_companies(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def current_records(spark: SparkSession, source: Source) -> DataFrame:
-    """Each company's newest row, whole and under the staging names, and its number of ``versions``."""
+    """Each company's newest row, under the staging names, and its number of ``versions``."""
     versions = F.count("*").alias("versions")
     newest = latest_per_key(identified_companies(spark, source), ["inn"], VERSION_ORDER, versions)
     return rename_columns(newest, STAGING_NAMES)
@@ -81,7 +81,8 @@ def industry_leaders(
     return (
         top_per_group(trading, market, [F.desc("revenue"), "inn"], count)
         .join(totals, market)
-        .select(*market, "place", "inn", "revenue", (F.col("revenue") / F.col("total")).alias("share"))
+        .withColumn("share", F.col("revenue") / F.col("total"))
+        .select(*market, "place", "inn", "revenue", "share")
     )
 
 

@@ -1,4 +1,4 @@
-"""What the web service says about companies: status, accounts and owners, and what is still to ask."""
+"""What the web service says about companies' status, accounts and owners, and what to ask next."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.documents import parse_documents
+from martloom.functions.numbers import sum_or_zero
 from martloom.operators.graphs import follow_to_roots
 from martloom.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
 from martloom.plans import responses
@@ -28,7 +29,7 @@ _FOUNDERS = "founders: array<struct<inn: string, share: double>>"
 def pending_requests(
     spark: SparkSession, source: Source, endpoints: Sequence[str] = responses.ENDPOINTS
 ) -> DataFrame:
-    """The endpoints and registered companies that have no usable response yet, and what was tried."""
+    """The endpoints and registered companies without a usable response, and what was tried."""
     companies = identified_companies(spark, source).select("inn").distinct()
     wanted = companies.select(F.explode(F.lit(list(endpoints))).alias("endpoint"), "inn")
     calls = responses.read_responses(spark, source, endpoints).select(
@@ -101,7 +102,7 @@ def status_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def statements(spark: SparkSession, source: Source) -> DataFrame:
-    """One row of figures per company and year. Of a line that repeats, the last in the body counts."""
+    """One row of figures per company and year. Of a repeated line, the last in the body counts."""
     parsed = parse_documents(F.col("body"), _FORMS)
     forms = (
         responses.latest_usable(spark, source, ["buh"])
@@ -112,14 +113,15 @@ def statements(spark: SparkSession, source: Source) -> DataFrame:
     )
     figures = []
     for name, code in STATEMENT_LINES.items():
-        line = F.get(F.reverse("lines"), F.array_position(F.reverse("lines.code"), code).cast("int") - 1)
+        from_end = F.array_position(F.reverse("lines.code"), code).cast("int")
+        line = F.get(F.reverse("lines"), from_end - 1)
         place_in_body = F.when(line.isNotNull(), F.struct("document_no", "form_no"))
         figures.append(F.max_by(line["value"], place_in_body).alias(name))
     return forms.groupBy("inn", "ogrn", "year").agg(*figures)
 
 
 def ultimate_parents(spark: SparkSession, source: Source) -> DataFrame:
-    """Who finally controls each company through majority shares; null where ownership is circular."""
+    """Who finally controls each company through majority shares; null if that is circular."""
     majority = F.filter(
         "founders", lambda owner: owner["inn"].isNotNull() & (owner["share"] > MAJORITY_PERCENT)
     )
@@ -137,3 +139,24 @@ def ultimate_parents(spark: SparkSession, source: Source) -> DataFrame:
         F.when(independent, F.col("inn")).otherwise(F.col("root")).alias("ultimate_parent"),
         F.when(independent, 0).otherwise(F.col("depth").cast("int")).alias("depth"),
     )
+
+
+def holdings(spark: SparkSession, source: Source, year: int = 2021) -> DataFrame:
+    """For each owner that finally controls other companies: how many, how deep, and their revenue.
+
+    ``reporting`` counts the subsidiaries whose revenue for ``year`` is in the register.
+    """
+    register = identified_companies(spark, source).groupBy("inn")
+    revenues = register.agg(newest_value(f"revenue_{year}").alias("revenue"))
+    return (
+        ultimate_parents(spark, source)
+        .where(F.col("depth") > 0)
+        .join(revenues, "inn", "left")
+        .groupBy("ultimate_parent")
+        .agg(
+            F.count("*").alias("subsidiaries"),
+            F.max("depth").alias("levels"),
+            F.count("revenue").alias("reporting"),
+            sum_or_zero("revenue").alias("revenue"),
+        )
+    )

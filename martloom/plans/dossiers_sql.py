@@ -67,3 +67,10 @@ SELECT inn, parent, chain[-1] AS ultimate_parent, CAST(len(chain) - 1 AS INTEGER
 FROM owners LEFT JOIN (
     SELECT * FROM climbs WHERE chain[-1] NOT IN (SELECT inn FROM owners WHERE parent IS NOT NULL)
 ) USING (inn)"""
+
+HOLDINGS = f"""
+SELECT ultimate_parent, count(*) AS subsidiaries, max(depth) AS levels, count(r) AS reporting,
+       CAST(coalesce(sum(r), 0) AS DECIMAL(28, 2)) AS revenue
+FROM ({ULTIMATE_PARENTS})
+LEFT JOIN (SELECT inn, max(revenue_2021) AS r FROM ({NEWEST_ROWS}) GROUP BY inn) USING (inn)
+WHERE inn <> ultimate_parent GROUP BY ultimate_parent"""

@@ -60,7 +60,7 @@ def daily_passenger_sketches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def rolling_passengers(sketches: DataFrame, days: int = 30) -> DataFrame:
-    """From daily sketches, the different passengers of each day and of the ``days`` ending on it."""
+    """From daily sketches, the different passengers of each day and of the ``days`` up to it."""
     own_sketch = F.when(F.col("age") == 0, F.col("sketch"))
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -80,7 +80,7 @@ def _connections(spark: SparkSession, source: Source, *columns: str) -> DataFram
 
 
 def missed_connections(spark: SparkSession, source: Source) -> DataFrame:
-    """Per transfer airport, how many planned connections were cancelled, undecided, missed or made."""
+    """Per transfer airport, how many connections were cancelled, undecided, missed or made."""
     connections = _connections(spark, source, "status", "actual_departure", "actual_arrival")
     layover = micros_between("inbound.actual_arrival", "actual_departure")
     outcome = (
@@ -91,7 +91,7 @@ def missed_connections(spark: SparkSession, source: Source) -> DataFrame:
     )
     outcomes = ("cancelled", "undecided", "missed", "made")
     return (
-        connections.select(F.col("departure_airport").alias("airport_code"), outcome.alias("outcome"))
+        connections.withColumns({"airport_code": F.col("departure_airport"), "outcome": outcome})
         .groupBy("airport_code")
         .agg(
             F.count("*").alias("connections"),
@@ -104,7 +104,8 @@ def unserved_city_demand(spark: SparkSession, source: Source) -> DataFrame:
     """How many passengers change planes between cities with no direct flight, and where most do."""
     trips = (
         _connections(spark, source)
-        .select("inbound.departure_airport", "arrival_airport", F.col("departure_airport").alias("via"))
+        .withColumnRenamed("departure_airport", "via")
+        .select("inbound.departure_airport", "arrival_airport", "via")
         .groupBy(*airline.ROUTE, "via")
         .agg(F.count("*").alias("transfers"))
     )

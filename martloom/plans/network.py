@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.times import epoch_micros, micros
+from martloom.functions.times import epoch_micros, instant, micros
 from martloom.operators.graphs import earliest_times, hop_distances, missing_pairs
 from martloom.operators.pagerank import pagerank
 from martloom.plans import airline
@@ -47,7 +47,7 @@ def earliest_arrivals(
     leaves = F.unix_micros("scheduled_departure")
     connections = (
         read_table(spark, source, "flights")
-        .where(airline.flyable() & (F.col("scheduled_departure") >= F.timestamp_micros(F.lit(start_time))))
+        .where(airline.flyable() & (F.col("scheduled_departure") >= instant(start)))
         .select(*airline.ROUTE, leaves, F.unix_micros("scheduled_arrival") + micros(layover))
     )
     starts = airports.where(is_start).select("airport_code", F.lit(start_time).cast("bigint"))

@@ -24,7 +24,8 @@ def route_punctuality(spark: SparkSession, source: Source) -> DataFrame:
     counted where they lie and only its different delays are sorted.
     """
     flights, measured, delay = F.col("flights"), F.col("measured"), F.col("delay")
-    arrival_delay = F.when(airline.arrived(), seconds_between("scheduled_arrival", "actual_arrival"))
+    lateness = seconds_between("scheduled_arrival", "actual_arrival")
+    arrival_delay = F.when(airline.arrived(), lateness)
     histogram = (
         read_table(spark, source, "flights")
         .groupBy(*airline.ROUTE, arrival_delay.alias("delay"))

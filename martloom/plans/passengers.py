@@ -11,7 +11,7 @@ from martloom.functions.times import format_duration
 from martloom.operators.graphs import connected_components
 from martloom.operators.ordered import OrderedGroups, max_before, next_row, with_position
 from martloom.operators.overlap import repeated_pairs
-from martloom.operators.sizes import hash_side
+from martloom.operators.sizes import hash_side, spread_small
 from martloom.operators.skew import lookup
 from martloom.plans import airline
 from martloom.plans.report import measures
@@ -63,11 +63,14 @@ def with_contacts(tickets: DataFrame) -> DataFrame:
     """Add the ``state`` of the JSON contact text, its ``phone`` as digits and its ``email``."""
     text, contact = F.col("contact_data"), F.col("contact")
     parsed = F.when(opens_object(text), F.get(checked_documents(text, ["phone", "email"]), 0))
-    state = F.when(is_blank(text), "missing").when(contact.isNull(), "malformed").otherwise("parsed")
-    phone = F.regexp_replace(contact["phone"], "[^0-9]", "")
-    email = F.lower(F.trim(contact["email"]))
-    cleaned = {"state": state, "phone": F.nullif(phone, F.lit("")), "email": F.nullif(email, F.lit(""))}
-    return tickets.withColumn("contact", parsed).withColumns(cleaned).drop("contact")
+    state = F.when(is_blank(text), "missing").when(contact.isNull(), "malformed")
+    cleaned = {
+        "state": state.otherwise("parsed"),
+        "phone": F.nullif(F.regexp_replace(contact["phone"], "[^0-9]", ""), F.lit("")),
+        "email": F.nullif(F.lower(F.trim(contact["email"])), F.lit("")),
+    }
+    spread = spread_small(tickets, "ticket_no")
+    return spread.withColumn("contact", parsed).withColumns(cleaned).drop("contact")
 
 
 def ticket_contacts(spark: SparkSession, source: Source) -> DataFrame:
@@ -144,7 +147,7 @@ def passenger_overlapping_flights(spark: SparkSession, source: Source) -> DataFr
         .select("flight_id", "scheduled_departure", "scheduled_arrival")
     )
     legs = airline.Legs(spark, source)
-    booked = legs.of_tickets(legs.repeated(), tickets).select("passenger_id", "flight_id").distinct()
+    booked = legs.of_tickets(legs.repeated(), tickets).drop("ticket_no").distinct()
     leaves, lands = F.col("scheduled_departure"), F.col("scheduled_arrival")
     timeline = OrderedGroups.of(
         legs.on_flights(booked, flights), ["passenger_id"], ["scheduled_departure", "flight_id"]

@@ -11,18 +11,21 @@ from martloom.operators.snapshots import diff_snapshots
 from martloom.plans import airline
 from martloom.sources.tables import Source, read_table
 
+_RULE_ROW = "struct<rule: string, checked: bigint, failed: bigint>"
+
 
 def _rules(counts: DataFrame, **rules: tuple[str, str]) -> DataFrame:
     """From one row of counts, a row per rule with the two counts named for it."""
     rows = [
-        F.struct(F.lit(rule).alias("rule"), F.col(checked).alias("checked"), F.col(failed).alias("failed"))
+        F.struct(F.lit(rule), checked, failed).cast(_RULE_ROW)
         for rule, (checked, failed) in rules.items()
     ]
     return counts.select(F.inline(F.array(*rows)))
 
 
 def _flight_rules(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame) -> DataFrame:
-    described = airline.with_model(airline.with_cities(flights, airports, "left"), aircrafts, "left")
+    located = airline.with_cities(flights, airports, "left")
+    described = airline.with_model(located, aircrafts, "left")
     left, landed = F.col("actual_departure"), F.col("actual_arrival")
     faults = {
         "flight_unknown_airport": F.isnull("departure_city") | F.isnull("arrival_city"),
@@ -31,7 +34,8 @@ def _flight_rules(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame)
         "flight_negative_duration": landed < left,
     }
     counts = described.agg(
-        F.count("*").alias("flights"), *(F.count_if(fault).alias(rule) for rule, fault in faults.items())
+        F.count("*").alias("flights"),
+        *(F.count_if(fault).alias(rule) for rule, fault in faults.items()),
     )
     return _rules(counts, **{rule: ("flights", rule) for rule in faults})
 
@@ -90,7 +94,7 @@ def booking_total_mismatches(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def flights_snapshot_diff(spark: SparkSession, source: Source) -> DataFrame:
-    """The flights that the source's live view has added, removed or changed since they were copied."""
+    """The flights that the source's live view has added, removed or changed since the copy."""
     stored, live = read_table(spark, source, "flights"), read_table(spark, source, "flights_v")
     return diff_snapshots(stored, live, "flight_id").select(
         "flight_id",

@@ -63,6 +63,7 @@ def mean_booking_size(spark: SparkSession, source: Source) -> DataFrame:
     return table_counts(spark, source).select(mean.alias("mean_size"))
 
 
+@shareable
 def booking_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """The number of tickets of each booking that has any."""
     tickets = read_table(spark, source, "tickets")

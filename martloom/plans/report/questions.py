@@ -233,7 +233,12 @@ QUESTIONS = (
     long_haul_cities,
 )
 
-_SHARED_MEASURES = (measures.ticket_totals, measures.flight_sales, measures.city_links)
+_SHARED_MEASURES = (
+    measures.booking_sizes,
+    measures.ticket_totals,
+    measures.flight_sales,
+    measures.city_links,
+)
 # Spark plans a query anew after each of its stages, which is slow for all questions in one union.
 _QUESTIONS_PER_QUERY = 3
 

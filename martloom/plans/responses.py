@@ -89,7 +89,7 @@ def inferred_paths(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def expanded_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """Each company's latest scores, opened by one level only, so the court figures stay a struct."""
+    """Each company's latest scores, opened by one level, so the court figures stay a struct."""
     scores = documents(latest_usable(spark, source, ["analytics"]), _SCORES)
     return nested.flatten_structs(scores, depth=1)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martloom.functions.geography import great_circle_km
 from martloom.functions.numbers import money_total, sum_or_zero
 from martloom.functions.times import utc_day, utc_month
 from martloom.operators.ranking import top_per_group
@@ -120,3 +121,41 @@ def top_flights_per_city(spark: SparkSession, source: Source, count: int = 3) ->
     return ranked.select(
         F.col("departure_city").alias("city"), "place", "flight_id", "legs", "revenue"
     )
+
+
+def route_yield(spark: SparkSession, source: Source) -> DataFrame:
+    """What each route's completed flights earn per passenger-kilometre.
+
+    That makes short and long routes comparable. It is null where the length isn't known.
+    """
+    routes = (
+        _completed_with_sales(spark, source)
+        .groupBy(*airline.ROUTE)
+        .agg(sum_or_zero("legs").alias("legs"), money_total("revenue").alias("revenue"))
+    )
+    airports = read_table(spark, source, "airports")
+    places = airports.select("airport_code", F.struct("latitude", "longitude"))
+    for airport, place in zip(airline.ROUTE, ("start", "end"), strict=True):
+        routes = lookup(routes, places.toDF(airport, place), airport, "left")
+    length = great_circle_km(F.col("start"), F.col("end"))
+    per_km = F.try_divide("revenue", F.col("legs") * length)
+    return routes.select(
+        *airline.ROUTE, "legs", "revenue", length.alias("km"), per_km.alias("revenue_per_km")
+    )
+
+
+def booking_cohorts(spark: SparkSession, source: Source) -> DataFrame:
+    """Of the passengers who first booked in one month, how many booked in each month since."""
+    tickets = read_table(spark, source, "tickets").select("book_ref", "passenger_id").dropna()
+    bookings = read_table(spark, source, "bookings")
+    months = bookings.select("book_ref", utc_month("book_date").alias("month")).dropna()
+    # A passenger's set has at most one entry per calendar month, however often they book.
+    active = lookup(tickets, months, "book_ref").groupBy("passenger_id")
+    counts = (
+        active.agg(F.collect_set("month").alias("months"))
+        .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("passengers"))
+    )
+    cohort_size = F.max("passengers").over(Window.partitionBy("cohort"))
+    return counts.withColumn("retention", F.col("passengers") / cohort_size)

@@ -55,3 +55,25 @@ FROM (SELECT city, flight_id, count(*) AS legs, CAST(sum(amount) AS DECIMAL(20,
       FROM flights JOIN airports ON airport_code = departure_airport JOIN {LEGS} USING (flight_id)
       WHERE status = 'Arrived' GROUP BY ALL HAVING count(amount) > 0)
 QUALIFY place <= 3"""
+
+ROUTE_YIELD = f"""
+SELECT departure_airport, arrival_airport, legs, revenue,
+       2 * 6371 * asin(sqrt(
+           sin(radians(b.latitude - a.latitude) / 2) ** 2
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * sin(radians(b.longitude - a.longitude) / 2) ** 2)) AS km,
+       revenue / nullif(legs * km, 0) AS revenue_per_km
+FROM (SELECT departure_airport, arrival_airport, count(ticket_no) AS legs,
+             {money("sum(amount)")} AS revenue
+      FROM flights LEFT JOIN {LEGS} USING (flight_id) WHERE status = 'Arrived' GROUP BY ALL)
+LEFT JOIN airports a ON a.airport_code = departure_airport
+LEFT JOIN airports b ON b.airport_code = arrival_airport"""
+
+BOOKING_COHORTS = f"""
+SELECT cohort, month, count(DISTINCT passenger_id) AS passengers,
+       passengers / first(passengers) OVER (PARTITION BY cohort ORDER BY month) AS retention
+FROM (SELECT passenger_id, strftime({day("book_date")}, '%Y-%m') AS month,
+             min(month) OVER (PARTITION BY passenger_id) AS cohort
+      FROM tickets JOIN bookings USING (book_ref)
+      WHERE passenger_id IS NOT NULL AND book_date IS NOT NULL)
+GROUP BY cohort, month"""

@@ -7,9 +7,10 @@ New rows go to a staging table while the old table stays readable. Renaming the
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martloom.functions.text import quoted
-from martloom.operators.sizes import is_small
+from martloom.operators.sizes import is_small, spread_small
 from martloom.scratch import scratch_path, unique_name
 from martloom.session import side_by_side
 
@@ -64,7 +65,7 @@ def arranged_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFr
     if not partition_by:
         return rows
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        return spread_small(rows, *partition_by)
     return rows.hint("rebalance", *partition_by)
 
 
@@ -125,8 +126,15 @@ def replace_orc_table(rows: DataFrame, table: str) -> DataFrame:
     return replace_table(rows, table, file_format="orc", options=ORC_OPTIONS)
 
 
+def ensure_table(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """A table as it is, or, if it is missing, newly created with a schema and no rows."""
+    ensure_database_of(spark, table)
+    if not recover_table(spark, table):
+        spark.catalog.createTable(sql_name(table), source="parquet", schema=schema.toNullable())
+    return spark.table(sql_name(table))
+
+
 def append_to_table(rows: DataFrame, table: str) -> DataFrame:
-    """Add rows to a table, creating it if it is missing, and return it read back."""
-    ensure_database_of(rows.sparkSession, table)
+    """Add rows to a Parquet table, matching columns by name, and return it read back."""
     rows.write.format("parquet").mode("append").saveAsTable(sql_name(table))
     return rows.sparkSession.table(sql_name(table))

@@ -65,7 +65,8 @@ def register_folder(
     tables = {name: f"{database}.{name}" for name in names}
     for name, table in tables.items():
         schema = StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
-        spark.catalog.createTable(table, _absolute(spark, _parquet_path(folder, name)), "parquet", schema)
+        path = _absolute(spark, _parquet_path(folder, name))
+        spark.catalog.createTable(table, path, "parquet", schema)
     return tables
 
 

@@ -25,7 +25,9 @@ def land_flights(flights: DataFrame, output: Output) -> StreamingQuery:
     return append_rows(airline.with_departure_date(flights), output, [airline.DEPARTURE_DATE])
 
 
-def track_daily_departures(flights: DataFrame, airports: DataFrame, output: Output) -> StreamingQuery:
+def track_daily_departures(
+    flights: DataFrame, airports: DataFrame, output: Output
+) -> StreamingQuery:
     """Keep each city's departures, late departures and largest delay per day."""
     delay = seconds_between("scheduled_departure", "actual_departure")
     daily = (

@@ -29,7 +29,7 @@ def _newest_profiles(usable: DataFrame) -> DataFrame:
 
 
 def track_profiles(log: DataFrame, output: Output) -> StreamingQuery:
-    """Upsert each company's latest usable registration. An older or repeated one changes nothing."""
+    """Upsert each company's latest usable registration. An older or repeated one has no effect."""
     usable = log.where((F.col("endpoint") == "req") & responses.usable())
     return upsert_rows(
         usable, output, ["inn"], version=responses.FETCH_ORDER, prepare=_newest_profiles

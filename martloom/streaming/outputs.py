@@ -1,6 +1,7 @@
 """Writing streams to catalog tables so that a restart neither loses nor repeats a row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from martloom.functions.text import quoted
 from martloom.operators.ranking import latest_per_key
 from martloom.session import session_settings
-from martloom.sinks import tables
+from martloom.sinks.tables import (
+    append_to_table,
+    ensure_database_of,
+    ensure_table,
+    replace_table,
+    sql_name,
+)
 
 # State is kept on disk and not on the heap, because none of these streams ever forgets a key.
 _STATE_SETTINGS = {
@@ -38,36 +45,44 @@ class Output:
     batches_per_compaction: int = 20
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, output: Output, start: Callable) -> StreamingQuery:
+def _configured(writer: DataStreamWriter, output: Output) -> DataStreamWriter:
     trigger = {"processingTime": output.interval} if output.interval else {"availableNow": True}
-    writer.option("checkpointLocation", output.checkpoint).trigger(**trigger)
+    return writer.option("checkpointLocation", output.checkpoint).trigger(**trigger)
+
+
+def _state_settings(spark: SparkSession, output: Output) -> AbstractContextManager:
+    """The settings to start a stream under. It keeps a copy of them for as long as it runs."""
     chosen = spark.conf.getAll
     settings = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
     if output.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(output.state_partitions)
-    tables.ensure_database_of(spark, output.table)
-    # A stream copies the session's settings when it starts.
-    with session_settings(spark, settings):
-        return start()
+    return session_settings(spark, settings)
 
 
-def append_rows(rows: DataFrame, output: Output, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_rows(
+    rows: DataFrame, output: Output, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append a stream to a table exactly once, by the file sink's own log of committed files."""
+    ensure_database_of(rows.sparkSession, output.table)
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.writeStream.format("parquet").partitionBy(*partition_by)
-    return _start(rows.sparkSession, writer, output, lambda: writer.toTable(tables.sql_name(output.table)))
+    writer = _configured(arranged.writeStream, output).format("parquet").partitionBy(*partition_by)
+    with _state_settings(rows.sparkSession, output):
+        return writer.toTable(sql_name(output.table))
 
 
 def _create_current_view(
-    spark: SparkSession, name: str, changes: str, keys: Sequence[str], version: Sequence[str]
+    spark: SparkSession, view: str, changes: str, keys: Sequence[str], order: Sequence[str]
 ) -> None:
-    shown = [c for c in spark.table(tables.sql_name(changes)).columns if c not in (*keys, _BATCH)]
-    key_list, values, order = (", ".join(map(quoted, names)) for names in (keys, shown, version))
+    def listed(names: Iterable[str]) -> str:
+        return ", ".join(map(quoted, names))
+
+    stored = spark.table(sql_name(changes)).columns
+    values = listed(name for name in stored if name not in (*keys, _BATCH))
     spark.sql(
-        f"""CREATE VIEW IF NOT EXISTS {tables.sql_name(name)} AS
-        SELECT {key_list}, newest.* FROM (
-            SELECT {key_list}, max_by(struct({values}), struct({order})) AS newest
-            FROM {tables.sql_name(changes)} GROUP BY {key_list})"""
+        f"""CREATE VIEW IF NOT EXISTS {sql_name(view)} AS
+        SELECT {listed(keys)}, newest.* FROM (
+            SELECT {listed(keys)}, max_by(struct({values}), struct({listed(order)})) AS newest
+            FROM {sql_name(changes)} GROUP BY {listed(keys)})"""
     )
 
 
@@ -88,20 +103,20 @@ def upsert_rows(
     """
     spark, changes = rows.sparkSession, f"{output.table}__changes"
     order = version or [_BATCH]
-    tables.recover_table(spark, changes)
+
+    def numbered(batch: DataFrame, number: int) -> DataFrame:
+        return prepare(batch).withColumn(_BATCH, F.lit(number).cast("bigint"))
 
     def upsert(batch: DataFrame, number: int) -> None:
-        prepared = prepare(batch).withColumn(_BATCH, F.lit(number).cast("bigint"))
-        if number == 0 and version is None:
-            # A new checkpoint counts from nothing, so rows of an earlier one must not outrank it.
-            stored = tables.replace_table(prepared, changes)
-        else:
-            stored = tables.append_to_table(prepared, changes)
+        # A new checkpoint counts from nothing, so the rows of an earlier one must not outrank it.
+        write = replace_table if number == 0 and version is None else append_to_table
+        stored = write(numbered(batch, number), changes)
         if (number + 1) % output.batches_per_compaction == 0:
-            tables.replace_table(latest_per_key(stored, keys, order), changes)
-        spark.catalog.refreshTable(tables.sql_name(changes))
-        if not spark.catalog.tableExists(tables.sql_name(output.table)):
-            _create_current_view(spark, output.table, changes, keys, order)
-
-    writer = rows.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(spark, writer, output, writer.start)
+            replace_table(latest_per_key(stored, keys, order), changes)
+        spark.catalog.refreshTable(sql_name(changes))
+
+    ensure_table(spark, changes, numbered(spark.createDataFrame([], rows.schema), 0).schema)
+    _create_current_view(spark, output.table, changes, keys, order)
+    writer = _configured(rows.writeStream, output).outputMode("update").foreachBatch(upsert)
+    with _state_settings(spark, output):
+        return writer.start()

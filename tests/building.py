@@ -39,7 +39,9 @@ def airports(**cities: str) -> list[dict]:
     return [{"airport_code": code, "city": city} for code, city in cities.items()]
 
 
-def flight(flight_id: int, route: str = "A-B", leaves: float = 0, lands: float | None = None, **values):
+def flight(
+    flight_id: int, route: str = "A-B", leaves: float = 0, lands: float | None = None, **values
+) -> dict:
     """A flight that arrived exactly on schedule, with its times in hours, unless overridden."""
     origin, destination = route.split("-")
     departure, arrival = at(leaves), at(leaves + 1 if lands is None else lands)

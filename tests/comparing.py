@@ -46,7 +46,8 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Check that a result has the statement's columns, types and rows, in any row order."""
     expected = run_sql(sql, folder)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
-    found, wanted = (sorted(rows.to_pylist(), key=_sort_key) for rows in (result.toArrow(), expected))
+    found = sorted(result.toArrow().to_pylist(), key=_sort_key)
+    wanted = sorted(expected.to_pylist(), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted, strict=False):
         assert _same(found_row, wanted_row), f"found {found_row}\nwanted {wanted_row}"
     assert len(found) == len(wanted)

@@ -112,6 +112,7 @@ WHOLES = {
     dossiers.statements: dossiers_sql.STATEMENTS,
     dossiers.status_history: dossiers_sql.STATUS_HISTORY,
     dossiers.ultimate_parents: dossiers_sql.ULTIMATE_PARENTS,
+    dossiers.holdings: dossiers_sql.HOLDINGS,
     estimates.hot_keys: estimates_sql.HOT_KEYS,
     flight_jobs.publish_by_date: measures_sql.DATED_FLIGHTS,
     flight_jobs.upsert: flights_sql.MERGED_FLIGHTS,
@@ -147,6 +148,8 @@ WHOLES = {
     sales.route_revenue_rollup: sales_sql.ROUTE_REVENUE_ROLLUP,
     sales.fleet_monthly_usage: sales_sql.FLEET_MONTHLY_USAGE,
     sales.top_flights_per_city: sales_sql.TOP_FLIGHTS_PER_CITY,
+    sales.route_yield: sales_sql.ROUTE_YIELD,
+    sales.booking_cohorts: sales_sql.BOOKING_COHORTS,
     service_jobs.publish_profiles: service_sql.PROFILES,
     service_jobs.publish_joined_profiles: service_sql.JOINED_PROFILES,
     service_jobs.quarantine_responses: service_sql.RESPONSE_VERDICTS,

@@ -93,12 +93,14 @@ def test_document_check_agrees_with_a_strict_parser(spark):
         place = chance.randrange(len(sound))
         inserted = chance.choice(["", *'[]{}",:\\ 0e-'])
         bodies.append(sound[:place] + inserted + sound[place + chance.choice([0, 1, 2, 99]) :])
-    found = evaluate(spark, "string", bodies, lambda b: F.array_size(documents.checked_documents(b)))
+    checked = evaluate(spark, "string", bodies, documents.checked_documents)
+    found = [None if parsed is None else len(parsed) for parsed in checked]
     assert dict(zip(bodies, found, strict=True)) == {body: count_documents(body) for body in bodies}
 
 
 def test_field_kinds_tell_quoted_values_from_plain_ones(spark):
-    fields = {"n": 12, "q": "12", "t": True, "w": "true", "o": {}, "j": '{"a":"', "l": [], "z": None}
+    plain = {"n": 12, "t": True, "o": {}, "l": [], "z": None}
+    fields = plain | {"q": "12", "w": "true", "j": '{"a":"'}
     body = json.dumps(fields | {"long": '\\"' * 20_000, "": ""})
     ((kinds,),) = evaluate(spark, "string", [body], documents.field_kinds)
     assert dict(kinds) == {

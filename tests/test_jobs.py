@@ -15,8 +15,9 @@ from tests.comparing import rows_of, run_sql
 
 
 def test_legs_are_saved_apart_with_the_first_reason(spark, database):
-    rows = [leg("a0", 1, 0, None), leg("a0", 1, 0, None), leg("a0", 2, -1), leg("a0", 3), leg("x", 3)]
-    source = warehouse(spark, tickets=booked(a=["p"]), flights=[flight(1), flight(2)], ticket_flights=rows)
+    rows = [*[leg("a0", 1, 0, None)] * 2, leg("a0", 2, -1), leg("a0", 3), leg("x", 3)]
+    flights = [flight(1), flight(2)]
+    source = warehouse(spark, tickets=booked(a=["p"]), flights=flights, ticket_flights=rows)
     legs.validated_load(spark, source, f"{database}.legs")
     assert rows_of(spark.table(f"{database}.legs")) == [("a0", 1, None, 0, 2)]
     refused = rows_of(spark.table(f"{database}.legs_quarantine"), "flight_id", "reason")
@@ -25,7 +26,8 @@ def test_legs_are_saved_apart_with_the_first_reason(spark, database):
 
 def test_legs_of_the_wrong_shape_are_refused_before_writing(spark, database):
     source = warehouse(spark)
-    source["ticket_flights"] = source["ticket_flights"].withColumn("amount", F.lit(1.5)).drop("flight_id")
+    misshapen = source["ticket_flights"].withColumn("amount", F.lit(1.5)).drop("flight_id")
+    source["ticket_flights"] = misshapen
     with pytest.raises(SchemaError, match=r"flight_id .* missing; amount .* double"):
         legs.validated_load(spark, source, f"{database}.legs")
     assert not spark.catalog.listTables(database)
@@ -48,7 +50,8 @@ def test_profiles_keep_unknown_fields_and_corrupt_bodies(spark, database):
         response(6, "busy", "1", http_status=429),
     ]
     for _ in range(2):
-        saved = service.publish_profiles(spark, warehouse(spark, api_responses=log), f"{database}.t")
+        source = warehouse(spark, api_responses=log)
+        saved = service.publish_profiles(spark, source, f"{database}.t")
     assert rows_of(saved, "inn", "heads", "capital", "corrupt_record") == [
         (None, None, None, '[{"inn": "2"'),
         *[("1", 1, None, None)] * 2,
@@ -56,6 +59,13 @@ def test_profiles_keep_unknown_fields_and_corrupt_bodies(spark, database):
     assert rows_of(spark.table(f"{database}.t"), "novel.deep") == [(None,), ([1],), ([1],)]
 
 
+def test_keys_that_differ_only_in_case_are_all_saved(spark, database):
+    log = [response(1, document(INN="other", list=[{"A": 1, "a": 2}]))]
+    service.publish_profiles(spark, warehouse(spark, api_responses=log), f"{database}.t")
+    saved = rows_of(spark.table(f"{database}.t"), "inn", "INN__2", "list")
+    assert saved == [("1", "other", [{"A": 1, "a__2": 2}])]
+
+
 def test_profiles_of_several_endpoints_can_be_saved_flat(spark):
     log = [
         response(1, document(updated="a")),
@@ -92,11 +102,36 @@ def field_names(value, path=()):
             yield from field_names(child, (*path, key))
 
 
-def test_flat_tables_have_the_size_and_columns_of_their_documents(spark, sample_tables, database):
+def arrays_in(value, path):
+    """The flattened name and the length of each array."""
+    if isinstance(value, dict):
+        for key, child in value.items():
+            yield from arrays_in(child, f"{path}_{key}")
+    elif isinstance(value, list):
+        yield path, len(value)
+        for element in value:
+            yield from arrays_in(element, path)
+
+
+@pytest.fixture(scope="module")
+def documents(sample_tables):
     chosen = f"SELECT endpoint, unnest(documents) AS doc FROM ({LATEST_USABLE})"
-    documents = defaultdict(list)
+    by_endpoint = defaultdict(list)
     for row in run_sql(chosen, sample_tables).to_pylist():
-        documents[row["endpoint"]].append(json.loads(row["doc"]))
+        by_endpoint[row["endpoint"]].append(json.loads(row["doc"]))
+    return by_endpoint
+
+
+def test_child_tables_have_one_row_per_document_or_element(spark, sample_tables, documents):
+    expected = defaultdict(int)
+    for endpoint, found in documents.items():
+        for name, length in arrays_in(found, endpoint):
+            expected[name] += length
+    saved = service.publish_child_tables(spark, sample_tables)
+    assert rows_of(saved, "name", "rows") == sorted(expected.items())
+
+
+def test_flat_tables_match_their_documents(spark, sample_tables, documents, database):
     expected = []
     for endpoint, found in sorted(documents.items()):
         names = set(field_names(found))

@@ -16,7 +16,8 @@ def test_contacts_are_cleaned_but_never_salvaged(spark):
         '[{"phone": "1"}]': ("malformed", None, None),
     }
     source = warehouse(spark, tickets=[(text, "b", None, None, text) for text in contacts])
-    assert {row[0]: row[1:] for row in passengers.ticket_contacts(spark, source).collect()} == contacts
+    found = passengers.ticket_contacts(spark, source).collect()
+    assert {row[0]: row[1:] for row in found} == contacts
 
 
 def test_touching_flights_do_not_overlap_but_enclosed_ones_do(spark):
@@ -48,8 +49,9 @@ def test_connections_at_their_limits(spark):
 
 def test_itineraries_follow_the_schedule(spark):
     flights = [flight(3, "A-B", 0, 9), flight(1, "C-D", 2), flight(2, "D-A", 2)]
-    legs = [leg("t", 1), leg("t", 1), leg("t", 2, None), leg("t", 3), leg("t", 8), leg("u", 1, None)]
-    found = journeys.ticket_itineraries(spark, warehouse(spark, flights=flights, ticket_flights=legs))
+    legs = [*(leg("t", n) for n in (1, 1, 3, 8)), leg("t", 2, None), leg("u", 1, None)]
+    source = warehouse(spark, flights=flights, ticket_flights=legs)
+    found = journeys.ticket_itineraries(spark, source)
     assert rows_of(found) == [
         ("t", 3, "A-B,C-D,D-A", at(0), at(3), 1, True, 20),
         ("u", 1, "C-D", at(2), at(3), 0, False, None),
@@ -98,9 +100,11 @@ def test_a_status_that_returns_starts_a_new_version(spark):
 
 def test_the_last_statement_line_counts_even_if_null(spark):
     def form(year, *lines):
-        return {"year": year, "lines": [line and {"code": line[0], "value": line[1]} for line in lines]}
+        entries = [line and {"code": line[0], "value": line[1]} for line in lines]
+        return {"year": year, "lines": entries}
 
-    first = document(forms=[form(2020, (2110, 1), (2120, 2), (2400, 3)), None, form(None, (2110, 9))])
+    yearless = form(None, (2110, 9))
+    first = document(forms=[form(2020, (2110, 1), (2120, 2), (2400, 3)), None, yearless])
     second = document(forms=[form(2020, (2110, 4), None, (2110, 5), (2120, None)), {"year": 2021}])
     source = warehouse(spark, api_responses=[response(1, [first, second], endpoint="buh")])
     assert rows_of(dossiers.statements(spark, source).drop("inn", "ogrn")) == [

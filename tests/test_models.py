@@ -85,6 +85,11 @@ def test_the_demand_forecast_holds_up_against_the_mean(spark, request, tables, m
     assert (found["actual"] - found["forecast"]).abs().sum() <= most * baseline
 
 
+def test_expected_demand_adds_up_to_about_the_actual_total(spark, larger_tables):
+    found = demand.forecast_city_demand(spark, larger_tables, expected=True).toPandas()
+    assert found["forecast"].sum() == pytest.approx(found["actual"].sum(), rel=0.1)
+
+
 def test_the_demand_forecast_uses_only_the_history(spark, tiny_tables):
     tables = all_tables(spark, tiny_tables)
     past = tables | {"flights": tables["flights"].subtract(later_flights(tables))}
@@ -126,7 +131,7 @@ def test_hidden_documents_are_recovered(spark, sample_tables):
     truth = F.concat(F.lit("document:"), F.replace("passenger_id", F.lit(" ")))
     found = (
         identities.match_identities(spark, {"tickets": masked})
-        .join(tickets.select("ticket_no", truth.alias("truth"), hidden.alias("hidden")), "ticket_no")
+        .join(tickets.withColumns({"truth": truth, "hidden": hidden}), "ticket_no")
         .fillna({"hidden": False})
         .toPandas()
     )
@@ -148,7 +153,7 @@ def test_identity_evidence(spark):
         ("22", "IVAN ROV", home): ("document:22", "document"),
         (None, "IVAN ROV", home): ("ticket:04", "nothing"),
         ("31", "MARIA LEN", '{"email": "m@x.example"}'): ("document:31", "document"),
-        ("0 00", "MARIYA LEN", '{"email": "M@x.example"}'): ("document:31", "similar_name_and_email"),
+        ("0", "MARIYA LEN", '{"email": "M@x.example"}'): ("document:31", "similar_name_and_email"),
         (None, None, '{"email": "m@x.example"}'): ("document:31", "email"),
         ("0 00", "NAME PENDING", '{"email": "m@x.example"}'): ("ticket:08", "nothing"),
         (None, "ZOE KIM", work): ("ticket:09", "other_ticket"),

@@ -121,7 +121,9 @@ def test_long_haul_cities_count_untimed_flights_and_are_listed_by_name(spark):
 @pytest.mark.usefixtures("far_time_zone")
 def test_other_stored_types_are_converted(spark):
     zoneless = F.lit("2016-09-13 00:00:00").cast("timestamp_ntz")
-    source = warehouse(spark, flights=[flight(1)], tickets=booked(a=["p"]), ticket_flights=[leg("a0", 1)])
+    source = warehouse(
+        spark, flights=[flight(1)], tickets=booked(a=["p"]), ticket_flights=[leg("a0", 1)]
+    )
     source["flights"] = source["flights"].withColumn("actual_departure", zoneless)
     source["ticket_flights"] = source["ticket_flights"].withColumn("amount", F.lit(0.1) + 0.2)
     assert questions.quietest_day(spark, source).first().response == "2016-09-13"

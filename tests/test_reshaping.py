@@ -30,7 +30,20 @@ def test_sibling_arrays_multiply_and_no_row_is_lost(spark):
     assert nested.flatten_nested(rows, keep=["b"]).count() == 4
 
 
-@pytest.mark.parametrize("schema", ["a struct<b: int>, a_b int", "a array<struct<b: int>>, A_B int"])
+def test_split_arrays_keep_every_value_with_its_place(spark):
+    schema = "id int, s struct<x: int, a: array<int>>, b array<array<int>>"
+    rows = frame(spark, schema, [(1, {"x": 5, "a": [3, None]}, [[], [8, 9]]), (2,)])
+    tables = dict(nested.split_arrays(rows, "t", ["id"]))
+    assert tables["t_b_item"].columns == ["id", "b_index", "b_item_index", "b_item"]
+    assert {name: rows_of(table) for name, table in tables.items()} == {
+        "t": [(1, 5), (2, None)],
+        "t_s_a": [(1, 0, 3), (1, 1, None)],
+        "t_b": [(1, 0), (1, 1)],
+        "t_b_item": [(1, 1, 0, 8), (1, 1, 1, 9)],
+    }
+
+
+@pytest.mark.parametrize("schema", ["a struct<b:int>, a_b int", "a array<struct<b:int>>, A_B int"])
 def test_colliding_names_are_refused(spark, schema):
     with pytest.raises(SchemaError, match="a_b"):
         nested.flatten_nested(frame(spark, schema, []))
@@ -56,7 +69,7 @@ def test_renaming_is_simultaneous_and_exact(spark):
 
 def test_joining_many_prefixes_only_shared_columns(spark):
     tables = {
-        "x": frame(spark, "k int, seen int, own int", [(1, 10, 0), (1, 11, 0), (2, 12), (None, 13)]),
+        "x": frame(spark, "k int, seen int, own int", [(1, 10, 0), (1, 11, 0), (2,), (None,)]),
         "y": frame(spark, "k int, seen int", [(1, 20), (None, 21)]),
     }
     joined = join_many(tables, ["k"])

@@ -88,7 +88,8 @@ def test_an_upsert_that_stops_loses_no_row(spark, database, monkeypatch, fragmen
 
 @pytest.fixture
 def moved_flights(spark):
-    stored = [flight(1), flight(2, leaves=24), flight(3, leaves=48), flight(4, actual_departure=None)]
+    undated = flight(4, actual_departure=None)
+    stored = [flight(1), flight(2, leaves=24), flight(3, leaves=48), undated]
     live = [flight(1), flight(2, leaves=24, status="Arrived "), flight(4, leaves=72)]
     return warehouse(spark, flights=stored, flights_v=live)
 

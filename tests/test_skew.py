@@ -34,12 +34,12 @@ def largest_partition_share(rows):
 def test_salting_changes_no_join_result(spark, how):
     keys = [0] * 900 + [1] * 900 + [None] * 900 + list(range(2, 300))
     facts = frame(spark, "k int, n int", [(key, n % 50) for n, key in enumerate(keys)])
-    names = frame(spark, "k int, name string", [(None, "null"), *((k, "x") for k in range(0, 400, 2))])
+    names = frame(spark, "k int, name string", [(k, str(k)) for k in (None, *range(0, 400, 2))])
     assert rows_of(lookup(facts, names, "k", how)) == rows_of(facts.join(names, "k", how))
 
 
 def test_a_hot_key_is_spread_over_the_partitions(spark):
-    facts = spark.range(9000).withColumn("k", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    facts = spark.range(9000).withColumn("k", F.col("id") * (F.col("id") % 2))
     names = spark.range(9000).select(F.col("id").alias("k"), F.col("id").alias("name"))
     assert largest_partition_share(facts.join(names, "k")) > 0.5
     assert largest_partition_share(lookup(facts, names, "k")) < 0.25

@@ -1,9 +1,9 @@
 """Each stream is stopped after every delivery, and made to replay its last batch on restart."""
 
-import datetime as dt
 import shutil
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet
@@ -32,7 +32,7 @@ class Rig:
     def __init__(self, spark, folder, database):
         self.spark, self.folder = spark, folder
         self.output = Output(
-            f"{database}.t", str(folder / "checkpoint"), state_partitions=2, batches_per_compaction=2
+            f"{database}.t", str(folder / "first"), state_partitions=2, batches_per_compaction=2
         )
 
     def stream(self, table):
@@ -67,7 +67,7 @@ def rig(spark, tmp_path, database, far_time_zone):
 def test_late_flights_join_their_old_partition(rig):
     for rows in [flight(1), flight(2, leaves=900)], [flight(3), flight(4, actual_departure=None)]:
         rig.deliver("flights_v", rows)
-        table = rig.run(lambda output: airline.land_flights(rig.stream("flights_v"), output))
+        table = rig.run(partial(airline.land_flights, rig.stream("flights_v")))
     dates = rows_of(table, "flight_id", "date_actual_departure")
     assert dates == [(1, at().date()), (2, at(900).date()), (3, at().date()), (4, None)]
     assert all("/date_actual_departure=" in file for file in table.inputFiles())
@@ -76,12 +76,12 @@ def test_late_flights_join_their_old_partition(rig):
 def test_daily_departures_take_in_late_rows(spark, rig):
     known = warehouse(spark, airports=airports(A="a"))["airports"]
     deliveries = (
-        [flight(1, actual_departure=at(seconds=900)), flight(2, leaves=901, actual_departure=at(900))],
+        [flight(1, actual_departure=at(0.25)), flight(2, leaves=901, actual_departure=at(900))],
         [flight(3, actual_departure=at(seconds=901)), flight(4, status=None), flight(5, "X-A")],
     )
     for rows in deliveries:
         rig.deliver("flights", rows)
-        table = rig.run(lambda out: airline.track_daily_departures(rig.stream("flights"), known, out))
+        table = rig.run(partial(airline.track_daily_departures, rig.stream("flights"), known))
     assert rows_of(table) == [("a", at().date(), 2, 1, 901), ("a", at(900).date(), 1, 0, -3600)]
 
 
@@ -90,7 +90,7 @@ def test_a_leg_counts_once_however_late_it_is_repeated(spark, rig):
     for rows in [leg("a", 1), leg("a", 1)], [leg("b", 1), leg("a", 2, None)], [leg("a", 1)]:
         rig.deliver("ticket_flights", rows)
         legs = rig.stream("ticket_flights")
-        table = rig.run(lambda output, legs=legs: airline.track_flight_revenue(legs, flights, output))
+        table = rig.run(partial(airline.track_flight_revenue, legs, flights))
     assert rows_of(table) == [(1, "Arrived", 2, 20), (2, None, 1, 0)]
     assert spark.table(f"{rig.output.table}__changes").count() == 2
 
@@ -111,11 +111,12 @@ def test_legs_and_tickets_meet_whichever_comes_first(rig, hot_tickets):
 
 
 def test_each_booking_is_in_four_windows(rig):
-    for rows in [("a", at(6), Decimal(5)), ("undated", None, Decimal(7))], [("late", at(5.99), None)]:
+    first = [("a", at(6), Decimal(5)), ("undated", None, Decimal(7))]
+    for rows in first, [("late", at(5.99), None)]:
         rig.deliver("bookings", rows)
-        table = rig.run(lambda output: airline.track_booking_windows(rig.stream("bookings"), output))
+        table = rig.run(partial(airline.track_booking_windows, rig.stream("bookings")))
     figures = {-18: (1, 0), -12: (2, 5), -6: (2, 5), 0: (2, 5), 6: (1, 5)}
-    assert rows_of(table) == [(at(h), at(h) + dt.timedelta(1), *rest) for h, rest in figures.items()]
+    assert rows_of(table) == [(at(hour), at(hour + 24), *rest) for hour, rest in figures.items()]
 
 
 def test_only_a_newer_usable_response_replaces_a_profile(rig):
@@ -126,5 +127,8 @@ def test_only_a_newer_usable_response_replaces_a_profile(rig):
     )
     for rows in deliveries:
         rig.deliver("api_responses", rows)
-        table = rig.run(lambda output: companies.track_profiles(rig.stream("api_responses"), output))
-    assert rows_of(table) == [("1", 5, at(5), 2, "o1", "Old", None), ("2", 8, at(8), 0, *[None] * 3)]
+        table = rig.run(partial(companies.track_profiles, rig.stream("api_responses")))
+    assert rows_of(table) == [
+        ("1", 5, at(5), 2, "o1", "Old", None),
+        ("2", 8, at(8), 0, None, None, None),
+    ]
