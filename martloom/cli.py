@@ -56,6 +56,10 @@ def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
         yield name, kind.__args__[0] if isinstance(kind, UnionType) else kind, parameter.default
 
 
+def _description(function: Callable) -> str:
+    return inspect.getdoc(function).replace("``", "")
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable, needed: bool = True) -> None:
     for name, kind, default in _parameters(function):
         required = needed and (default is inspect.Parameter.empty or name in _DESTINATIONS)
@@ -65,7 +69,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable, needed: bo
             place.add_argument("--from-database", help="catalog database with the input tables")
             parser.add_argument("--table-prefix", default="", help="start of their names there")
         elif dataclasses.is_dataclass(kind):
-            _add_options(parser, kind, required)
+            group = parser.add_argument_group(name, _description(kind))
+            _add_options(group, kind, required)
         elif kind in _OPTION_STYLES and name not in SECRET_VARIABLES:
             plain = isinstance(default, (str, int, float, dt.date, dt.timedelta))
             parser.add_argument(
@@ -99,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("martloom", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, function in (JOBS | ANALYSES).items():
-        description = inspect.getdoc(function).replace("``", "")
+        description = _description(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function, save=None)

@@ -80,6 +80,7 @@ JOBS = {
     "attach-table": loads.attach_table,
     "load-table": loads.load_table,
     "load-database": loads.load_into_new_database,
+    "append-bookings": loads.append_new_bookings,
     "flights-by-date": flights.publish_by_date,
     "refresh-flights": flights.refresh_by_date,
     "upsert-flights": flights.upsert,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.plans.companies import VERSION_ORDER, current_records, staged_companies
 from martloom.plans.staging_names import STAGING_NAMES
-from martloom.sinks.tables import replace_orc_table, replace_table, scratch_table
+from martloom.scratch import scratch_table
+from martloom.sinks.tables import replace_orc_table, replace_table
 from martloom.sources.tables import Source
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from martloom.operators.snapshots import DELETED, merge_snapshot
 from martloom.plans.airline import DEPARTURE_DATE, with_departure_date
 from martloom.plans.report.measures import dated_flights
+from martloom.scratch import scratch_table
 from martloom.sinks.partitions import refresh_partitions
-from martloom.sinks.tables import recover_table, replace_table, scratch_table, sql_name
+from martloom.sinks.tables import recover_table, replace_table, sql_name
 from martloom.sources.tables import Source, read_table
 
 

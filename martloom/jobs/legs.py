@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 from martloom.operators.columns import require_columns
 from martloom.plans import airline, estimates
 from martloom.plans.report.measures import dated_flights
-from martloom.scratch import materialize
-from martloom.sinks.tables import replace_table, replace_tables, scratch_table
+from martloom.scratch import materialize, scratch_table
+from martloom.sinks.tables import replace_table, replace_tables
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.tables import Source, read_as_stored, read_table
 

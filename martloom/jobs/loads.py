@@ -1,9 +1,11 @@
 """Bringing tables that were delivered as files into the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from martloom.scratch import scratch_path, unique_name
-from martloom.sinks.tables import create_database, replace_table, scratch_database, scratch_table
+from martloom.scratch import scratch_database, scratch_name, scratch_path, scratch_table
+from martloom.sinks.tables import append_to_table, create_database, ensure_table, replace_table
+from martloom.sources.schemas import SCHEMAS
 from martloom.sources.tables import Source, read_table, register_folder
 
 
@@ -22,6 +24,16 @@ def load_table(
     return replace_table(read_table(spark, source, name), target or scratch_table(spark, name))
 
 
+def append_new_bookings(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Add the bookings that a table lacks. A missing one starts empty with the declared schema."""
+    target = target or scratch_table(spark, "bookings")
+    stored = ensure_table(spark, target, StructType.fromDDL(SCHEMAS["bookings"]))
+    new = read_table(spark, source, "bookings").join(stored, "book_ref", "left_anti")
+    return append_to_table(new, target)
+
+
 def load_into_new_database(
     spark: SparkSession,
     source: Source,
@@ -31,6 +43,6 @@ def load_into_new_database(
 ) -> DataFrame:
     """Create a database at ``location`` unless it exists, and copy one source table into it."""
     if database is None:
-        database, location = unique_name("martloom"), location or scratch_path(spark, "database")
+        database, location = scratch_name(), scratch_path(spark, "database")
     create_database(spark, database, location)
     return load_table(spark, source, f"{database}.{name}", name)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.plans.report.questions import all_answers
-from martloom.sinks.tables import replace_table, scratch_table
+from martloom.scratch import scratch_table
+from martloom.sinks.tables import replace_table
 from martloom.sources.tables import Source
 
 

@@ -16,15 +16,8 @@ from martloom.operators.json_schema import infer_schemas
 from martloom.plans import responses
 from martloom.plans.dossiers import pending_requests
 from martloom.plans.responses import DOCUMENT_KEYS
-from martloom.scratch import materialize
-from martloom.sinks.tables import (
-    append_to_table,
-    ensure_table,
-    replace_table,
-    replace_tables,
-    scratch_database,
-    scratch_table,
-)
+from martloom.scratch import materialize, scratch_database, scratch_table
+from martloom.sinks.tables import append_to_table, ensure_table, replace_table, replace_tables
 from martloom.sources.http import Service, fetch
 from martloom.sources.schemas import SCHEMAS
 from martloom.sources.tables import Source, read_table

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from martloom.functions.times import instant, micros_between, utc_day, utc_hour
 from martloom.models.store import positive_probability, save_and_reload
 from martloom.plans.airline import FORECAST_START, LATE_AFTER_SECONDS
+from martloom.scratch import materialize_and_measure
 from martloom.sources.tables import Source, read_table
 
+_TRAITS = ("time_of_day", "weekday", "departure_airport", "aircraft_code")
 # How firmly effects are pulled to zero. It doesn't grow with the data, so it matters only for
 # airports and aircraft with few flights.
 _PRIOR_PRECISION = 3.0
@@ -22,32 +24,48 @@ def _late() -> Column:
     return (delay > LATE_AFTER_SECONDS * 1_000_000).alias("late")
 
 
-def _with_features(flights: DataFrame) -> DataFrame:
+def _with_traits(flights: DataFrame) -> DataFrame:
+    return flights.withColumns(
+        {
+            "time_of_day": (utc_hour("scheduled_departure") - 12) / 6,
+            "weekday": F.weekday(utc_day("scheduled_departure")).cast("string"),
+        }
+    )
+
+
+def _with_features(traits: DataFrame) -> DataFrame:
     """Codes are hashed, so a null or unseen one needs no vocabulary and simply has no effect."""
-    timing = {
-        "time_of_day": (utc_hour("scheduled_departure") - 12) / 6,
-        "weekday": F.weekday(utc_day("scheduled_departure")).cast("string"),
-    }
-    inputs = [*timing, "departure_airport", "aircraft_code"]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**13)
-    return hasher.transform(flights.withColumns(timing))
+    hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=2**13)
+    return hasher.transform(traits)
 
 
 def train(flights: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression on the flights that have left."""
-    labelled = flights.withColumn("label", _late().cast("double")).dropna(subset="label")
+    """Fit a logistic regression on the flights that have left.
+
+    Equal flights are counted first, so the iterations run over a table that doesn't grow with them.
+    """
+    cells, measured = materialize_and_measure(
+        _with_traits(flights.dropna(subset="actual_departure"))
+        .groupBy(*_TRAITS, _late().cast("double").alias("label"))
+        .agg(F.count("*").alias("flights")),
+        "delay_cells",
+        flights=F.sum("flights"),
+    )
+    if not measured["flights"]:
+        raise ValueError("There is no departed flight to learn from")
     regression = LogisticRegression(
         family="binomial",
-        regParam=_PRIOR_PRECISION / max(labelled.count(), 1),
+        weightCol="flights",
+        regParam=_PRIOR_PRECISION / measured["flights"],
         standardization=False,
         tol=1e-4,
     )
-    return regression.fit(_with_features(labelled))
+    return regression.fit(_with_features(cells))
 
 
 def score(model: LogisticRegressionModel, flights: DataFrame) -> DataFrame:
     """Each flight's ``probability`` of leaving late, beside whether it did if that is known."""
-    scored = model.transform(_with_features(flights))
+    scored = model.transform(_with_features(_with_traits(flights)))
     return scored.select("flight_id", _late(), positive_probability())
 
 

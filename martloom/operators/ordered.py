@@ -113,11 +113,11 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], skewed: bool = True
     ) -> Self:
-        """Group ``rows``. Knowing that their source has no ``hot`` keys saves searching them."""
+        """Group ``rows``. If they are known not to be ``skewed``, no hot keys are searched for."""
         ordinary, sliced = rows, None
-        if not is_small(rows) and (hot is None or hot):
+        if skewed and not is_small(rows):
             ordinary = stored = materialize(rows, "groups")
             if hot := HotKeys(stored, *keys):
                 ordinary = stored.where(~hot.contains())

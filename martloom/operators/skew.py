@@ -1,12 +1,14 @@
 """Finding keys that hold a large share of the rows, and joining in spite of them."""
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.text import column
 from martloom.operators.sizes import hash_side, is_broadcastable, is_small
 from martloom.session import shuffle_partitions
 
@@ -14,6 +16,7 @@ from martloom.session import shuffle_partitions
 _SMALLEST_HOT_SHARE = 0.001
 _BUCKETS_PER_PARTITION = 32
 _SALT = "__salt"
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
 
 
 class HotKeys:
@@ -71,7 +74,8 @@ def salted_join(
         if facts.schema[key].simpleString() != other.schema[key].simpleString():
             raise TypeError(f"The join key {key!r} must have one type on both sides")
     # The input partition is hashed too, so that identical copies of a row are also spread.
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), "*"), pieces))
+    content = (column(name) for name, kind in facts.dtypes if not _UNHASHABLE.search(kind))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *content), pieces))
     copied = other.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 

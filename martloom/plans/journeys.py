@@ -68,7 +68,7 @@ def _connections(spark: SparkSession, source: Source, *columns: str) -> DataFram
     # Repeats of a leg end up next to each other, so they need a shuffle of their own only if
     # they are many enough to make a ticket hot.
     flown = legs.on_flights(legs.once() if legs.hot_tickets else legs.repeated(), flights)
-    journeys = OrderedGroups.of(flown, ["ticket_no"], _LEG_ORDER, legs.hot_tickets)
+    journeys = OrderedGroups.of(flown, ["ticket_no"], _LEG_ORDER, skewed=bool(legs.hot_tickets))
     layover = micros_between("inbound.scheduled_arrival", "scheduled_departure")
     return (
         journeys.scan(inbound=previous_row(*flights.columns))

@@ -15,6 +15,7 @@ from martloom.functions.documents import field_kinds, holds_documents, parse_doc
 from martloom.operators import nested
 from martloom.operators.json_schema import infer_paths
 from martloom.operators.ranking import latest_per_key
+from martloom.operators.sizes import spread_small
 from martloom.operators.skew import lookup
 from martloom.scratch import materialize
 from martloom.sources.tables import Source, read_table
@@ -117,7 +118,7 @@ def field_drift(spark: SparkSession, source: Source) -> DataFrame:
     are taken apart into fields.
     """
     layouts = materialize(
-        read_responses(spark, source)
+        spread_small(read_responses(spark, source), "response_id")
         .where(usable())
         .select("endpoint", *FETCH_ORDER, field_kinds(F.col("body")).alias("layouts"))
         .distinct()

@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_RUN_FOLDER = f"martloom-{uuid.uuid4().hex}"
+# Starts the names of the folder and the databases that this process makes.
+_RUN = f"martloom_{uuid.uuid4().hex[:16]}"
 
 
 def unique_name(label: str) -> str:
@@ -31,12 +32,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{_RUN}/{unique_name(label)}"
+
+
+def scratch_name() -> str:
+    """A new database name by which ``clear_scratch`` knows the database as this run's."""
+    return unique_name(_RUN)
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """A new, empty database that is stored in this run's folder."""
+    name = scratch_name()
+    spark.sql(f"CREATE DATABASE {name} LOCATION :path", {"path": scratch_path(spark, "database")})
+    return name
+
+
+def scratch_table(spark: SparkSession, name: str) -> str:
+    """A qualified table name in a new scratch database."""
+    return f"{scratch_database(spark)}.{name}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the folder that this run made. DataFrames that read from it stop working."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    """Remove the databases and the folder that this run made. Results that read them then fail."""
+    for (database,) in spark.sql(f"SHOW DATABASES LIKE '{_RUN}_*'").collect():
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_RUN}")
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 

@@ -2,23 +2,28 @@ import os
 
 import pytest
 
+from martloom.scratch import scratch_database
 from martloom.session import build_session, session_settings
-from martloom.sinks.tables import scratch_database
 from tests.skewed_tables import write_skewed_copy
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # The JVM runs in a zone with daylight saving time, on which no result may depend.
-    java_options = f"-Duser.timezone=Europe/Berlin -Dderby.stream.error.file={folder}/derby.log"
+    java_options = [
+        # A zone with daylight saving time, on which no result may depend.
+        "-Duser.timezone=Europe/Berlin",
+        f"-Dderby.stream.error.file={folder}/derby.log",
+        # The tests' many tiny queries end before the optimising compiler would pay off.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    ]
     session = build_session(
         settings={
             "spark.master": "local[*]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "checkpoints"),

@@ -58,6 +58,7 @@ PARTS = {
     questions.mean_daily_departures: questions_sql.MEAN_DAILY_DEPARTURES,
     questions.long_haul_cities: questions_sql.LONG_HAUL_CITIES,
     loads.attach_table: loads_sql.TICKETS,
+    loads.append_new_bookings: loads_sql.BOOKINGS,
     loads.load_table: loads_sql.TICKETS,
     loads.load_into_new_database: loads_sql.BOOKINGS,
     measures.mean_booking_size: measures_sql.MEAN_BOOKING_SIZE,

@@ -4,10 +4,12 @@ import pytest
 
 from martloom import cli
 from martloom.commands import ANALYSES, JOBS
+from martloom.plans.airline import AIRLINE_TABLES
+from martloom.plans.report.questions_sql import ALL_ANSWERS
 from martloom.sinks.tables import replace_table
 from martloom.sources.jdbc import Database, Split
 from tests.building import airports, flight, warehouse
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 
 def parse(line):
@@ -54,6 +56,15 @@ def test_an_analysis_reads_prefixed_tables_and_saves_its_result(spark, database)
     assert rows_of(spark.table(f"{database}.reached")) == [(17, "b", 1)]
 
 
+def test_the_report_runs_twice_from_catalog_tables(spark, tiny_tables, database):
+    for name in AIRLINE_TABLES:
+        line = f"load-table --from-folder {tiny_tables} --name {name} --target {database}.{name}"
+        cli.run(spark, parse(line))
+    for _ in range(2):
+        cli.run(spark, parse(f"report --from-database {database} --target {database}.answers"))
+    assert_matches_sql(spark.table(f"{database}.answers"), ALL_ANSWERS, tiny_tables)
+
+
 def test_a_stream_runs_until_its_inbox_is_empty(spark, database, tmp_path):
     warehouse(spark, flights_v=[flight(1)])["flights_v"].write.parquet(str(tmp_path / "inbox"))
     line = f"stream-flights --inbox {tmp_path}/inbox --table {database}.t --checkpoint {tmp_path}/c"

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from martloom.jobs import companies, legs, service
+from martloom.jobs import companies, legs, loads, service
 from martloom.operators.columns import SchemaError
 from martloom.plans.responses_sql import LATEST_USABLE
 from tests.building import booked, document, flight, leg, response, warehouse
@@ -33,6 +33,13 @@ def test_legs_of_the_wrong_shape_are_refused_before_writing(spark, database):
     assert not spark.catalog.listTables(database)
 
 
+def test_overlapping_deliveries_add_each_booking_once(spark, database):
+    for delivery in "ab", "bc":
+        source = warehouse(spark, bookings=[(code,) for code in delivery])
+        stored = loads.append_new_bookings(spark, source, f"{database}.t")
+    assert rows_of(stored, "book_ref") == [("a",), ("b",), ("c",)]
+
+
 def test_current_records_keep_all_columns(spark, tiny_tables, database):
     companies.publish_current_records(spark, tiny_tables, f"{database}.t")
     width = len(spark.read.parquet(f"{tiny_tables}/companies.parquet").columns)

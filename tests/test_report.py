@@ -26,8 +26,8 @@ def test_empty_tables_leave_only_the_five_totals(spark):
 
 def test_ticketless_bookings_lower_the_mean(ask):
     tickets = booked(a=["p", "q"], b=["r"])
-    for references, count in [("abcd", "2"), ("abc", "1"), ("", "0")]:
-        bookings = [(name,) for name in references]
+    for codes, count in [("abcd", "2"), ("abc", "1"), ("", "0")]:
+        bookings = [(name,) for name in codes]
         assert ask(questions.bookings_above_mean, tickets=tickets, bookings=bookings) == [count]
 
 

@@ -120,11 +120,13 @@ def test_a_refresh_that_stops_is_finished_by_the_next(spark, database, monkeypat
     assert rows_of(spark.table(table), "flight_id") == [(1,), (2,), (4,)]
 
 
-def test_clearing_scratch_removes_only_this_runs_folder(spark, monkeypatch):
+def test_clearing_scratch_removes_only_what_this_run_made(spark, database, monkeypatch):
     others = scratch.materialize(spark.range(1))
-    monkeypatch.setattr(scratch, "_RUN_FOLDER", scratch.unique_name("another_run"))
+    monkeypatch.setattr(scratch, "_RUN", scratch.unique_name("another_run"))
     own = files_of(scratch.materialize(spark.range(1)))
+    own_database = scratch.scratch_database(spark)
     scratch.clear_scratch(spark)
+    assert list(map(spark.catalog.databaseExists, (database, own_database))) == [True, False]
     assert not any(file.exists() for file in own)
     assert all(file.exists() for file in files_of(others))
 
