@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import clamp
-from martloom.models.store import positive_probability, save_and_reload
+from martloom.models.store import positive_probability, save_and_reload, training_set
 from martloom.plans.companies import identified_companies, newest_value
 from martloom.scratch import materialize
 from martloom.sources.tables import Source
@@ -57,8 +57,9 @@ def _with_features(companies: DataFrame) -> DataFrame:
 
 def train(companies: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression on companies whose fate is known."""
-    labelled = _with_features(companies).withColumn("label", F.col("closed").cast("double"))
-    return LogisticRegression(family="binomial", regParam=0.05, tol=1e-4).fit(labelled)
+    labelled = training_set(companies.withColumn("label", F.col("closed").cast("double")))
+    regression = LogisticRegression(family="binomial", regParam=0.05, tol=1e-4)
+    return regression.fit(_with_features(labelled))
 
 
 def score(model: LogisticRegressionModel, companies: DataFrame) -> DataFrame:

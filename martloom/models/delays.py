@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.times import instant, micros_between, utc_day, utc_hour
-from martloom.models.store import positive_probability, save_and_reload
+from martloom.models.store import positive_probability, save_and_reload, training_set
 from martloom.plans.airline import FORECAST_START, LATE_AFTER_SECONDS
-from martloom.scratch import materialize_and_measure
 from martloom.sources.tables import Source, read_table
 
 _TRAITS = ("time_of_day", "weekday", "departure_airport", "aircraft_code")
@@ -44,19 +43,15 @@ def train(flights: DataFrame) -> LogisticRegressionModel:
 
     Equal flights are counted first, so the iterations run over a table that doesn't grow with them.
     """
-    cells, measured = materialize_and_measure(
+    cells = training_set(
         _with_traits(flights.dropna(subset="actual_departure"))
         .groupBy(*_TRAITS, _late().cast("double").alias("label"))
-        .agg(F.count("*").alias("flights")),
-        "delay_cells",
-        flights=F.sum("flights"),
+        .agg(F.count("*").alias("flights"))
     )
-    if not measured["flights"]:
-        raise ValueError("There is no departed flight to learn from")
     regression = LogisticRegression(
         family="binomial",
         weightCol="flights",
-        regParam=_PRIOR_PRECISION / measured["flights"],
+        regParam=_PRIOR_PRECISION / cells.agg(F.sum("flights")).first()[0],
         standardization=False,
         tol=1e-4,
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.numbers import clamp, divide_truncating
 from martloom.functions.times import SECONDS_PER_DAY, instant, seconds_between
-from martloom.models.store import save_and_reload
+from martloom.models.store import save_and_reload, training_set
 from martloom.plans import airline
 from martloom.plans.sales import ticket_booking_dates
 from martloom.scratch import materialize
@@ -56,7 +56,7 @@ def train(legs: DataFrame) -> LinearRegressionModel:
         .agg(F.avg(log_fare).alias("label"), F.count("*").alias("legs"))
     )
     regression = LinearRegression(weightCol="legs", solver="normal", regParam=1e-6)
-    return regression.fit(_with_features(materialize(cells, "fare_cells")))
+    return regression.fit(_with_features(training_set(cells)))
 
 
 def score(model: LinearRegressionModel, legs: DataFrame) -> DataFrame:

@@ -1,18 +1,26 @@
-"""Saving trained models and reading their predictions."""
+"""What the models share: storing training rows, saving models, and reading predictions."""
 
 import time
 from typing import TypeVar
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.scratch import scratch_path, unique_name
+from martloom.scratch import materialize_and_count, scratch_path, unique_name
 
 M = TypeVar("M", bound=Model)
 
 
+def training_set(rows: DataFrame) -> DataFrame:
+    """Store rows that a model will pass over several times, and refuse to train on none."""
+    stored, size = materialize_and_count(rows, "training")
+    if not size:
+        raise ValueError("There are no rows with a known outcome to learn from")
+    return stored
+
+
 def save_and_reload(spark: SparkSession, model: M, folder: str | None) -> M:
     """Save a model as a new, dated version inside ``folder`` and return the saved copy.
 

@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from martloom.operators.combine import union_all
 from martloom.operators.ordered import OrderedGroups, next_row, with_position
 from martloom.operators.skew import HotKeys, lookup, skewed_join
-from martloom.scratch import materialize, materialize_and_measure
-
-
-def _stored_with_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    stored, measured = materialize_and_measure(rows, label, size=F.count("*"))
-    return stored, measured["size"]
+from martloom.scratch import materialize, materialize_and_count, materialize_and_measure
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -60,7 +55,7 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     This is a breadth-first search from all nodes at once. Only the newest level is extended, and
     in an undirected graph a step from it can lead back no further than the level before.
     """
-    links, size = _stored_with_count(undirected(edges).where(F.col("a") != F.col("b")), "links")
+    links, size = materialize_and_count(undirected(edges).where(F.col("a") != F.col("b")), "links")
     steps = links.toDF("b", "onward")
     levels = [links]
     while size:
@@ -68,7 +63,7 @@ def hop_distances(edges: DataFrame) -> DataFrame:
         fresh = stepped.where(F.col("a") != F.col("b")).withColumn("known", F.lit(False))
         known = union_all(levels[-2:]).withColumn("known", F.lit(True))
         reached = fresh.union(known).groupBy("a", "b").agg(F.bool_or("known").alias("known"))
-        level, size = _stored_with_count(reached.where(~F.col("known")).drop("known"), "level")
+        level, size = materialize_and_count(reached.where(~F.col("known")).drop("known"), "level")
         levels.append(level)
     distances = union_all(
         level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1)
@@ -87,7 +82,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def simple(pairs: DataFrame) -> tuple[DataFrame, int]:
         a, b = (F.col(name) for name in pairs.columns)
         ordered = pairs.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        return _stored_with_count(ordered.distinct(), "edges")
+        return materialize_and_count(ordered.distinct(), "edges")
 
     merges = []
     remaining, size = simple(edges)
@@ -130,7 +125,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
         F.lit(False).alias("settled"),
     )
     settled, above = F.col("settled"), F.col("above")
-    pointers, unsettled = _stored_with_count(start, "pointers")
+    pointers, unsettled = materialize_and_count(start, "pointers")
     while unsettled:
         targets = pointers.select(
             F.col("node").alias("root"), F.struct("root", "depth", "settled").alias("above")

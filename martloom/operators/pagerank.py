@@ -7,7 +7,6 @@ Plain power iteration would spend a Spark job on each of more than a hundred ste
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.skew import lookup
-from martloom.scratch import materialize_and_measure
+from martloom.scratch import materialize_and_count, materialize_and_measure
 from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,22 +50,21 @@ def pagerank(
     edges = edges.toDF("node", "target", "weight")
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares, edge_count = materialize_and_measure(
-        lookup(edges, totals, "node").select("node", "target", share), "shares", size=F.count("*")
-    )
-    inflows, node_count = materialize_and_measure(
-        nodes.toDF("node").withColumn("inflow", F.lit(1.0)), "inflows", size=F.count("*")
-    )
-    blocks = max(1, math.ceil((edge_count["size"] + node_count["size"]) / block_size))
+    weighted = lookup(edges, totals, "node").select("node", "target", share)
+    shares, edge_count = materialize_and_count(weighted, "shares")
+    even = nodes.toDF("node").withColumn("inflow", F.lit(1.0))
+    inflows, node_count = materialize_and_count(even, "inflows")
+    blocks = max(1, math.ceil((edge_count + node_count) / block_size))
     block, target_block = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "target"))
     inner, crossing = shares.where(block == target_block), shares.where(block != target_block)
-    settle = partial(_settle_block, math.ceil(math.log(tolerance * (1 - damping), damping)))
+    # Every step shrinks the error by at least the damping, so this many are always enough.
+    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
     schema = inflows.withColumn("score", F.lit(None).cast("double")).schema
 
-    while True:
+    for _ in range(steps):
         by_block = inflows.groupBy(block).cogroup(inner.groupBy(block))
         scores, total = materialize_and_measure(
-            by_block.applyInArrow(lambda left, right: settle(left, right), schema),
+            by_block.applyInArrow(lambda left, right: _settle_block(steps, left, right), schema),
             "scores",
             score=F.sum("score"),
         )

@@ -24,20 +24,22 @@ FORECAST_START = dt.date(2016, 9, 25)
 
 
 def arrived() -> Column:
+    """Whether a flight is completed."""
     return F.col("status") == "Arrived"
 
 
 def cancelled(status: str = "status") -> Column:
-    """Never null, so its negation keeps flights whose status is unknown."""
+    """Whether a flight is cancelled. Never null, so its negation keeps unknown statuses."""
     return F.col(status).eqNullSafe("Cancelled")
 
 
 def known_not_cancelled() -> Column:
-    """Leaves out flights whose status is unknown, too."""
+    """Whether a flight has a status other than cancelled; null if it has none."""
     return F.col("status") != "Cancelled"
 
 
 def departed() -> Column:
+    """Whether a flight has actually left and is known not to be cancelled."""
     return known_not_cancelled() & F.col("actual_departure").isNotNull()
 
 

@@ -41,11 +41,11 @@ WINDOW market AS (PARTITION BY region, industry)
 QUALIFY place <= 5"""
 
 COLUMN_PROFILE = """
-SELECT column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+SELECT column_name, count(cells.column_name) AS row_count, row_count - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
        if(column_type = 'VARCHAR', count(*) FILTER (trim(value, ' ') = ''), NULL) AS blank_count,
        if(column_type = 'VARCHAR', CAST(max(length(value)) AS INTEGER), NULL) AS max_length
-FROM (FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM companies)
-      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
-JOIN (SELECT column_name, column_type FROM (DESCRIBE companies)) USING (column_name)
+FROM (SELECT column_name, column_type FROM (DESCRIBE companies))
+LEFT JOIN (FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM companies)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))) cells USING (column_name)
 GROUP BY column_name, column_type"""

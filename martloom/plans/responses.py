@@ -47,10 +47,12 @@ _PHONES = "inn: string, ogrn: string, updated: string, phones: array<string>"
 
 
 def answered() -> Column:
+    """Whether the service accepted a call, whatever it then sent."""
     return F.col("http_status") == 200
 
 
 def usable() -> Column:
+    """Whether a call was answered with valid documents, or with an empty array of them."""
     return answered() & holds_documents(F.col("body"))
 
 

@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Starts the names of the folder and the databases that this process makes.
 _RUN = f"martloom_{uuid.uuid4().hex[:16]}"
@@ -79,3 +80,9 @@ def materialize_and_measure(
     named = [metric.alias(name) for name, metric in metrics.items()]
     stored = materialize(rows.observe(observation, *named), label)
     return stored, observation.get
+
+
+def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and count them in the same pass."""
+    stored, measured = materialize_and_measure(rows, label, size=F.count("*"))
+    return stored, measured["size"]

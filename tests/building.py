@@ -19,11 +19,14 @@ def at(hours: float = 0, **more: float) -> dt.datetime:
     return MIDNIGHT + dt.timedelta(hours=hours, **more)
 
 
-def arrow_table(schema: str, rows: list) -> pa.Table:
+def records(names: list[str], rows: list) -> list[dict]:
     """Rows given as dicts, in which missing columns are null, or as tuples of the first columns."""
+    return [row if isinstance(row, dict) else dict(zip(names, row, strict=False)) for row in rows]
+
+
+def arrow_table(schema: str, rows: list) -> pa.Table:
     fields = StructType.fromDDL(schema)
-    records = [r if isinstance(r, dict) else dict(zip(fields.names, r, strict=False)) for r in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return pa.Table.from_pylist(records(fields.names, rows), to_arrow_schema(fields))
 
 
 def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from martloom.scratch import scratch_database
 from martloom.session import build_session, session_settings
+from tests.odd_tables import write_odd_tables
 from tests.skewed_tables import write_skewed_copy
 
 
@@ -51,9 +52,10 @@ def larger_tables():
 
 @pytest.fixture(scope="session")
 def skewed_tables(tiny_tables, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("skewed"))
-    write_skewed_copy(tiny_tables, folder)
-    return folder
+    odd, skewed = (str(tmp_path_factory.mktemp(name)) for name in ("odd", "skewed"))
+    write_odd_tables(tiny_tables, odd)
+    write_skewed_copy(odd, skewed)
+    return skewed
 
 
 @pytest.fixture

@@ -1,4 +1,4 @@
-"""A copy of the sample tables in which one value of every key holds about a third of the rows."""
+"""A copy of some tables in which one value of every key holds a large share of the rows."""
 
 import duckdb
 

@@ -60,6 +60,12 @@ def test_fares_beat_the_median(spark, request, tables):
     assert (amounts - scored["predicted"]).abs().mean() <= 0.6 * (amounts - median).abs().mean()
 
 
+@pytest.mark.parametrize("predict", [delays.predict_delays, fares.predict_fares])
+def test_nothing_is_learned_from_nothing(spark, predict):
+    with pytest.raises(ValueError, match="no rows"):
+        predict(spark, warehouse(spark, flights=[flight(1, leaves=9000)]))
+
+
 def test_fares_ignore_the_amounts_of_scored_legs(spark, tiny_tables):
     tables = all_tables(spark, tiny_tables)
     scored = F.col("flight_id").isin([row.flight_id for row in later_flights(tables).collect()])
