@@ -15,11 +15,16 @@ from martloom.functions.times import seconds_between, utc_day
 from martloom.operators.skew import salted_join
 from martloom.plans import airline
 from martloom.streaming.outputs import Output, append_rows, upsert_rows
+from martloom.streaming.repeats import first_deliveries
 
 _LEG_KEY = ["ticket_no", "flight_id"]
 _HOT_TICKET_PIECES = 1024
 
 
+def _new_legs(legs: DataFrame) -> DataFrame:
+    return first_deliveries(legs.select(*_LEG_KEY, "amount"), _LEG_KEY)
+
+
 def land_flights(flights: DataFrame, output: Output) -> StreamingQuery:
     """Append arriving flight rows to a table partitioned by actual departure date."""
     return append_rows(airline.with_departure_date(flights), output, [airline.DEPARTURE_DATE])
@@ -45,7 +50,7 @@ def track_daily_departures(
 def track_flight_revenue(legs: DataFrame, flights: DataFrame, output: Output) -> StreamingQuery:
     """Keep each flight's sold legs and revenue, counting a leg once however often it comes."""
     totals = (
-        legs.dropDuplicates(_LEG_KEY)
+        _new_legs(legs)
         .groupBy("flight_id")
         .agg(F.count("*").alias("legs"), money_total("amount").alias("revenue"))
     )
@@ -67,7 +72,7 @@ def match_ticket_legs(
     of the legs in ``hot_tickets``, from the first run on, to have its state spread out.
     """
     holders = tickets.select("ticket_no", "book_ref", "passenger_id")
-    fresh = legs.select(*_LEG_KEY, "amount").dropDuplicates(_LEG_KEY)
+    fresh = _new_legs(legs)
     if hot_tickets:
         pieces = F.when(F.col("ticket_no").isin(*hot_tickets), _HOT_TICKET_PIECES).otherwise(1)
         matched = salted_join(fresh, holders, ["ticket_no"], pieces)
