@@ -76,7 +76,7 @@ def _clues(traits: DataFrame, kinds: Sequence[str] = tuple(_CLUES)) -> DataFrame
     """One row per ticket and kind of clue for which it has all the traits."""
 
     def clue(kind: str) -> Column:
-        # No trait holds a line break, and a missing trait makes the whole clue null.
+        # Unlike concat_ws, concat makes the whole clue null if a trait is missing.
         lines = [part for trait in _CLUES[kind] for part in (F.col(trait), F.lit("\n"))]
         return F.struct(F.lit(kind).alias("kind"), F.concat(*lines, F.lit(kind)).alias("clue"))
 
@@ -99,11 +99,11 @@ def _match_to_documents(traits: DataFrame) -> DataFrame:
     seated = documented.select(
         "book_ref", F.col("document").alias("person"), F.lit(True).alias("household")
     )
+    household = F.col("kind").isin(*_HOUSEHOLD_CLUES)
+    offers = materialize(lookup(asked, owners, "clue").withColumn("household", household), "offers")
     best = F.min(F.struct("rank", "kind", "person"))
     return (
-        lookup(asked, owners, "clue")
-        .withColumn("household", F.col("kind").isin(*_HOUSEHOLD_CLUES))
-        .join(seated, seated.columns, "left_anti")
+        lookup(offers, seated.distinct(), seated.columns, "left_anti")
         .groupBy("ticket_no")
         .agg(best["person"].alias("person"), best["kind"].alias("kind"))
     )

@@ -5,8 +5,6 @@ scratch folder, so plans stay short and a lost executor costs at most one iterat
 loops has a limit: each ends when its answer is complete.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,33 +69,39 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     return distances.where(F.col("a") < F.col("b"))
 
 
+def _simple_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The edges between different nodes, each once, stored and counted."""
+    a, b = (F.col(name) for name in pairs.columns)
+    ordered = pairs.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    return materialize_and_count(ordered.distinct(), "edges")
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component``: the node with the smallest hash within two steps."""
+    own, other = (
+        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")
+    )
+    steps = _both_ways(edges)
+    near = steps.groupBy("b").agg(F.min(F.least(own, other)).alias("best"))
+    far = lookup(steps, near, "b").groupBy(F.col("a").alias("node"))
+    return materialize(far.agg(F.min("best")["node"].alias("component")), "merges")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another, its component's ``first`` node and ``size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighbourhood with the smallest hash. A fixed share of the nodes goes in each iteration
-    whatever the graph's shape, so long chains take logarithmic time and the work keeps shrinking.
+    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): nodes merge with a randomly ranked
+    node nearby until no edge is left. A fixed share of the nodes goes in each iteration whatever
+    the graph's shape, so long chains take logarithmic time, and a star goes in one.
     """
-
-    def simple(pairs: DataFrame) -> tuple[DataFrame, int]:
-        a, b = (F.col(name) for name in pairs.columns)
-        ordered = pairs.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        return materialize_and_count(ordered.distinct(), "edges")
-
     merges = []
-    remaining, size = simple(edges)
-    for seed in count():
-        own, other = (
-            F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")
-        )
-        chosen = F.min(F.least(own, other))["node"].alias("component")
-        merge = _both_ways(remaining).groupBy(F.col("a").alias("node")).agg(chosen)
-        merges.append(materialize(merge, "merges"))
-        half_moved = lookup(remaining, merges[-1].toDF("a", "new_a"), "a")
-        moved = lookup(half_moved, merges[-1].toDF("b", "new_b"), "b", hot=HotKeys(remaining, "b"))
-        remaining, size = simple(moved.select("new_a", "new_b"))
-        if not size:
-            break
+    remaining, size = _simple_edges(edges)
+    while size or not merges:
+        merge = _merge_targets(remaining, seed=len(merges))
+        merges.append(merge)
+        half_moved = lookup(remaining, merge.toDF("a", "new_a"), "a")
+        moved = lookup(half_moved, merge.toDF("b", "new_b"), "b", hot=HotKeys(remaining, "b"))
+        remaining, size = _simple_edges(moved.select("new_a", "new_b"))
 
     # Going back, each iteration's nodes take the label that their merged node ended up with.
     labels = merges.pop()

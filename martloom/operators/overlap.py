@@ -50,7 +50,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
         }
     )
     return (
-        probes.join(ranked.withColumn("found", F.lit(1)), ["member", "group"], "left")
+        lookup(probes, ranked.withColumn("found", F.lit(1)), ["member", "group"], "left")
         .select(
             F.col("a.member").alias("a"),
             F.col("b.member").alias("b"),

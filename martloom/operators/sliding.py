@@ -21,6 +21,7 @@ def _moves(events: DataFrame, windows: DataFrame, width: int) -> DataFrame:
     def move(in_block: Column, at: Column, change: Column) -> Column:
         return F.struct(in_block.alias("block"), at.alias("offset"), change.alias("change"))
 
+    # An event enters during the block before its own, is inside when its own starts, and leaves.
     life = F.array(
         move(block - width, offset, copies),
         move(block, F.lit(-1), copies),
@@ -49,6 +50,7 @@ def events_in_windows(events: DataFrame, windows: DataFrame, width: int) -> Data
         sweep = Window.partitionBy("place", "block", *keys).orderBy("offset", is_event, -change)
         return F.sum(value).over(sweep.rowsBetween(Window.unboundedPreceding, 0))
 
+    # A label appears when its count leaves zero, and vanishes when the count returns there.
     label_change = (own_label > 0).cast("int") - (own_label > change).cast("int")
     counted = (
         moves.repartition("place", "block")
