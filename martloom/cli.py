@@ -71,7 +71,9 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable, needed: bo
         elif dataclasses.is_dataclass(kind):
             group = parser.add_argument_group(name, _description(kind))
             _add_options(group, kind, required)
-        elif kind in _OPTION_STYLES and name not in SECRET_VARIABLES:
+        elif name in SECRET_VARIABLES:
+            parser.description += f" {name} is read from the variable {SECRET_VARIABLES[name]}."
+        elif kind in _OPTION_STYLES:
             plain = isinstance(default, (str, int, float, dt.date, dt.timedelta))
             parser.add_argument(
                 "--" + name.replace("_", "-"),

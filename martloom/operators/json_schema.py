@@ -40,7 +40,8 @@ def _walk(value: object, steps: Steps) -> Iterator[tuple[Steps, str | None]]:
     yield steps, _kind(value)
     if isinstance(value, dict):
         for key, child in value.items():
-            yield from _walk(child, (*steps, f".{key}"))
+            # JSON can escape half of a surrogate pair, which no Spark string can hold.
+            yield from _walk(child, (*steps, "." + key.encode(errors="replace").decode()))
     elif isinstance(value, list):
         for element in value or [None]:
             yield from _walk(element, (*steps, _ELEMENT))

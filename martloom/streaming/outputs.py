@@ -19,13 +19,14 @@ from martloom.sinks.tables import (
     sql_name,
 )
 
-# State is kept on disk and not on the heap, because none of these streams ever forgets a key.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Unless the session names a store, state is kept on disk, because no stream here forgets a key.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then has one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _BATCH = "batch_number"
 
@@ -52,8 +53,7 @@ def _configured(writer: DataStreamWriter, output: Output) -> DataStreamWriter:
 
 def _state_settings(spark: SparkSession, output: Output) -> AbstractContextManager:
     """The settings to start a stream under. It keeps a copy of them for as long as it runs."""
-    chosen = spark.conf.getAll
-    settings = {key: value for key, value in _STATE_SETTINGS.items() if key not in chosen}
+    settings = {} if _STATE_STORE in spark.conf.getAll else dict(_STATE_SETTINGS)
     if output.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(output.state_partitions)
     return session_settings(spark, settings)
