@@ -7,6 +7,10 @@ from martloom.session import build_session, session_settings
 from tests.odd_tables import write_odd_tables
 from tests.skewed_tables import write_skewed_copy
 
+# No table counts as small, so hot keys are searched for, salted and sliced.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FAR_TIME_ZONE = {"spark.sql.session.timeZone": "Pacific/Chatham"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,14 +64,13 @@ def skewed_tables(tiny_tables, tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """No table counts as small, so hot keys are searched for, salted and sliced."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def far_time_zone(spark):
-    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
+    with session_settings(spark, FAR_TIME_ZONE):
         yield
 
 

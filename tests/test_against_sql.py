@@ -1,5 +1,7 @@
 """Every plan and job that SQL can state, compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martloom.jobs import companies as company_jobs
@@ -32,7 +34,9 @@ from martloom.plans import (
     sales_sql,
 )
 from martloom.plans.report import measures, measures_sql, questions, questions_sql
+from martloom.session import session_settings
 from tests.comparing import assert_matches_sql
+from tests.conftest import AS_IF_LARGE, FAR_TIME_ZONE
 
 # Plain copies, and the parts of the report, which is compared as a whole on the skewed tables.
 PARTS = {
@@ -159,17 +163,42 @@ WHOLES = {
 STATEMENTS = PARTS | WHOLES
 
 
+def compare_selected(request, spark, folder):
+    """Compare the plans of the tests that use a fixture, several at a time to keep all cores busy.
+
+    Each outcome is a future that gives the plan's result, or raises what went wrong with it.
+    """
+
+    def compare(plan):
+        result = plan(spark, folder)
+        assert_matches_sql(result, STATEMENTS[plan], folder)
+        return result
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    plans = [test.callspec.params["plan"] for test in users]
+    with ThreadPoolExecutor(5) as pool:
+        return {plan: pool.submit(compare, plan) for plan in plans}
+
+
+@pytest.fixture(scope="module")
+def sample_outcomes(request, spark, sample_tables):
+    return compare_selected(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="module")
+def skewed_outcomes(request, spark, skewed_tables):
+    with session_settings(spark, AS_IF_LARGE | FAR_TIME_ZONE):
+        return compare_selected(request, spark, skewed_tables)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_on_sample_tables(spark, sample_tables, plan):
-    assert_matches_sql(plan(spark, sample_tables), STATEMENTS[plan], sample_tables)
+def test_on_sample_tables(sample_outcomes, plan):
+    sample_outcomes[plan].result()
 
 
-@pytest.mark.usefixtures("as_if_large", "far_time_zone")
 @pytest.mark.parametrize("plan", WHOLES)
-def test_on_skewed_tables(spark, skewed_tables, plan, capsys):
-    result = plan(spark, skewed_tables)
-    assert_matches_sql(result, WHOLES[plan], skewed_tables)
-    result.explain()
+def test_on_skewed_tables(skewed_outcomes, plan, capsys):
+    skewed_outcomes[plan].result().explain()
     physical_plan = capsys.readouterr().out
     for operator in ("Cartesian", "Broadcast", "BatchEvalPython"):
         assert operator not in physical_plan
