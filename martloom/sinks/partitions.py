@@ -1,5 +1,6 @@
 """Updating a partitioned table by rewriting only the partitions that changed."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,10 @@ from martloom.scratch import materialize
 from martloom.session import session_settings
 from martloom.sinks.tables import arranged_for_writing, partition_columns, sql_name
 
+# insertInto takes its overwrite mode only from the session. If a refresh in another thread put
+# the mode back too early, this one would overwrite its whole table.
+_OVERWRITE_MODE_LOCK = threading.Lock()
+
 
 def compare_partitions(stored: DataFrame, wanted: DataFrame, partition: str) -> DataFrame:
     """Each partition's row counts and its ``action``: added, dropped, kept or replaced.
@@ -50,7 +55,7 @@ def _overwrite_partitions(wanted: DataFrame, table: str, partition: str, values:
         chosen |= column(partition).isNull()
     rows = arranged_for_writing(wanted.where(chosen), [partition])
     only_written = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with session_settings(wanted.sparkSession, only_written):
+    with _OVERWRITE_MODE_LOCK, session_settings(wanted.sparkSession, only_written):
         rows.write.insertInto(sql_name(table), overwrite=True)
 
 
