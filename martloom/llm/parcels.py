@@ -20,8 +20,8 @@ from martloom.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 FAN_OUT = 2048
+PARCELS = "slot bigint, parcel binary"
 
-_PARCELS = "slot bigint, parcel binary"
 _ARROW_PARCELS = pa.schema({"slot": pa.int64(), "parcel": pa.binary()})
 
 
@@ -53,27 +53,38 @@ def _per_slot(parcels: DataFrame, packer: Packer, work: Callable, schema: str) -
     return parcels.groupBy("slot").applyInArrow(unpack, schema)
 
 
-def exchange(
-    rows: DataFrame,
-    produce: Callable[[Iterator[pa.RecordBatch]], Iterable],
-    packer: Packer,
-    consume: Callable[..., pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Make records of ``rows``, bring each bucket's together, and ``consume`` them into ``schema``.
-
-    ``produce`` yields the records in chunks of bounded size. The rows must reach it in a fixed
-    order, so that a task which runs again sends the same parcels.
-    """
+def _strides(packer: Packer) -> list[int]:
+    """How many buckets a parcel is addressed to on each leg of its way. The last is 1."""
     strides = [1]
     while strides[0] * FAN_OUT < packer.buckets:
         strides.insert(0, strides[0] * FAN_OUT)
+    return strides
+
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def posted(packer: Packer, records) -> pa.Table:
+    """A chunk of records as rows of ``PARCELS``."""
+    return _addressed(packer, _strides(packer)[0], records)
+
+
+def send(
+    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable], packer: Packer
+) -> DataFrame:
+    """The parcels of the records that ``produce`` makes of ``rows``, in chunks of bounded size.
+
+    The rows must come in a fixed order, so that a task which runs again sends the same parcels.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in produce(batches):
-            yield from _addressed(packer, strides[0], records).to_batches()
+            yield from posted(packer, records).to_batches()
 
-    parcels = rows.mapInArrow(send, _PARCELS)
-    for stride in strides[1:]:
-        parcels = _per_slot(parcels, packer, partial(_addressed, packer, stride), _PARCELS)
+    return rows.mapInArrow(pack, PARCELS)
+
+
+def deliver(
+    parcels: DataFrame, packer: Packer, consume: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Bring each bucket's records together, and ``consume`` them into rows of ``schema``."""
+    for stride in _strides(packer)[1:]:
+        parcels = _per_slot(parcels, packer, partial(_addressed, packer, stride), PARCELS)
     return _per_slot(parcels, packer, consume, schema)

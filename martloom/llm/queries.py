@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm import recipe
-from martloom.llm.corpus import whole_text
+from martloom.llm.corpus import whole_text, words
+from martloom.llm.graph_search import search_graph
+from martloom.llm.jaccard import find_near_duplicates
+from martloom.llm.line_dedup import remove_repeated_lines
+from martloom.llm.neighbour_graph import build_graph
+from martloom.llm.substring_dedup import remove_repeated_words
 from martloom.llm.suffix_dedup import remove_repeated_bytes
 from martloom.llm.token_store import read_documents, write_tokens
 from martloom.llm.tokenizing import tokenizer_file
@@ -29,6 +34,44 @@ def repeated_byte_removal(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def repeated_line_removal(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's text without the later copies of repeated line runs, and what went."""
+    cut = remove_repeated_lines(read_table(spark, source, "documents"))
+    removed = F.aggregate(
+        "spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"]
+    )
+    return cut.select(
+        "doc_id",
+        F.size(F.split(whole_text(), "\n")).cast("bigint").alias("n_lines"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_runs"),
+        F.col("kept").alias("text"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, source: Source) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is a multiple of a hundred."""
+    embeddings = read_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
+    return search_graph(queries, build_graph(embeddings))
+
+
+def repeated_word_removal(spark: SparkSession, source: Source) -> DataFrame:
+    """For each document, how many words lie in 20-word sequences that also start earlier."""
+    cut = remove_repeated_words(read_table(spark, source, "documents"))
+    split = cut.select("doc_id", "text", "spans", words("kept").alias("left"))
+    n_left = F.size("left").cast("bigint")
+    n_words = F.when(F.size("spans") == 0, n_left).otherwise(F.size(words()))
+    counted = split.select(
+        "doc_id",
+        n_words.alias("n_words"),
+        n_left.alias("n_left"),
+        F.sha2(F.concat_ws(" ", "left"), 256).alias("kept_sha256"),
+    )
+    n_removed = (F.col("n_words") - F.col("n_left")).alias("n_removed")
+    return counted.select("doc_id", "n_words", n_removed, "kept_sha256")
+
+
 def token_round_trip(
     spark: SparkSession, source: Source, path: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
@@ -69,3 +112,8 @@ def url_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     templates = learn_templates(pages, looks_like_spam(F.col("html")))
     judged = judge_urls(pages.select("page_id", "url"), templates, recipe.URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def near_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 on five-word shingles."""
+    return find_near_duplicates(read_table(spark, source, "documents")).for_each_row()

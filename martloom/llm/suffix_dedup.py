@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.corpus import KEY, body, key_columns, releasing_shuffles, text_bytes
-from martloom.llm.parcels import exchange
+from martloom.llm.parcels import deliver, send
 from martloom.llm.spans import bytes_outside_spans, merge_spans, with_spans
 from martloom.llm.string_sort import Sorted, SortedRuns, common_prefix
 from martloom.operators.combine import union_all
@@ -217,13 +217,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     for core in sorted({math.ceil(length / 6), length - length // 12, length}):
         splitters = _splitters(passages, size, length, core)
         cut = context.broadcast({splitter[:core] for splitter in splitters if len(splitter) > core})
-        findings = exchange(
-            passages,
-            partial(_sorted_chunks, length, core),
-            SortedRuns(context.broadcast(splitters)),
-            partial(_search_bucket, length, core, cut),
-            _FINDINGS,
-        )
+        packer = SortedRuns(context.broadcast(splitters))
+        runs = send(passages, partial(_sorted_chunks, length, core), packer)
+        findings = deliver(runs, packer, partial(_search_bucket, length, core, cut), _FINDINGS)
         findings, left = materialize_and_measure(
             findings, "findings", windows=F.sum(F.octet_length("body") - length + 1)
         )
