@@ -2,6 +2,7 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -12,8 +13,6 @@ from martloom.functions.text import column
 from martloom.operators.sizes import hash_side, is_broadcastable, is_small
 from martloom.session import shuffle_partitions
 
-# Less than this share is never treated as hot, which bounds what is collected to 1,000 rows.
-_SMALLEST_HOT_SHARE = 0.001
 _BUCKETS_PER_PARTITION = 32
 _SALT = "__salt"
 _UNHASHABLE = re.compile(r"\b(map<|variant\b)")
@@ -23,8 +22,9 @@ class HotKeys:
     """The keys of a table that would each fill half a shuffle partition or more.
 
     They are found when first asked for, by counting the rows in hash buckets of the key. That
-    reads the key once and shuffles only the counts. The few ordinary keys that share a bucket
-    with a hot one are treated as hot too, which changes no result. A small table has no hot keys.
+    reads the key once, shuffles only the counts, and collects at most two for each partition. The
+    few ordinary keys that share a bucket with a hot one are treated as hot too, which changes no
+    result. A small table has no hot keys.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -38,10 +38,8 @@ class HotKeys:
             return {}
         counts = self._rows.groupBy(self._bucket.alias("bucket")).count()
         share = F.col("count") / counts.agg(F.sum("count")).scalar()
-        hot = counts.select("bucket", share.alias("share")).where(
-            F.col("share") >= max(_SMALLEST_HOT_SHARE, 0.5 / self._partitions)
-        )
-        return dict(hot.collect())
+        shares = counts.select("bucket", share.alias("share"))
+        return dict(shares.where(F.col("share") >= 0.5 / self._partitions).collect())
 
     def __bool__(self) -> bool:
         return bool(self._shares)
@@ -51,13 +49,15 @@ class HotKeys:
         return self._bucket.isin(list(self._shares))
 
     def pieces(self) -> Column:
-        """Into how many pieces a row's key must be cut for each to be a quarter of a partition."""
-        entries = (
-            f"{bucket}L, {math.ceil(4 * share * self._partitions)}"
-            for bucket, share in self._shares.items()
-        )
-        by_bucket = F.expr(f"map({', '.join(entries)})")
-        return F.when(self.contains(), by_bucket[self._bucket]).otherwise(1)
+        """Into how many pieces a row's key must be cut for each to be about a quarter partition.
+
+        They are powers of two, so that however many keys are hot, a row is tested only a few times.
+        """
+        alike = defaultdict(list)
+        for bucket, share in self._shares.items():
+            alike[2 ** round(math.log2(4 * share * self._partitions))].append(bucket)
+        cases = (F.when(self._bucket.isin(buckets), count) for count, buckets in alike.items())
+        return F.coalesce(*cases, F.lit(1))
 
 
 def salted_join(

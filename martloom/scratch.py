@@ -6,12 +6,18 @@ What is written there outlives any executor, so losing one never loses a finishe
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Starts the names of the folder and the databases that this process makes.
 _RUN = f"martloom_{uuid.uuid4().hex[:16]}"
+# The folder within the run's own that new intermediate results go to, if they are temporary.
+_TEMPORARY = ContextVar("temporary_folder")
 
 
 def unique_name(label: str) -> str:
@@ -27,13 +33,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path inside this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN}/{unique_name(label)}"
+    return f"{shared_folder(spark)}/{_TEMPORARY.get(_RUN)}/{unique_name(label)}"
 
 
 def scratch_name() -> str:
@@ -53,12 +58,33 @@ def scratch_table(spark: SparkSession, name: str) -> str:
     return f"{scratch_database(spark)}.{name}"
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{folder}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put this thread's intermediate results in a new folder, which is removed after the block."""
+    folder = f"{_RUN}/{unique_name('temporary')}"
+    outer = _TEMPORARY.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        _remove_own(spark, folder)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the databases and the folder that this run made. Results that read them then fail."""
     for (database,) in spark.sql(f"SHOW DATABASES LIKE '{_RUN}_*'").collect():
         spark.sql(f"DROP DATABASE {database} CASCADE")
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_folder(spark)}/{_RUN}")
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _remove_own(spark, _RUN)
+
+
+def _stored_at(path: str, rows: DataFrame) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -66,10 +92,14 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     Unlike a plain checkpoint, Parquet lets later steps skip columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
+    return _stored_at(scratch_path(rows.sparkSession, label), rows)
+
+
+def keep_only_result(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``steps`` returns, and remove what it stored on its way there."""
     path = scratch_path(spark, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_scratch(spark):
+        return _stored_at(path, steps())
 
 
 def materialize_and_measure(
