@@ -12,6 +12,10 @@ from martloom.operators.combine import union_all
 from martloom.operators.ordered import OrderedGroups, next_row, with_position
 from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize, materialize_and_count, materialize_and_measure
+from martloom.session import shuffle_partitions
+
+# A gap between a node's partners is expanded in pieces of at most this many pairs.
+_PAIRS_PER_PIECE = 512
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -39,11 +43,15 @@ def missing_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     marks = taken.union(first)
     gaps = OrderedGroups.of(marks, ["a"], ["j"]).scan(next=next_row("j")).rows()
     gap_end = F.coalesce(F.col("next.j") - 1, numbered.agg(F.count("*")).scalar())
-    free = (
+    pieces = (
         gaps.select("a", (F.col("j") + 1).alias("start"), gap_end.alias("end"))
         .where(F.col("start") <= F.col("end"))
-        .select("a", F.explode(F.sequence("start", "end")).alias("j"))
+        .withColumn("start", F.explode(F.sequence("start", "end", F.lit(_PAIRS_PER_PIECE))))
     )
+    # Without a stated number, Spark would size the tasks by the pieces and not by their pairs.
+    dealt = pieces.repartition(shuffle_partitions(nodes.sparkSession), "a", "start")
+    piece_end = F.least("end", F.col("start") + (_PAIRS_PER_PIECE - 1))
+    free = dealt.select("a", F.explode(F.sequence("start", piece_end)).alias("j"))
     return free.join(second, "j").select("a", "b")
 
 

@@ -1,85 +1,83 @@
-"""Weighted PageRank by block iteration.
+"""Weighted PageRank by power iteration with reduced rank extrapolation (Sidi, 2008).
 
 The scores solve ``x = 1 + damping * P'x``, scaled to sum to 1; the scaling is what spreads the
-score of nodes without outgoing edges. Nodes are hashed into blocks of bounded size. Spark moves
-score along the edges between blocks, and each block settles its inner edges within one task.
-Plain power iteration would spend a Spark job on each of more than a hundred steps.
+score of nodes without outgoing edges. A step is a join and an aggregation. After a few of them, the
+scores are replaced by the mixture of those steps whose changes cancel best. That removes the slowly
+fading errors, such as a closed group of nodes causes, which would take over a hundred plain steps.
 """
 
 import math
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.skew import lookup
-from martloom.scratch import materialize_and_count, materialize_and_measure
-from martloom.session import ship_with_tasks
+from martloom.operators.skew import HotKeys, lookup
+from martloom.scratch import materialize, materialize_and_measure
 
-ship_with_tasks(__name__)
+STEPS_PER_MIXTURE = 8
 
 
-def _settle_block(steps: int, nodes: pa.Table, edges: pa.Table) -> pa.Table:
-    """Solve one block, taking the score that flows in from other blocks as fixed."""
-    sources, targets = (
-        pc.index_in(edges[end], nodes["node"].combine_chunks()).to_numpy()
-        for end in ("node", "target")
-    )
-    inflow, shares = nodes["inflow"].to_numpy(), edges["share"].to_numpy()
-    score = inflow
-    for _ in range(steps):
-        score = inflow + np.bincount(targets, score[sources] * shares, minlength=len(inflow))
-    return nodes.select(["node", "inflow"]).append_column("score", pa.array(score, pa.float64()))
+def _step(scores: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the next step's scores as a column. A node's link without a share carries the others."""
+    steps = scores.columns[1:]
+    carried = (F.expr(f"sum(if(share IS NULL, {name}, NULL))").alias(name) for name in steps)
+    received = F.zeroifnull(F.sum(F.col(steps[-1]) * F.col("share")))
+    by_target = lookup(links, scores, "node", hot=hot).groupBy(F.col("target").alias("node"))
+    return by_target.agg(*carried, (1.0 + received).alias(f"step{len(steps)}"))
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """The weights with sum 1 that make vectors with these inner products add up to the shortest."""
+    lengths = np.sqrt(products.diagonal())
+    angles = products / np.outer(lengths, lengths) + 1e-14 * np.eye(len(lengths))
+    weights = np.linalg.solve(angles, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _mixture(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    return sum(F.expr(term) * weight for term, weight in zip(terms, weights.tolist(), strict=True))
 
 
 def pagerank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    *,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    block_size: int = 1_000_000,
+    nodes: DataFrame, edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """``(node, score)`` for distinct ``nodes`` and ``(source, target, weight)`` edges between them.
 
-    The scores' errors add up to about ``tolerance`` at most. A task holds about ``block_size``
-    nodes and edges.
+    The scores' errors add up to ``tolerance`` at most. Only inner products are ever collected.
     """
-    edges = edges.toDF("node", "target", "weight")
+    edges, nodes = materialize(edges.toDF("node", "target", "weight"), "edges"), nodes.toDF("node")
+    hot = HotKeys(edges, "node")
     totals = edges.groupBy("node").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    weighted = lookup(edges, totals, "node").select("node", "target", share)
-    shares, edge_count = materialize_and_count(weighted, "shares")
-    even = nodes.toDF("node").withColumn("inflow", F.lit(1.0))
-    inflows, node_count = materialize_and_count(even, "inflows")
-    blocks = max(1, math.ceil((edge_count + node_count) / block_size))
-    block, target_block = (F.pmod(F.xxhash64(end), F.lit(blocks)) for end in ("node", "target"))
-    inner, crossing = shares.where(block == target_block), shares.where(block != target_block)
-    # Every step shrinks the error by at least the damping, so this many are always enough.
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    schema = inflows.withColumn("score", F.lit(None).cast("double")).schema
+    weighted = lookup(edges, totals, "node", hot=hot).select("node", "target", share)
+    links = materialize(weighted.union(nodes.select("node", "node", F.lit(None))), "links")
 
-    for _ in range(steps):
-        by_block = inflows.groupBy(block).cogroup(inner.groupBy(block))
-        scores, total = materialize_and_measure(
-            by_block.applyInArrow(lambda left, right: _settle_block(steps, left, right), schema),
+    steps = [f"step{number}" for number in range(STEPS_PER_MIXTURE + 1)]
+    changes = [f"({after} - {before})" for before, after in pairwise(steps)]
+    products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+    scores, best = nodes, F.lit(1.0)
+    # Every step shrinks the error by at least the damping, so this many are always enough.
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping), damping) / STEPS_PER_MIXTURE)):
+        scores = scores.select("node", best.alias(steps[0]))
+        for _ in changes:
+            scores = _step(scores, links, hot)
+        best = F.col(steps[-1])
+        scores, sums = materialize_and_measure(
+            scores,
             "scores",
-            score=F.sum("score"),
+            products=F.expr(f"array({products})"),
+            residual=F.sum(F.abs(F.expr(changes[-1]))),
+            allowed=F.sum(best) * (tolerance * (1 - damping) / 2),
         )
-        if blocks == 1:
+        if not sums["residual"] or sums["residual"] <= sums["allowed"]:
             break
-        received = (
-            lookup(crossing, scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        )
-        inflow = 1.0 + F.zeroifnull("received")
-        updated = scores.join(received, "node", "left").select(
-            "node", inflow.alias("inflow"), F.abs(inflow - F.col("inflow")).alias("residual")
-        )
-        inflows, left = materialize_and_measure(updated, "inflows", residual=F.sum("residual"))
-        if left["residual"] <= tolerance * (1 - damping) * total["score"]:
+        weights = _cancelling_weights(np.reshape(sums["products"], (len(changes), -1)))
+        residual = scores.agg(F.sum(F.abs(_mixture(weights, changes)))).first()[0]
+        if residual < sums["residual"]:
+            best = _mixture(weights, steps[1:])
+        if residual <= sums["allowed"]:
             break
-    return scores.select("node", (F.col("score") / F.lit(total["score"])).alias("score"))
+    return scores.select("node", (best / scores.agg(F.sum(best)).scalar()).alias("score"))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martloom.operators import graphs
 from martloom.operators.pagerank import pagerank
@@ -67,17 +68,19 @@ def test_roots_of_long_chains_and_cycles(spark):
     assert rows_of(found) == [(n, 0, n) for n, _ in chain] + [(n, None, None) for n, _ in circular]
 
 
-def test_pagerank_converges_across_blocks(spark):
-    chance, nodes = random.Random(2), list(range(30))
+def test_pagerank_with_dangling_nodes_and_a_closed_group(spark):
+    chance, nodes = random.Random(2), list(range(33))
     edges = [(a, b, chance.randrange(1, 9)) for a in range(24) for b in chance.sample(range(27), 3)]
-    scores = pagerank(
-        frame(spark, "n int", [(n,) for n in nodes]),
-        frame(spark, "x int, y int, w int", edges),
-        damping=0.3,
-        tolerance=1e-6,
-        block_size=40,
-    )
-    assert dict(scores.collect()) == pytest.approx(exact_pagerank(nodes, edges, 0.3), abs=1e-6)
+    edges += [(0, 30, 1), (30, 31, 1), (31, 32, 1), (32, 30, 1)]
+    scores = pagerank(frame(spark, "n int", list(zip(nodes))), frame(spark, "x int, y int, w int", edges))
+    assert dict(scores.collect()) == pytest.approx(exact_pagerank(nodes, edges), abs=1e-11)
+
+
+def test_missing_pairs_come_from_many_tasks(spark):
+    nodes = spark.range(2000)
+    pairs = graphs.missing_pairs(nodes, nodes.where("id < 1999").selectExpr("id", "id + 1"))
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1999 * 1998 // 2 and max(sizes) < sum(sizes) / 6
 
 
 def test_hub_rank_solves_the_linear_system(spark, sample_tables):
