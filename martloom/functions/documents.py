@@ -1,6 +1,6 @@
 """Strict parsing of JSON text that holds documents: one object, or an array of objects."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,11 +66,36 @@ def parse_documents(text: Column, schema: StructType | str) -> Column:
     return F.from_json(text, array, _STRICT_JSON)
 
 
+def document_texts(text: Column) -> Column:
+    """The documents of valid text, each as a JSON text of its own."""
+    return F.from_json(_as_array(text), "array<string>", _STRICT_JSON)
+
+
+def _marked(text: Column) -> Column:
+    """Spark gives "12" and 12 as the same text. Starting every string with "s" tells them apart."""
+    return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+
+
+def _fields_of_kind(text: Column, fields: Sequence[str], read: Callable[[Column], Column]) -> Column:
+    def typed(document: Column) -> Column:
+        return F.struct(*(read(document[f"s{name}"]).alias(name) for name in fields))
+
+    return F.transform(checked_documents(_marked(text), [f"s{name}" for name in fields]), typed)
+
+
+def string_fields(text: Column, fields: Sequence[str]) -> Column:
+    """As ``checked_documents``, but a field is null unless its value is a JSON string."""
+    return _fields_of_kind(text, fields, lambda v: F.when(v.startswith("s"), F.substr(v, F.lit(2))))
+
+
+def integer_fields(text: Column, fields: Sequence[str]) -> Column:
+    """As ``checked_documents``, but with bigint fields that are null unless they are JSON integers."""
+    return _fields_of_kind(text, fields, lambda value: value.try_cast("bigint"))
+
+
 def field_kinds(text: Column) -> Column:
     """For each document of valid text, the ``(field, kind)`` of its top-level keys, in order."""
-    # Spark gives "12" and 12 as the same text. Starting every string with "s" tells them apart.
-    marked = F.regexp_replace(_as_array(text), _STRING_TOKEN, '"s$1"')
-    documents = F.from_json(marked, "array<map<string,string>>", _STRICT_JSON)
+    documents = F.from_json(_marked(_as_array(text)), "array<map<string,string>>", _STRICT_JSON)
 
     def describe(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)

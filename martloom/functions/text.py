@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 SEPARATOR = "|"
 WHITE_SPACE = " \t\r\n"
 
+# The Russian alphabet, and how travel documents write each letter (ICAO Doc 9303).
+_CYRILLIC = "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"
+_LATIN = "A,B,V,G,D,E,E,ZH,Z,I,I,K,L,M,N,O,P,R,S,T,U,F,KH,TS,CH,SH,SHCH,IE,Y,,E,IU,IA"
+
 
 def delimited(*fields: Column | str) -> Column:
     """Fields joined by ``|``, unescaped. A null field is left out together with its separator."""
@@ -17,6 +21,17 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
+def romanized(text: Column) -> Column:
+    """Text in upper case, with Cyrillic letters as a passport would spell them."""
+    spellings = dict(zip(_CYRILLIC, _LATIN.split(","), strict=True))
+    single = {letter: latin for letter, latin in spellings.items() if len(latin) == 1}
+    text = F.translate(F.upper(text), "".join(single), "".join(single.values()))
+    for letter, latin in spellings.items():
+        if letter not in single:
+            text = F.replace(text, F.lit(letter), F.lit(latin))
+    return text
+
+
 def quoted(name: str) -> str:
     """A name as one Spark identifier, so that dots and other signs in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"

@@ -11,13 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.text import romanized
 from martloom.operators.graphs import connected_components
-from martloom.operators.skew import lookup
+from martloom.operators.overlap import meeting_points
+from martloom.operators.skew import lookup, skewed_join
 from martloom.plans.passengers import with_contacts
 from martloom.scratch import materialize
 from martloom.sources.tables import Source, read_table
 
 PLACEHOLDER_NAMES = ("NAME PENDING",)
+# A phone number in national form, with or without its trunk prefix, and the same in full.
+_NATIONAL_PHONE = (r"^8?(\d{10})$", "7$1")
+# A number is a placeholder if it has this many names and no word is in more than half of them.
+_UNRELATED_NAMES = 4
 
 # The kinds of clue, strongest first, and the traits that must all be equal for each.
 _CLUES = {
@@ -26,20 +32,19 @@ _CLUES = {
     "name_and_companion": ("name", "companion"),
     "similar_name_and_email": ("sound", "email"),
     "email": ("email",),
-    "name_without_contact": ("name", "unreachable"),
 }
+_COMPANION_CLUE = "name_and_companion"
 # Families share emails, so an email alone only speaks for a ticket that has no name.
 _NAMELESS_CLUE = "email"
 # The clues that are strong enough to join two tickets of which neither has a document.
 _DECISIVE_CLUES = ("name_and_email", "name_and_phone")
 # Relatives of one name share these, so they can't give someone a second ticket in a booking.
-_HOUSEHOLD_CLUES = ("name_and_phone", "name_and_companion")
-_PHONE_DIGITS = 10
+_HOUSEHOLD_CLUES = ("name_and_phone", _COMPANION_CLUE)
 
 
 def _name_words(name: Column) -> Column:
-    """A name's words in upper case and sorted, so that case, spacing and word order don't count."""
-    return F.sort_array(F.regexp_extract_all(F.upper(name), F.lit(r"[\p{L}\p{N}]+"), 0))
+    """A name's words in Latin capitals and sorted, so that script, case and order don't count."""
+    return F.sort_array(F.regexp_extract_all(romanized(name), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def _traits(tickets: DataFrame, placeholder_names: Sequence[str]) -> DataFrame:
@@ -47,52 +52,59 @@ def _traits(tickets: DataFrame, placeholder_names: Sequence[str]) -> DataFrame:
     words = F.col("words")
     pending = words.isNotNull() & words.isin([_name_words(F.lit(n)) for n in placeholder_names])
     name = F.when(~pending & (F.size(words) > 0), F.array_join(words, " "))
-    sounds = F.array(F.soundex(F.get(words, 0)), F.soundex(F.try_element_at(words, F.lit(-1))))
-    # A number of nothing but zeros and punctuation is a placeholder.
-    is_real = F.col("passenger_id").rlike(r"[\p{L}1-9]")
+    sounds = F.sort_array(F.transform(words, lambda word: F.soundex(word)))
+    number = F.upper(F.regexp_replace("passenger_id", r"[^\p{L}\p{N}]", ""))
+    # No document's number lacks a digit, or is one character over and over.
+    is_real = number.rlike("[1-9]") & ~number.rlike(r"^(.)\1{3,}+$")
     holders = with_contacts(tickets).withColumn("words", _name_words(F.col("passenger_name")))
     return holders.select(
         "ticket_no",
         "book_ref",
-        F.when(is_real, F.upper(F.translate("passenger_id", " -", ""))).alias("document"),
+        F.when(is_real, number).alias("document"),
         name.alias("name"),
-        F.when(name.isNotNull(), F.array_join(F.sort_array(sounds), " ")).alias("sound"),
+        F.when(name.isNotNull(), F.array_join(sounds, " ")).alias("sound"),
         F.when(~pending, F.col("email")).alias("email"),
-        F.right("phone", F.lit(_PHONE_DIGITS)).alias("phone"),
-        F.when(F.isnull("email") & F.isnull("phone"), "yes").alias("unreachable"),
+        F.regexp_replace("phone", *_NATIONAL_PHONE).alias("phone"),
     )
 
 
-def _with_companion(traits: DataFrame) -> DataFrame:
-    """Add one other document from each ticket's booking: its smallest, or else its largest."""
-    ends = traits.groupBy("book_ref").agg(
-        F.min("document").alias("low"), F.max("document").alias("high")
+def _without_shared_numbers(traits: DataFrame) -> DataFrame:
+    """Clear each ``document`` that looks real, but is entered for many unrelated people."""
+    names = traits.select("document", "sound").dropna().distinct()
+    word = F.posexplode(F.array_distinct(F.split("sound", " "))).alias("place", "word")
+    shared = (
+        names.select("document", word)
+        .groupBy("document", "word")
+        .agg(F.count("*").alias("uses"), F.count_if(F.col("place") == 0).alias("names"))
+        .groupBy("document")
+        .agg(F.max("uses").alias("uses"), F.sum("names").alias("names"))
+        .where((F.col("names") >= _UNRELATED_NAMES) & (2 * F.col("uses") <= F.col("names")))
     )
-    companion = F.coalesce(F.nullif("low", "document"), F.nullif("high", "document"))
-    return lookup(traits, ends, "book_ref").select(*traits.columns, companion.alias("companion"))
+    checked = lookup(traits, materialize(shared, "placeholders"), "document", "left")
+    real = F.when(F.isnull("names"), F.col("document"))
+    return checked.withColumn("document", real).select(traits.columns)
 
 
-def _clues(traits: DataFrame, kinds: Sequence[str] = tuple(_CLUES)) -> DataFrame:
+def _clues(traits: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """One row per ticket and kind of clue for which it has all the traits."""
 
     def clue(kind: str) -> Column:
         # Unlike concat_ws, concat makes the whole clue null if a trait is missing.
         lines = [part for trait in _CLUES[kind] for part in (F.col(trait), F.lit("\n"))]
-        return F.struct(F.lit(kind).alias("kind"), F.concat(*lines, F.lit(kind)).alias("clue"))
+        return F.struct(
+            F.lit(list(_CLUES).index(kind)).alias("rank"),
+            F.lit(kind).alias("kind"),
+            F.concat(*lines, F.lit(kind)).alias("clue"),
+        )
 
-    ranked = F.posexplode(F.array(*map(clue, kinds))).alias("rank", "found")
-    found = traits.select("ticket_no", "book_ref", "document", "name", ranked)
-    return found.select("*", "found.*").drop("found").dropna(subset="clue")
+    found = F.inline(F.array(*map(clue, kinds)))
+    return traits.select("ticket_no", "book_ref", "document", "name", found).dropna(subset="clue")
 
 
-def _match_to_documents(traits: DataFrame) -> DataFrame:
-    """For tickets without a document, the ``person`` that their strongest clear clue points to."""
-    applies = F.isnull("name") | (F.col("kind") != _NAMELESS_CLUE)
-    asked = materialize(_clues(traits.where(F.isnull("document"))).where(applies), "clues")
-    documented = traits.dropna(subset="document")
+def _best_matches(asked: DataFrame, offered: DataFrame, documented: DataFrame) -> DataFrame:
+    """For each asking ticket, the ``person`` that its strongest clear clue points to."""
     owners = (
-        lookup(_clues(documented), asked.select("clue").distinct(), "clue")
-        .groupBy("clue")
+        offered.groupBy("clue")
         .agg(F.min("document").alias("person"), F.max("document").alias("rival"))
         .where(F.col("person") == F.col("rival"))
     )
@@ -100,15 +112,34 @@ def _match_to_documents(traits: DataFrame) -> DataFrame:
         "book_ref", F.col("document").alias("person"), F.lit(True).alias("household")
     )
     household = F.col("kind").isin(*_HOUSEHOLD_CLUES)
-    offers = materialize(lookup(asked, owners, "clue").withColumn("household", household), "offers")
+    offers = lookup(materialize(asked, "clues"), owners, "clue").withColumn("household", household)
     best = F.min(F.struct("rank", "kind", "person"))
-    return (
-        lookup(offers, seated.distinct(), seated.columns, "left_anti")
-        .groupBy("ticket_no")
-        .agg(best["person"].alias("person"), best["kind"].alias("kind"))
+    return materialize(
+        lookup(materialize(offers, "offers"), seated.distinct(), seated.columns, "left_anti")
+        .groupBy("ticket_no", "book_ref")
+        .agg(best["person"].alias("person"), best["kind"].alias("kind")),
+        "matches",
     )
 
 
+def _match_to_documents(traits: DataFrame) -> DataFrame:
+    """Match tickets without a document by their contacts, and the rest by whom they fly with."""
+    documented, undocumented = traits.dropna(subset="document"), traits.where(F.isnull("document"))
+    kinds = [kind for kind in _CLUES if kind != _COMPANION_CLUE]
+    asked = _clues(undocumented, kinds).where(F.isnull("name") | (F.col("kind") != _NAMELESS_CLUE))
+    by_contact = _best_matches(asked, _clues(documented, kinds), documented)
+    members = documented.select("book_ref", "document").union(by_contact.select("book_ref", "person"))
+    points = meeting_points(members).withColumnRenamed("group", "book_ref")
+
+    def accompanied(tickets: DataFrame, side: str) -> DataFrame:
+        companions = points.select("book_ref", F.col(side).alias("companion"))
+        return _clues(skewed_join(tickets, companions, "book_ref"), [_COMPANION_CLUE])
+
+    rest = undocumented.join(by_contact, "ticket_no", "left_anti")
+    by_companion = _best_matches(accompanied(rest, "seeks"), accompanied(documented, "offers"), documented)
+    return by_contact.union(by_companion).drop("book_ref")
+
+
 def _group_strangers(traits: DataFrame) -> DataFrame:
     """For tickets that share decisive clues, directly or in a chain, their ``first_ticket``."""
     clues = _clues(traits, _DECISIVE_CLUES).select("ticket_no", "clue")
@@ -120,10 +151,14 @@ def _group_strangers(traits: DataFrame) -> DataFrame:
 def match_identities(
     spark: SparkSession, source: Source, placeholder_names: Sequence[str] = PLACEHOLDER_NAMES
 ) -> DataFrame:
-    """Each ticket's ``person_id``, and in ``matched_by`` the evidence for it."""
+    """Each ticket's ``person_id``, and in ``matched_by`` the evidence for it.
+
+    A name alone merges nobody. But where a ticket stays without a document and just one known person
+    has its name, that person is given as its ``namesake``, for someone to look into.
+    """
     own_traits = _traits(read_table(spark, source, "tickets"), placeholder_names)
-    traits = materialize(_with_companion(own_traits), "traits")
-    matches = materialize(_match_to_documents(traits), "matches")
+    traits = materialize(_without_shared_numbers(materialize(own_traits, "traits")), "traits")
+    matches = _match_to_documents(traits)
     strangers = traits.where(F.isnull("document")).join(matches, "ticket_no", "left_anti")
     person_id = F.coalesce(
         F.concat(F.lit("document:"), F.coalesce("document", "person")),
@@ -135,8 +170,11 @@ def match_identities(
         .when(F.isnotnull("first_ticket"), "other_ticket")
         .otherwise("nothing")
     )
+    only = F.when(F.min("document") == F.max("document"), F.min("document"))
+    namesakes = traits.groupBy("name").agg(F.concat(F.lit("document:"), only).alias("namesake"))
     return (
         traits.join(matches, "ticket_no", "left")
         .join(_group_strangers(strangers), "ticket_no", "left")
-        .select("ticket_no", person_id.alias("person_id"), matched_by.alias("matched_by"))
+        .join(lookup(strangers.select("ticket_no", "name"), namesakes, "name"), "ticket_no", "left")
+        .select("ticket_no", person_id.alias("person_id"), matched_by.alias("matched_by"), "namesake")
     )

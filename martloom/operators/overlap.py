@@ -1,11 +1,30 @@
 """Finding members who meet in several groups, without pairing up all members of each group."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.combine import union_all
 from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize
 
+# Groups and members beyond these sizes take another exact path, on which they are never squared.
+SMALL_GROUP = 16
+FEW_GROUPS = 32
+
+
+def _ranked(memberships: DataFrame) -> DataFrame:
+    """The distinct ``(group, member)`` rows without nulls, stored with ``group`` as ``(size, group)``.
+
+    Groups are thus ranked by size and then by name, so that all members agree on which is larger.
+    """
+    memberships = memberships.toDF("group", "member").dropna()
+    distinct = memberships.distinct()
+    sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
+    sized = lookup(distinct, sizes, "group", hot=HotKeys(memberships, "group"))
+    return materialize(sized.select("member", F.struct("size", "group").alias("group")), "ranked")
+
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """The members ``a < b`` who share at least two groups, from ``(group, member)`` rows.
@@ -18,12 +37,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     lost, while a huge group pairs up only those of its members who are in a still larger one.
     The one shared group that may have been set aside is then looked up for each pair found.
     """
-    memberships = memberships.toDF("group", "member").dropna()
-    distinct = memberships.distinct()
-    sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
-    sized = lookup(distinct, sizes, "group", hot=HotKeys(memberships, "group"))
-    # Groups are ranked by size and then by name, so that all members agree on which is larger.
-    ranked = materialize(sized.select("member", F.struct("size", "group").alias("group")), "ranked")
+    ranked = _ranked(memberships)
     members = (
         ranked.groupBy("member")
         .agg(F.count("*").alias("groups"), F.max("group").alias("largest"))
@@ -43,12 +57,11 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     )
     # Any shared group not yet counted is the smaller of the two that were set aside.
     a_is_smaller = F.col("a.largest") < F.col("b.largest")
-    probes = met.withColumns(
-        {
-            "group": F.least("a.largest", "b.largest"),
-            "member": F.when(a_is_smaller, F.col("b.member")).otherwise(F.col("a.member")),
-        }
-    )
+    probed = {
+        "group": F.least("a.largest", "b.largest"),
+        "member": F.when(a_is_smaller, F.col("b.member")).otherwise(F.col("a.member")),
+    }
+    probes = materialize(met.withColumns(probed), "probes")
     return (
         lookup(probes, ranked.withColumn("found", F.lit(1)), ["member", "group"], "left")
         .select(
@@ -60,3 +73,86 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
         )
         .where(F.col("shared") >= 2)
     )
+
+
+def meeting_points(memberships: DataFrame) -> DataFrame:
+    """``(group, seeks, offers)`` from ``(group, member)`` rows of text, to find groups that overlap.
+
+    Two different groups share a member just if one seeks a point that the other offers. A small group's points
+    are its members. A large group stands for all its members with one point, and has one more for
+    each still larger group that it overlaps; so the larger a group, the fewer points it can have.
+    """
+    seats = _ranked(memberships)
+    group, small = F.col("group.group"), F.col("group.size") <= SMALL_GROUP
+
+    def points(rows: DataFrame, seeks: str, offers: str, name: str) -> DataFrame:
+        labelled = (F.concat(F.lit(label), name) for label in (seeks, offers))
+        return rows.select(group, *labelled).toDF("group", "seeks", "offers")
+
+    crowds = seats.where(~small)
+    larger = F.col("group") < F.col("crowd")
+    overlaps = skewed_join(seats, crowds.toDF("member", "crowd"), "member").where(larger)
+    return union_all(
+        [
+            points(seats.where(small), "with ", "with ", "member"),
+            points(overlaps, "in ", "beside ", "crowd.group").distinct(),
+            points(crowds, "beside ", "in ", "group.group").distinct(),
+        ]
+    )
+
+
+def _tally() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("peers", "marked_peers")]
+
+
+def _peers_by_class(members: DataFrame) -> DataFrame:
+    """Counts that add up to each member's peers, itself included, given its ``groups``, largest first.
+
+    A peer is counted in the largest group that the two share. Members of a group whose larger groups
+    are the same form a class, and only classes that have one of those in common are compared.
+    """
+    seats = members.select("*", F.posexplode("groups").alias("place", "group"))
+    seats = seats.withColumn("larger", F.slice("groups", 1, F.col("place")))
+    classes = materialize(seats.groupBy("group", "larger").agg(*_tally()), "classes")
+    ties = classes.withColumn("tie", F.explode("larger"))
+    rivals = ties.withColumnRenamed("larger", "rival")
+    counted_before = (
+        skewed_join(ties.select("group", "larger", "tie"), rivals, ["group", "tie"])
+        .drop("tie")
+        .distinct()
+        .withColumns({name: -F.col(name) for name in ("peers", "marked_peers")})
+    )
+    totals = classes.groupBy("group").agg(*_tally())
+    everyone = lookup(classes.select("group", "larger"), totals, "group")
+    new = everyone.unionByName(counted_before.drop("rival")).groupBy("group", "larger").agg(*_tally())
+    return lookup(seats.select("member", "group", "larger"), new, ["group", "larger"])
+
+
+def count_peers(memberships: DataFrame, marked: Callable[[Column], Column]) -> DataFrame:
+    """How many different ``peers`` share a group with each ``member`` of ``(group, member)`` rows.
+
+    ``marked_peers`` counts those of them that are ``marked``. Members without peers are left out.
+    The counts are exact, and come from the groups' sizes less what they would count twice.
+    """
+
+    def one(member: str, sign: int = 1) -> list[Column]:
+        flag = marked(F.col(member)).cast("bigint")
+        return [F.lit(sign).cast("bigint").alias("peers"), (sign * flag).alias("marked_peers")]
+
+    seats = _ranked(memberships).where(F.col("group.size") > 1)
+    widths = seats.groupBy("member").agg((F.count("*") > FEW_GROUPS).alias("wide"))
+    seats, wide = materialize(lookup(seats, widths, "member"), "seats"), F.col("wide")
+    groups = F.sort_array(F.collect_list("group"), asc=False).alias("groups")
+    narrow = seats.where(~wide).groupBy("member").agg(groups).select("*", *one("member"))
+    narrow = materialize(narrow, "members")
+    # A member of very many groups visits its peers instead, which is at most one pass over all rows.
+    visitors = seats.where(wide).select("group", F.col("member").alias("visitor"))
+    met = skewed_join(seats, visitors, "group").where(F.col("member") != F.col("visitor"))
+    visits = materialize(met.drop("group").distinct(), "visits")
+    parts = [
+        _peers_by_class(narrow).drop("group", "larger"),
+        narrow.select("member", *one("member", -1)),
+        visits.select(F.col("visitor").alias("member"), *one("member")),
+        visits.where(~wide).select("member", *one("visitor")),
+    ]
+    return union_all(parts).groupBy("member").agg(*_tally())

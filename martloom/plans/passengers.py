@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.documents import checked_documents, opens_object
+from martloom.functions.documents import opens_object, string_fields
 from martloom.functions.fingerprint import multiset_fingerprint
 from martloom.functions.numbers import money_total, sum_or_zero
 from martloom.functions.text import SEPARATOR, is_blank
@@ -62,7 +62,7 @@ def passenger_list(spark: SparkSession, source: Source) -> DataFrame:
 def with_contacts(tickets: DataFrame) -> DataFrame:
     """Add the ``state`` of the JSON contact text, its ``phone`` as digits and its ``email``."""
     text, contact = F.col("contact_data"), F.col("contact")
-    parsed = F.when(opens_object(text), F.get(checked_documents(text, ["phone", "email"]), 0))
+    parsed = F.when(opens_object(text), F.get(string_fields(text, ["phone", "email"]), 0))
     state = F.when(is_blank(text), "missing").when(contact.isNull(), "malformed")
     cleaned = {
         "state": state.otherwise("parsed"),

@@ -25,17 +25,19 @@ TICKET_CONTACTS = r"""
 SELECT ticket_no,
        CASE WHEN regexp_full_match(coalesce(contact_data, ''), '[ \t\r\n]*') THEN 'missing'
             WHEN contact IS NULL THEN 'malformed' ELSE 'parsed' END AS state,
-       nullif(regexp_replace(contact ->> 'phone', '[^0-9]', '', 'g'), '') AS phone,
-       nullif(lower(trim(contact ->> 'email', ' ')), '') AS email
+       CASE WHEN json_type(contact, '$.phone') = 'VARCHAR'
+            THEN nullif(regexp_replace(contact ->> 'phone', '[^0-9]', '', 'g'), '') END AS phone,
+       CASE WHEN json_type(contact, '$.email') = 'VARCHAR'
+            THEN nullif(lower(trim(contact ->> 'email', ' ')), '') END AS email
 FROM (SELECT *, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS contact
       FROM (SELECT *, TRY_CAST(contact_data AS JSON) AS parsed FROM tickets))"""
 
 REPEAT_PARTIES = """
-SELECT party, party_size, count(*) AS bookings, min(book_ref) AS first_book_ref
-FROM (SELECT book_ref, string_agg(passenger_id, '|' ORDER BY passenger_id) AS party,
-             CAST(count(passenger_id) AS INTEGER) AS party_size
-      FROM tickets GROUP BY book_ref)
-WHERE party_size >= 2 GROUP BY ALL HAVING count(*) >= 2"""
+SELECT array_to_string(members, '|') AS party, CAST(len(members) AS INTEGER) AS party_size,
+       count(*) AS bookings, min(book_ref) AS first_book_ref
+FROM (SELECT book_ref, list(passenger_id ORDER BY passenger_id) AS members
+      FROM tickets WHERE passenger_id IS NOT NULL GROUP BY book_ref)
+WHERE len(members) >= 2 GROUP BY members HAVING count(*) >= 2"""
 
 CO_TRAVELLER_PAIRS = f"""
 WITH members AS (SELECT *, count(*) OVER (PARTITION BY passenger_id) AS bookings FROM ({_MEMBERS}))

@@ -145,7 +145,10 @@ def test_hidden_documents_are_recovered(spark, sample_tables):
     asked, shown = found[found["hidden"]], found[~found["hidden"]]
     right = asked["person_id"] == asked["truth"]
     assert right[asked["person_id"].str.startswith("document:")].mean() >= 0.99
-    assert right[asked["truth"].isin(shown["truth"])].mean() >= 0.95
+    # One in twenty of these has nothing but a name in common with the person's other tickets.
+    findable = asked["truth"].isin(shown["truth"])
+    assert right[findable].mean() >= 0.92
+    assert (right | (asked["namesake"] == asked["truth"]))[findable].mean() >= 0.97
 
 
 def test_identity_evidence(spark):
@@ -168,4 +171,42 @@ def test_identity_evidence(spark):
     }
     tickets = [(f"{n:02}", f"booking{n}", *holder) for n, holder in enumerate(cases)]
     found = rows_of(identities.match_identities(spark, warehouse(spark, tickets=tickets)))
-    assert [row[1:] for row in found] == list(cases.values())
+    assert [row[1:3] for row in found] == list(cases.values())
+
+
+def test_placeholders_and_bare_names_merge_no_strangers(spark):
+    # All names, numbers and contacts are made up.
+    names = ["ANNA ROV", "BORIS LEN", "CARL MUT", "DINA SOK"]
+    holders = [
+        *((number, name, None) for number in ("UNKNOWN", "9999 999999") for name in names[:2]),
+        *(("1234 567890", name, None) for name in names),
+        ("41", "IVAN IVANOV", None),
+        *[(None, "IVAN IVANOV", None)] * 2,
+        ("42", "OLEG TAN", '{"phone": "+7 000 111 22 33"}'),
+        (None, "OLEG TAN", '{"phone": "+44 000 111 22 33"}'),
+    ]
+    tickets = [(f"{n:02}", f"booking{n}", *holder) for n, holder in enumerate(holders)]
+    people = rows_of(identities.match_identities(spark, warehouse(spark, tickets=tickets)), "person_id")
+    assert len(set(people)) == len(holders)
+
+
+def test_any_companion_and_either_script_is_evidence(spark):
+    # All names, numbers and contacts are made up.
+    email = '{"email": "zh@x.example"}'
+    tickets = [
+        *booked(then=["1", "5", "9"], now=["2", "5", "8"], charter=[f"c{n + 1}" for n in range(60)], pair=["c7"]),
+        ("known1", "then", "71", "EVA POL"),
+        ("known2", "charter", "72", "LEV DUB"),
+        ("known3", "alone", "73", "ZHANNA SHCHUKINA", email),
+        ("x1", "now", None, "EVA POL"),
+        ("x2", "pair", None, "LEV DUB"),
+        ("x3", "again", None, "Щукина Жанна", email),
+        ("x4", "charter", None, "EVA POL"),
+    ]
+    found = rows_of(identities.match_identities(spark, warehouse(spark, tickets=tickets)))
+    assert found[-4:] == [
+        ("x1", "document:71", "name_and_companion", None),
+        ("x2", "document:72", "name_and_companion", None),
+        ("x3", "document:73", "name_and_email", None),
+        ("x4", "ticket:x4", "nothing", "document:71"),
+    ]

@@ -46,6 +46,14 @@ def test_a_hot_key_is_spread_over_the_partitions(spark):
     assert not HotKeys(names, "k")
 
 
+def test_the_more_partitions_the_smaller_a_hot_key(spark):
+    facts = spark.range(0, 400_000, 1, 2).select(F.greatest("id", F.lit(359)).alias("k"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        hot = HotKeys(facts, "k")
+    assert facts.where("k = 359").select(hot.pieces()).first()[0] == 32
+    assert not HotKeys(facts, "k")
+
+
 def test_salting_refuses_keys_that_hash_differently(spark):
     facts = frame(spark, "k int", [(1,)] * 10)
     with pytest.raises(TypeError, match="one type"):
@@ -112,6 +120,11 @@ def test_repeated_pairs_equal_those_of_all_pairs(spark, seed):
     assert rows_of(repeated_pairs(memberships)) == expected
 
 
+def test_the_pairs_are_formed_only_once(spark):
+    pairs = repeated_pairs(frame(spark, "g int, m int", [(g, m) for g in range(3) for m in range(3)]))
+    assert not any("prefixes" in file for file in pairs.inputFiles())
+
+
 def test_a_huge_group_is_not_paired_up(spark):
     everyone = spark.range(200_000).select(F.lit(-1).cast("bigint").alias("g"), "id")
     couples = spark.range(200_000).select(F.floor(F.col("id") / 2), "id")
