@@ -3,13 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+
+def exact_text(nested: Column) -> Column:
+    """A struct, array, map or variant as text that shows everything, the places of nulls too."""
+    return F.to_json(nested, _EXACT_JSON)
+
 
 def multiset_fingerprint(*values: Column) -> Column:
     """An aggregate that is equal for groups holding the same rows equally often, in any order.
 
     It adds up two independent 64-bit hashes of each row, so it is combined before the shuffle and
     has the same size for every group. Two different groups agree with a chance of about 2**-128.
-    Rows whose values are all null are skipped, as ``collect_list`` skips nulls.
+    Rows whose values are all null are skipped, as ``collect_list`` skips nulls. Spark's hash
+    overlooks nulls inside a nested value, so pass its ``exact_text``.
     """
     present = [value.isNotNull() for value in values]
     any_present = F.greatest(*present, F.lit(False))

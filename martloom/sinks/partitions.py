@@ -3,15 +3,23 @@
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.fingerprint import multiset_fingerprint
+from martloom.functions.fingerprint import exact_text, multiset_fingerprint
 from martloom.functions.text import column, quoted
+from martloom.operators.ranking import latest_per_key
 from martloom.scratch import materialize
 from martloom.session import session_settings
-from martloom.sinks.tables import arranged_for_writing, partition_columns, sql_name
+from martloom.sinks.tables import (
+    arranged_for_writing,
+    partition_columns,
+    recover_table,
+    replace_table,
+    sql_name,
+)
 
+_NESTED = ("struct", "array", "map", "variant")
 # insertInto takes its overwrite mode only from the session. If a refresh in another thread put
 # the mode back too early, this one would overwrite its whole table.
 _OVERWRITE_MODE_LOCK = threading.Lock()
@@ -22,7 +30,10 @@ def compare_partitions(stored: DataFrame, wanted: DataFrame, partition: str) ->
 
     The two sides are compared by fingerprint, so each is read once and no row is shuffled.
     """
-    values = [column(name) for name in stored.columns]
+    values = [
+        exact_text(column(name)) if kind.startswith(_NESTED) else column(name)
+        for name, kind in stored.dtypes
+    ]
 
     def summary(rows: DataFrame, side: str) -> DataFrame:
         # Inside a struct, the null partition is a join key like any other.
@@ -49,16 +60,66 @@ def compare_partitions(stored: DataFrame, wanted: DataFrame, partition: str) ->
     )
 
 
-def _overwrite_partitions(wanted: DataFrame, table: str, partition: str, values: Sequence) -> None:
+def _only_partition_column(spark: SparkSession, table: str) -> str:
+    partitions = partition_columns(spark, table)
+    if len(partitions) != 1:
+        raise ValueError(f"{table} must have exactly one partition column, not {partitions}")
+    return partitions[0]
+
+
+def _in_partitions(rows: DataFrame, partition: str, values: Sequence) -> DataFrame:
     chosen = column(partition).isin([value for value in values if value is not None])
-    if None in values:
-        chosen |= column(partition).isNull()
-    rows = arranged_for_writing(wanted.where(chosen), [partition])
+    return rows.where(chosen | column(partition).isNull() if None in values else chosen)
+
+
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Replace the partitions that ``rows`` has rows for. Columns are matched by position."""
     only_written = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with _OVERWRITE_MODE_LOCK, session_settings(wanted.sparkSession, only_written):
+    with _OVERWRITE_MODE_LOCK, session_settings(rows.sparkSession, only_written):
         rows.write.insertInto(sql_name(table), overwrite=True)
 
 
+def drop_partitions(partitions: DataFrame, table: str) -> None:
+    """Drop the partitions that a table of one partition column lists, in one statement."""
+    values = {f"value{n}": row[0] for n, row in enumerate(partitions.collect())}
+    listed = ", ".join(f"PARTITION ({quoted(partitions.columns[0])} = :{name})" for name in values)
+    if values:
+        partitions.sparkSession.sql(f"ALTER TABLE {sql_name(table)} DROP IF EXISTS {listed}", values)
+
+
+def finish_rewrite(spark: SparkSession, table: str) -> None:
+    """Move the partitions that wait in ``<table>__redo`` into the table, if there are any."""
+    redo = f"{table}__redo"
+    if recover_table(spark, redo):
+        rows = arranged_for_writing(spark.table(sql_name(redo)), partition_columns(spark, table))
+        overwrite_partitions(rows, table)
+        spark.sql(f"DROP TABLE {sql_name(redo)}")
+
+
+def upsert_partitions(
+    changes: DataFrame, table: str, keys: Sequence[str], version: Sequence[str] = ()
+) -> None:
+    """Replace or add a row for each key of ``changes``, unless the stored ``version`` is greater.
+
+    A key must always lie in the same partition, and only the touched ones are rewritten. Their new
+    rows are saved whole before the old ones go, so a stop between the two loses nothing.
+    """
+    spark = changes.sparkSession
+    finish_rewrite(spark, table)
+    partition = _only_partition_column(spark, table)
+    touched = [row[0] for row in changes.select(column(partition)).distinct().collect()]
+    if not touched:
+        return
+    stored = _in_partitions(spark.table(sql_name(table)), partition, touched)
+    if version:
+        merged = latest_per_key(stored.unionByName(changes), keys, version)
+    else:
+        same = [stored[key].eqNullSafe(changes[key]) for key in keys]
+        merged = stored.join(changes, same, "left_anti").unionByName(changes)
+    replace_table(merged, f"{table}__redo")
+    finish_rewrite(spark, table)
+
+
 def refresh_partitions(wanted: DataFrame, table: str) -> DataFrame:
     """Make a table with one partition column hold exactly ``wanted``, and report what that took.
 
@@ -66,20 +127,15 @@ def refresh_partitions(wanted: DataFrame, table: str) -> DataFrame:
     holds now, so a run after a stop does just what is still missing.
     """
     spark = wanted.sparkSession
-    partitions = partition_columns(spark, table)
-    if len(partitions) != 1:
-        raise ValueError(f"{table} must have exactly one partition column, not {partitions}")
-    (partition,) = partitions
-    stored = spark.table(sql_name(table))
+    partition, stored = _only_partition_column(spark, table), spark.table(sql_name(table))
     wanted = wanted.select(*(column(field.name).cast(field.dataType) for field in stored.schema))
     report = materialize(compare_partitions(stored, wanted, partition), "partition_report")
 
-    changes = report.where(F.col("action") != "kept").collect()
-    written = [row[partition] for row in changes if row.action != "dropped"]
-    if written:
-        _overwrite_partitions(wanted, table, partition, written)
-    drop = f"ALTER TABLE {sql_name(table)} DROP IF EXISTS PARTITION ({quoted(partition)} = :value)"
-    for row in changes:
-        if row.action == "dropped":
-            spark.sql(drop, {"value": row[partition]})
+    def having(*actions: str) -> DataFrame:
+        return report.where(F.col("action").isin(*actions)).select(column(partition))
+
+    if written := [row[0] for row in having("added", "replaced").collect()]:
+        rows = _in_partitions(wanted, partition, written)
+        overwrite_partitions(arranged_for_writing(rows, [partition]), table)
+    drop_partitions(having("dropped"), table)
     return report

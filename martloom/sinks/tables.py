@@ -4,12 +4,14 @@ New rows go to a staging table while the old table stays readable. Renaming the
 ``<table>__next`` marks it complete, and only then does it take the old table's place.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from martloom.functions.text import quoted
+from martloom.functions.text import column, quoted
+from martloom.operators.columns import SchemaError
 from martloom.operators.sizes import is_small, spread_small
 from martloom.scratch import unique_name
 from martloom.session import side_by_side
@@ -82,6 +84,15 @@ def recover_table(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(sql_name(table))
 
 
+def _drop_abandoned_staging(spark: SparkSession, table: str) -> None:
+    """Drop the staging tables of earlier replacements that stopped before they were complete."""
+    database, dot, name = table.rpartition(".")
+    scope = f"IN {sql_name(database)}" if database else ""
+    for listed in spark.sql(f"SHOW TABLES {scope} LIKE '*__staging_*'").collect():
+        if re.fullmatch(re.escape(name.lower()) + "__staging_[0-9a-f]{16}", listed.tableName):
+            spark.sql(f"DROP TABLE IF EXISTS {sql_name(database + dot + listed.tableName)}")
+
+
 def replace_table(
     rows: DataFrame,
     table: str,
@@ -94,6 +105,7 @@ def replace_table(
     spark = rows.sparkSession
     ensure_database_of(spark, table)
     recover_table(spark, table)
+    _drop_abandoned_staging(spark, table)
     staging = sql_name(unique_name(table + "__staging"))
     writer = arranged_for_writing(rows, partition_by).write.format(file_format)
     writer.options(**(options or {})).partitionBy(*partition_by).saveAsTable(staging)
@@ -122,7 +134,46 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.table(sql_name(table))
 
 
+def ensure_layout(no_rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Create a missing table with these columns and partitions, and refuse one that has others."""
+    spark = no_rows.sparkSession
+    ensure_database_of(spark, table)
+    if not recover_table(spark, table):
+        no_rows.write.format("parquet").partitionBy(*partition_by).saveAsTable(sql_name(table))
+    found = spark.table(sql_name(table)).dtypes, partition_columns(spark, table)
+    if found != (no_rows.dtypes, list(partition_by)):
+        wanted = f"{no_rows.schema.simpleString()} partitioned by {', '.join(partition_by)}"
+        raise SchemaError(f"{table} exists, but it is not a table of {wanted}")
+
+
+def _extends(new: DataType, old: DataType) -> bool:
+    if isinstance(new, StructType) and isinstance(old, StructType):
+        return all(f.name in new.names and _extends(new[f.name].dataType, f.dataType) for f in old)
+    if isinstance(new, ArrayType) and isinstance(old, ArrayType):
+        return _extends(new.elementType, old.elementType)
+    return new == old
+
+
+def extend_schema(spark: SparkSession, table: str, schema: StructType) -> bool:
+    """Give a Parquet table this schema if it only adds fields, at any depth, and tell if it does.
+
+    No file is touched, since a field that a file lacks is read as null.
+    """
+    stored, partitions = spark.table(sql_name(table)).schema, partition_columns(spark, table)
+    if not _extends(schema, stored):
+        return False
+    # ALTER TABLE can add only top-level columns to such a table, so the catalog is told directly.
+    fields = StructType([field for field in schema.toNullable() if field.name not in partitions])
+    entry, session = spark.catalog.getTable(sql_name(table)), spark._jsparkSession
+    catalog = session.sharedState().externalCatalog()
+    catalog.alterTableDataSchema(entry.database, entry.name, session.parseDataType(fields.json()))
+    spark.catalog.refreshTable(sql_name(table))
+    return True
+
+
 def append_to_table(rows: DataFrame, table: str) -> DataFrame:
-    """Add rows to a Parquet table, matching columns by name, and return it read back."""
-    rows.write.format("parquet").mode("append").saveAsTable(sql_name(table))
-    return rows.sparkSession.table(sql_name(table))
+    """Add rows to a table, matching columns by name, and return it read back."""
+    spark = rows.sparkSession
+    in_order = rows.select(*map(column, spark.table(sql_name(table)).columns))
+    arranged_for_writing(in_order, partition_columns(spark, table)).write.insertInto(sql_name(table))
+    return spark.table(sql_name(table))

@@ -4,21 +4,18 @@ None of these streams has a watermark. Rows are known to come weeks late, and le
 again at any distance, so dropping state would make the results wrong.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.numbers import money_total
 from martloom.functions.times import seconds_between, utc_day
-from martloom.operators.skew import salted_join
 from martloom.plans import airline
+from martloom.streaming.matching import append_matches
 from martloom.streaming.outputs import Output, append_rows, upsert_rows
 from martloom.streaming.repeats import first_deliveries
 
 _LEG_KEY = ["ticket_no", "flight_id"]
-_HOT_TICKET_PIECES = 1024
 
 
 def _new_legs(legs: DataFrame) -> DataFrame:
@@ -63,22 +60,10 @@ def track_flight_revenue(legs: DataFrame, flights: DataFrame, output: Output) ->
     return upsert_rows(totals, output, ["flight_id"], prepare=with_status)
 
 
-def match_ticket_legs(
-    tickets: DataFrame, legs: DataFrame, output: Output, hot_tickets: Sequence[str] = ()
-) -> StreamingQuery:
-    """Append each leg with its ticket's booking and passenger, once both have arrived.
-
-    A stream can't look ahead for hot keys. Name any ticket that is known to gather a large share
-    of the legs in ``hot_tickets``, from the first run on, to have its state spread out.
-    """
+def match_ticket_legs(tickets: DataFrame, legs: DataFrame, output: Output) -> StreamingQuery:
+    """Append each leg with its ticket's booking and passenger, once both have arrived."""
     holders = tickets.select("ticket_no", "book_ref", "passenger_id")
-    fresh = _new_legs(legs)
-    if hot_tickets:
-        pieces = F.when(F.col("ticket_no").isin(*hot_tickets), _HOT_TICKET_PIECES).otherwise(1)
-        matched = salted_join(fresh, holders, ["ticket_no"], pieces)
-    else:
-        matched = fresh.join(holders, "ticket_no")
-    return append_rows(matched.select(*_LEG_KEY, "book_ref", "passenger_id", "amount"), output)
+    return append_matches(_new_legs(legs), holders, "ticket_no", output)
 
 
 def track_booking_windows(

@@ -1,6 +1,6 @@
 """Writing streams to catalog tables so that a restart neither loses nor repeats a row."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -8,27 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from martloom.functions.text import quoted
-from martloom.operators.ranking import latest_per_key
+from martloom.scratch import scratch_path, temporary_scratch
 from martloom.session import session_settings
-from martloom.sinks.tables import (
-    append_to_table,
-    ensure_database_of,
-    ensure_table,
-    replace_table,
-    sql_name,
-)
+from martloom.sinks.partitions import upsert_partitions
+from martloom.sinks.tables import ensure_database_of, ensure_layout, replace_table, sql_name
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# Unless the session names a store, state is kept on disk, because no stream here forgets a key.
+# Unless the session names a store, state is kept on disk, because most streams here forget no key.
 _STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join then has one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-_BATCH = "batch_number"
 
 
 @dataclass(frozen=True)
@@ -36,14 +27,15 @@ class Output:
     """Where a stream writes and how it runs. A table and its checkpoint folder belong together.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
-    handles what has arrived and ends. ``state_partitions`` is fixed by the first run.
+    handles what has arrived and ends. ``state_partitions`` is fixed by the first run, and so is the
+    number of ``buckets`` of a table that is updated; choose that for buckets of a file or a few.
     """
 
     table: str
     checkpoint: str
     interval: str | None = None
     state_partitions: int | None = None
-    batches_per_compaction: int = 20
+    buckets: int = 16
 
 
 def _configured(writer: DataStreamWriter, output: Output) -> DataStreamWriter:
@@ -70,20 +62,30 @@ def append_rows(
         return writer.toTable(sql_name(output.table))
 
 
-def _create_current_view(
-    spark: SparkSession, view: str, changes: str, keys: Sequence[str], order: Sequence[str]
-) -> None:
-    def listed(names: Iterable[str]) -> str:
-        return ", ".join(map(quoted, names))
+def empty_batch(rows: DataFrame) -> DataFrame:
+    """A table with a stream's columns and no rows."""
+    return rows.sparkSession.createDataFrame([], rows.schema).limit(0)
 
-    stored = spark.table(sql_name(changes)).columns
-    values = listed(name for name in stored if name not in (*keys, _BATCH))
-    spark.sql(
-        f"""CREATE VIEW IF NOT EXISTS {sql_name(view)} AS
-        SELECT {listed(keys)}, newest.* FROM (
-            SELECT {listed(keys)}, max_by(struct({values}), struct({listed(order)})) AS newest
-            FROM {sql_name(changes)} GROUP BY {listed(keys)})"""
-    )
+
+def for_each_batch(
+    rows: DataFrame, output: Output, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass each batch of new or changed rows to ``handle``, which may get a batch again.
+
+    The batch is stored first, so it can be read repeatedly and its size and hot keys are known.
+    What it and ``handle`` put in the scratch folder is removed afterwards.
+    """
+    spark = rows.sparkSession
+
+    def run(batch: DataFrame, number: int) -> None:
+        with temporary_scratch(spark):
+            path = scratch_path(spark, "batch")
+            batch.write.parquet(path)
+            handle(spark.read.schema(batch.schema).parquet(path), number)
+
+    writer = _configured(rows.writeStream, output).outputMode("update").foreachBatch(run)
+    with _state_settings(spark, output):
+        return writer.start()
 
 
 def upsert_rows(
@@ -91,32 +93,26 @@ def upsert_rows(
     output: Output,
     keys: Sequence[str],
     *,
-    version: Sequence[str] | None = None,
+    version: Sequence[str] = (),
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Keep one current row per key: the greatest by ``version``, or else the last one emitted.
 
-    Parquet can't be updated in place, and rewriting the table for each batch would cost its whole
-    size. So a batch, after ``prepare``, is appended to the table ``<table>__changes``, and
-    ``<table>`` is a view of its current rows. Every so many batches the outdated rows are dropped.
-    A replayed batch only appends rows that are there already, which the view doesn't show.
+    The table is partitioned by a hash of the key, in a last column ``bucket_of_<buckets>``, and a
+    batch, after ``prepare``, rewrites only the buckets that it touches. An existing table with this
+    layout is updated, and any other is refused.
     """
-    spark, changes = rows.sparkSession, f"{output.table}__changes"
-    order = version or [_BATCH]
+    bucket = f"bucket_of_{output.buckets}"
 
-    def numbered(batch: DataFrame, number: int) -> DataFrame:
-        return prepare(batch).withColumn(_BATCH, F.lit(number).cast("bigint"))
+    def bucketed(batch: DataFrame) -> DataFrame:
+        return prepare(batch).withColumn(bucket, F.pmod(F.hash(*keys), F.lit(output.buckets)))
 
     def upsert(batch: DataFrame, number: int) -> None:
-        # A new checkpoint counts from nothing, so the rows of an earlier one must not outrank it.
-        write = replace_table if number == 0 and version is None else append_to_table
-        stored = write(numbered(batch, number), changes)
-        if (number + 1) % output.batches_per_compaction == 0:
-            replace_table(latest_per_key(stored, keys, order), changes)
-        spark.catalog.refreshTable(sql_name(changes))
-
-    ensure_table(spark, changes, numbered(spark.createDataFrame([], rows.schema), 0).schema)
-    _create_current_view(spark, output.table, changes, keys, order)
-    writer = _configured(rows.writeStream, output).outputMode("update").foreachBatch(upsert)
-    with _state_settings(spark, output):
-        return writer.start()
+        if number == 0 and not version:
+            # A new checkpoint counts from nothing, so the totals of an earlier one must not stay.
+            replace_table(bucketed(batch), output.table, partition_by=[bucket])
+        else:
+            upsert_partitions(bucketed(batch), output.table, keys, version)
+
+    ensure_layout(bucketed(empty_batch(rows)), output.table, [bucket])
+    return for_each_batch(rows, output, upsert)

@@ -14,6 +14,7 @@ from martloom import scratch
 from martloom.jobs import flights as flight_jobs
 from martloom.session import session_settings
 from martloom.sinks import tables
+from martloom.sinks.partitions import compare_partitions
 from tests.building import flight, frame, warehouse
 from tests.comparing import rows_of
 
@@ -84,6 +85,27 @@ def test_an_upsert_that_stops_loses_no_row(spark, database, monkeypatch, fragmen
         flight_jobs.upsert(spark, later, table)
     merged = rows_of(flight_jobs.upsert(spark, later, table), "flight_id", "status", "is_deleted")
     assert merged == [(1, None, False), (2, "Arrived", True), (3, "Arrived", False)]
+    assert [entry.name for entry in spark.catalog.listTables(database)] == ["flights"]
+
+
+def test_a_null_that_moves_within_a_nested_value_is_a_change(spark):
+    schema = "part int, s struct<a: string, b: string>, l array<int>"
+    stored = frame(spark, schema, [(1, {"a": "x"}), (2, None, [1, None]), (3, {"a": "x"}, [])])
+    wanted = frame(spark, schema, [(1, {"b": "x"}), (2, None, [None, 1]), (3, {"a": "x"}, [])])
+    actions = rows_of(compare_partitions(stored, wanted, "part"), "part", "action")
+    assert actions == [(1, "replaced"), (2, "replaced"), (3, "kept")]
+
+
+def test_steps_on_the_way_to_a_result_are_removed(spark):
+    steps = []
+
+    def doubled():
+        step = scratch.materialize(spark.range(3))
+        steps.extend(files_of(step))
+        return step.union(step)
+
+    assert scratch.keep_only_result(spark, doubled, "result").count() == 6
+    assert steps and not any(file.exists() for file in steps)
 
 
 @pytest.fixture

@@ -8,10 +8,15 @@ from pathlib import Path
 
 import pyarrow.parquet
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from martloom.operators.columns import SchemaError
 from martloom.scratch import unique_name
+from martloom.session import session_settings
+from martloom.sinks import partitions
 from martloom.sources.schemas import SCHEMAS
-from martloom.streaming import airline, companies
+from martloom.streaming import airline, calls, companies
 from martloom.streaming.inbox import read_inbox
 from martloom.streaming.outputs import Output
 from tests.building import (
@@ -31,9 +36,7 @@ from tests.comparing import rows_of
 class Rig:
     def __init__(self, spark, folder, database):
         self.spark, self.folder = spark, folder
-        self.output = Output(
-            f"{database}.t", str(folder / "first"), state_partitions=2, batches_per_compaction=2
-        )
+        self.output = Output(f"{database}.t", str(folder / "first"), state_partitions=2, buckets=4)
 
     def stream(self, table):
         (self.folder / table).mkdir(exist_ok=True)
@@ -56,7 +59,7 @@ class Rig:
         shutil.copytree(checkpoint, stopped, ignore=last_commit)
         self.output = replace(self.output, checkpoint=str(stopped))
         self.spark.catalog.refreshTable(self.output.table)
-        return self.spark.table(self.output.table)
+        return self.spark.table(self.output.table).drop("bucket_of_4")
 
 
 @pytest.fixture
@@ -92,21 +95,30 @@ def test_a_leg_counts_once_however_late_it_is_repeated(spark, rig):
         legs = rig.stream("ticket_flights")
         table = rig.run(partial(airline.track_flight_revenue, legs, flights))
     assert rows_of(table) == [(1, "Arrived", 2, 20), (2, None, 1, 0)]
-    assert spark.table(f"{rig.output.table}__changes").count() == 2
+    assert spark.catalog.getTable(rig.output.table).tableType == "MANAGED"
 
 
-@pytest.mark.parametrize("hot_tickets", [(), ("a0",)])
-def test_legs_and_tickets_meet_whichever_comes_first(rig, hot_tickets):
-    def start(output):
-        streams = rig.stream("tickets"), rig.stream("ticket_flights")
-        return airline.match_ticket_legs(*streams, output, hot_tickets)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_ticket_is_spread_without_being_named(spark, rig):
+    rig.deliver("tickets", booked(a=["p"]))
+    start = partial(airline.match_ticket_legs, rig.stream("tickets"), rig.stream("ticket_flights"))
+    start(rig.output).awaitTermination()
+    rig.deliver("ticket_flights", [leg("a0", number) for number in range(4000)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        by_task = rig.run(start).groupBy(F.input_file_name()).count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4000 / 3
 
+
+def test_legs_and_tickets_meet_whichever_comes_first(rig):
+    start = partial(airline.match_ticket_legs, rig.stream("tickets"), rig.stream("ticket_flights"))
     rig.deliver("tickets", booked(a=["p"], idle=["q"]))
     rig.deliver("ticket_flights", [leg("b0", 1, None), leg("never", 1), leg("a0", 3)])
     rig.run(start)
     rig.deliver("tickets", booked(b=[None]))
     rig.deliver("ticket_flights", [leg("a0", 2), leg("b0", 1, None)])
-    matched = rows_of(rig.run(start))
+    rig.run(start)
+    matched = rows_of(rig.run(start), "ticket_no", "flight_id", "book_ref", "passenger_id", "amount")
     assert matched == [("a0", 2, "a", "p", 10), ("a0", 3, "a", "p", 10), ("b0", 1, "b", None, None)]
 
 
@@ -132,3 +144,54 @@ def test_only_a_newer_usable_response_replaces_a_profile(rig):
         ("1", 5, at(5), 2, "o1", "Old", None),
         ("2", 8, at(8), 0, None, None, None),
     ]
+
+
+def test_a_table_with_another_layout_is_refused(spark, rig):
+    spark.range(3).write.saveAsTable(rig.output.table)
+    with pytest.raises(SchemaError, match="exists"):
+        companies.track_profiles(rig.stream("api_responses"), rig.output)
+    assert spark.table(rig.output.table).count() == 3
+
+
+def test_an_upsert_rewrites_one_bucket_and_survives_a_stop_in_the_swap(spark, rig, monkeypatch):
+    def stop_with_the_bucket_gone(rows, table):
+        partitions.drop_partitions(rows.select("bucket_of_4").distinct(), table)
+        raise OSError("stopped")
+
+    rig.deliver("api_responses", [response(n, document(), str(n)) for n in range(40)])
+    companies.track_profiles(rig.stream("api_responses"), rig.output).awaitTermination()
+    before = set(spark.table(rig.output.table).inputFiles())
+    rig.deliver("api_responses", [response(99, document(), "0")])
+    start = partial(companies.track_profiles, rig.stream("api_responses"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(partitions, "overwrite_partitions", stop_with_the_bucket_gone)
+        rig.run(start)
+    table = rig.run(start)
+    assert rows_of(table, "response_id") == [(n,) for n in (*range(1, 40), 99)]
+    assert len(before - set(table.inputFiles())) == 1
+
+
+def test_failures_recover_within_a_week_and_old_successes_are_forgotten(spark, rig):
+    def call(number, hours, status, inn="1", **more):
+        return response(number, None, inn, fetched_at=at(hours, **more), http_status=status)
+
+    deliveries = (
+        [call(1, 168, 200), call(2, 0, None), call(3, 0, 503, microseconds=-1), call(4, 168, 429)],
+        [call(2, 0, None), call(5, 100, 503), call(6, 100, 503, "2"), call(7, 130, 503)],
+        [call(8, 120, 200), call(9, 2000, 200), call(10, 2001, 503)],
+    )
+    for rows in deliveries:
+        rig.deliver("api_responses", rows)
+        rig.run(partial(calls.track_recoveries, rig.stream("api_responses")))
+    table = rig.run(partial(calls.track_recoveries, rig.stream("api_responses")))
+    recovered = {2: at(120), 3: at(120), 4: None, 5: at(120), 6: None, 7: at(168), 10: None}
+    assert rows_of(table, "response_id", "recovered_at") == list(recovered.items())
+    remembered = spark.table(f"{rig.output.table}__successes")
+    assert set(rows_of(remembered, "fetched_at")) == {(at(2000),)}
+
+
+def test_a_recovery_may_take_exactly_a_week(rig):
+    failures = [response(n, None, fetched_at=at(microseconds=-n), http_status=503) for n in (0, 1)]
+    rig.deliver("api_responses", [*failures, response(168, None)])
+    table = rig.run(partial(calls.track_recoveries, rig.stream("api_responses")))
+    assert rows_of(table, "response_id", "recovered_at") == [(0, at(168)), (1, None)]
