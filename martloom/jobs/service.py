@@ -1,22 +1,24 @@
 """Calling the company-data web service, and turning its answers into warehouse tables."""
 
-import re
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from martloom.functions.documents import checked_documents, parse_documents
+from martloom.functions.documents import checked_documents
 from martloom.functions.text import is_blank
 from martloom.operators import nested
-from martloom.operators.columns import require_unique_names
-from martloom.operators.combine import join_many, union_all
-from martloom.operators.json_schema import infer_schemas
+from martloom.operators.columns import plain_names
+from martloom.operators.combine import join_many, joined_names
+from martloom.operators.json_columns import DocumentColumns
+from martloom.operators.json_schema import Shape, infer_shapes
 from martloom.plans import responses
-from martloom.plans.dossiers import pending_requests
+from martloom.plans.dossiers import all_requests, pending_requests
 from martloom.plans.responses import DOCUMENT_KEYS
-from martloom.scratch import materialize, scratch_database, scratch_table
+from martloom.scratch import materialize, scratch_table, unique_name
 from martloom.sinks.tables import append_to_table, ensure_table, replace_table, replace_tables
 from martloom.sources.http import Service, fetch
 from martloom.sources.schemas import SCHEMAS
@@ -80,35 +82,31 @@ def quarantine_responses(
     return accepted.union(refused).select("response_id", "endpoint", "inn", "verdict", "documents")
 
 
-def _stored_bodies(chosen: DataFrame) -> DataFrame:
-    """The chosen bodies with their number of ``documents``, null for a body that isn't documents.
+class _Profiles:
+    """Endpoints' documents, nested as their shapes are inferred, joined on the shared keys."""
 
-    They are stored because they are read at least twice, to infer the schemas and to parse.
-    """
-    count = F.array_size(checked_documents(F.col("body"))).alias("documents")
-    return materialize(chosen.select("endpoint", "response_id", "body", count), "bodies")
-
-
-def _documents(bodies: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
-    return responses.documents(bodies.where(F.col("endpoint") == endpoint), schema)
-
-
-def _profiles(bodies: DataFrame, endpoints: Sequence[str]) -> DataFrame:
-    """The endpoints' documents, nested as their schemas are inferred, joined on the shared keys."""
-    valid = bodies.where(F.col("documents") > 0)
-    schemas = infer_schemas(valid, "endpoint", "body")
-    keys = [StructField(name, StringType()) for name in DOCUMENT_KEYS]
+    def __init__(self, bodies: DataFrame, endpoints: Sequence[str]):
+        valid = bodies.where(F.col("documents") > 0)
+        shapes, prefixes = infer_shapes(valid, "endpoint", "body"), plain_names(endpoints)
+        own = {e: DocumentColumns.of(shapes.get(e, Shape()), texts=DOCUMENT_KEYS) for e in endpoints}
+        tables = {
+            prefixes[endpoint]: columns.parse(valid.where(F.col("endpoint") == endpoint), "body")
+            for endpoint, columns in own.items()
+        }
+        names = joined_names(tables, DOCUMENT_KEYS, [CORRUPT_RECORD])
+        self._columns = {e: replace(own[e], names=names[prefixes[e]]) for e in endpoints}
+        self.rows = join_many(tables, DOCUMENT_KEYS, [CORRUPT_RECORD])
 
-    def documents_of(endpoint: str) -> DataFrame:
-        others = [field for field in schemas.get(endpoint, []) if field.name not in DOCUMENT_KEYS]
-        return nested.tell_cases_apart(_documents(valid, endpoint, StructType(keys + others)))
+    def __getitem__(self, endpoint: str) -> DocumentColumns:
+        """Where the rows have an endpoint's fields. One that isn't enabled has none."""
+        return self._columns.get(endpoint) or DocumentColumns.of(Shape())
 
-    return join_many({_plain_name(name): documents_of(name) for name in endpoints}, DOCUMENT_KEYS)
+    def regular(self, rows: DataFrame) -> DataFrame:
+        """The rows, or a saved copy of them, made ready for flattening."""
+        return reduce(lambda done, columns: columns.regular(done), self._columns.values(), rows)
 
-
-def _plain_name(endpoint: str) -> str:
-    """An endpoint such as ``affiliates/req`` as part of a table or column name."""
-    return re.sub(r"\W", "_", endpoint, flags=re.ASCII)
+    def short_name(self) -> Column:
+        return self["req"].value("org.name.short").alias("short_name")
 
 
 def publish_profiles(
@@ -124,25 +122,24 @@ def publish_profiles(
     Returns the main registration facts of each saved row, or the flat table whole.
     """
     answered = responses.read_responses(spark, source, endpoints).where(responses.answered())
-    bodies = _stored_bodies(responses.latest(answered))
-    profiles = _profiles(bodies, endpoints)
-    require_unique_names([*profiles.columns, CORRUPT_RECORD], "Keeping corrupt records")
+    bodies = materialize(responses.counted(responses.latest(answered).select("endpoint", "body")))
+    profiles = _Profiles(bodies, endpoints)
     corrupt = bodies.where(F.isnull("documents") & ~is_blank(F.col("body")))
-    rows = profiles.unionByName(
+    rows = profiles.rows.unionByName(
         corrupt.select(F.col("body").alias(CORRUPT_RECORD)), allowMissingColumns=True
     )
     target = target or scratch_table(spark, "company_profiles")
     if flat:
-        return replace_table(nested.flatten_nested(rows), target)
-    saved = replace_table(rows, target)
-    return saved.select(
+        return replace_table(nested.flatten_nested(profiles.regular(rows)), target)
+    registration = profiles["req"]
+    return replace_table(rows, target).select(
         *DOCUMENT_KEYS,
-        nested.optional_field(saved, "org.name.short").alias("short_name"),
-        nested.optional_field(saved, "org.status.dissolved", "boolean").alias("dissolved"),
-        nested.optional_field(saved, "org.capital", "bigint").alias("capital"),
-        nested.optional_field(saved, "trader.fio").alias("trader_fio"),
-        nested.optional_length(saved, "org.heads").alias("heads"),
-        nested.optional_length(saved, "org.branches").alias("branches"),
+        profiles.short_name(),
+        registration.value("org.status.dissolved", "boolean").alias("dissolved"),
+        registration.value("org.capital", "bigint").alias("capital"),
+        registration.value("trader.fio").alias("trader_fio"),
+        registration.length("org.heads").alias("heads"),
+        registration.length("org.branches").alias("branches"),
         CORRUPT_RECORD,
     )
 
@@ -158,71 +155,50 @@ def publish_joined_profiles(
     A broken answer is passed over for the last usable one, so one bad call drops no company.
     Returns an overview of each saved profile.
     """
-    bodies = _stored_bodies(responses.latest_usable(spark, source, endpoints))
-    target = target or scratch_table(spark, "joined_profiles")
-    saved = replace_table(_profiles(bodies, endpoints), target)
-    return saved.select(
+    profiles = _Profiles(responses.stored_latest_bodies(spark, source, endpoints), endpoints)
+    return replace_table(profiles.rows, target or scratch_table(spark, "joined_profiles")).select(
         *DOCUMENT_KEYS,
-        nested.optional_field(saved, "org.name.short").alias("short_name"),
-        nested.optional_length(saved, "phones").alias("phones"),
-        nested.optional_length(saved, "forms").alias("forms"),
-        nested.optional_field(saved, "contacts_updated").alias("contacts_updated"),
-        nested.optional_field(saved, "buh_updated").alias("buh_updated"),
+        profiles.short_name(),
+        profiles["contacts"].length("phones").alias("phones"),
+        profiles["buh"].length("forms").alias("forms"),
+        profiles["contacts"].value("updated").alias("contacts_updated"),
+        profiles["buh"].value("updated").alias("buh_updated"),
     )
 
 
-def _inferred(spark: SparkSession, source: Source) -> tuple[DataFrame, dict[str, StructType]]:
-    """The latest usable bodies that hold a document, and the schemas of their endpoints."""
-    bodies = _stored_bodies(responses.latest_usable(spark, source)).where(F.col("documents") > 0)
-    return bodies, infer_schemas(bodies, "endpoint", "body", empty_object=StructType())
-
-
-def _publish_all(
-    spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], database: str | None
-) -> DataFrame:
-    """Replace named tables, and return each one's ``name``, ``rows`` and sorted ``columns``."""
-    require_unique_names((_plain_name(name) for name, _ in tables), "Naming the tables")
-    database = database or scratch_database(spark)
-    contents = {f"{database}.{_plain_name(name)}": rows for name, rows in tables}
-    tallies = [
-        saved.agg(F.lit(name), F.count("*"), F.lit(",".join(sorted(saved.columns))))
-        for (name, _), saved in zip(tables, replace_tables(spark, contents), strict=True)
-    ]
-    if not tallies:
-        return spark.createDataFrame([], "name string, rows bigint, columns string")
-    return union_all(tally.toDF("name", "rows", "columns") for tally in tallies)
-
-
-def publish_flat_tables(
-    spark: SparkSession, source: Source, database: str | None = None
-) -> DataFrame:
-    """Replace one fully flat table per endpoint, named after it, whatever its documents hold.
-
-    All schemas are checked before any table is touched. Returns each table's size and columns.
-    """
-    bodies, schemas = _inferred(spark, source)
-    flat = [
-        (endpoint, nested.flatten_nested(_documents(bodies, endpoint, schema)))
-        for endpoint, schema in schemas.items()
-    ]
-    tallies = _publish_all(spark, flat, database).toDF("endpoint", "flat_rows", "flat_columns")
-    counts = bodies.groupBy("endpoint").agg(F.sum("documents").alias("documents"))
-    return counts.join(tallies, "endpoint")
-
-
-def publish_child_tables(
-    spark: SparkSession, source: Source, database: str | None = None
+def fetch_profiles(
+    spark: SparkSession,
+    source: Source,
+    service: Service,
+    target: str | None = None,
+    flat_target: str | None = None,
+    failures_target: str | None = None,
+    endpoints: Sequence[str] = responses.ENDPOINTS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Replace a table of each endpoint's documents, and a child table for each array in them.
+    """Ask all ``endpoints`` about every registered company, and save the profiles nested and flat.
 
-    A company with many heads and many branches has their product in the flat tables, and only
-    their sum here. ``response_id`` and ``document_index`` link a child to its document. Returns
-    each table's size and columns.
+    Failed requests and malformed bodies go to a third table, and stop nothing. The other two tables
+    are by default named after ``target``. Returns an overview of each saved profile.
     """
-    bodies, schemas = _inferred(spark, source)
-    keys, tables = ["response_id", "document_index"], []
-    for endpoint, schema in schemas.items():
-        each = F.posexplode(parse_documents(F.col("body"), schema)).alias(keys[1], "document")
-        numbered = bodies.where(F.col("endpoint") == endpoint).select(keys[0], each)
-        tables += nested.split_arrays(numbered.select(*keys, "document.*"), endpoint, keys)
-    return _publish_all(spark, tables, database)
+    answers = fetch(all_requests(spark, source, endpoints), service, tasks=tasks)
+    answers = materialize(responses.counted(answers), "bodies")
+    profiles = _Profiles(answers, endpoints)
+    target = target or scratch_table(spark, "profiles")
+    saved = replace_table(profiles.rows, target)
+    others = {
+        flat_target or f"{target}_flat": nested.flatten_nested(profiles.regular(saved)),
+        failures_target or f"{target}_failures": answers.where(F.isnull("documents")).drop("documents"),
+    }
+    replace_tables(spark, others)
+    overview = F.struct(
+        *DOCUMENT_KEYS,
+        profiles.short_name(),
+        profiles["analytics"].value("scores.risk", "double").alias("risk"),
+        profiles["egrDetails"].length("founders").alias("founders"),
+        profiles["contacts"].length("phones").alias("phones"),
+        profiles["buh"].length("forms").alias("forms"),
+    )
+    aside = unique_name("overview")
+    regular = profiles.regular(saved.withColumn(aside, overview))
+    return regular.select(f"{aside}.*", nested.flat_size(regular).alias("flat_rows"))

@@ -1,7 +1,10 @@
 """Renaming columns and checking schemas."""
 
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -20,6 +23,30 @@ def require_unique_names(names: Iterable[str], cause: str) -> None:
         raise SchemaError(f"{cause} makes names collide: {', '.join(clashing)}")
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """The names, with ``__2`` and so on after those that are taken or repeat, ignoring case."""
+    used, chosen = {name.lower() for name in taken}, []
+    for name in names:
+        candidates = chain([name], (f"{name}__{number}" for number in count(2)))
+        chosen.append(next(each for each in candidates if each.lower() not in used))
+        used.add(chosen[-1].lower())
+    return chosen
+
+
+def plain_names(labels: Iterable[str]) -> dict[str, str]:
+    """A table name of its own for each label, such as ``affiliates_req`` for ``affiliates/req``.
+
+    A checksum is added where the name alone would not tell a label from another.
+    """
+    names = {label: re.sub(r"\W", "_", label, flags=re.ASCII) for label in labels}
+    uses = Counter(name.lower() for name in names.values())
+    for label, name in names.items():
+        if not (label and label.isascii()) or (uses[name.lower()] > 1 and label != name.lower()):
+            names[label] = f"{name.strip('_') or 'named'}_{zlib.crc32(label.encode()):08x}"
+    require_unique_names(names.values(), "Naming")
+    return names
+
+
 def require_columns(rows: DataFrame, expected: StructType) -> None:
     """Refuse a table that lacks an expected column or has it with another type."""
     actual = {field.name: field.dataType.simpleString() for field in rows.schema}

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from martloom.operators.columns import rename_columns, require_unique_names
+from martloom.operators.columns import distinct_names
 from martloom.operators.skew import HotKeys, skewed_join
 
 
@@ -15,19 +15,33 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), tables)
 
 
-def join_many(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+def joined_names(
+    tables: Mapping[str, DataFrame], keys: Sequence[str], taken: Sequence[str] = ()
+) -> dict[str, list[str]]:
+    """For each table, the names that its columns have after ``join_many``, in their order."""
+    uses = Counter(name.lower() for table in tables.values() for name in table.columns)
+    wanted = {
+        (prefix, name): name if uses[name.lower()] == 1 else f"{prefix}_{name}"
+        for prefix in sorted(tables)
+        for name in tables[prefix].columns
+        if name not in keys
+    }
+    given = dict(zip(wanted, distinct_names(wanted.values(), [*keys, *taken]), strict=True))
+    return {
+        prefix: [given.get((prefix, name), name) for name in table.columns]
+        for prefix, table in tables.items()
+    }
+
+
+def join_many(
+    tables: Mapping[str, DataFrame], keys: Sequence[str], taken: Sequence[str] = ()
+) -> DataFrame:
     """Inner-join named tables on shared keys. Null keys match nothing and repeated keys multiply.
 
-    A column that several tables have, other than a key, is prefixed with each table's name.
+    A column that several tables have, other than a key, is prefixed with each table's name. A name
+    that still repeats, or is ``taken``, gets a number.
     """
-    uses = Counter(name.lower() for table in tables.values() for name in table.columns)
-
-    def prefixed(prefix: str, table: DataFrame) -> DataFrame:
-        shared = [name for name in table.columns if name not in keys and uses[name.lower()] > 1]
-        return rename_columns(table, {name: f"{prefix}_{name}" for name in shared})
-
-    parts = [prefixed(prefix, table) for prefix, table in tables.items()]
+    names = joined_names(tables, keys, taken)
+    parts = [table.toDF(*names[prefix]) for prefix, table in tables.items()]
     hot = HotKeys(parts[0], *keys)
-    joined = reduce(lambda left, right: skewed_join(left, right, keys, hot=hot), parts)
-    require_unique_names(joined.columns, "Joining")
-    return joined
+    return reduce(lambda left, right: skewed_join(left, right, keys, hot=hot), parts)

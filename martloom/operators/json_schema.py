@@ -6,13 +6,16 @@ shape, and Spark merges what it finds path by path.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martloom.operators.columns import SchemaError
 from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,17 +26,102 @@ _SCALARS = {
     "boolean": T.BooleanType(),
     "bigint": T.LongType(),
     "double": T.DoubleType(),
-    "string": T.StringType(),
+    "variant": T.VariantType(),
 }
 _KINDS = {dict: "struct", list: "array", bool: "boolean", float: "double", str: "string"}
+# The kind of a whole number that a bigint holds exactly, but a double doesn't.
+_WIDE = "wide"
+_WIDE_NUMBER = r'[:,\[]\s*+-?\d{16}'
+
+# Documents with more different paths use keys as data, and no table could have a column for each.
+MOST_PATHS = 100_000
 
 Steps = tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class Shape:
+    """The ``kinds`` of value seen at one path, and the shapes one step ``below`` it."""
+
+    kinds: frozenset[str] = frozenset()
+    below: Mapping[str, "Shape"] = field(default_factory=dict)
+
+    @classmethod
+    def of_paths(cls, paths: Iterable[tuple[Steps, Iterable[str]]]) -> Self:
+        """The shape that has these kinds at these paths."""
+        own, deeper = set(), defaultdict(list)
+        for steps, kinds in paths:
+            if steps:
+                deeper[steps[0]].append((steps[1:], kinds))
+            else:
+                own.update(kinds)
+        return cls(frozenset(own), {step: cls.of_paths(deeper[step]) for step in sorted(deeper)})
+
+    def paths(self, steps: Steps = ()) -> Iterator[tuple[Steps, list[str]]]:
+        """Every path from here down, with its kinds."""
+        yield steps, sorted(self.kinds)
+        for step, shape in self.below.items():
+            yield from shape.paths((*steps, step))
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        return cls.of_paths(json.loads(text))
+
+    def to_json(self) -> str:
+        return json.dumps(list(self.paths()))
+
+    def __or__(self, other: Self) -> Self:
+        return self.of_paths([*self.paths(), *other.paths()])
+
+    @property
+    def fields(self) -> dict[str, Self]:
+        return {step[1:]: shape for step, shape in self.below.items() if step != _ELEMENT}
+
+    @property
+    def element(self) -> Self:
+        return self.below[_ELEMENT]
+
+    def only(self, *kinds: str) -> Self:
+        """The shape of the values that are of these kinds, which don't include arrays."""
+        return type(self)(frozenset(kinds), {f".{key}": own for key, own in self.fields.items()})
+
+    @property
+    def kind(self) -> str:
+        """The one kind that holds all the values seen, and loses nothing of any."""
+        kinds = {"bigint" if kind == _WIDE else kind for kind in self.kinds}
+        if len(kinds) == 1:
+            return kinds.pop()
+        if kinds & {"struct", "array"}:
+            return "variant"
+        return "double" if self.kinds == {"bigint", "double"} else "string"
+
+    def data_type(self) -> T.DataType:
+        """An object that never has a key is text, since files can't store a struct without fields."""
+        if self.kind == "array":
+            return T.ArrayType(self.element.data_type())
+        if self.kind == "struct" and self.fields:
+            return T.StructType([T.StructField(k, own.data_type()) for k, own in self.fields.items()])
+        return _SCALARS.get(self.kind, T.StringType())
+
+    def is_regular(self) -> bool:
+        """Whether all objects from here down are held as structs, and all arrays as arrays."""
+        irregular = self.kind == "variant" or (self.kind == "struct" and not self.fields)
+        return not irregular and all(shape.is_regular() for shape in self.below.values())
+
+    def leaves(self) -> list[Steps]:
+        """The keys to each field that, even inside arrays, holds a scalar or never an object."""
+        seen = defaultdict(set)
+        for steps, kinds in self.paths():
+            seen[tuple(step[1:] for step in steps if step != _ELEMENT)].update(kinds)
+        return [keys for keys, kinds in seen.items() if kinds - {"array"} != {"struct"}]
+
+
 def _kind(value: object) -> str | None:
-    if type(value) is int:
-        return "bigint" if -(2**63) <= value < 2**63 else "double"
-    return _KINDS.get(type(value))
+    if type(value) is not int:
+        return _KINDS.get(type(value))
+    if abs(value) <= 2**53:
+        return "bigint"
+    return _WIDE if -(2**63) <= value < 2**63 else "double"
 
 
 def _walk(value: object, steps: Steps) -> Iterator[tuple[Steps, str | None]]:
@@ -60,22 +148,19 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _typed_steps(texts: DataFrame, group: str, text: str) -> DataFrame:
-    """The merged ``data_type`` of every path seen, those below a path of mixed kinds included."""
-    # Text that the variant type refuses, such as an object with a repeated key, is its own shape.
-    shape = F.coalesce(F.schema_of_variant(F.try_parse_json(text)), F.col(text))
+def _kinds_by_path(texts: DataFrame, group: str, text: str) -> DataFrame:
+    """The ``kinds`` of every path seen, those below a path of mixed kinds included."""
+    outline = F.schema_of_variant(F.try_parse_json(text))
+    # An outline hides what a mixed array holds and how large numbers are, and a text with a repeated
+    # key has none. Such a text stands only for itself.
+    telling = F.filter(F.array(outline), lambda found: ~found.contains("VARIANT"))
+    shape = F.coalesce(F.when(~F.col(text).rlike(_WIDE_NUMBER), F.get(telling, 0)), F.col(text))
     examples = texts.groupBy(F.col(group).alias("group"), shape).agg(F.min(text).alias("text"))
-    kinds = F.array_sort(F.collect_set("kind"))
-    data_type = (
-        F.when(F.size(kinds) == 1, F.get(kinds, 0))
-        .when(kinds == F.lit(["bigint", "double"]), "double")
-        .otherwise("string")
-    )
     return (
         examples.select("group", "text")
         .mapInArrow(_sightings, "`group` string, steps array<string>, kind string")
         .groupBy("group", "steps")
-        .agg(data_type.alias("data_type"))
+        .agg(F.collect_set("kind").alias("kinds"))
     )
 
 
@@ -89,7 +174,14 @@ def infer_paths(texts: DataFrame, group: str, text: str) -> DataFrame:
     Whole and fractional numbers merge to double. Any other mixture is a string and has no paths
     below it, and so is a path that only ever holds null. Every text must hold valid documents.
     """
-    typed = _typed_steps(texts, group, text)
+    numeric = F.size(F.array_except("kinds", F.lit(["bigint", _WIDE, "double"]))) == 0
+    data_type = (
+        F.when(F.size("kinds") == 0, "string")
+        .when(numeric, F.when(F.array_contains("kinds", "double"), "double").otherwise("bigint"))
+        .when(F.size("kinds") == 1, F.get("kinds", 0))
+        .otherwise("string")
+    )
+    typed = _kinds_by_path(texts, group, text).withColumn("data_type", data_type)
     steps = F.col("steps")
     strings = typed.where(F.col("data_type") == "string").select("group", steps.alias("above"))
     hidden = typed.select("group", steps, F.explode(_ancestors(steps)).alias("above")).join(
@@ -103,31 +195,9 @@ def infer_paths(texts: DataFrame, group: str, text: str) -> DataFrame:
     )
 
 
-def infer_schemas(
-    texts: DataFrame, group: str, text: str, *, empty_object: T.DataType | None = None
-) -> dict[str, T.StructType]:
-    """The schema of each group that has a document, typed as in ``infer_paths``, fields by name.
-
-    An object that never has a key becomes text, since files can't store a struct without fields.
-    ``empty_object`` gives it another type.
-    """
-    children = defaultdict(dict)
-    for name, steps, data_type in _typed_steps(texts, group, text).collect():
-        *parent, last = (name, *steps)
-        children[tuple(parent)][last] = data_type
-
-    def struct_at(path: Steps) -> T.StructType:
-        keys = sorted(children[path])
-        return T.StructType([T.StructField(key[1:], type_at(path, key)) for key in keys])
-
-    def type_at(parent: Steps, step: str) -> T.DataType:
-        data_type, path = children[parent][step], (*parent, step)
-        if data_type == "array":
-            return T.ArrayType(type_at(path, _ELEMENT))
-        if data_type != "struct":
-            return _SCALARS[data_type]
-        if children[path]:
-            return struct_at(path)
-        return T.StringType() if empty_object is None else empty_object
-
-    return {name: struct_at((name,)) for name in sorted(children[()])}
+def infer_shapes(texts: DataFrame, group: str, text: str) -> dict[str, Shape]:
+    """The shape of each group that has a document. More than ``MOST_PATHS`` paths are refused."""
+    paths = _kinds_by_path(texts, group, text).orderBy("group").limit(MOST_PATHS + 1).collect()
+    if len(paths) > MOST_PATHS:
+        raise SchemaError(f"The documents have more than {MOST_PATHS} different paths")
+    return dict(Shape.of_paths(((name, *steps), kinds) for name, steps, kinds in paths).below)

@@ -1,23 +1,28 @@
 """Turning nested columns into plain ones. Only the schema is walked, and nothing is shuffled."""
 
 import math
-from collections import Counter
 from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from martloom.functions.text import column
 from martloom.operators.columns import require_unique_names
 
+# A struct's field of this name is flattened under the struct's own name.
+OWN_VALUE = "__own_value"
 
-def _opened(name: str, value: Column, kind: DataType, depth: float) -> Iterator[tuple[str, Column]]:
+
+def _opened(
+    name: str, value: Column, kind: DataType, depth: float
+) -> Iterator[tuple[str, Column, DataType]]:
     if depth > 0 and isinstance(kind, StructType):
         for field in kind:
-            yield from _opened(f"{name}_{field.name}", value[field.name], field.dataType, depth - 1)
+            child = name if field.name == OWN_VALUE else f"{name}_{field.name}"
+            yield from _opened(child, value[field.name], field.dataType, depth - 1)
     else:
-        yield name, value
+        yield name, value, kind
 
 
 def flatten_structs(rows: DataFrame, depth: float = math.inf) -> DataFrame:
@@ -30,8 +35,8 @@ def flatten_structs(rows: DataFrame, depth: float = math.inf) -> DataFrame:
         for field in rows.schema
         for leaf in _opened(field.name, column(field.name), field.dataType, depth)
     ]
-    require_unique_names((name for name, _ in leaves), "Flattening")
-    return rows.select(*(value.alias(name) for name, value in leaves))
+    require_unique_names((name for name, _, _ in leaves), "Flattening")
+    return rows.select(*(value.alias(name) for name, value, _ in leaves))
 
 
 def explode_array(rows: DataFrame, name: str) -> DataFrame:
@@ -76,51 +81,17 @@ def split_arrays(
     return tables(name, rows, keys)
 
 
-def _numbered_cases(kind: DataType) -> DataType:
-    if isinstance(kind, ArrayType):
-        return ArrayType(_numbered_cases(kind.elementType))
-    if not isinstance(kind, StructType):
-        return kind
-    seen, renamed = Counter(), StructType()
-    for field in kind:
-        seen[field.name.lower()] += 1
-        number = seen[field.name.lower()]
-        name = field.name if number == 1 else f"{field.name}__{number}"
-        renamed.add(name, _numbered_cases(field.dataType))
-    return renamed
+def flat_size(rows: DataFrame) -> Column:
+    """How many rows ``flatten_nested`` would make of each row, without making them."""
+    one = F.lit(1).cast("bigint")
 
+    def sizes(value: Column, kind: DataType) -> Iterator[Column]:
+        for _, leaf, own in _opened("", value, kind, math.inf):
+            if isinstance(own, ArrayType):
+                yield F.greatest(total(leaf, own.elementType), one)
 
-def tell_cases_apart(rows: DataFrame) -> DataFrame:
-    """Add ``__2`` and so on to names that differ from an earlier sibling's only in case.
+    def total(array: Column, kind: DataType) -> Column:
+        return F.aggregate(array, one - 1, lambda n, each: n + math.prod(sizes(each, kind), start=one))
 
-    JSON allows ``inn`` beside ``INN``, but a table doesn't, at any depth.
-    """
-    renamed = _numbered_cases(rows.schema)
-    fields = (column(field.name).cast(field.dataType) for field in renamed)
-    return rows if renamed == rows.schema else rows.toDF(*renamed.names).select(*fields)
-
-
-def _find_field(rows: DataFrame, path: str) -> tuple[Column, DataType]:
-    value, kind = None, rows.schema
-    for name in path.split("."):
-        if isinstance(kind, StringType):
-            # Inference leaves a field of mixed kinds as JSON text, which may hold an object.
-            value = F.from_json(value, StructType().add(name, StringType()))[name]
-        elif isinstance(kind, StructType) and name in kind.names:
-            value, kind = column(name) if value is None else value[name], kind[name].dataType
-        else:
-            return F.lit(None).cast("string"), StringType()
-    return value, kind
-
-
-def optional_field(rows: DataFrame, path: str, data_type: str = "string") -> Column:
-    """The scalar at a dotted path of an inferred schema; null if no document had the field."""
-    return _find_field(rows, path)[0].try_cast(data_type)
-
-
-def optional_length(rows: DataFrame, path: str) -> Column:
-    """The length of the array at a dotted path of an inferred schema; null if there is none."""
-    value, kind = _find_field(rows, path)
-    if isinstance(kind, ArrayType):
-        return F.array_size(value)
-    return F.json_array_length(value.cast("string"))
+    own_sizes = (size for field in rows.schema for size in sizes(column(field.name), field.dataType))
+    return math.prod(own_sizes, start=one)

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.documents import parse_documents
+from martloom.functions.documents import integer_fields, parse_documents
 from martloom.functions.numbers import sum_or_zero
 from martloom.operators.graphs import follow_to_roots
 from martloom.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
+from martloom.operators.ranking import latest_per_key
 from martloom.plans import responses
-from martloom.plans.companies import identified_companies, newest_value
+from martloom.plans.companies import VERSION_ORDER, identified_companies, newest_value
 from martloom.scratch import materialize
 from martloom.sources.tables import Source
 
@@ -23,15 +24,23 @@ _FORMS = """
     ogrn: string,
     forms: array<struct<year: int, lines: array<struct<code: bigint, value: bigint>>>>
 """
+_NAMES = """
+    org: struct<name: struct<short: string>, status: struct<text: string>>, trader: struct<fio: string>
+"""
 _FOUNDERS = "founders: array<struct<inn: string, share: double>>"
 
 
+def all_requests(spark: SparkSession, source: Source, endpoints: Sequence[str]) -> DataFrame:
+    """Each ``endpoint`` with the ``inn`` of each registered company."""
+    companies = identified_companies(spark, source).select("inn").distinct()
+    return companies.select(F.explode(F.lit(sorted(set(endpoints)))).alias("endpoint"), "inn")
+
+
 def pending_requests(
     spark: SparkSession, source: Source, endpoints: Sequence[str] = responses.ENDPOINTS
 ) -> DataFrame:
     """The endpoints and registered companies without a usable response, and what was tried."""
-    companies = identified_companies(spark, source).select("inn").distinct()
-    wanted = companies.select(F.explode(F.lit(list(endpoints))).alias("endpoint"), "inn")
+    wanted = all_requests(spark, source, endpoints)
     calls = responses.read_responses(spark, source, endpoints).select(
         "endpoint", "inn", *responses.FETCH_ORDER, "http_status", responses.usable().alias("usable")
     )
@@ -120,17 +129,19 @@ def statements(spark: SparkSession, source: Source) -> DataFrame:
     return forms.groupBy("inn", "ogrn", "year").agg(*figures)
 
 
+def latest_founders(spark: SparkSession, source: Source) -> DataFrame:
+    """Each requested ``inn`` with the array of ``founders`` in its latest document."""
+    latest = responses.latest_usable(spark, source, ["egrDetails"])
+    return latest.select("inn", responses.first_document(_FOUNDERS))
+
+
 def ultimate_parents(spark: SparkSession, source: Source) -> DataFrame:
     """Who finally controls each company through majority shares; null if that is circular."""
     majority = F.filter(
         "founders", lambda owner: owner["inn"].isNotNull() & (owner["share"] > MAJORITY_PERCENT)
     )
-    companies = materialize(
-        responses.latest_usable(spark, source, ["egrDetails"])
-        .select("inn", responses.first_document(_FOUNDERS))
-        .select("inn", F.get(majority, 0)["inn"].alias("parent")),
-        "owners",
-    )
+    parent = F.get(majority, 0)["inn"].alias("parent")
+    companies = materialize(latest_founders(spark, source).select("inn", parent), "owners")
     chains = follow_to_roots(companies.dropna()).withColumnRenamed("node", "inn")
     independent = F.isnull("parent")
     return companies.join(chains, "inn", "left").select(
@@ -160,3 +171,43 @@ def holdings(spark: SparkSession, source: Source, year: int = 2021) -> DataFrame
             sum_or_zero("revenue").alias("revenue"),
         )
     )
+
+
+def _service_facts(spark: SparkSession, source: Source, year: int) -> DataFrame:
+    """One row for each requested ``inn``, with a column for what each endpoint last said."""
+
+    def first(schema: str) -> Column:
+        return F.get(parse_documents(F.col("body"), schema), 0)
+
+    forms = F.filter(first(_FORMS)["forms"], lambda form: form["year"] == year)
+    lines = F.flatten(F.array_compact(forms["lines"]))
+    revenues = F.filter(lines, lambda line: line["code"] == STATEMENT_LINES["revenue"])
+    facts = {
+        "req": first(_NAMES),
+        "analytics": F.get(integer_fields(F.col("body"), ["staff"]), 0)["staff"],
+        "buh": F.try_element_at(revenues, F.lit(-1))["value"],
+        "contacts": first("phones: array<string>")["phones"],
+    }
+    said = (F.max(F.when(F.col("endpoint") == name, facts[name])).alias(name) for name in facts)
+    return responses.latest_usable(spark, source, list(facts)).groupBy("inn").agg(*said)
+
+
+def merged_records(spark: SparkSession, source: Source, year: int = 2021) -> DataFrame:
+    """One current record per company: what the service says, with gaps filled from the register."""
+    revenue = f"revenue_{year}"
+    order = list(dict.fromkeys([*VERSION_ORDER, "status_type", "employee_count", "phone", revenue]))
+    register = latest_per_key(identified_companies(spark, source).select("inn", *order), ["inn"], order)
+    both = register.withColumn("listed", F.lit(True)).join(_service_facts(spark, source, year), "inn", "full")
+    written = F.flatten(F.array_compact(F.array("contacts", F.split("phone", ","))))
+    digits = F.transform(written, lambda phone: F.regexp_replace(phone, "[^0-9]", ""))
+    phones = F.array_join(F.sort_array(F.array_distinct(F.array_remove(digits, ""))), ",")
+    return both.where(F.col("listed") | F.isnotnull("req")).select(
+        "inn",
+        F.isnotnull("listed").alias("in_register"),
+        F.isnotnull("req").alias("in_service"),
+        F.coalesce("req.org.name.short", "req.trader.fio", "company_name").alias("name"),
+        F.coalesce("req.org.status.text", "status_type").alias("status"),
+        F.coalesce("analytics", "employee_count").alias("staff"),
+        F.coalesce(F.col("buh").cast("decimal(21, 2)"), revenue).alias(revenue),
+        F.nullif(phones, F.lit("")).alias("phones"),
+    )

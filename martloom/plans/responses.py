@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martloom.functions.documents import field_kinds, holds_documents, parse_documents
+from martloom.functions.documents import (
+    checked_documents,
+    field_kinds,
+    holds_documents,
+    parse_documents,
+)
 from martloom.operators import nested
+from martloom.operators.json_diff import changed_leaves
 from martloom.operators.json_schema import infer_paths
+from martloom.operators.ordered import OrderedGroups, previous_row
 from martloom.operators.ranking import latest_per_key
 from martloom.operators.sizes import spread_small
 from martloom.operators.skew import lookup
@@ -81,6 +88,22 @@ def latest_usable(
     return latest(read_responses(spark, source, endpoints).where(usable()).drop("http_status"))
 
 
+def counted(responses: DataFrame) -> DataFrame:
+    """Add each body's number of ``documents``, which is null if it isn't valid documents."""
+    # Behind a generator, a later filter on the number doesn't parse the body again.
+    count = F.array_size(checked_documents(F.col("body")))
+    return responses.withColumn("documents", F.explode(F.array(count)))
+
+
+def stored_latest_bodies(
+    spark: SparkSession, source: Source, endpoints: Sequence[str] | None = None
+) -> DataFrame:
+    """``latest_usable`` bodies with their number of ``documents``, stored to be read repeatedly."""
+    log = counted(read_responses(spark, source, endpoints).where(answered()))
+    chosen = latest(log.dropna(subset="documents").drop("http_status"))
+    return materialize(chosen.select("endpoint", "response_id", "body", "documents"), "bodies")
+
+
 def documents(responses: DataFrame, schema: StructType | str) -> DataFrame:
     """One row per document of usable responses, with a column per top-level field."""
     return responses.select(F.inline(parse_documents(F.col("body"), schema)))
@@ -151,3 +174,17 @@ def field_drift(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(fields, totals, "endpoint").select(
         "endpoint", "field", "kind", "documents", share, "first_seen", "last_seen"
     )
+
+
+def document_changes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every value that changed between a company's successive documents from one endpoint."""
+    fetches = (
+        spread_small(read_responses(spark, source), "endpoint", "inn")
+        .where(usable() & F.col("body").contains("{"))
+        .drop("http_status")
+        .distinct()
+    )
+    in_order = OrderedGroups.of(fetches, ["endpoint", "inn"], FETCH_ORDER)
+    pairs = in_order.scan(previous=previous_row("response_id", "body")).rows()
+    earlier = F.col("previous.response_id").alias("previous_id"), F.col("previous.body").alias("old")
+    return changed_leaves(pairs.select("endpoint", "inn", "response_id", *earlier, "body"), "old", "body")

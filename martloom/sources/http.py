@@ -6,6 +6,8 @@ import urllib.request
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from email.message import Message
+from email.utils import mktime_tz, parsedate_tz
 from functools import partial
 from http.client import HTTPException
 from string import Formatter
@@ -34,7 +36,8 @@ class Service:
 
     ``address`` is a URL with ``{column}`` for values of the request and ``{key}`` for the access
     key, such as ``https://service.example/{endpoint}?key={key}&inn={inn}``. ``handlers`` extend
-    ``urllib``, for example with a proxy or a TLS context. ``connections`` is per task.
+    ``urllib``, for example with a proxy or a TLS context. ``connections`` is per task. A busy
+    service's ``Retry-After`` is obeyed; if it exceeds ``patience_seconds``, the request has failed.
     """
 
     address: str
@@ -42,6 +45,7 @@ class Service:
     timeout_seconds: float = 30.0
     attempts: int = 3
     backoff_seconds: float = 1.0
+    patience_seconds: float = 120.0
     connections: int = 4
     handlers: Sequence[urllib.request.BaseHandler] = ()
 
@@ -60,6 +64,16 @@ class _Answer(NamedTuple):
     http_status: int | None
     body: str | None = None
     error: str | None = None
+    retry_after: float = 0.0
+
+
+def _retry_after(headers: Message | None) -> float:
+    """The seconds that a service asks to be left alone, given as a number or as a date."""
+    value = (headers or {}).get("Retry-After", "").strip()
+    if value.isdecimal():
+        return float(value)
+    date = parsedate_tz(value)
+    return mktime_tz(date) - time.time() if date else 0.0
 
 
 def _call(service: Service, opener: urllib.request.OpenerDirector, url: str) -> _Answer:
@@ -71,7 +85,7 @@ def _call(service: Service, opener: urllib.request.OpenerDirector, url: str) ->
             text = response.read().decode("utf-8")
     except urllib.error.HTTPError as refusal:
         refusal.close()
-        return _Answer(refusal.code, error=type(refusal).__name__)
+        return _Answer(refusal.code, None, type(refusal).__name__, _retry_after(refusal.headers))
     except (OSError, HTTPException, ValueError) as failure:
         received = isinstance(failure, UnicodeDecodeError)
         return _Answer(status if received else None, error=type(failure).__name__)
@@ -84,11 +98,13 @@ def _fetch_one(service: Service, opener: urllib.request.OpenerDirector, request:
     url = service.url(request)
     answer = _call(service, opener, url)
     for retry in range(service.attempts - 1):
-        if answer.http_status is not None and answer.http_status not in _RETRIED_STATUSES:
+        passing = answer.http_status is None or answer.http_status in _RETRIED_STATUSES
+        if not passing or answer.retry_after > service.patience_seconds:
             break
-        time.sleep(service.backoff_seconds * 2**retry)
+        time.sleep(max(service.backoff_seconds * 2**retry, answer.retry_after))
         answer = _call(service, opener, url)
-    return answer.error is None, *answer, time.time_ns() // 1000
+    outcome = answer.http_status, answer.body, answer.error
+    return answer.error is None, *outcome, time.time_ns() // 1000
 
 
 def _fetch_batches(service: Service, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pytest
 
 from martloom.jobs import service as service_jobs
 from martloom.session import ship_with_tasks
+from martloom.sources import http
 from martloom.sources.http import Service, fetch
 from tests.building import document, frame
 from tests.comparing import rows_of
@@ -81,3 +82,40 @@ def test_a_second_run_asks_only_for_what_is_missing(spark, tmp_path, database):
     assert len(set(rows_of(log, "response_id"))) == 3
     profiles = service_jobs.publish_profiles(spark, {"api_responses": f"{database}.log"})
     assert rows_of(profiles, "ogrn") == [("o1",), ("o2",)]
+
+
+@pytest.mark.parametrize(
+    ("header", "waits"),
+    [("7", [7, 7]), ("Tue, 13 Sep 2016 00:00:00 GMT", [1, 2]), ("soon", [1, 2]), ("3600", [])],
+)
+def test_a_busy_service_is_left_alone_as_long_as_it_asks(monkeypatch, header, waits):
+    class Busy(urllib.request.BaseHandler):
+        def busy_open(self, request):
+            raise urllib.error.HTTPError(request.full_url, 429, "", {"Retry-After": header}, None)
+
+    slept = []
+    monkeypatch.setattr(http.time, "sleep", slept.append)
+    outcome = http._fetch_one(Service("busy://service"), urllib.request.build_opener(Busy()), {})
+    assert (outcome[:2], slept) == ((False, 429), waits)
+
+
+def test_profiles_are_fetched_joined_and_saved_in_one_run(spark, database, tmp_path):
+    bodies = {
+        "req-1": json.dumps(document(updated="a", heads=[1, 2], echo=ACCESS_KEY)),
+        "contacts-1": json.dumps([document(updated="b", phones=["x", "y", None]), document(phones="z")]),
+        "req-2": json.dumps(document("2")),
+        "req-3": "<html>",
+        "contacts-3": "[]",
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    source = {"companies": frame(spark, "inn string", list(zip(["1", " 1", "2", "3", "", None])))}
+    service = Service(tmp_path.as_uri() + "/{endpoint}-{inn}", ACCESS_KEY, attempts=1)
+    table = f"{database}.t"
+    overview = service_jobs.fetch_profiles(spark, source, service, table, endpoints=["req", "contacts"])
+    assert rows_of(overview, "inn", "phones", "flat_rows") == [("1", None, 2), ("1", 3, 6)]
+    saved = rows_of(spark.table(table), "req_updated", "contacts_updated", "echo")
+    assert saved == [("a", None, "***"), ("a", "b", "***")]
+    assert spark.table(f"{table}_flat").count() == 8
+    failures = rows_of(spark.table(f"{table}_failures"), "endpoint", "inn", "body")
+    assert failures == [("contacts", "2", None), ("req", "3", "<html>")]

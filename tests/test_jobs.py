@@ -1,17 +1,12 @@
 """What the jobs leave in the catalog, beyond the rows that they return."""
 
-import json
-import math
-from collections import defaultdict
-
 import pytest
 from pyspark.sql import functions as F
 
-from martloom.jobs import companies, legs, loads, service
+from martloom.jobs import companies, documents, legs, loads, service
 from martloom.operators.columns import SchemaError
-from martloom.plans.responses_sql import LATEST_USABLE
 from tests.building import booked, document, flight, leg, response, warehouse
-from tests.comparing import rows_of, run_sql
+from tests.comparing import rows_of
 
 
 def test_legs_are_saved_apart_with_the_first_reason(spark, database):
@@ -86,70 +81,38 @@ def test_profiles_of_several_endpoints_can_be_saved_flat(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [service.publish_profiles, service.publish_joined_profiles, service.publish_flat_tables]
+    "job",
+    [
+        service.publish_profiles,
+        service.publish_joined_profiles,
+        documents.publish_flat_tables,
+        documents.load_analytics,
+    ],
 )
 def test_an_empty_log_gives_no_rows(spark, job):
     assert rows_of(job(spark, warehouse(spark))) == []
 
 
-def flat_size(value):
-    if isinstance(value, dict):
-        return math.prod(map(flat_size, value.values()))
-    return sum(map(flat_size, value)) if isinstance(value, list) and value else 1
-
-
-def field_names(value, path=()):
-    """Each field's flattened name, and whether it holds an object."""
-    yield "_".join(path), isinstance(value, dict)
-    if isinstance(value, list):
-        for element in value:
-            yield from field_names(element, path)
-    elif isinstance(value, dict):
-        for key, child in value.items():
-            yield from field_names(child, (*path, key))
-
-
-def arrays_in(value, path):
-    """The flattened name and the length of each array."""
-    if isinstance(value, dict):
-        for key, child in value.items():
-            yield from arrays_in(child, f"{path}_{key}")
-    elif isinstance(value, list):
-        yield path, len(value)
-        for element in value:
-            yield from arrays_in(element, path)
-
-
-@pytest.fixture(scope="module")
-def documents(sample_tables):
-    chosen = f"SELECT endpoint, unnest(documents) AS doc FROM ({LATEST_USABLE})"
-    by_endpoint = defaultdict(list)
-    for row in run_sql(chosen, sample_tables).to_pylist():
-        by_endpoint[row["endpoint"]].append(json.loads(row["doc"]))
-    return by_endpoint
-
-
-def test_child_tables_have_one_row_per_document_or_element(spark, sample_tables, documents):
-    expected = defaultdict(int)
-    for endpoint, found in documents.items():
-        for name, length in arrays_in(found, endpoint):
-            expected[name] += length
-    saved = service.publish_child_tables(spark, sample_tables)
-    assert rows_of(saved, "name", "rows") == sorted(expected.items())
-
-
-def test_flat_tables_match_their_documents(spark, sample_tables, documents, database):
-    expected = []
-    for endpoint, found in sorted(documents.items()):
-        names = set(field_names(found))
-        plain = sorted(name for name, _ in names if (name, True) not in names)
-        expected.append((endpoint, len(found), flat_size(found), ",".join(plain)))
-    assert rows_of(service.publish_flat_tables(spark, sample_tables, database)) == expected
-    assert spark.table(f"{database}.analytics").count() == expected[0][2]
-
-
-def test_colliding_flat_names_stop_the_job_before_any_table_is_written(spark, database):
-    log = [response(1, {"a": 1}, endpoint="fine"), response(2, {"a": {"b": 1}, "a_b": 2})]
-    with pytest.raises(SchemaError, match="a_b"):
-        service.publish_flat_tables(spark, warehouse(spark, api_responses=log), database)
-    assert not spark.catalog.listTables(database)
+@pytest.mark.parametrize("endpoints", [["req", "contacts", "buh"], ["buh", "contacts", "req"]])
+def test_each_field_of_a_joined_profile_comes_from_its_own_endpoint(spark, endpoints):
+    named = {"Name": "other", "name": {"short": "S"}}
+    bodies = {
+        "req": [document(org=named, phones=None, contacts_phones=1), document(ogrn=None)],
+        "contacts": [document(phones=["a", None], updated="c"), document(ogrn=None)],
+        "buh": [document(org=1, forms=[]), document(), document("2")],
+    }
+    log = [response(n, body, endpoint=name) for n, (name, body) in enumerate(bodies.items())]
+    joined = service.publish_joined_profiles(spark, warehouse(spark, api_responses=log), None, endpoints)
+    assert [row[3:] for row in rows_of(joined)] == [("S", 2, None, "c", None), ("S", 2, 0, "c", None)]
+
+
+def test_one_odd_document_spoils_no_other(spark, database):
+    bodies = [
+        document("1", org={"capital": 2**53 + 1, "heads": [1, 2], "name": {"short": "S"}}),
+        document("2", org={"capital": 2.0, "heads": "[1]", "name": "N"}, corrupt_record="own"),
+    ]
+    source = warehouse(spark, api_responses=[response(1, bodies)])
+    saved = service.publish_profiles(spark, source, f"{database}.t")
+    found = rows_of(saved, "inn", "capital", "heads", "short_name", "corrupt_record")
+    assert found == [("1", 2**53 + 1, 2, "S", None), ("2", 2, None, None, None)]
+    assert rows_of(spark.table(f"{database}.t"), "corrupt_record__2") == [(None,), ("own",)]

@@ -2,10 +2,11 @@ import json
 
 import pytest
 
-from martloom.operators import nested
+from martloom.operators import json_schema, nested
 from martloom.operators.columns import SchemaError, rename_columns
 from martloom.operators.combine import join_many
-from martloom.operators.json_schema import infer_paths, infer_schemas
+from martloom.operators.json_columns import DocumentColumns
+from martloom.operators.json_schema import infer_paths, infer_shapes
 from martloom.operators.profile import frequent_values, profile_columns
 from martloom.operators.snapshots import diff_snapshots
 from tests.building import frame
@@ -50,11 +51,11 @@ def test_colliding_names_are_refused(spark, schema):
 
 
 def test_optional_fields_tolerate_what_inference_found(spark):
-    rows = frame(spark, "org struct<mixed: string, empty: string>", [({"mixed": '{"l":[1,2]}'},)])
-    found = rows.select(
-        nested.optional_length(rows, "org.mixed.l"),
-        nested.optional_length(rows, "org.empty"),
-        nested.optional_field(rows, "trader.fio"),
+    body = '[{"org": {"mixed": {"l": [1, 2]}, "empty": null}}, {"org": {"mixed": "text"}}]'
+    texts = frame(spark, "kind string, body string", [("e", body)])
+    columns = DocumentColumns.of(infer_shapes(texts, "kind", "body")["e"])
+    found = columns.parse(texts, "body").select(
+        columns.length("org.mixed.l"), columns.length("org.empty"), columns.value("trader.fio")
     )
     assert tuple(found.first()) == (2, None, None)
 
@@ -104,16 +105,22 @@ def test_inferred_paths_merge_all_documents(texts):
 
 
 def test_inferred_schemas_can_be_stored(texts):
-    schemas = {name: s.simpleString() for name, s in infer_schemas(texts, "kind", "body").items()}
-    assert schemas == {
+    shapes = infer_shapes(texts, "kind", "body")
+    assert {name: shape.data_type().simpleString() for name, shape in shapes.items()} == {
         "e": (
             "struct<a.b:boolean,deep:array<array<struct<k:bigint>>>,empty:array<string>,"
-            "huge:double,mixed:string,n:bigint,none:string,wide:double>"
+            "huge:double,mixed:variant,n:bigint,none:string,wide:double>"
         ),
         "twice": "struct<a:string>",
     }
 
 
+def test_documents_that_use_keys_as_data_are_refused(texts, monkeypatch):
+    monkeypatch.setattr(json_schema, "MOST_PATHS", 10)
+    with pytest.raises(SchemaError, match="paths"):
+        infer_shapes(texts, "kind", "body")
+
+
 def test_diff_treats_two_nulls_as_equal(spark):
     schema = "k int, b string, a string"
     old = frame(spark, schema, [(1, None, None), (2, "x", None), (3, None, None)])
