@@ -1,12 +1,10 @@
 """What the command line can run. A function's parameters become its command's options."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.jobs import companies as company_jobs
-from martloom.jobs import flights, legs, loads, report, service, snapshots
+from martloom.jobs import documents, flights, legs, loads, report, service, snapshots
 from martloom.models import closures, delays, demand, fares, identities, segments
 from martloom.plans import (
     companies,
@@ -15,15 +13,19 @@ from martloom.plans import (
     journeys,
     network,
     operations,
+    ownership,
     passengers,
     quality,
+    rebooking,
     responses,
     sales,
 )
 from martloom.plans.report.questions import QUESTIONS
+from martloom.sinks.compaction import compact_table
 from martloom.sources.tables import Source, read_table
 from martloom.streaming import airline as airline_streams
 from martloom.streaming import companies as company_streams
+from martloom.streaming.calls import track_recoveries
 from martloom.streaming.inbox import read_inbox
 from martloom.streaming.outputs import Output
 
@@ -50,16 +52,12 @@ def stream_revenue(
 
 
 def stream_ticket_legs(
-    spark: SparkSession,
-    ticket_inbox: str,
-    leg_inbox: str,
-    output: Output,
-    hot_tickets: Sequence[str] = (),
+    spark: SparkSession, ticket_inbox: str, leg_inbox: str, output: Output
 ) -> StreamingQuery:
     """Match arriving tickets with arriving legs."""
     tickets = read_inbox(spark, ticket_inbox, "tickets")
     sold = read_inbox(spark, leg_inbox, "ticket_flights")
-    return airline_streams.match_ticket_legs(tickets, sold, output, hot_tickets)
+    return airline_streams.match_ticket_legs(tickets, sold, output)
 
 
 def stream_bookings(spark: SparkSession, inbox: str, output: Output) -> StreamingQuery:
@@ -72,6 +70,11 @@ def stream_profiles(spark: SparkSession, inbox: str, output: Output) -> Streamin
     return company_streams.track_profiles(read_inbox(spark, inbox, "api_responses"), output)
 
 
+def stream_recoveries(spark: SparkSession, inbox: str, output: Output) -> StreamingQuery:
+    """Keep each failed service call, and when its request next succeeded, as calls are logged."""
+    return track_recoveries(read_inbox(spark, inbox, "api_responses"), output)
+
+
 # These write their own tables.
 JOBS = {
     "report": report.publish_answers,
@@ -89,18 +92,23 @@ JOBS = {
     "passenger-sketches": legs.publish_passenger_sketches,
     "stage-companies": company_jobs.stage_register,
     "current-companies": company_jobs.publish_current_records,
+    "company-mart": company_jobs.publish_company_mart,
     "fetch": service.fetch_pending,
     "check-responses": service.quarantine_responses,
     "profiles": service.publish_profiles,
     "joined-profiles": service.publish_joined_profiles,
-    "flat-tables": service.publish_flat_tables,
-    "child-tables": service.publish_child_tables,
+    "fetch-profiles": service.fetch_profiles,
+    "flat-tables": documents.publish_flat_tables,
+    "child-tables": documents.publish_child_tables,
+    "append-documents": documents.load_by_month,
+    "compact": compact_table,
     "stream-flights": stream_flights,
     "stream-departures": stream_departures,
     "stream-revenue": stream_revenue,
     "stream-ticket-legs": stream_ticket_legs,
     "stream-bookings": stream_bookings,
     "stream-profiles": stream_profiles,
+    "stream-recoveries": stream_recoveries,
 }
 
 # These only return rows, which the command line shows or saves.
@@ -121,6 +129,7 @@ ANALYSES = {
         journeys.ticket_itineraries,
         journeys.missed_connections,
         journeys.unserved_city_demand,
+        rebooking.cancelled_leg_rebooking,
         sales.booking_curve,
         sales.flight_load_factor,
         sales.route_revenue_rollup,
@@ -146,12 +155,15 @@ ANALYSES = {
         responses.wide_registrations,
         responses.flat_registrations,
         responses.field_drift,
+        responses.document_changes,
         dossiers.pending_requests,
         dossiers.register_vs_service,
         dossiers.status_history,
         dossiers.statements,
         dossiers.ultimate_parents,
         dossiers.holdings,
+        ownership.beneficial_owners,
+        ownership.affiliates,
         delays.predict_delays,
         fares.predict_fares,
         demand.forecast_city_demand,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.plans.companies import VERSION_ORDER, current_records, staged_companies
+from martloom.plans.dossiers import merged_records
 from martloom.plans.staging_names import STAGING_NAMES
 from martloom.scratch import scratch_table
 from martloom.sinks.tables import replace_orc_table, replace_table
@@ -23,3 +24,11 @@ def publish_current_records(
     deciding = [STAGING_NAMES.get(name, name) for name in VERSION_ORDER]
     saved = replace_table(current_records(spark, source), target)
     return saved.select("inn", *deciding, "versions")
+
+
+def publish_company_mart(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
+    """Replace a table with one record per company, merged from the register and the service."""
+    target = target or scratch_table(spark, "company_mart")
+    return replace_table(merged_records(spark, source), target)

@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.plans.airline import AIRLINE_TABLES
 from martloom.plans.report.questions import all_answers
-from martloom.scratch import scratch_table
+from martloom.scratch import scratch_database, scratch_table
 from martloom.sinks.tables import replace_table
-from martloom.sources.tables import Source
+from martloom.sources.tables import Source, register_folder
 
 
 def publish_answers(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Answer the 21 questions from six warehouse tables and replace the table of answers.
 
     The tables are looked up by name in ``source``; ``catalog_source`` names those of a database.
+    A folder's tables are first given names in the catalog, without being copied.
     """
+    if isinstance(source, str):
+        source = register_folder(spark, source, scratch_database(spark), AIRLINE_TABLES)
     return replace_table(all_answers(spark, source), target or scratch_table(spark, "answers"))

@@ -58,9 +58,12 @@ def table_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mean_booking_size(spark: SparkSession, source: Source) -> DataFrame:
-    """One row with the whole part of the tickets per booking; null if there are no bookings."""
-    mean = divide_truncating(F.col("tickets"), F.nullifzero("bookings"))
-    return table_counts(spark, source).select(mean.alias("mean_size"))
+    """One row with the tickets per booking and the whole part of that; null without bookings."""
+    tickets, bookings = F.col("tickets"), F.nullifzero("bookings")
+    return table_counts(spark, source).select(
+        (tickets / bookings).alias("mean_size"),
+        divide_truncating(tickets, bookings).alias("whole_part"),
+    )
 
 
 @shareable
@@ -78,7 +81,7 @@ def largest_booking_size(spark: SparkSession, source: Source) -> DataFrame:
 def large_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings with more tickets than the mean booking."""
     # A whole number exceeds a fraction exactly if it exceeds the fraction's whole part.
-    mean = mean_booking_size(spark, source).scalar()
+    mean = mean_booking_size(spark, source).select("whole_part").scalar()
     return booking_sizes(spark, source).where(F.col("booking_size") > mean)
 
 

@@ -12,7 +12,9 @@ from martloom.plans.airline_sql import (
 TABLE_COUNTS = """
 SELECT (SELECT count(*) FROM tickets) AS tickets, (SELECT count(*) FROM bookings) AS bookings"""
 
-MEAN_BOOKING_SIZE = f"SELECT tickets // nullif(bookings, 0) AS mean_size FROM ({TABLE_COUNTS})"
+MEAN_BOOKING_SIZE = f"""
+SELECT tickets / nullif(bookings, 0) AS mean_size, tickets // nullif(bookings, 0) AS whole_part
+FROM ({TABLE_COUNTS})"""
 
 BOOKING_SIZES = "SELECT book_ref, count(*) AS booking_size FROM tickets GROUP BY book_ref"
 

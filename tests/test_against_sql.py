@@ -3,11 +3,13 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from martloom.jobs import companies as company_jobs
 from martloom.jobs import companies_sql as company_jobs_sql
+from martloom.jobs import documents as document_jobs
 from martloom.jobs import flights as flight_jobs
-from martloom.jobs import flights_sql, legs_sql, loads, loads_sql, service_sql
+from martloom.jobs import documents_sql, flights_sql, legs_sql, loads, loads_sql, service_sql
 from martloom.jobs import legs as leg_jobs
 from martloom.jobs import report as report_job
 from martloom.jobs import service as service_jobs
@@ -24,6 +26,8 @@ from martloom.plans import (
     network_sql,
     operations,
     operations_sql,
+    ownership,
+    ownership_sql,
     passengers,
     passengers_sql,
     quality,
@@ -112,6 +116,8 @@ WHOLES = {
     companies.column_profile: companies_sql.COLUMN_PROFILE,
     company_jobs.stage_register: companies_sql.STAGED_COMPANIES,
     company_jobs.publish_current_records: company_jobs_sql.CURRENT_RECORDS,
+    company_jobs.publish_company_mart: company_jobs_sql.COMPANY_MART,
+    document_jobs.load_analytics: documents_sql.ANALYTICS_HISTORY,
     dossiers.pending_requests: dossiers_sql.PENDING_REQUESTS,
     dossiers.register_vs_service: dossiers_sql.REGISTER_VS_SERVICE,
     dossiers.statements: dossiers_sql.STATEMENTS,
@@ -132,6 +138,7 @@ WHOLES = {
     operations.route_punctuality: operations_sql.ROUTE_PUNCTUALITY,
     operations.city_daily_departures: operations_sql.CITY_DAILY_DEPARTURES,
     operations.onward_connections: operations_sql.ONWARD_CONNECTIONS,
+    ownership.affiliates: ownership_sql.AFFILIATES,
     passengers.passenger_list: passengers_sql.PASSENGER_LIST,
     passengers.passenger_totals: passengers_sql.PASSENGER_TOTALS,
     passengers.ticket_contacts: passengers_sql.TICKET_CONTACTS,
@@ -163,6 +170,12 @@ WHOLES = {
 STATEMENTS = PARTS | WHOLES
 
 
+def assert_fit_for_large_tables(rows):
+    physical_plan = rows._jdf.queryExecution().executedPlan().toString()
+    for operator in ("Cartesian", "Broadcast", "BatchEvalPython"):
+        assert operator not in physical_plan
+
+
 def compare_selected(request, spark, folder):
     """Compare the plans of the tests that use a fixture, several at a time to keep all cores busy.
 
@@ -187,7 +200,15 @@ def sample_outcomes(request, spark, sample_tables):
 
 @pytest.fixture(scope="module")
 def skewed_outcomes(request, spark, skewed_tables):
-    with session_settings(spark, AS_IF_LARGE | FAR_TIME_ZONE):
+    """Whatever a plan or job stores on its way has its physical plan checked before it is written."""
+    create_writer = DataFrameWriter.__init__
+
+    def checking(writer, rows):
+        assert_fit_for_large_tables(rows)
+        create_writer(writer, rows)
+
+    with session_settings(spark, AS_IF_LARGE | FAR_TIME_ZONE), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checking)
         return compare_selected(request, spark, skewed_tables)
 
 
@@ -197,8 +218,5 @@ def test_on_sample_tables(sample_outcomes, plan):
 
 
 @pytest.mark.parametrize("plan", WHOLES)
-def test_on_skewed_tables(skewed_outcomes, plan, capsys):
-    skewed_outcomes[plan].result().explain()
-    physical_plan = capsys.readouterr().out
-    for operator in ("Cartesian", "Broadcast", "BatchEvalPython"):
-        assert operator not in physical_plan
+def test_on_skewed_tables(skewed_outcomes, plan):
+    assert_fit_for_large_tables(skewed_outcomes[plan].result())
