@@ -67,24 +67,40 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("array<string>"))
 
 
-def _totals(rows: DataFrame, keys: Sequence[str], prefix: str = "", **more: Column) -> DataFrame:
-    sums = {prefix + name: F.sum(name) for name in _COUNTS} | more
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items()))
+def _totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _standing_apart(branches: DataFrame, min_z: float) -> DataFrame:
+    """The branches that have no sibling, or differ from the usual ones among their siblings.
+
+    Usual are the mostly good branches or the mostly bad ones, whichever are more. So one large bad
+    section doesn't make all the good ones look exceptional.
+    """
+    parent, mostly_bad = ["host", "template"], 2 * F.col("bad") > F.col("labelled")
+    pool = F.struct(F.count_if(F.col("labelled") > 0), "side", *(F.sum(n).alias(n) for n in _COUNTS))
+    siblings = (
+        branches.withColumn("side", mostly_bad)
+        .groupBy(*parent, "side")
+        .agg(pool.alias("usual"), F.count("*").alias("branches"))
+        .groupBy(*parent)
+        .agg(F.max("usual").alias("usual"), F.sum("branches").alias("branches"))
+    )
+    outside = (mostly_bad != F.col("usual.side")).cast("double")
+    own, own_bad = (F.col(name).cast("double") for name in _COUNTS)
+    labelled, bad = (F.col("usual")[name] + outside * F.col(name) for name in _COUNTS)
+    # The two-proportion z-test of a branch against the others, squared and without divisions.
+    variance = own * (labelled - own) * bad * (labelled - bad)
+    differs = labelled * (own_bad * labelled - bad * own) ** 2 > min_z**2 * variance
+    return lookup(branches, siblings, parent).where(differs | (F.col("branches") == 1))
 
 
 def _descend(paths: DataFrame, level: int, min_z: float) -> DataFrame:
     """Extend each ``template`` by the segment at ``level``, or by ``*`` where branches merge."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
+    branch = ["host", "template", "segment"]
     paths = paths.withColumn("segment", F.get("segments", level))
     branches = materialize(_totals(paths.where(F.col("segment").isNotNull()), branch), "branches")
-    siblings = _totals(branches, parent, "all_", branches=F.count("*"))
-    own, own_bad, labelled, bad = (
-        F.col(name).cast("double") for name in (*_COUNTS, "all_labelled", "all_bad")
-    )
-    # The two-proportion z-test of a branch against its siblings, squared and without divisions.
-    variance = own * (labelled - own) * bad * (labelled - bad)
-    differs = labelled * (own_bad * labelled - bad * own) ** 2 > min_z**2 * variance
-    apart = lookup(branches, siblings, parent).where(differs | (F.col("branches") == 1))
+    apart = _standing_apart(branches, min_z)
     named = lookup(paths, apart.select(*branch, F.col("segment").alias("name")), branch, "left")
     step = F.when(F.col("segment").isNotNull(), F.coalesce("name", F.lit("*")))
     extended = named.withColumn("template", F.concat_ws("/", "template", step))
@@ -99,8 +115,8 @@ def learn_templates(
 
     ``bad`` is each page's label, or null. A branch stays apart if it is ``min_z`` standard errors
     from its siblings. The tree has ``depth`` levels; the last holds all the rest of a longer path.
-    Purity is the share of bad pages, with ``smoothing`` pages added that are as bad as the host,
-    which in turn is smoothed toward the whole table. Every row counts, repeated ones too.
+    Purity is the share of bad pages, with ``smoothing`` pages added that are as bad as the rest of
+    the host, which in turn is smoothed toward the whole table. Every row counts, repeated ones too.
     """
     labels = pages.select(*_address(), bad.cast("int").alias("label"))
     shapes = labels.groupBy("host", "shape").agg(
@@ -115,13 +131,14 @@ def learn_templates(
     for level in range(overall["levels"] or 0):
         paths = _descend(paths, level, min_z)
 
-    def smoothed(prior: Column) -> Column:
-        return (F.col("bad") + smoothing * prior) / (F.col("labelled") + smoothing)
+    def smoothed(prior: Column, labelled: Column, bad: Column) -> Column:
+        return (bad + smoothing * prior) / (labelled + smoothing)
 
-    host_purity = smoothed(F.lit(overall["share"] or 0.0)).alias("prior")
-    hosts = _totals(paths, ["host"]).select("host", host_purity)
-    templates = lookup(materialize(_totals(paths, ["host", "template"])), hosts, "host")
-    purities = templates.select("host", "template", smoothed(F.col("prior")).alias("purity"))
+    counts = materialize(_totals(paths, ["host", "template"]), "counts")
+    hosts = _totals(counts, ["host"]).select("host", F.struct(*_COUNTS).alias("all"))
+    others = (F.col("all")[name] - F.col(name) for name in _COUNTS)
+    purity = smoothed(smoothed(F.lit(overall["share"] or 0.0), *others), *map(F.col, _COUNTS))
+    purities = lookup(counts, hosts, "host").select("host", "template", purity.alias("purity"))
     learnt = lookup(paths.select("host", "shape", "template"), purities, ["host", "template"])
     return materialize(learnt, "templates")
 
