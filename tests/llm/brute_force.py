@@ -2,9 +2,15 @@
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from functools import cache
+from itertools import combinations, cycle
 
 import numpy as np
+from tokenizers import Tokenizer
+
+from martloom.llm.tokenizing import tokenizer_file
+from martloom.llm.url_filter import Rule
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -100,3 +106,39 @@ def quality_counts(text: str | None) -> tuple[int, int, int, int, int]:
     repeats = {at + step for at, own in enumerate(windows) if uses[own] > 1 for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeats)
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
+def token_ids(name: str, text: str | None) -> list[int]:
+    return [*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
+def mixing_targets(sizes: Mapping[str | None, int]) -> dict[str | None, float]:
+    """Weights 5, 2 and 1 share one and a half times all words, up to twice a source's own."""
+    weights = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
+    capped = {}
+    while True:
+        left = 1.5 * sum(sizes.values()) - sum(capped.values())
+        open_weights = {name: weight for name, weight in weights.items() if name not in capped}
+        total = sum(open_weights.values())
+        targets = {name: left * weight / total for name, weight in open_weights.items()}
+        over = {name: 2 * sizes[name] for name in targets if targets[name] > 2 * sizes[name]}
+        if not over:
+            return targets | capped
+        capped |= over
+
+
+def fitting_rule(url: str | None, rules: Sequence[Rule]) -> tuple[str, str, Rule | None]:
+    """A URL's host and path, and the longest rule that fits them."""
+    host, slash, path = (url or "").partition("://")[2].split("?")[0].split("#")[0].partition("/")
+    host, path = host.encode().lower().decode(), slash + path
+    fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+    return host, path, max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
