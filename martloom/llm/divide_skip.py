@@ -11,6 +11,7 @@ costs one link for each member instead of one for each pair.
 
 import math
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -99,3 +100,9 @@ class Shard:
             yield found
             groups[groups == groups[query]] = groups[found]
             possible[:found] = False
+
+    def connect(self) -> np.ndarray:
+        """Search for every set in turn, and give the group that each is in after that."""
+        for query in range(len(self._sizes)):
+            deque(self.links(query), maxlen=0)
+        return self._groups

@@ -1,9 +1,9 @@
 """Grouping documents whose sets of word shingles are similar, by an exact Jaccard join.
 
-1. A document with too many shingles that nobody else has can't link, and goes no further. Of equal
-   sets one goes on.
+1. A document with too many shingles that nobody else has can't link, and goes no further.
 2. The sets are dealt into shards of bounded size, with similar ones mostly together, and each shard
    is searched with DivideSkip. That connects nearly everything, large groups of copies included.
+   Of a shard's equal sets one goes on.
 3. Two linked sets share one of their rarest shingles. So each set visits the shards in which such a
    shingle belongs to a group other than its own, and is searched for there. No link is missed.
 
@@ -11,7 +11,7 @@ Shingles are compared by 64-bit hash.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.llm.arrays import (
@@ -37,18 +37,27 @@ from martloom.llm.divide_skip import Shard
 from martloom.llm.repeats import find_repeats
 from martloom.operators.graphs import connected_components
 from martloom.operators.skew import HotKeys, lookup, skewed_join
-from martloom.scratch import materialize, materialize_and_count, materialize_and_measure
+from martloom.scratch import (
+    keep_only_result,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 from martloom.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
-# The least and the most shingles of a shard. Between them, there is one for each shuffle partition.
+# The least and the most shingles of a shard. Between them, each shuffle partition has about one.
 SHARD_SIZES = (2**16, 2**20)
 
 _TEXT_AT_ONCE = 2**20
 _SETS = "id bigint, tag bigint, doc_id bigint, size bigint, digest binary, shingles array<bigint>"
-# Only the number of tasks depends on this estimate.
+# Only the number of tasks depends on these two estimates.
 _BYTES_PER_WORD = 6
+_LINKABLE_SHARE = 0.25
+# A set fills its shard like this many more shingles, so that a shard has a bounded number of sets.
+_SET_OVERHEAD = 32
+_DOCUMENT = (*KEY, "doc_id", "size")
 
 
 @dataclass(frozen=True)
@@ -132,45 +141,70 @@ def _sets(width: int, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch(columns | {"shingles": to_lists(offsets, kept)})
 
 
-def _search(seats: DataFrame, shard: list[str], percent: int) -> DataFrame:
-    """The links that the ``asking`` sets of each shard find to sets of other groups."""
-
-    def search(sets: pa.Table) -> pa.Table:
-        order = ("asking", "locality", "node")
-        sets = sets.sort_by([(name, "ascending") for name in order])
-        index = Shard(*from_lists(sets["shingles"]), sets["group"].to_numpy(), percent)
-        asking = np.flatnonzero(sets["asking"].to_numpy()).tolist()
-        found = [(query, other) for query in asking for other in index.links(query)]
-        ends = sets["group"].to_numpy()[np.array(found, np.int64).reshape(-1, 2).T]
-        return pa.table({"a": ends[0], "b": ends[1]})
-
-    needed = seats.select(*shard, "asking", "locality", "node", "group", "shingles")
-    return needed.groupBy(*shard).applyInArrow(search, "a bigint, b bigint")
+def _load() -> Column:
+    return F.sum(F.col("size") + _SET_OVERHEAD)
 
 
 def _pieces(rows: DataFrame, key: str, capacity: int) -> DataFrame:
     """Into how many ``pieces`` the sets of each key must be cut for a shard to hold one."""
-    return rows.groupBy(key).agg(F.ceil(F.sum("size") / capacity).alias("pieces"))
+    return rows.groupBy(key).agg(F.ceil(_load() / capacity).alias("pieces"))
 
 
-def _seat(sets: DataFrame, shards: int, capacity: int) -> DataFrame:
-    """The ``shard`` of each set, by its smallest shingle. That seat is its ``home``.
+def _seat(sets: DataFrame, capacity: int) -> DataFrame:
+    """Add the ``shard`` of each set, by its smallest shingle. That seat is its ``home``.
 
     Sets that have the same one may be too many for a shard. They are then dealt out twice over, so
     that their shards overlap and what is found in them adds up to whole groups.
     """
-    located = sets.select("node", "size", "locality")
-    split = lookup(located, _pieces(located, "locality", capacity), "locality")
-    deal = F.explode(F.sequence(F.lit(0), F.least(F.col("pieces") - 1, F.lit(1)))).alias("deal")
-    piece = F.pmod(F.xxhash64("node", "deal"), F.col("pieces"))
-    shard = F.pmod(F.xxhash64("locality", piece), F.lit(shards)).alias("shard")
-    return split.select("*", deal).select("node", shard, (F.col("deal") == 0).alias("home"))
+    shards = math.ceil((sets.agg(_load()).first()[0] or 1) / capacity)
+    crowded = materialize(_pieces(sets, "locality", capacity).where("pieces > 1"), "crowded")
+    deals = F.when(F.isnull("pieces"), F.lit([True])).otherwise(F.lit([True, False]))
+    piece = F.pmod(F.xxhash64("node", "home"), F.col("pieces"))
+    return (
+        lookup(sets, crowded, "locality", "left")
+        .withColumn("home", F.explode(deals))
+        .withColumn("shard", F.pmod(F.xxhash64("locality", piece), F.lit(shards)))
+    )
+
+
+def _connect_shard(percent: int, seats: pa.Table) -> pa.Table:
+    """Add each seat's ``group``, its smallest node. Of equal sets, one at home keeps its shingles."""
+    seats = seats.sort_by([(name, "descending") for name in ("locality", "digest", "home", "node")])
+    distinct = run_starts(seats["digest"].to_numpy())
+    sizes, shingles = from_lists(seats["shingles"].filter(distinct))
+    found = Shard(sizes, shingles, np.arange(len(sizes)), percent).connect()[np.cumsum(distinct) - 1]
+    smallest = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, found, seats["node"].to_numpy())
+    keeping = pa.array(np.arange(len(seats)), mask=~(distinct & seats["home"].to_numpy()))
+    columns = dict(zip(seats.column_names, seats.columns, strict=True))
+    return pa.table(columns | {"shingles": seats["shingles"].take(keeping), "group": smallest[found]})
+
+
+def _searched_shards(texts: DataFrame, words: float, width: int, percent: int, capacity: int) -> DataFrame:
+    """Every seat of every row with its ``group`` there. A row that can't link has neither."""
+    shared = find_repeats(
+        texts,
+        partial(_postings, width, percent),
+        _count_shared,
+        "id bigint, tag bigint, shared bigint",
+        expected=words * _screened_share(percent),
+    )
+    screened = texts.join(materialize(shared, "shared"), list(KEY), "left")
+    described = screened.mapInArrow(partial(_sets, width, percent), _SETS).withColumns(
+        {"node": F.monotonically_increasing_id(), "locality": F.get("shingles", 0)}
+    )
+    sets = materialize(described, "sets")
+    seats = _seat(sets.where(F.isnotnull("digest")), capacity)
+    schema = seats.withColumn("group", F.col("node")).schema.toNullable()
+    connected = seats.groupBy("shard").applyInArrow(lambda own: _connect_shard(percent, own), schema)
+    lone = sets.where(F.isnull("digest")).select(*_DOCUMENT)
+    return connected.drop("digest").unionByName(lone, allowMissingColumns=True)
 
 
-def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+def _prefixes(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
     """Each set's rarest shingles, of which it shares one with every set that it links to.
 
-    Shingles that only one group has count as rarest of all, and are left out.
+    Shingles that only one group of one shard has count as rarest of all, and are left out.
     """
     postings = sets.select("node", "group", F.explode("shingles").alias("shingle"))
     bridging = (
@@ -185,7 +219,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return (
         held.groupBy("node")
         .agg(rarest_first.alias("rarest"))
-        .join(sets.select("node", "size", "standing", "shard"), "node")
+        .join(homes.select("node", "size", "standing", "shard"), "node")
         .withColumn("shingle", F.explode(F.slice("rarest", 1, length)))
         .drop("rarest")
     )
@@ -198,64 +232,56 @@ def _visits(prefixes: DataFrame) -> DataFrame:
     outranked, hot = F.col("standing") < F.col("top"), HotKeys(prefixes, "shingle")
     guests = lookup(prefixes, prefixes.groupBy("shingle").agg(top), "shingle", hot=hot)
     invited = skewed_join(guests.where(outranked).drop("top", "shard"), hosts, "shingle", hot=hot)
-    return invited.where(outranked).select("node", "size", "shard").distinct()
+    return invited.where(outranked).select("node", "standing.group", "size", "shard").distinct()
+
+
+def _receive_guests(percent: int, seats: pa.Table) -> pa.Table:
+    """The links that the ``asking`` sets of a shard find to sets of other groups."""
+    seats = seats.sort_by([(name, "ascending") for name in ("asking", "locality", "node")])
+    groups = seats["group"].to_numpy()
+    index = Shard(*from_lists(seats["shingles"]), groups, percent)
+    asking = np.flatnonzero(seats["asking"].to_numpy()).tolist()
+    found = [(query, other) for query in asking for other in index.links(query)]
+    ends = groups[np.array(found, np.int64).reshape(-1, 2).T]
+    return pa.table({"a": ends[0], "b": ends[1]})
 
 
-def _links_between_groups(sets: DataFrame, percent: int, capacity: int) -> DataFrame:
+def _links_between_groups(sets: DataFrame, homes: DataFrame, percent: int, capacity: int) -> DataFrame:
     """All links that are still missing. A shard with very many visitors is copied."""
-    visits = materialize(_visits(materialize(_prefixes(sets, percent), "prefixes")), "visits")
+    standings = homes.groupBy("group").agg(F.struct(F.count("*"), "group").alias("standing"))
+    prefixes = materialize(_prefixes(sets, lookup(homes, standings, "group"), percent), "prefixes")
+    visits = materialize(_visits(prefixes), "visits")
     copies = _pieces(visits, "shard", capacity)
-    guests = lookup(visits.drop("size"), copies, "shard").join(sets.drop("shard"), "node")
-    piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
+    own_piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
     each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    hosts = sets.join(copies, "shard").withColumn("piece", each_piece)
-    seats = guests.withColumns({"piece": piece, "asking": F.lit(True)}).unionByName(
-        hosts.withColumn("asking", F.lit(False))
-    )
-    return _search(seats, ["shard", "piece"], percent)
+
+    def seated(rows: DataFrame, piece: Column, asking: bool) -> DataFrame:
+        return rows.select("node", "group", "shard", piece.alias("piece"), F.lit(asking).alias("asking"))
+
+    guests = seated(lookup(visits, copies, "shard"), own_piece, asking=True)
+    seats = guests.union(seated(homes.join(copies, "shard"), each_piece, asking=False))
+    shards = seats.join(sets.select("node", "locality", "shingles"), "node").groupBy("shard", "piece")
+    return shards.applyInArrow(lambda own: _receive_guests(percent, own), "a bigint, b bigint")
 
 
-def _regrouped(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """``rows`` with one ``group`` for all the groups that ``links`` connect."""
+def _regrouping(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives stored rows one ``group`` for all the groups that ``links`` connect."""
     links, count = materialize_and_count(links, "links")
     if not count:
-        return rows
+        return lambda rows: rows
     merged = connected_components(links).select(F.col("node").alias("group"), "first")
-    moved = lookup(rows, merged, "group", "left").withColumn("group", F.coalesce("first", "group"))
-    return materialize(moved.drop("first"), "groups")
-
-
-def _group_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``group`` of each ``digest`` of the stored ``sets``."""
-    firsts = sets.groupBy("digest", "size", "locality").agg(F.min("node").alias("node"))
-    distinct, total = materialize_and_measure(firsts, "distinct_sets", size=F.sum("size"))
-    shingles = total["size"] or 1
-    even = shingles // shuffle_partitions(sets.sparkSession)
-    capacity = min(max(even, SHARD_SIZES[0]), SHARD_SIZES[1])
-    seats = materialize(_seat(distinct, math.ceil(shingles / capacity), capacity), "seats")
+    group = F.coalesce("first", "group")
+    return lambda rows: lookup(rows, merged, "group", "left").withColumn("group", group).drop("first")
 
-    contents, alone = sets.select("node", "size", "locality", "shingles"), F.col("node")
-    seated = contents.join(seats, "node").withColumns({"group": alone, "asking": F.lit(True)})
-    groups = distinct.select("node", "digest", alone.alias("group"))
-    groups = _regrouped(groups, _search(seated, ["shard"], percent))
 
-    standings = groups.groupBy("group").agg(F.struct(F.count("*"), "group").alias("standing"))
-    homes = lookup(groups, standings, "group").join(seats.where("home"), "node").drop("digest")
-    placed = contents.join(materialize(homes, "homes"), "node")
-    return _regrouped(groups, _links_between_groups(placed, percent, capacity))
-
-
-def _members(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row for each document of ``sets``, with the first document of its group."""
-    documents = sets.groupBy(*KEY, "doc_id", "size").agg(
-        F.max("digest").alias("digest"), F.count("*").alias("rows")
-    )
+def _members(rows: DataFrame) -> DataFrame:
+    """One row for each document, with the first document of its ``group``, if it has one."""
+    documents = rows.groupBy(*_DOCUMENT, "group").agg(F.count("*").alias("rows"))
     documents, own = materialize(documents, "documents"), F.struct(*KEY, "doc_id")
-    linkable = F.col("digest").isNotNull()
-    grouped = materialize(lookup(documents.where(linkable), groups, "digest"), "grouped")
+    grouped = documents.where(F.isnotnull("group"))
     led = lookup(grouped, grouped.groupBy("group").agg(F.min(own).alias("first")), "group")
-    lone = documents.where(~linkable).withColumn("first", own)
-    return lone.unionByName(led.select(lone.columns)).select(
+    lone = documents.where(F.isnull("group")).withColumn("first", own)
+    return lone.unionByName(led).select(
         *KEY,
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -277,18 +303,18 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")
     texts = docs.select(*key_columns(), F.col("doc_id").cast("bigint"), body())
-    postings = text_bytes(docs) / _BYTES_PER_WORD * _screened_share(percent)
-    shared = find_repeats(
-        texts,
-        partial(_postings, width, percent),
-        _count_shared,
-        "id bigint, tag bigint, shared bigint",
-        expected=postings,
-    )
-    screened = texts.join(materialize(shared, "shared"), list(KEY), "left")
-    described = screened.mapInArrow(partial(_sets, width, percent), _SETS).withColumns(
-        {"node": F.monotonically_increasing_id(), "locality": F.get("shingles", 0)}
-    )
-    sets = materialize(described, "sets")
-    groups = _group_sets(sets.where(F.col("digest").isNotNull()), percent)
-    return NearDuplicates(_members(sets, groups))
+    spark, words = docs.sparkSession, text_bytes(docs) / _BYTES_PER_WORD
+    even = round(words * _LINKABLE_SHARE / shuffle_partitions(spark))
+    capacity = min(max(even, SHARD_SIZES[0]), SHARD_SIZES[1])
+    search = partial(_searched_shards, texts, words, width, percent, capacity)
+    seats = keep_only_result(spark, search, "shards")
+
+    dealt_twice = seats.where(F.isnotnull("pieces")).groupBy("node")
+    overlaps = dealt_twice.agg(F.min("group").alias("a"), F.max("group").alias("b"))
+    across_shards = _regrouping(overlaps.where("a < b").drop("node"))
+    sets = seats.where(F.isnotnull("shingles"))
+    homes = materialize(across_shards(sets.select("node", "size", "shard", "group")), "homes")
+    across_groups = _regrouping(_links_between_groups(sets, homes, percent, capacity))
+    grouped = across_groups(across_shards(seats.where("home").select(*_DOCUMENT, "group")))
+    lone = seats.where(F.isnull("group")).select(*_DOCUMENT, "group")
+    return NearDuplicates(_members(lone.unionByName(grouped)))
