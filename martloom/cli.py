@@ -1,4 +1,4 @@
-"""Run a warehouse job or analysis. Arguments can also be read from a file, given as @FILE."""
+"""Run a job or an analysis. Arguments can also be read from a file, given as @FILE."""
 
 import argparse
 import dataclasses
@@ -102,16 +102,18 @@ def arguments_for(function: Callable, given: Mapping[str, Any]) -> dict[str, Any
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("martloom", description=__doc__, fromfile_prefix_chars="@")
+def build_parser(
+    program: str = "martloom", jobs: dict = JOBS, analyses: dict = ANALYSES
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program, description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in (JOBS | ANALYSES).items():
+    for name, function in (jobs | analyses).items():
         description = _description(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(function=function, save=None)
         _add_options(command, function)
-        if name in ANALYSES:
+        if name in analyses:
             command.add_argument("--save", metavar="TABLE", help="replace TABLE with the result")
     return parser
 
@@ -125,8 +127,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         (replace_table(result, options.save) if options.save else result).show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    options = (parser or build_parser()).parse_args(argv)
     with build_session(f"martloom {options.command}", hive=True) as spark:
         try:
             run(spark, options)

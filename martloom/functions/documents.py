@@ -76,7 +76,9 @@ def _marked(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
 
 
-def _fields_of_kind(text: Column, fields: Sequence[str], read: Callable[[Column], Column]) -> Column:
+def _fields_of_kind(
+    text: Column, fields: Sequence[str], read: Callable[[Column], Column]
+) -> Column:
     def typed(document: Column) -> Column:
         return F.struct(*(read(document[f"s{name}"]).alias(name) for name in fields))
 
@@ -89,7 +91,7 @@ def string_fields(text: Column, fields: Sequence[str]) -> Column:
 
 
 def integer_fields(text: Column, fields: Sequence[str]) -> Column:
-    """As ``checked_documents``, but with bigint fields that are null unless they are JSON integers."""
+    """As ``checked_documents``, but a field is a bigint, and null unless it is a JSON integer."""
     return _fields_of_kind(text, fields, lambda value: value.try_cast("bigint"))
 
 

@@ -18,8 +18,9 @@ WITH register AS (
     QUALIFY row_number() OVER (
         PARTITION BY inn
         ORDER BY update_date DESC NULLS LAST, guid DESC NULLS LAST, company_name DESC NULLS LAST,
-                 head_name DESC NULLS LAST, revenue_2021 DESC NULLS LAST, status_type DESC NULLS LAST,
-                 employee_count DESC NULLS LAST, phone DESC NULLS LAST) = 1),
+                 head_name DESC NULLS LAST, revenue_2021 DESC NULLS LAST,
+                 status_type DESC NULLS LAST, employee_count DESC NULLS LAST,
+                 phone DESC NULLS LAST) = 1),
 said AS (
     SELECT inn, any_value(doc) FILTER (endpoint = 'req') AS req,
            any_value(doc -> 'staff') FILTER (endpoint = 'analytics') AS counted,

@@ -152,7 +152,7 @@ def load_by_month(
 
 
 def load_analytics(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Load the companies' scores month by month, and return the main fields of all their versions."""
+    """Load the companies' scores month by month, and return the main fields of each version."""
     table = load_by_month(spark, source, target or scratch_table(spark, "analytics"))
     columns = DocumentColumns.of(_shape_of(table), taken=_PROVENANCE)
     return table.select(

@@ -88,7 +88,9 @@ class _Profiles:
     def __init__(self, bodies: DataFrame, endpoints: Sequence[str]):
         valid = bodies.where(F.col("documents") > 0)
         shapes, prefixes = infer_shapes(valid, "endpoint", "body"), plain_names(endpoints)
-        own = {e: DocumentColumns.of(shapes.get(e, Shape()), texts=DOCUMENT_KEYS) for e in endpoints}
+        own = {
+            e: DocumentColumns.of(shapes.get(e, Shape()), texts=DOCUMENT_KEYS) for e in endpoints
+        }
         tables = {
             prefixes[endpoint]: columns.parse(valid.where(F.col("endpoint") == endpoint), "body")
             for endpoint, columns in own.items()
@@ -186,9 +188,10 @@ def fetch_profiles(
     profiles = _Profiles(answers, endpoints)
     target = target or scratch_table(spark, "profiles")
     saved = replace_table(profiles.rows, target)
+    failures = answers.where(F.isnull("documents")).drop("documents")
     others = {
         flat_target or f"{target}_flat": nested.flatten_nested(profiles.regular(saved)),
-        failures_target or f"{target}_failures": answers.where(F.isnull("documents")).drop("documents"),
+        failures_target or f"{target}_failures": failures,
     }
     replace_tables(spark, others)
     overview = F.struct(

@@ -128,7 +128,8 @@ def _match_to_documents(traits: DataFrame) -> DataFrame:
     kinds = [kind for kind in _CLUES if kind != _COMPANION_CLUE]
     asked = _clues(undocumented, kinds).where(F.isnull("name") | (F.col("kind") != _NAMELESS_CLUE))
     by_contact = _best_matches(asked, _clues(documented, kinds), documented)
-    members = documented.select("book_ref", "document").union(by_contact.select("book_ref", "person"))
+    recognised = by_contact.select("book_ref", "person")
+    members = documented.select("book_ref", "document").union(recognised)
     points = meeting_points(members).withColumnRenamed("group", "book_ref")
 
     def accompanied(tickets: DataFrame, side: str) -> DataFrame:
@@ -136,7 +137,9 @@ def _match_to_documents(traits: DataFrame) -> DataFrame:
         return _clues(skewed_join(tickets, companions, "book_ref"), [_COMPANION_CLUE])
 
     rest = undocumented.join(by_contact, "ticket_no", "left_anti")
-    by_companion = _best_matches(accompanied(rest, "seeks"), accompanied(documented, "offers"), documented)
+    by_companion = _best_matches(
+        accompanied(rest, "seeks"), accompanied(documented, "offers"), documented
+    )
     return by_contact.union(by_companion).drop("book_ref")
 
 
@@ -153,8 +156,8 @@ def match_identities(
 ) -> DataFrame:
     """Each ticket's ``person_id``, and in ``matched_by`` the evidence for it.
 
-    A name alone merges nobody. But where a ticket stays without a document and just one known person
-    has its name, that person is given as its ``namesake``, for someone to look into.
+    A name alone merges nobody. But where a ticket stays without a document and just one known
+    person has its name, that person is given as its ``namesake``, for someone to look into.
     """
     own_traits = _traits(read_table(spark, source, "tickets"), placeholder_names)
     traits = materialize(_without_shared_numbers(materialize(own_traits, "traits")), "traits")
@@ -176,5 +179,7 @@ def match_identities(
         traits.join(matches, "ticket_no", "left")
         .join(_group_strangers(strangers), "ticket_no", "left")
         .join(lookup(strangers.select("ticket_no", "name"), namesakes, "name"), "ticket_no", "left")
-        .select("ticket_no", person_id.alias("person_id"), matched_by.alias("matched_by"), "namesake")
+        .select(
+            "ticket_no", person_id.alias("person_id"), matched_by.alias("matched_by"), "namesake"
+        )
     )

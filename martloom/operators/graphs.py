@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.combine import union_all
 from martloom.operators.ordered import OrderedGroups, next_row, with_position
+from martloom.operators.sizes import is_small
 from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize, materialize_and_count, materialize_and_measure
 from martloom.session import shuffle_partitions
@@ -36,6 +37,7 @@ def missing_pairs(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     No product of the nodes is formed. They are numbered in order, and each node expands only the
     gaps between the numbers of its partners, so the work is that of the input plus the output.
     """
+    pairs = pairs if is_small(pairs) else materialize(pairs, "pairs")
     numbered = with_position(nodes.toDF("node"), ["node"])
     first, second = numbered.toDF("a", "i"), numbered.toDF("b", "j")
     taken = lookup(lookup(pairs.toDF("a", "b"), first, "a"), second, "b").select("a", "j")

@@ -72,7 +72,7 @@ class DocumentColumns:
 
     @classmethod
     def of(cls, shape: Shape, *, texts: Sequence[str] = (), taken: Sequence[str] = ()) -> Self:
-        """Columns for a shape. The keys ``texts`` are always there, as text; no name is ``taken``."""
+        """Columns for a shape, avoiding ``taken``. The keys ``texts`` are always there as text."""
         fields = dict.fromkeys(texts, Shape()) | shape.fields | dict.fromkeys(texts, Shape())
         return cls(fields, distinct_names(fields, taken))
 
@@ -83,7 +83,9 @@ class DocumentColumns:
         each = rows.select(*kept, F.posexplode(documents).alias(index or "__index", "__document"))
         values = zip(_storable(schema).names, self.names, strict=True)
         leading = [*kept, index] if index else kept
-        return each.select(*leading, *(F.col("__document")[own].alias(name) for own, name in values))
+        return each.select(
+            *leading, *(F.col("__document")[own].alias(name) for own, name in values)
+        )
 
     def _top(self) -> dict[str, tuple[Column, Shape]]:
         named = zip(self.fields.items(), self.names, strict=True)

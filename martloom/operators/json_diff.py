@@ -24,7 +24,7 @@ def _plain_number(text: str) -> str:
 
 
 def _leaves(body: str) -> dict[tuple[str, ...], str]:
-    """The strings, numbers and booleans of a body's first document as text, by the steps to them."""
+    """The scalars of a body's first document as text, by the steps to them."""
     parsed = json.loads(body, parse_int=_plain_number, parse_float=_plain_number)
     leaves, pending = {}, [((), parsed[0] if isinstance(parsed, list) else parsed)]
     while pending:

@@ -96,11 +96,13 @@ class Shape:
         return "double" if self.kinds == {"bigint", "double"} else "string"
 
     def data_type(self) -> T.DataType:
-        """An object that never has a key is text, since files can't store a struct without fields."""
+        """An object that never has a key is text, since files can't store an empty struct."""
         if self.kind == "array":
             return T.ArrayType(self.element.data_type())
         if self.kind == "struct" and self.fields:
-            return T.StructType([T.StructField(k, own.data_type()) for k, own in self.fields.items()])
+            return T.StructType(
+                [T.StructField(k, own.data_type()) for k, own in self.fields.items()]
+            )
         return _SCALARS.get(self.kind, T.StringType())
 
     def is_regular(self) -> bool:
@@ -151,8 +153,8 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _kinds_by_path(texts: DataFrame, group: str, text: str) -> DataFrame:
     """The ``kinds`` of every path seen, those below a path of mixed kinds included."""
     outline = F.schema_of_variant(F.try_parse_json(text))
-    # An outline hides what a mixed array holds and how large numbers are, and a text with a repeated
-    # key has none. Such a text stands only for itself.
+    # An outline hides what a mixed array holds and how large numbers are, and a text with a
+    # repeated key has none. Such a text stands only for itself.
     telling = F.filter(F.array(outline), lambda found: ~found.contains("VARIANT"))
     shape = F.coalesce(F.when(~F.col(text).rlike(_WIDE_NUMBER), F.get(telling, 0)), F.col(text))
     examples = texts.groupBy(F.col(group).alias("group"), shape).agg(F.min(text).alias("text"))

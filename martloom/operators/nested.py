@@ -91,7 +91,11 @@ def flat_size(rows: DataFrame) -> Column:
                 yield F.greatest(total(leaf, own.elementType), one)
 
     def total(array: Column, kind: DataType) -> Column:
-        return F.aggregate(array, one - 1, lambda n, each: n + math.prod(sizes(each, kind), start=one))
+        return F.aggregate(
+            array, one - 1, lambda n, each: n + math.prod(sizes(each, kind), start=one)
+        )
 
-    own_sizes = (size for field in rows.schema for size in sizes(column(field.name), field.dataType))
+    own_sizes = (
+        size for field in rows.schema for size in sizes(column(field.name), field.dataType)
+    )
     return math.prod(own_sizes, start=one)

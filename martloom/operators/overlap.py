@@ -15,7 +15,7 @@ FEW_GROUPS = 32
 
 
 def _ranked(memberships: DataFrame) -> DataFrame:
-    """The distinct ``(group, member)`` rows without nulls, stored with ``group`` as ``(size, group)``.
+    """The distinct ``(group, member)`` rows without nulls, with ``group`` as ``(size, group)``.
 
     Groups are thus ranked by size and then by name, so that all members agree on which is larger.
     """
@@ -76,11 +76,12 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
 
 
 def meeting_points(memberships: DataFrame) -> DataFrame:
-    """``(group, seeks, offers)`` from ``(group, member)`` rows of text, to find groups that overlap.
+    """``(group, seeks, offers)`` from ``(group, member)`` rows of text, to find overlaps.
 
-    Two different groups share a member just if one seeks a point that the other offers. A small group's points
-    are its members. A large group stands for all its members with one point, and has one more for
-    each still larger group that it overlaps; so the larger a group, the fewer points it can have.
+    Two different groups share a member just if one seeks a point that the other offers. A small
+    group's points are its members. A large group stands for all its members with one point, and has
+    one more for each still larger group that it overlaps; so the larger a group, the fewer points
+    it can have.
     """
     seats = _ranked(memberships)
     group, small = F.col("group.group"), F.col("group.size") <= SMALL_GROUP
@@ -106,10 +107,11 @@ def _tally() -> list[Column]:
 
 
 def _peers_by_class(members: DataFrame) -> DataFrame:
-    """Counts that add up to each member's peers, itself included, given its ``groups``, largest first.
+    """Counts that add up to each member's peers, itself included, from its falling ``groups``.
 
-    A peer is counted in the largest group that the two share. Members of a group whose larger groups
-    are the same form a class, and only classes that have one of those in common are compared.
+    A peer is counted in the largest group that the two share. Members of a group whose larger
+    groups are the same form a class, and only classes that have one of those in common are
+    compared.
     """
     seats = members.select("*", F.posexplode("groups").alias("place", "group"))
     seats = seats.withColumn("larger", F.slice("groups", 1, F.col("place")))
@@ -124,7 +126,11 @@ def _peers_by_class(members: DataFrame) -> DataFrame:
     )
     totals = classes.groupBy("group").agg(*_tally())
     everyone = lookup(classes.select("group", "larger"), totals, "group")
-    new = everyone.unionByName(counted_before.drop("rival")).groupBy("group", "larger").agg(*_tally())
+    new = (
+        everyone.unionByName(counted_before.drop("rival"))
+        .groupBy("group", "larger")
+        .agg(*_tally())
+    )
     return lookup(seats.select("member", "group", "larger"), new, ["group", "larger"])
 
 
@@ -145,7 +151,7 @@ def count_peers(memberships: DataFrame, marked: Callable[[Column], Column]) -> D
     groups = F.sort_array(F.collect_list("group"), asc=False).alias("groups")
     narrow = seats.where(~wide).groupBy("member").agg(groups).select("*", *one("member"))
     narrow = materialize(narrow, "members")
-    # A member of very many groups visits its peers instead, which is at most one pass over all rows.
+    # A member of very many groups visits its peers instead, in at most one pass over all rows.
     visitors = seats.where(wide).select("group", F.col("member").alias("visitor"))
     met = skewed_join(seats, visitors, "group").where(F.col("member") != F.col("visitor"))
     visits = materialize(met.drop("group").distinct(), "visits")

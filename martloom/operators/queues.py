@@ -43,7 +43,9 @@ def _levels(moves: DataFrame, keys: Sequence[str], last_turn: int) -> DataFrame:
         lambda so_far, move: F.array_append(so_far, _after(move, F.element_at(so_far, -1))),
     )
     each = blocks.select(*keys, "turn", F.posexplode(levels).alias("place", "level"))
-    return each.select(*keys, (F.col("turn") * MOVES_PER_BLOCK + F.col("place")).alias("turn"), "level")
+    return each.select(
+        *keys, (F.col("turn") * MOVES_PER_BLOCK + F.col("place")).alias("turn"), "level"
+    )
 
 
 def allot(requests: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -53,9 +55,13 @@ def allot(requests: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     that are still free. Neither bound may fall from one request of a group to the next.
     """
     wanted, low, high = (F.col(name).cast("bigint") for name in ("wanted", "low", "high"))
-    move = F.struct(wanted.alias("add"), F.least(low + wanted, high).alias("low"), high.alias("high"))
+    move = F.struct(
+        wanted.alias("add"), F.least(low + wanted, high).alias("low"), high.alias("high")
+    )
     queued = OrderedGroups.of(requests, keys, order).scan(turn=sum_before(F.lit(1))).rows()
-    queued, extent = materialize_and_measure(queued.withColumn("move", move), "queue", last=F.max("turn"))
+    queued, extent = materialize_and_measure(
+        queued.withColumn("move", move), "queue", last=F.max("turn")
+    )
     served = queued.join(_levels(queued, keys, extent["last"] or 0), [*keys, "turn"])
     stop = _after(F.col("move"), F.col("level")).alias("stop")
     return served.select(*requests.columns, F.greatest("level", low).alias("first"), stop)

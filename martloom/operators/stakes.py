@@ -17,7 +17,7 @@ _MOST_STEPS = 64
 
 
 def _of_possible_owners(holdings: DataFrame, least: float) -> DataFrame:
-    """The holdings, marked as ``final`` for an owner, less those of owners who can't reach ``least``.
+    """The holdings, ``final`` for an owner, less those of owners who can't reach ``least``.
 
     However a chain enters a company, an owner there gets at most their part of all that doesn't go
     on to other companies. So of a million small shareholders, none is carried down to a subsidiary.
@@ -26,8 +26,9 @@ def _of_possible_owners(holdings: DataFrame, least: float) -> DataFrame:
     marked = lookup(holdings, companies.distinct(), "holder", "left").fillna({"final": True})
     marked, final, share = materialize(marked, "holdings"), F.col("final"), F.col("share")
     ending = F.greatest(1 - F.zeroifnull(F.sum(F.when(~final, share))), F.sum(F.when(final, share)))
+    endings = marked.groupBy("company").agg(ending.alias("ending"))
     possible = (
-        lookup(marked.where(final), marked.groupBy("company").agg(ending.alias("ending")), "company")
+        lookup(marked.where(final), endings, "company")
         .groupBy("holder")
         .agg(F.sum(share / F.col("ending")).alias("most"))
         .where(F.col("most") >= least * (1 - 1e-6))

@@ -25,7 +25,8 @@ _FORMS = """
     forms: array<struct<year: int, lines: array<struct<code: bigint, value: bigint>>>>
 """
 _NAMES = """
-    org: struct<name: struct<short: string>, status: struct<text: string>>, trader: struct<fio: string>
+    org: struct<name: struct<short: string>, status: struct<text: string>>,
+    trader: struct<fio: string>
 """
 _FOUNDERS = "founders: array<struct<inn: string, share: double>>"
 
@@ -196,8 +197,9 @@ def merged_records(spark: SparkSession, source: Source, year: int = 2021) -> Dat
     """One current record per company: what the service says, with gaps filled from the register."""
     revenue = f"revenue_{year}"
     order = list(dict.fromkeys([*VERSION_ORDER, "status_type", "employee_count", "phone", revenue]))
-    register = latest_per_key(identified_companies(spark, source).select("inn", *order), ["inn"], order)
-    both = register.withColumn("listed", F.lit(True)).join(_service_facts(spark, source, year), "inn", "full")
+    versions = identified_companies(spark, source).select("inn", *order)
+    register = latest_per_key(versions, ["inn"], order).withColumn("listed", F.lit(True))
+    both = register.join(_service_facts(spark, source, year), "inn", "full")
     written = F.flatten(F.array_compact(F.array("contacts", F.split("phone", ","))))
     digits = F.transform(written, lambda phone: F.regexp_replace(phone, "[^0-9]", ""))
     phones = F.array_join(F.sort_array(F.array_distinct(F.array_remove(digits, ""))), ",")

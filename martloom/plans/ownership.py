@@ -16,7 +16,8 @@ _ANY_LINK = "affiliates"
 
 
 def _founders(spark: SparkSession, source: Source) -> DataFrame:
-    return latest_founders(spark, source).select("inn", F.inline("founders").alias("holder", "share"))
+    each = F.inline("founders").alias("holder", "share")
+    return latest_founders(spark, source).select("inn", each)
 
 
 def beneficial_owners(spark: SparkSession, source: Source, least: float = 0.24999) -> DataFrame:
@@ -27,7 +28,8 @@ def beneficial_owners(spark: SparkSession, source: Source, least: float = 0.2499
     named = _founders(spark, source).where(F.isnotnull("holder") & (F.col("share") > 0))
     percents = materialize(named.groupBy("inn", "holder").agg(F.sum("share").alias("share")))
     wholes = percents.groupBy("inn").agg(F.greatest(F.sum("share"), F.lit(100)).alias("whole"))
-    shares = lookup(percents, wholes, "inn").select("inn", "holder", F.col("share") / F.col("whole"))
+    fraction = F.col("share") / F.col("whole")
+    shares = lookup(percents, wholes, "inn").select("inn", "holder", fraction)
     return final_stakes(shares, least).withColumnRenamed("company", "inn")
 
 
@@ -48,7 +50,8 @@ def affiliates(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
     )
     # Each value counts twice: among those of its own kind, and among all.
-    counted = values.join(companies, "inn").withColumn("count", F.explode(F.array("link", F.lit(_ANY_LINK))))
+    counts = F.explode(F.array("link", F.lit(_ANY_LINK)))
+    counted = values.join(companies, "inn").withColumn("count", counts)
     memberships = counted.select(
         F.struct("count", "link", "value").alias("group"),
         F.struct("count", "inn", "closed").alias("member"),

@@ -32,7 +32,9 @@ def _timeline(flights: DataFrame, window: dt.timedelta) -> DataFrame:
     events = (
         flights.where(F.when(airline.cancelled(), F.col("legs")).otherwise(F.col("free")) > 0)
         .withColumn("kind", F.explode(kinds))
-        .withColumn("time", F.when(F.col("kind") == _CLOSES, leaves + micros(window)).otherwise(leaves))
+        .withColumn(
+            "time", F.when(F.col("kind") == _CLOSES, leaves + micros(window)).otherwise(leaves)
+        )
     )
     offered = F.when(F.col("kind") == _LEAVES, F.col("free"))
     in_order = OrderedGroups.of(events, ROUTE, ["time", "kind", "flight_id"])
@@ -48,7 +50,11 @@ def cancelled_leg_rebooking(
     route that leaves within ``window`` and still has one. Classes and connections are ignored.
     """
     legs = materialize(airline.Legs(spark, source).once(), "legs")
-    seats = read_table(spark, source, "seats").groupBy("aircraft_code").agg(F.count("*").alias("seats"))
+    seats = (
+        read_table(spark, source, "seats")
+        .groupBy("aircraft_code")
+        .agg(F.count("*").alias("seats"))
+    )
     flights = (
         lookup(read_table(spark, source, "flights"), seats, "aircraft_code", "left")
         .join(legs.groupBy("flight_id").agg(F.count("*").alias("legs")), "flight_id", "left")
@@ -67,7 +73,9 @@ def cancelled_leg_rebooking(
     seat = F.col("first") + F.col("place")
     block = F.when(seat < F.col("stop"), divide_truncating(seat, _SEATS_PER_BLOCK))
     seated = materialize(waiting.scan(place=sum_before(F.lit(1))).rows().withColumn("block", block))
-    ends = (divide_truncating(end, _SEATS_PER_BLOCK) for end in (before, before + F.col("free") - 1))
+    ends = (
+        divide_truncating(end, _SEATS_PER_BLOCK) for end in (before, before + F.col("free") - 1)
+    )
     offers = timeline.where(~airline.cancelled()).select(
         *ROUTE,
         F.explode(F.sequence(*ends)).alias("block"),

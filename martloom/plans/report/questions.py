@@ -255,9 +255,11 @@ def all_answers(spark: SparkSession, source: Source) -> DataFrame:
         return measure.__name__, materialize(measure(spark, tables), measure.__name__)
 
     def answered(questions: Sequence[measures.Plan]) -> DataFrame:
-        answers = (question(spark, tables).select("id", "response") for question in questions)
-        return materialize(union_all(answers), "answers")
+        return union_all(question(spark, tables).select("id", "response") for question in questions)
 
     tables.update(side_by_side(spark, computed, _SHARED_MEASURES))
     tables["ticket_leg_counts"] = tables["ticket_totals"]
-    return union_all(side_by_side(spark, answered, batched(QUESTIONS, _QUESTIONS_PER_QUERY)))
+    # The one answer that grows with the tickets is not stored, so it is written only once.
+    short = batched((q for q in QUESTIONS if q is not three_person_bookings), _QUESTIONS_PER_QUERY)
+    stored = side_by_side(spark, lambda some: materialize(answered(some), "answers"), short)
+    return union_all([*stored, answered([three_person_bookings])])

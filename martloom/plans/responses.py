@@ -186,5 +186,12 @@ def document_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
     in_order = OrderedGroups.of(fetches, ["endpoint", "inn"], FETCH_ORDER)
     pairs = in_order.scan(previous=previous_row("response_id", "body")).rows()
-    earlier = F.col("previous.response_id").alias("previous_id"), F.col("previous.body").alias("old")
-    return changed_leaves(pairs.select("endpoint", "inn", "response_id", *earlier, "body"), "old", "body")
+    compared = pairs.select(
+        "endpoint",
+        "inn",
+        "response_id",
+        F.col("previous.response_id").alias("previous_id"),
+        F.col("previous.body").alias("previous_body"),
+        "body",
+    )
+    return changed_leaves(compared, "previous_body", "body")

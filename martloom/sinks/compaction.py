@@ -56,7 +56,9 @@ def _rewrite(pieces: DataFrame, table: str, copy: str, target_bytes: int, tasks:
     copied = replace_table(rows.join(pieces, "file").select("row", "start", "serial", task), copy)
     partitions = (F.col("row")[name] for name in partition_columns(spark, table))
     dealt = copied.repartitionById(tasks, F.col("task"))
-    overwrite_partitions(dealt.sortWithinPartitions(*partitions, "start", "serial").select("row.*"), table)
+    overwrite_partitions(
+        dealt.sortWithinPartitions(*partitions, "start", "serial").select("row.*"), table
+    )
 
 
 def compact_table(spark: SparkSession, table: str, target_bytes: int = 128 * 2**20) -> DataFrame:

@@ -84,7 +84,9 @@ def drop_partitions(partitions: DataFrame, table: str) -> None:
     values = {f"value{n}": row[0] for n, row in enumerate(partitions.collect())}
     listed = ", ".join(f"PARTITION ({quoted(partitions.columns[0])} = :{name})" for name in values)
     if values:
-        partitions.sparkSession.sql(f"ALTER TABLE {sql_name(table)} DROP IF EXISTS {listed}", values)
+        partitions.sparkSession.sql(
+            f"ALTER TABLE {sql_name(table)} DROP IF EXISTS {listed}", values
+        )
 
 
 def finish_rewrite(spark: SparkSession, table: str) -> None:

@@ -175,5 +175,6 @@ def append_to_table(rows: DataFrame, table: str) -> DataFrame:
     """Add rows to a table, matching columns by name, and return it read back."""
     spark = rows.sparkSession
     in_order = rows.select(*map(column, spark.table(sql_name(table)).columns))
-    arranged_for_writing(in_order, partition_columns(spark, table)).write.insertInto(sql_name(table))
+    arranged = arranged_for_writing(in_order, partition_columns(spark, table))
+    arranged.write.insertInto(sql_name(table))
     return spark.table(sql_name(table))

@@ -33,7 +33,7 @@ def _by_outcome(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_recovery(failures: DataFrame, successes: DataFrame, patience: dt.timedelta) -> DataFrame:
-    """Add when each failure's request ``next`` succeeded, by one walk backwards through its calls."""
+    """Add when each failure's request ``next`` succeeded, by walking back through its calls."""
     walk = {"back": -F.unix_micros("fetched_at"), "succeeded": F.isnull("response_id")}
     calls = failures.unionByName(successes.distinct(), allowMissingColumns=True).withColumns(walk)
     nearest = max_before(F.when(F.col("succeeded"), F.col("back")))
@@ -63,7 +63,10 @@ def track_recoveries(
         first, last = batch.agg(F.min(moment), F.max(moment)).first()
         if first is None:
             return
-        reach = (first - micros(patience)) // _WEEK_MICROS, (last + micros(patience)) // _WEEK_MICROS
+        reach = (
+            (first - micros(patience)) // _WEEK_MICROS,
+            (last + micros(patience)) // _WEEK_MICROS,
+        )
         requests = materialize(batch.select(_REQUEST).distinct(), "requests")
 
         def nearby(table: str) -> DataFrame:

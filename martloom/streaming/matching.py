@@ -22,8 +22,8 @@ def append_matches(
 ) -> StreamingQuery:
     """Append each fact with the one row of ``dimension`` that has its key, once both have arrived.
 
-    The dimension is kept in ``<table>__known``, and facts that came first in ``<table>__early``. All
-    three tables are partitioned by ``batch_number``. A batch reads only earlier partitions and
+    The dimension is kept in ``<table>__known``, and facts that came first in ``<table>__early``.
+    All three tables are partitioned by ``batch_number``. A batch reads only earlier partitions and
     overwrites its own, so running it again changes nothing.
     """
     spark = facts.sparkSession
@@ -36,8 +36,14 @@ def append_matches(
         def before(table: str) -> DataFrame:
             return spark.table(sql_name(table)).where(F.col(BATCH) < number).drop(BATCH)
 
-        new_facts, new_keys = (batch.dropna(subset=side).select(f"{side}.*") for side in batch.columns)
-        needed = before(known).union(new_keys).join(new_facts.select(key).distinct(), key, "left_semi")
+        new_facts, new_keys = (
+            batch.dropna(subset=side).select(f"{side}.*") for side in batch.columns
+        )
+        needed = (
+            before(known)
+            .union(new_keys)
+            .join(new_facts.select(key).distinct(), key, "left_semi")
+        )
         needed = materialize(needed, "needed")
         matched = lookup(new_facts, needed, key).union(lookup(before(early), new_keys, key))
         unmatched = lookup(new_facts, needed, key, "left_anti")
@@ -52,5 +58,8 @@ def append_matches(
     layouts = {output.table: no_facts.join(no_keys, key), early: no_facts, known: no_keys}
     for table, rows in layouts.items():
         ensure_layout(numbered(rows, 0), table, [BATCH])
-    sides = facts.select(F.struct("*").alias("fact")), dimension.select(F.struct("*").alias("keyed"))
+    sides = (
+        facts.select(F.struct("*").alias("fact")),
+        dimension.select(F.struct("*").alias("keyed")),
+    )
     return for_each_batch(sides[0].unionByName(sides[1], allowMissingColumns=True), output, match)

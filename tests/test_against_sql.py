@@ -200,14 +200,16 @@ def sample_outcomes(request, spark, sample_tables):
 
 @pytest.fixture(scope="module")
 def skewed_outcomes(request, spark, skewed_tables):
-    """Whatever a plan or job stores on its way has its physical plan checked before it is written."""
+    """Whatever a plan or job stores on its way has its physical plan checked first."""
     create_writer = DataFrameWriter.__init__
 
     def checking(writer, rows):
         assert_fit_for_large_tables(rows)
         create_writer(writer, rows)
 
-    with session_settings(spark, AS_IF_LARGE | FAR_TIME_ZONE), pytest.MonkeyPatch.context() as patch:
+    with session_settings(
+        spark, AS_IF_LARGE | FAR_TIME_ZONE
+    ), pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", checking)
         return compare_selected(request, spark, skewed_tables)
 

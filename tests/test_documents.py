@@ -17,7 +17,9 @@ from tests.comparing import rows_of, run_sql
 MIXED = {
     "arrays": [{"k": 1, "p": ["a", "b", "c"]}, {"k": 2, "p": "[1, 2]"}, {"p": None}],
     "objects": [{"k": 1, "o": {"x": [1, 2]}}, {"k": 2, "o": "a"}, {"e": {}, "n": None}],
-    "all": [{"m": [{"a": [1, 2]}, 3, [[], {"b": {}}, {"a": 4}]]}, {"m": {"c": [5, 6]}}, {"m": True}],
+    "all": [
+        {"m": [{"a": [1, 2]}, 3, [[], {"b": {}}, {"a": 4}]]}, {"m": {"c": [5, 6]}}, {"m": True}
+    ],
     "keyless": [{"e": {}, "l": [{}, {}]}, {"e": 1}],
     "req": [{}],
     "REQ": [{"a": 1}],
@@ -121,7 +123,10 @@ def test_a_growing_table_does_not_depend_on_the_order_of_its_loads(spark, databa
         {"n": 0.5, "s": 1.5, "late": 7},
         {"s": "many"},
     ]
-    loads = [warehouse(spark, api_responses=[response(900 * n, body)] * 2) for n, body in enumerate(bodies)]
+    loads = [
+        warehouse(spark, api_responses=[response(900 * n, body)] * 2)
+        for n, body in enumerate(bodies)
+    ]
     tables, files = [], []
     for name, order in {"forwards": (0, 1, 2, 3, 0), "backwards": (3, 2, 1, 0)}.items():
         for number in order:
@@ -172,9 +177,16 @@ def leaves(value, path=""):
 def test_changes_of_a_company_that_holds_a_third_of_the_log(spark, skewed_tables):
     firsts = f"""SELECT endpoint, inn, response_id, r.documents[1] FROM ({USABLE}) r
                  WHERE len(r.documents) > 0 ORDER BY endpoint, inn, fetched_at, response_id"""
-    fetches, expected = [list(row.values()) for row in run_sql(firsts, skewed_tables).to_pylist()], []
+    fetches, expected = (
+        [list(row.values()) for row in run_sql(firsts, skewed_tables).to_pylist()],
+        [],
+    )
     for before, after in pairwise(fetches):
         old, new = (dict(leaves(json.loads(fetch[3]))) for fetch in (before, after))
-        paths = [path for path in old | new if before[:2] == after[:2] and old.get(path) != new.get(path)]
+        paths = [
+            path for path in old | new if before[:2] == after[:2] and old.get(path) != new.get(path)
+        ]
         expected += [(*after[:3], before[2], path, old.get(path), new.get(path)) for path in paths]
-    assert expected and Counter(rows_of(responses.document_changes(spark, skewed_tables))) == Counter(expected)
+    assert expected and Counter(
+        rows_of(responses.document_changes(spark, skewed_tables))
+    ) == Counter(expected)

@@ -72,7 +72,9 @@ def test_pagerank_with_dangling_nodes_and_a_closed_group(spark):
     chance, nodes = random.Random(2), list(range(33))
     edges = [(a, b, chance.randrange(1, 9)) for a in range(24) for b in chance.sample(range(27), 3)]
     edges += [(0, 30, 1), (30, 31, 1), (31, 32, 1), (32, 30, 1)]
-    scores = pagerank(frame(spark, "n int", list(zip(nodes))), frame(spark, "x int, y int, w int", edges))
+    scores = pagerank(
+        frame(spark, "n int", list(zip(nodes))), frame(spark, "x int, y int, w int", edges)
+    )
     assert dict(scores.collect()) == pytest.approx(exact_pagerank(nodes, edges), abs=1e-11)
 
 

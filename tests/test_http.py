@@ -102,7 +102,9 @@ def test_a_busy_service_is_left_alone_as_long_as_it_asks(monkeypatch, header, wa
 def test_profiles_are_fetched_joined_and_saved_in_one_run(spark, database, tmp_path):
     bodies = {
         "req-1": json.dumps(document(updated="a", heads=[1, 2], echo=ACCESS_KEY)),
-        "contacts-1": json.dumps([document(updated="b", phones=["x", "y", None]), document(phones="z")]),
+        "contacts-1": json.dumps(
+            [document(updated="b", phones=["x", "y", None]), document(phones="z")]
+        ),
         "req-2": json.dumps(document("2")),
         "req-3": "<html>",
         "contacts-3": "[]",
@@ -112,7 +114,9 @@ def test_profiles_are_fetched_joined_and_saved_in_one_run(spark, database, tmp_p
     source = {"companies": frame(spark, "inn string", list(zip(["1", " 1", "2", "3", "", None])))}
     service = Service(tmp_path.as_uri() + "/{endpoint}-{inn}", ACCESS_KEY, attempts=1)
     table = f"{database}.t"
-    overview = service_jobs.fetch_profiles(spark, source, service, table, endpoints=["req", "contacts"])
+    overview = service_jobs.fetch_profiles(
+        spark, source, service, table, endpoints=["req", "contacts"]
+    )
     assert rows_of(overview, "inn", "phones", "flat_rows") == [("1", None, 2), ("1", 3, 6)]
     saved = rows_of(spark.table(table), "req_updated", "contacts_updated", "echo")
     assert saved == [("a", None, "***"), ("a", "b", "***")]

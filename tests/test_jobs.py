@@ -102,8 +102,12 @@ def test_each_field_of_a_joined_profile_comes_from_its_own_endpoint(spark, endpo
         "buh": [document(org=1, forms=[]), document(), document("2")],
     }
     log = [response(n, body, endpoint=name) for n, (name, body) in enumerate(bodies.items())]
-    joined = service.publish_joined_profiles(spark, warehouse(spark, api_responses=log), None, endpoints)
-    assert [row[3:] for row in rows_of(joined)] == [("S", 2, None, "c", None), ("S", 2, 0, "c", None)]
+    joined = service.publish_joined_profiles(
+        spark, warehouse(spark, api_responses=log), None, endpoints
+    )
+    assert (
+        [row[3:] for row in rows_of(joined)] == [("S", 2, None, "c", None), ("S", 2, 0, "c", None)]
+    )
 
 
 def test_one_odd_document_spoils_no_other(spark, database):

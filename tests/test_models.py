@@ -186,7 +186,9 @@ def test_placeholders_and_bare_names_merge_no_strangers(spark):
         (None, "OLEG TAN", '{"phone": "+44 000 111 22 33"}'),
     ]
     tickets = [(f"{n:02}", f"booking{n}", *holder) for n, holder in enumerate(holders)]
-    people = rows_of(identities.match_identities(spark, warehouse(spark, tickets=tickets)), "person_id")
+    people = rows_of(
+        identities.match_identities(spark, warehouse(spark, tickets=tickets)), "person_id"
+    )
     assert len(set(people)) == len(holders)
 
 
@@ -194,7 +196,12 @@ def test_any_companion_and_either_script_is_evidence(spark):
     # All names, numbers and contacts are made up.
     email = '{"email": "zh@x.example"}'
     tickets = [
-        *booked(then=["1", "5", "9"], now=["2", "5", "8"], charter=[f"c{n + 1}" for n in range(60)], pair=["c7"]),
+        *booked(
+            then=["1", "5", "9"],
+            now=["2", "5", "8"],
+            charter=[f"c{n + 1}" for n in range(60)],
+            pair=["c7"],
+        ),
         ("known1", "then", "71", "EVA POL"),
         ("known2", "charter", "72", "LEV DUB"),
         ("known3", "alone", "73", "ZHANNA SHCHUKINA", email),

@@ -22,7 +22,9 @@ def solved_stakes(founders):
             if holder is not None and (percent or 0) > 0:
                 shares[inn][holder] += percent
     owners = sorted({holder for own in shares.values() for holder in own} - shares.keys())
-    direct = np.array([[own[h] / max(100, own.total()) for h in [*shares, *owners]] for own in shares.values()])
+    direct = np.array(
+        [[own[h] / max(100, own.total()) for h in [*shares, *owners]] for own in shares.values()]
+    )
     inner, outer = np.hsplit(direct, [len(shares)])
     stakes = np.linalg.solve(np.eye(len(shares)) * (1 + 1e-15) - inner, outer)
     return {(list(shares)[c], owners[o]): stakes[c, o] for c, o in np.argwhere(stakes >= 0.24999)}
@@ -39,7 +41,9 @@ def test_stakes_through_long_chains_and_tight_or_closed_cycles(spark):
         "loop": [("tight", 100)],
         **{f"closed{n}": [(f"closed{(n + 1) % 3}", 100)] for n in range(3)},
         "below": [("closed0", 50), ("loop", 25), ("small", 24.99)],
-        "over": [("a", 60), ("a", 40), ("b", 100), ("over", 200), (None, 50), ("c", -5), ("d", None)],
+        "over": [
+            ("a", 60), ("a", 40), ("b", 100), ("over", 200), (None, 50), ("c", -5), ("d", None)
+        ],
         "public": [(f"saver{n}", 0.5) for n in range(200)],
     }
     log = [
@@ -64,7 +68,10 @@ def groups():
     members = [f"m{n}" for n in range(300)]
     sizes = [200, 120, 30, 20, 18, *(chance.randint(1, 5) for _ in range(150))]
     drawn = {f"g{n}": set(chance.sample(members, size)) for n, size in enumerate(sizes)}
-    return {name: own | {m for m in ("m0", "m1") if chance.random() < 0.4} for name, own in drawn.items()}
+    return {
+        name: own | {m for m in ("m0", "m1") if chance.random() < 0.4}
+        for name, own in drawn.items()
+    }
 
 
 def memberships(spark, groups):

@@ -21,15 +21,24 @@ def served_in_turn(spark, source):
         return row["departure_airport"], row["arrival_airport"]
 
     legs = sorted({(row["ticket_no"], row["flight_id"]) for row in table("ticket_flights")})
-    seats, sold = Counter(row["aircraft_code"] for row in table("seats")), Counter(f for _, f in legs)
-    flights = sorted(table("flights"), key=lambda row: (row["scheduled_departure"], row["flight_id"]))
+    seats, sold = (
+        Counter(row["aircraft_code"] for row in table("seats")),
+        Counter(f for _, f in legs),
+    )
+    flights = sorted(
+        table("flights"), key=lambda row: (row["scheduled_departure"], row["flight_id"])
+    )
     leaves = {row["flight_id"]: row["scheduled_departure"] for row in flights}
     flying = [row for row in flights if row["status"] != "Cancelled"]
-    free = {row["flight_id"]: seats[row["aircraft_code"]] - sold[row["flight_id"]] for row in flying}
+    free = {
+        row["flight_id"]: seats[row["aircraft_code"]] - sold[row["flight_id"]] for row in flying
+    }
     for cancelled in (row for row in flights if row["status"] == "Cancelled"):
         old = cancelled["flight_id"]
         alike = [row["flight_id"] for row in flying if route(row) == route(cancelled)]
-        soon = [n for n in alike if dt.timedelta(0) <= leaves[n] - leaves[old] <= dt.timedelta(hours=72)]
+        soon = [
+            n for n in alike if dt.timedelta(0) <= leaves[n] - leaves[old] <= dt.timedelta(hours=72)
+        ]
         for ticket in (ticket for ticket, booked in legs if booked == old):
             if (new := next((n for n in soon if free[n] > 0), None)) is None:
                 yield ticket, old, None, None
@@ -53,7 +62,9 @@ def test_a_crowded_route_with_ties_and_a_huge_cancellation(spark, monkeypatch):
         for number in range(400)
     ]
     legs = [leg(f"t{chance.randrange(999)}", n % 3 and chance.randrange(410)) for n in range(2400)]
-    seats = [(code, str(n)) for code, size in {"small": 6, "large": 140}.items() for n in range(size)]
+    seats = [
+        (code, str(n)) for code, size in {"small": 6, "large": 140}.items() for n in range(size)
+    ]
     source = warehouse(spark, flights=flights, ticket_flights=legs, seats=seats)
     found = rows_of(cancelled_leg_rebooking(spark, source))
     assert found == sorted(served_in_turn(spark, source))

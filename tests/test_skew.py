@@ -121,7 +121,9 @@ def test_repeated_pairs_equal_those_of_all_pairs(spark, seed):
 
 
 def test_the_pairs_are_formed_only_once(spark):
-    pairs = repeated_pairs(frame(spark, "g int, m int", [(g, m) for g in range(3) for m in range(3)]))
+    pairs = repeated_pairs(
+        frame(spark, "g int, m int", [(g, m) for g in range(3) for m in range(3)])
+    )
     assert not any("prefixes" in file for file in pairs.inputFiles())
 
 

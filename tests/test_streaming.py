@@ -118,7 +118,9 @@ def test_legs_and_tickets_meet_whichever_comes_first(rig):
     rig.deliver("tickets", booked(b=[None]))
     rig.deliver("ticket_flights", [leg("a0", 2), leg("b0", 1, None)])
     rig.run(start)
-    matched = rows_of(rig.run(start), "ticket_no", "flight_id", "book_ref", "passenger_id", "amount")
+    matched = rows_of(
+        rig.run(start), "ticket_no", "flight_id", "book_ref", "passenger_id", "amount"
+    )
     assert matched == [("a0", 2, "a", "p", 10), ("a0", 3, "a", "p", 10), ("b0", 1, "b", None, None)]
 
 

@@ -13,7 +13,9 @@ from tests.building import airports, at, booked, document, flight, frame, leg, r
 from tests.comparing import rows_of
 
 OCTOBER = 18 * 24
-MONEY = [f"revenue_{year}" for year in range(2015, 2022)] + [f"taxes_{y}" for y in range(2017, 2022)]
+MONEY = (
+    [f"revenue_{year}" for year in range(2015, 2022)] + [f"taxes_{y}" for y in range(2017, 2022)]
+)
 REGISTER = (
     "inn string, update_date timestamp, guid string, company_name string, head_name string, "
     "status_type string, employee_count int, phone string, okato_region_code string, "
@@ -138,7 +140,9 @@ def test_passenger_totals(spark, airline):
 def test_an_unknown_key_blanks_only_its_own_facts(spark, airline):
     facts = legs.publish_fact_mart(spark, airline)
     assert facts.count() == 9
-    assert rows_of(facts.where("flight_id IN (2, 99) OR ticket_no = 'stray'").drop("fare_conditions")) == [
+    assert rows_of(
+        facts.where("flight_id IN (2, 99) OR ticket_no = 'stray'").drop("fare_conditions")
+    ) == [
         ("k1", 2, 30, "k", "q", "Arrived", "a", "b", "Small", -1800, dt.date(2016, 9, 13)),
         ("m0", 99, 1, "m", "r", None, None, None, None, None, None),
         ("stray", 4, 10, None, None, "Arrived", "a", None, "Small", 3600, dt.date(2016, 9, 19)),
@@ -178,7 +182,9 @@ def test_the_mean_booking_size_keeps_its_fraction(spark, airline):
 
 def test_only_strings_are_contacts(spark):
     # The contacts are made up.
-    texts = ['{"phone":{"a1":23},"email":true}', '{"phone":1.5e3}', '{"phone":"+1 2","email":"true"}']
+    texts = [
+        '{"phone":{"a1":23},"email":true}', '{"phone":1.5e3}', '{"phone":"+1 2","email":"true"}'
+    ]
     tickets = [(str(number), "b", None, None, text) for number, text in enumerate(texts)]
     found = rows_of(passengers.ticket_contacts(spark, warehouse(spark, tickets=tickets)))
     assert [row[1:] for row in found] == [*[("parsed", None, None)] * 2, ("parsed", "12", "true")]
@@ -231,7 +237,9 @@ def test_register_against_service(spark):
     statuses = [("1", "a"), ("1", "b"), ("1", None), ("2", "b "), ("3", None), ("4", "b")]
     rows = [company(inn, status_type=status) for inn, status in statuses]
     log = [response(n, document(org={"status": {"text": "b"}}), str(n)) for n in range(1, 6)]
-    source = with_register(spark, [*rows, company("1", None, status_type="z")], [*log, response(9, [], "4")])
+    source = with_register(
+        spark, [*rows, company("1", None, status_type="z")], [*log, response(9, [], "4")]
+    )
     verdicts = [row[-1] for row in rows_of(dossiers.register_vs_service(spark, source))]
     assert verdicts == ["same", "different", "unknown", "only_register", "only_service"]
 
@@ -243,7 +251,9 @@ def test_half_of_a_company_is_no_holding(spark):
         for number, (inn, (owner, share)) in enumerate(owned.items())
     ]
     rows = [company("b", revenue_2021=7), company("c", revenue_2021=1), company("a")]
-    assert rows_of(dossiers.holdings(spark, with_register(spark, rows, log))) == [("top", 2, 2, 1, 7)]
+    assert (
+        rows_of(dossiers.holdings(spark, with_register(spark, rows, log))) == [("top", 2, 2, 1, 7)]
+    )
 
 
 def test_the_company_mart_fills_the_services_gaps_from_the_register(spark):
