@@ -1,8 +1,9 @@
 """T-occurrence search in one shard of sets, by DivideSkip (Li, Lu and Lu, 2008).
 
-A set that is similar enough to the query is on at least T of the query's inverted lists. The longest
-lists are set aside, and the short ones are merged with a heap that jumps over sets which can't reach
-the rest of T. Only the sets that come through are looked up in the long lists, by binary search.
+A set that is similar enough to the query is on at least T of the query's inverted lists. The
+longest lists are set aside, and the short ones are merged with a heap that jumps over sets which
+can't reach the rest of T. Only the sets that come through are looked up in the long lists, by
+binary search.
 
 Equal lists are kept once, with their number as a weight, since copied passages make many of them.
 The merge also jumps over sets that are already connected to the query, so a group of near copies
@@ -54,7 +55,7 @@ class Shard:
     def _merge_skip(
         self, lists: np.ndarray, threshold: int, wanted: np.ndarray
     ) -> Iterator[tuple[int, int]]:
-        """The ``wanted`` sets that are on lists weighing ``threshold`` or more, with that weight."""
+        """The ``wanted`` sets on lists weighing ``threshold`` or more, with that weight."""
         entries, wanted = memoryview(self._entries), memoryview(wanted)
         columns = self._probe(lists, wanted[0]), self._weights[lists], lists * len(self._sizes)
         heap = list(zip(*(column.tolist() for column in columns), strict=True))

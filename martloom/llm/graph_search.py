@@ -75,7 +75,8 @@ class _Walk:
     def _ask(self, state: dict, wanted: np.ndarray, bound: float) -> Iterator[dict]:
         """The state with these nodes as seen, and a request to each block that has some of them."""
         query, seen = state["query"], np.union1d(_array("seen", state), wanted)
-        yield state | _message(query, _STATE, block=int(wanted[query % len(wanted)]) % self.blocks, seen=seen)
+        parked_at = int(wanted[query % len(wanted)]) % self.blocks
+        yield state | _message(query, _STATE, block=parked_at, seen=seen)
         wanted = wanted[np.argsort(wanted % self.blocks, kind="stable")]
         for first, stop in pairwise(run_bounds(wanted % self.blocks)):
             block, vector = int(wanted[first] % self.blocks), _array("vector", state)
@@ -91,7 +92,8 @@ class _Walk:
                 own = [] if row["node"] is None else [row["node"]]
                 entries = np.unique([*((spread + row["query"] % self.size) % self.size), *own])
                 vector = np.array(row["vector"][: self.dimension], np.float64)
-                asked = self._ask(_message(row["query"], _STATE, vector=vector, seen=spread[:0]), entries, np.inf)
+                state = _message(row["query"], _STATE, vector=vector, seen=spread[:0])
+                asked = self._ask(state, entries, np.inf)
                 yield pa.RecordBatch.from_pylist(list(asked), _ARROW_MESSAGES)
 
     def measure(self, block: pa.Table, messages: pa.Table) -> pa.Table:
@@ -109,9 +111,13 @@ class _Walk:
             near = distances <= message["bound"]
             if near.any():
                 rows = rows[near]
-                found = {"nodes": nodes[rows], "distances": distances[near]}
-                onward = {"degrees": degrees[rows], "links": links[ranges(offsets[rows], degrees[rows])]}
-                answers.append(_message(message["query"], _REPLY, **found, **onward))
+                found = {
+                    "nodes": nodes[rows],
+                    "distances": distances[near],
+                    "degrees": degrees[rows],
+                    "links": links[ranges(offsets[rows], degrees[rows])],
+                }
+                answers.append(_message(message["query"], _REPLY, **found))
         return pa.Table.from_pylist(answers, _ARROW_MESSAGES)
 
     def _move(self, state: dict, *replies: dict) -> Iterator[dict]:
@@ -126,7 +132,8 @@ class _Walk:
         wanted = np.setdiff1d(linked, _array("seen", state))
         if len(wanted):
             state |= _message(state["query"], _STATE, nodes=nodes[beam], distances=distances[beam])
-            yield from self._ask(state, wanted, distances[beam[-1]] if len(beam) == self.beam else np.inf)
+            bound = distances[beam[-1]] if len(beam) == self.beam else np.inf
+            yield from self._ask(state, wanted, bound)
         else:
             yield _message(state["query"], _FINISHED, block=state["block"], nearest=nodes[beam])
 
@@ -143,7 +150,8 @@ def _beams(asking: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
     walk = _Walk(graph.size, graph.dimension, blocks, beam)
     index = graph.nodes.withColumn("block", F.col("node") % blocks).groupBy("block")
     located = lookup(asking, graph.nodes.select("vector", "node"), "vector", "left")
-    messages, done, beams = located.mapInArrow(walk.start, _MESSAGES), F.col("kind") == _FINISHED, []
+    messages = located.mapInArrow(walk.start, _MESSAGES)
+    done, beams = F.col("kind") == _FINISHED, []
     while True:
         for _ in range(HOPS_PER_STORED_STEP):
             met = index.cogroup(messages.groupBy("block"))
@@ -164,8 +172,8 @@ def search_graph(
     """The ``k`` nearest indexed rows found for each ``(vec_id, embedding)`` of ``queries``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance of the
-    given vectors in double precision. Ties go to the smaller id, and a query's own id is left out. A
-    wider ``beam`` finds more; an index no larger than it is searched completely.
+    given vectors in double precision. Ties go to the smaller id, and a query's own id is left out.
+    A wider ``beam`` finds more; an index no larger than it is searched completely.
 
     Queries that the index would not take are not answered. Of several vectors under one id, a query
     uses the smallest and a candidate counts with its nearest. No queries or nodes give no rows.
@@ -175,9 +183,8 @@ def search_graph(
     asking = materialize(padded(single, graph.dimension), "queries")
     beams = _beams(asking, graph, max(beam, k + 1))
 
-    differences = F.zip_with(
-        "asked", "vector", lambda x, y: F.zeroifnull(x.cast("double")) - F.zeroifnull(y.cast("double"))
-    )
+    asked, found = (F.col(name).cast("array<double>") for name in ("asked", "vector"))
+    differences = F.zip_with(asked, found, lambda x, y: F.zeroifnull(x) - F.zeroifnull(y))
     score = F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, d: total + d * d))
     scored = (
         lookup(beams, graph.nodes.select("node", "vector"), "node")

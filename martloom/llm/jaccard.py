@@ -37,12 +37,7 @@ from martloom.llm.divide_skip import Shard
 from martloom.llm.repeats import find_repeats
 from martloom.operators.graphs import connected_components
 from martloom.operators.skew import HotKeys, lookup, skewed_join
-from martloom.scratch import (
-    keep_only_result,
-    materialize,
-    materialize_and_count,
-    materialize_and_measure,
-)
+from martloom.scratch import keep_only_result, materialize, materialize_and_count
 from martloom.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
@@ -124,7 +119,7 @@ def _count_shared(records: np.ndarray) -> pa.Table:
 
 
 def _sets(width: int, percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size; and the set with a digest of it, if the document can link at all."""
+    """Each document's set size; and the set with a digest of it, if the document can link."""
     for batch in by_text_size(batches, _TEXT_AT_ONCE):
         shingles, owners = _shingle_sets(batch, width)
         sizes = np.bincount(owners, minlength=len(batch))
@@ -168,19 +163,25 @@ def _seat(sets: DataFrame, capacity: int) -> DataFrame:
 
 
 def _connect_shard(percent: int, seats: pa.Table) -> pa.Table:
-    """Add each seat's ``group``, its smallest node. Of equal sets, one at home keeps its shingles."""
+    """Add each seat's ``group``. Of equal sets, one at home keeps its shingles."""
     seats = seats.sort_by([(name, "descending") for name in ("locality", "digest", "home", "node")])
     distinct = run_starts(seats["digest"].to_numpy())
     sizes, shingles = from_lists(seats["shingles"].filter(distinct))
-    found = Shard(sizes, shingles, np.arange(len(sizes)), percent).connect()[np.cumsum(distinct) - 1]
+    found = Shard(sizes, shingles, np.arange(len(sizes)), percent).connect()[
+        np.cumsum(distinct) - 1
+    ]
     smallest = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(smallest, found, seats["node"].to_numpy())
     keeping = pa.array(np.arange(len(seats)), mask=~(distinct & seats["home"].to_numpy()))
     columns = dict(zip(seats.column_names, seats.columns, strict=True))
-    return pa.table(columns | {"shingles": seats["shingles"].take(keeping), "group": smallest[found]})
+    return pa.table(
+        columns | {"shingles": seats["shingles"].take(keeping), "group": smallest[found]}
+    )
 
 
-def _searched_shards(texts: DataFrame, words: float, width: int, percent: int, capacity: int) -> DataFrame:
+def _searched_shards(
+    texts: DataFrame, words: float, width: int, percent: int, capacity: int
+) -> DataFrame:
     """Every seat of every row with its ``group`` there. A row that can't link has neither."""
     shared = find_repeats(
         texts,
@@ -196,7 +197,9 @@ def _searched_shards(texts: DataFrame, words: float, width: int, percent: int, c
     sets = materialize(described, "sets")
     seats = _seat(sets.where(F.isnotnull("digest")), capacity)
     schema = seats.withColumn("group", F.col("node")).schema.toNullable()
-    connected = seats.groupBy("shard").applyInArrow(lambda own: _connect_shard(percent, own), schema)
+    connected = seats.groupBy("shard").applyInArrow(
+        lambda own: _connect_shard(percent, own), schema
+    )
     lone = sets.where(F.isnull("digest")).select(*_DOCUMENT)
     return connected.drop("digest").unionByName(lone, allowMissingColumns=True)
 
@@ -246,7 +249,9 @@ def _receive_guests(percent: int, seats: pa.Table) -> pa.Table:
     return pa.table({"a": ends[0], "b": ends[1]})
 
 
-def _links_between_groups(sets: DataFrame, homes: DataFrame, percent: int, capacity: int) -> DataFrame:
+def _links_between_groups(
+    sets: DataFrame, homes: DataFrame, percent: int, capacity: int
+) -> DataFrame:
     """All links that are still missing. A shard with very many visitors is copied."""
     standings = homes.groupBy("group").agg(F.struct(F.count("*"), "group").alias("standing"))
     prefixes = materialize(_prefixes(sets, lookup(homes, standings, "group"), percent), "prefixes")
@@ -256,11 +261,15 @@ def _links_between_groups(sets: DataFrame, homes: DataFrame, percent: int, capac
     each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
 
     def seated(rows: DataFrame, piece: Column, asking: bool) -> DataFrame:
-        return rows.select("node", "group", "shard", piece.alias("piece"), F.lit(asking).alias("asking"))
+        return rows.select(
+            "node", "group", "shard", piece.alias("piece"), F.lit(asking).alias("asking")
+        )
 
     guests = seated(lookup(visits, copies, "shard"), own_piece, asking=True)
     seats = guests.union(seated(homes.join(copies, "shard"), each_piece, asking=False))
-    shards = seats.join(sets.select("node", "locality", "shingles"), "node").groupBy("shard", "piece")
+    shards = seats.join(sets.select("node", "locality", "shingles"), "node").groupBy(
+        "shard", "piece"
+    )
     return shards.applyInArrow(lambda own: _receive_guests(percent, own), "a bigint, b bigint")
 
 
@@ -271,7 +280,11 @@ def _regrouping(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda rows: rows
     merged = connected_components(links).select(F.col("node").alias("group"), "first")
     group = F.coalesce("first", "group")
-    return lambda rows: lookup(rows, merged, "group", "left").withColumn("group", group).drop("first")
+    return (
+        lambda rows: lookup(rows, merged, "group", "left")
+        .withColumn("group", group)
+        .drop("first")
+    )
 
 
 def _members(rows: DataFrame) -> DataFrame:
@@ -296,9 +309,10 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     """Group the documents that links connect: a Jaccard similarity of at least ``percent``.
 
     A document's set holds its distinct shingles of ``width`` words, with A to Z lower-cased. A text
-    with fewer words has them all as one shingle. A null text, or one without words, has an empty set
-    and links with nothing. Repeated rows are one document. A null id is never the ``component_id``,
-    unless the group has no other. A text may be of any length, and no rows give no rows.
+    with fewer words has them all as one shingle. A null text, or one without words, has an empty
+    set and links with nothing. Repeated rows are one document. A null id is never the
+    ``component_id``, unless the group has no other. A text may be of any length, and no rows give
+    no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent from 1 to 100")

@@ -1,22 +1,24 @@
 """Deleting the later copies of repeated runs of lines, with a suffix array over line ids.
 
 A line that occurs once ends every repeat, so only the *stretches* between such lines are indexed.
-Their suffixes are ranked by prefix doubling (Manber and Myers, 1993): the ranks of two halves, sorted
-as pairs over the cluster, are the ranks of twice as many lines. The suffixes that share their first
-``depth`` lines are an interval of that order, one LCP interval for each repeated run. All its members
-but the earliest are deleted.
+Their suffixes are ranked by prefix doubling (Manber and Myers, 1993): the ranks of two halves,
+sorted as pairs over the cluster, are the ranks of twice as many lines. The suffixes that share
+their first ``depth`` lines are an interval of that order, one LCP interval for each repeated run.
+All its members but the earliest are deleted.
 
 A maximal repeated run is the union of its shortest parts that are long enough to count. So only the
 depths of those parts are looked at, and the doubling ends there, however long the documents are.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martloom.llm.corpus import KEY, WHITE_SPACE, key_columns, releasing_shuffles, whole_text
 from martloom.llm.spans import gaps, merge_spans, with_spans
 from martloom.operators.skew import HotKeys, lookup
-from martloom.scratch import materialize, materialize_and_measure
+from martloom.scratch import keep_only_result, materialize, materialize_and_measure
 
 
 def _along() -> WindowSpec:
@@ -64,7 +66,7 @@ def _depths(totals: Column, min_lines: int, min_chars: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each occurrence of a repeated line: its ``line`` id, ``stretch`` and the ``depths`` to test."""
+    """Each occurrence of a repeated line: its ``line`` id, ``stretch`` and ``depths`` to test."""
     lines = materialize(_lines(docs), "lines")
     uses = lines.groupBy("hash", "check").count().where(F.col("count") > 1)
     ids = materialize(uses.select("hash", "check", F.monotonically_increasing_id().alias("line")))
@@ -124,7 +126,7 @@ def _prefixes(ranked: DataFrame, depth: int) -> DataFrame:
 
 
 def _lcp_intervals(prefixes: DataFrame) -> DataFrame:
-    """The ranges of the suffix array with a common prefix of ``depth``, and their earliest member."""
+    """The ranges of the suffix array that share ``depth`` lines, with their earliest member."""
     return prefixes.groupBy("depth", "front", "back").agg(
         F.min("rank").alias("first_rank"),
         F.max("rank").alias("last_rank"),
@@ -132,14 +134,25 @@ def _lcp_intervals(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each document's ``spans`` of lines in an LCP interval of which it isn't the earliest."""
+    suffixes, needed = materialize_and_measure(
+        repeated_lines(docs, min_lines, min_chars), "suffixes", depth=F.max(F.array_max("depths"))
+    )
+    depth = needed["depth"] or 1
+    prefixes = materialize(_prefixes(rank_suffixes(suffixes, depth), depth), "prefixes")
+    originals = _lcp_intervals(prefixes).select("depth", "earliest.*")
+    return merge_spans(prefixes.join(originals, originals.columns, "left_anti"))
+
+
 @releasing_shuffles
 def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
     """Delete every run of lines that also starts earlier, if it is long enough.
 
-    It must have ``min_lines`` lines and ``min_chars`` characters, so a short line such as ``}`` goes
-    only as part of a longer repeat. Earlier is in a document with a smaller key, or further up in the
-    same one; all is judged on the input. Lines are compared by 128-bit hash, without their outer
-    white space. Blank lines neither count nor interrupt a run.
+    It must have ``min_lines`` lines and ``min_chars`` characters, so a short line such as ``}``
+    goes only as part of a longer repeat. Earlier is in a document with a smaller key, or further up
+    in the same one; all is judged on the input. Lines are compared by 128-bit hash, without their
+    outer white space. Blank lines neither count nor interrupt a run.
 
     Adds ``spans``, the deleted ranges of line numbers from 0, and the ``kept`` text. Repeated rows
     are one document, so neither is earlier than the other. A null or empty text is kept as empty, a
@@ -147,17 +160,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    suffixes, needed = materialize_and_measure(
-        repeated_lines(docs, min_lines, min_chars), "suffixes", depth=F.max(F.array_max("depths"))
-    )
-    depth = needed["depth"] or 1
-    prefixes = materialize(_prefixes(rank_suffixes(suffixes, depth), depth), "prefixes")
-    originals = _lcp_intervals(prefixes).select("depth", "earliest.*")
-    copies = prefixes.join(originals, originals.columns, "left_anti")
+    finding = partial(_later_copies, docs, min_lines, min_chars)
+    spans = keep_only_result(docs.sparkSession, finding, "spans")
 
     def remaining(lines: Column) -> Column:
         parts = F.transform(gaps(F.size(lines)), lambda g: F.slice(lines, g["first"], g["length"]))
         return F.concat_ws("\n", F.flatten(parts))
 
     kept = F.transform(F.array(F.split(whole_text(), "\n")), remaining)[0]
-    return with_spans(docs, materialize(merge_spans(copies), "spans")).withColumn("kept", kept)
+    return with_spans(docs, spans).withColumn("kept", kept)

@@ -146,7 +146,8 @@ def plan_mix(
 
     ``weights`` maps each ``source`` to its weight, or is repeated over the sources in code point
     order, the null source last. Together they get ``budget`` times the corpus's words. Each of
-    ``shares`` is a condition on documents, such as a language, and the share of the mix it must have.
+    ``shares`` is a condition on documents, such as a language, and the share of the mix it must
+    have.
 
     Also added are ``size`` in words, ``source_size``, the source's ``target`` and the unrounded
     ``rate``. A source misses its target by at most half a document for each combination of the

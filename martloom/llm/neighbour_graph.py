@@ -61,7 +61,7 @@ class NeighbourGraph:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``(vec_id, vector)`` of the rows with an id and an ``embedding`` that is finite and not zero."""
+    """``(vec_id, vector)`` of the rows with an id and a finite, non-zero ``embedding``."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     return rows.where(usable).select(
@@ -132,7 +132,8 @@ def _local_join(degree: int, dimension: int, scale: float, guests: pa.Table) ->
     members = np.repeat(np.arange(len(nodes)), counts)
     order = np.argsort((tickets >> 1) * (2 * len(nodes)) + 2 * members + (tickets & 1))
     order = order[run_starts(tickets[order] >> 1, members[order])]
-    members, fresh, starts = members[order], tickets[order] & 1 == 1, run_bounds(tickets[order] >> 1)
+    members, tickets = members[order], tickets[order]
+    fresh, starts = tickets & 1 == 1, run_bounds(tickets >> 1)
 
     found, sizes = [], np.diff(starts)
     for size in np.unique(sizes):
@@ -156,7 +157,8 @@ def _accept(degree: int, graph: pa.Table, offers: pa.Table) -> pa.Table:
     """A block's nodes with the nearest of their neighbours and their offers."""
     graph = graph.sort_by("node")
     nodes = graph["node"].to_numpy()
-    (held, neighbours), (made, offered) = from_lists(graph["neighbours"]), from_lists(offers["offered"])
+    held, neighbours = from_lists(graph["neighbours"])
+    made, offered = from_lists(offers["offered"])
     takers = np.searchsorted(nodes, offers["node"].to_numpy())
     owners = np.concatenate([np.repeat(np.arange(len(nodes)), held), np.repeat(takers, made)])
     others = np.concatenate([neighbours, offered])
@@ -191,7 +193,9 @@ def _first_per_neighbour(edges: DataFrame, count: int, *order: Column | str) ->
 
 
 def _edges(graph: DataFrame, detail: str) -> DataFrame:
-    return graph.select("node", F.inline(F.arrays_zip("neighbours", detail)).alias("neighbour", detail))
+    return graph.select(
+        "node", F.inline(F.arrays_zip("neighbours", detail)).alias("neighbour", detail)
+    )
 
 
 def _descend(
@@ -254,7 +258,9 @@ def build_graph(
     """
     usable = usable_vectors(embeddings)
     magnitude = F.array_max(F.transform("vector", lambda x: F.abs(x)))
-    dimension, scale = usable.agg(F.max(F.size("vector")), F.round(F.avg(F.log2(magnitude)))).first()
+    dimension, scale = usable.agg(
+        F.max(F.size("vector")), F.round(F.avg(F.log2(magnitude)))
+    ).first()
     # Distances are taken in single precision, on vectors of a typical magnitude near 1.
     dimension, scale = dimension or 1, 2.0 ** (scale or 0)
     rows = padded(usable, dimension)

@@ -33,8 +33,9 @@ _PLACES = pa.schema(dict.fromkeys(["units", "first", "stop", "abreast", "sequenc
 class Packing:
     """The pieces of all documents, and where each goes. Both tables have the key ``piece``.
 
-    ``pieces`` has ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, and ``ids``
-    as little-endian 32-bit numbers. ``places`` has ``sequence_id`` and the ``offset`` there.
+    ``pieces`` has ``doc_id``, ``start`` within the document, ``length``, ``doc_tokens``, and
+    ``ids`` as little-endian 32-bit numbers. ``places`` has ``sequence_id`` and the ``offset``
+    there.
     """
 
     pieces: DataFrame
@@ -88,7 +89,7 @@ def _cut(
 
 
 def _rank_ranges(histogram: Mapping[int, int], capacity: int) -> pa.Table:
-    """The plan as ranges of ranks: from ``sequence`` on, each takes ``abreast`` pieces of a range."""
+    """The plan as ranges of ranks: from ``sequence`` on, each takes ``abreast`` of a range."""
     sizes = sorted(histogram)
     firsts = dict(zip(sizes, accumulate((histogram[size] for size in sizes), initial=1)))
     rows, sequence = [], 0
@@ -106,17 +107,17 @@ def pack_documents(
 ) -> Packing:
     """Pack every document's ids, followed by ``end_id``, into sequences of at most ``capacity``.
 
-    The plan counts lengths in whole multiples of ``unit``: a smaller one pads less, and takes longer
-    to solve. Every row is packed, repeated ones and those with a null id too; pieces of one size are
-    ranked by id. A null or empty text is the end id alone, and no rows give no pieces.
+    The plan counts lengths in whole multiples of ``unit``: a smaller one pads less, and takes
+    longer to solve. Every row is packed, repeated ones and those with a null id too; pieces of one
+    size are ranked by id. A null or empty text is the end id alone, and no rows give no pieces.
     """
     if capacity % unit:
         raise ValueError("capacity must be a multiple of unit")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), *key_columns(), body())
     cutting = partial(_cut, DocumentEncoder(spark, tokenizer, end_id), capacity)
-    numbered = texts.mapInArrow(cutting, _PIECES).withColumn("piece", F.monotonically_increasing_id())
-    pieces = materialize(numbered, "pieces")
+    cut = texts.mapInArrow(cutting, _PIECES)
+    pieces = materialize(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
 
     sized = pieces.drop("ids").withColumn("units", F.ceil(F.col("length") / unit))
     # The histogram has at most capacity / unit rows, and the plan at most the square of that.

@@ -50,7 +50,7 @@ def repeated_line_removal(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, source: Source) -> DataFrame:
-    """Index all embeddings, and find the ten nearest to each whose id is a multiple of a hundred."""
+    """Index all embeddings, and find the ten nearest to each whose id is a multiple of 100."""
     embeddings = read_table(spark, source, "embeddings")
     queries = embeddings.where(F.col("vec_id") % recipe.QUERY_EVERY == 0)
     return search_graph(queries, build_graph(embeddings))
@@ -96,13 +96,14 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: Source, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return recipe.packed(read_table(spark, source, "documents"), tokenizers)
+    return recipe.packed(read_table(spark, source, "documents"), tokenizers).drop("ids")
 
 
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = recipe.mixed(read_table(spark, source, "documents").select("doc_id", "text", "source"))
+    docs = read_table(spark, source, "documents")
+    planned = recipe.mixed(docs.select("doc_id", "text", "source"))
     return planned.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 

@@ -36,10 +36,10 @@ def mixed(docs: DataFrame) -> DataFrame:
 
 
 def packed(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """One row for each piece of ``docs``, with a checksum of its ids and its place in a sequence."""
+    """Each piece of ``docs``, with its place in a sequence, its ``ids`` and their checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizers)
     packing = pack_documents(docs, tokenizer, END_ID, SEQUENCE_LENGTH)
-    digests = packing.pieces.select(
-        "piece", "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    placed = packing.pieces.withColumn("ids_crc32", F.crc32("ids")).join(packing.places, "piece")
+    return placed.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
-    return digests.join(packing.places, "piece").drop("piece")

@@ -63,7 +63,8 @@ def anchors(words: np.ndarray, sizes: np.ndarray, firsts: np.ndarray, width: int
         low, high = low + is_right[low], high - ~is_right[high]
         found[windows] = largest
         left = np.flatnonzero(low <= high)
-        windows, largest, low, high = windows[left], largest[left], merged[low[left]], merged[high[left]]
+        windows, largest = windows[left], largest[left]
+        low, high = merged[low[left]], merged[high[left]]
 
         heads, tails = names[pairs], names[pairs + 1]
         names[pairs] = _sized(fold(heads, tails), (heads >> _SIZE_SHIFT) + (tails >> _SIZE_SHIFT))

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline. Each takes the documents that the one before it kept."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from martloom.llm.corpus import WORD
 from martloom.llm.jaccard import find_near_duplicates
 from martloom.llm.line_dedup import remove_repeated_lines
 from martloom.llm.mixing import repeat_rows
-from martloom.scratch import materialize
+from martloom.scratch import keep_only_result
 from martloom.sources.tables import Source, read_table
 
 Stage = Callable[[SparkSession, DataFrame, Source], DataFrame]
@@ -61,13 +62,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source: Source) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:
-    """The pieces of all rows with their places in the sequences. A repeated row is packed again."""
+    """The token ids of all rows, in pieces placed in sequences. A repeated row is packed again."""
     return recipe.packed(docs)
 
 
-def run_stages(spark: SparkSession, source: Source, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
+def run_stages(
+    spark: SparkSession, source: Source, stages: Sequence[tuple[str, Stage]]
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Whatever else a stage has stored is removed as soon as its result is complete.
+    """
     docs = read_table(spark, source, "documents")
     for name, stage in stages:
-        docs = materialize(stage(spark, docs, source), name)
+        docs = keep_only_result(spark, partial(stage, spark, docs, source), name)
     return docs

@@ -58,7 +58,8 @@ def _anchor_records(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[n
     for batch in by_text_size(batches, _TEXT_AT_ONCE):
         words = split_words(batch["body"].to_pylist())
         counts = np.maximum(np.diff(words.offsets) - width + 1, 0)
-        owners, firsts = np.repeat(np.arange(len(batch)), counts), ranges(words.offsets[:-1], counts)
+        owners = np.repeat(np.arange(len(batch)), counts)
+        firsts = ranges(words.offsets[:-1], counts)
         symbols = anchors(words.hashes, words.sizes, firsts, width)
         totals = offsets_of(words.hashes.view(np.int64))
         bounds = _stretches(symbols, owners, totals[firsts + width] - totals[firsts])
@@ -115,8 +116,8 @@ def remove_repeated_words(docs: DataFrame, width: int = 20) -> DataFrame:
     input. Words are compared exactly, and the white space between them is ignored. Adds ``spans``,
     the removed byte ranges from a first word's start to a last word's end, and the ``kept`` text.
 
-    Repeated rows are one document, so neither is earlier than the other. Null, empty and short texts
-    have no spans, a text may be of any length, and no rows give no rows.
+    Repeated rows are one document, so neither is earlier than the other. Null, empty and short
+    texts have no spans, a text may be of any length, and no rows give no rows.
     """
     if width < 1:
         raise ValueError("width must be at least 1")

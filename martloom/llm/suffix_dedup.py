@@ -50,7 +50,9 @@ _TRAILER = "<qqII"
 _TRAILER_SIZE = struct.calcsize(_TRAILER)
 _END_MARK = b"\xff"
 _FINDINGS = "id bigint, tag bigint, start bigint, stop bigint, body binary"
-_ARROW_FINDINGS = pa.schema({**dict.fromkeys([*KEY, "start", "stop"], pa.int64()), "body": "binary"})
+_ARROW_FINDINGS = pa.schema(
+    {**dict.fromkeys([*KEY, "start", "stop"], pa.int64()), "body": "binary"}
+)
 
 
 class _Passage(NamedTuple):
@@ -227,4 +229,5 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
         passages, size = findings.where(F.col("stop").isNull()), left["windows"]
         if not size:
             break
-    return with_spans(docs, merge_spans(union_all(ranges))).withColumn("kept", bytes_outside_spans())
+    cut_docs = with_spans(docs, merge_spans(union_all(ranges)))
+    return cut_docs.withColumn("kept", bytes_outside_spans())

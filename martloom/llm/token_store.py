@@ -2,11 +2,11 @@
 
 A store is a folder with two Parquet tables, so Spark commits it safely on any file system:
 
-- ``segments``: consecutive whole documents. A row has its ``shard``, the ``first`` of its ids within
-  the shard and their count ``n_ids``, the documents' ``doc_ids`` and ``lengths``, the ``blocks``
-  that ``pfor`` describes, and their index ``block_starts``.
-- ``shards``: for each shard the ``origin``, the number of ids in the shards before it. It is written
-  last, so a store that has it is complete.
+- ``segments``: consecutive whole documents. A row has its ``shard``, the ``first`` of its ids
+  within the shard and their count ``n_ids``, the documents' ``doc_ids`` and ``lengths``, the
+  ``blocks`` that ``pfor`` describes, and their index ``block_starts``.
+- ``shards``: for each shard the ``origin``, the number of ids in the shards before it. It is
+  written last, so a store that has it is complete.
 """
 
 from collections.abc import Iterable, Iterator

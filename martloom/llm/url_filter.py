@@ -37,7 +37,7 @@ class Rule(NamedTuple):
 
 
 def looks_like_spam(html: Column, spam_words: Sequence[str] = SPAM_WORDS) -> Column:
-    """A weak label: the visible text has a spam word, or a symbol in five words. Null for no page."""
+    """A weak label: visible text with a spam word, or a symbol in five words. Null for no page."""
 
     def judged(text: Column) -> Column:
         symbols, text_words = (F.regexp_count(text, F.lit(kind)) for kind in (SYMBOLS, WORD))
@@ -78,7 +78,9 @@ def _standing_apart(branches: DataFrame, min_z: float) -> DataFrame:
     section doesn't make all the good ones look exceptional.
     """
     parent, mostly_bad = ["host", "template"], 2 * F.col("bad") > F.col("labelled")
-    pool = F.struct(F.count_if(F.col("labelled") > 0), "side", *(F.sum(n).alias(n) for n in _COUNTS))
+    pool = F.struct(
+        F.count_if(F.col("labelled") > 0), "side", *(F.sum(n).alias(n) for n in _COUNTS)
+    )
     siblings = (
         branches.withColumn("side", mostly_bad)
         .groupBy(*parent, "side")
@@ -111,7 +113,7 @@ def _descend(paths: DataFrame, level: int, min_z: float) -> DataFrame:
 def learn_templates(
     pages: DataFrame, bad: Column, *, depth: int = 6, min_z: float = 3.0, smoothing: float = 2.0
 ) -> DataFrame:
-    """For each ``host`` and path ``shape`` of ``pages``, its ``template`` and that one's ``purity``.
+    """For each ``host`` and path ``shape`` of ``pages``, its ``template`` and the ``purity``.
 
     ``bad`` is each page's label, or null. A branch stays apart if it is ``min_z`` standard errors
     from its siblings. The tree has ``depth`` levels; the last holds all the rest of a longer path.
@@ -150,8 +152,8 @@ def judge_urls(
 
     ``host`` is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased,
     and ``path`` runs from there to ``?`` or ``#``. Both are empty for a null URL or one without
-    ``://``. ``template`` and ``purity`` are null for a shape that ``templates`` lacks, and it is then
-    allowed. Every row is returned, whatever its id, and no rows give no rows.
+    ``://``. ``template`` and ``purity`` are null for a shape that ``templates`` lacks, and it is
+    then allowed. Every row is returned, whatever its id, and no rows give no rows.
     """
     addressed = pages.drop(*_ADDED).select(F.struct("*").alias("row"), *_address())
     fitting = _fitting_rule(rules)

@@ -33,7 +33,9 @@ def test_doubling_gives_the_order_of_the_suffix_array(spark):
     suffixes = frame(spark, "id bigint, tag bigint, stretch int, position int, line bigint", rows)
     ranks = [row["ranks"][-1] for row in by_id(rank_suffixes(suffixes, 8), "position")]
     prefixes = [tuple(lines[position : position + 8]) for position in range(len(lines))]
-    assert [sorted(ranks).index(rank) for rank in ranks] == list(map(sorted(prefixes).index, prefixes))
+    assert (
+        [sorted(ranks).index(rank) for rank in ranks] == list(map(sorted(prefixes).index, prefixes))
+    )
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 50), (3, 0), (1, 1)])

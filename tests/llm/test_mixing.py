@@ -20,7 +20,9 @@ def totals(rows, value):
 
 def assert_near_targets(rows):
     assert all(row["size"] == len(brute_force.words_of(row["text"])) for row in rows)
-    assert all(math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) <= 2 for row in rows)
+    assert all(
+        math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) <= 2 for row in rows
+    )
     sizes = totals(rows, lambda row: row["size"])
     taken = totals(rows, lambda row: row["size"] * row["copies"])
     for source, target in brute_force.mixing_targets(sizes).items():
@@ -50,7 +52,9 @@ def test_a_further_constraint_tilts_the_rates_alike_in_every_source(spark):
     assert expected == pytest.approx({"a": 0.6 * 4001, "b": 0.4 * 4001, "c": 0})
     assert sum(r["size"] * r["rate"] for r in found if r["favoured"]) == pytest.approx(0.6 * 4001)
     rates = {(row["source"], row["favoured"]): row["rate"] for row in found}
-    assert rates["a", True] / rates["a", False] == pytest.approx(rates["b", True] / rates["b", False])
+    assert (
+        rates["a", True] / rates["a", False] == pytest.approx(rates["b", True] / rates["b", False])
+    )
     copies = Counter(row.doc_id for row in repeat_rows(planned).collect())
     assert copies == +Counter({row["doc_id"]: row["copies"] for row in found})
 

@@ -18,7 +18,7 @@ from tests.llm.corpora import DOCUMENTS, documents, prose
 
 
 def filled_sequences(pieces, docs):
-    """Check that the pieces hold each id of each ``(doc_id, text)`` once, without gaps or overlaps."""
+    """Check that the pieces hold each id of each ``(doc_id, text)`` once, and leave no gaps."""
     filled, cuts = Counter(), defaultdict(Counter)
     for piece in sorted(pieces, key=lambda piece: piece["offset"]):
         assert piece["offset"] == filled[piece["sequence_id"]]

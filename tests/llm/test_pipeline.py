@@ -1,3 +1,4 @@
+import zlib
 from collections import Counter
 
 import pytest
@@ -74,3 +75,4 @@ def test_the_sample_corpus(spark, tiny_tables):
     assert mixed == pytest.approx(1.5 * distinct, rel=0.05)
     packed = [(row["doc_id"], row["text"]) for row in results["source_mixing"]]
     filled_sequences(results["packing"], packed)
+    assert all(zlib.crc32(piece["ids"]) == piece["ids_crc32"] for piece in results["packing"])

@@ -73,7 +73,9 @@ def test_the_sample_corpus_is_judged_without_python(spark, tiny_tables, capsys):
 
 
 def test_verdicts_agree_with_held_out_labels(spark, larger_tables):
-    docs, labels = (spark.read.parquet(f"{larger_tables}/{n}.parquet") for n in ("documents", "labels"))
+    docs, labels = (
+        spark.read.parquet(f"{larger_tables}/{n}.parquet") for n in ("documents", "labels")
+    )
     held_out = F.xxhash64("doc_id") % 2 == 0
     judged = recipe.judged(docs, labels.where(~held_out)).where(~F.col("base_failed"))
     verdicts = judged.join(labels.where(held_out), "doc_id").groupBy("quality", "toxic")
