@@ -13,9 +13,11 @@ from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The masks of a 64-bit number's lowest 0 to 8 bytes.
+LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 # Words up to this many bytes are hashed all at once, eight bytes a step.
 _SHORT_WORD = 32
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -104,10 +106,10 @@ def split_words(texts: Sequence[bytes]) -> Words:
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
 
     eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
-    hashes = fold(mix(sizes), eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    hashes = fold(mix(sizes), eights[starts] & LOW_BYTES[np.minimum(sizes, 8)])
     for done in range(8, _SHORT_WORD, 8):
         longer = np.flatnonzero(sizes > done)
-        rest = eights[starts[longer] + done] & _LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
+        rest = eights[starts[longer] + done] & LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
         hashes[longer] = fold(hashes[longer], rest)
     for word in np.flatnonzero(sizes > _SHORT_WORD):
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + sizes[word]])

@@ -6,26 +6,29 @@ change the ids of a probe text gets whole texts instead.
 """
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from martloom.llm.arrays import by_text_size, offsets_of, ranges
+from martloom.llm.arrays import LOW_BYTES, by_text_size, fold, offsets_of, ranges
 from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-REMEMBERED_BYTES = 2**25
+# A worker forgets all pieces when three quarters of these slots, or this many ids, are in use.
+PIECE_SLOTS = 2**21
+REMEMBERED_IDS = 2**23
 
-_TEXT_AT_ONCE = 6 * 2**20
-_PIECES_AT_ONCE = 2000
-_PROBE = "It's one,  two...\nThree!\n\nfour; 56 été: x?) \t y  z. \n End".encode()
+_TEXT_AT_ONCE = 2**19
+_PIECES_PER_CALL = 1000
+_PROBE = "It's one,  two...\nThree!\n\nfour; 56 été: x?) a*b#) \t y  z. \n End".encode()
 
 
 def _among(values: Iterable[int]) -> np.ndarray:
@@ -33,7 +36,7 @@ def _among(values: Iterable[int]) -> np.ndarray:
 
 
 _LETTER = _among([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
-_ENDS_WORD = _among(b".,;:!?\n")
+_ENDS_WORD = _among(b'.,;:!?"#$%&*)\n')
 _VISIBLE = _among(range(0x21, 0x7F))
 # The first bytes of all characters but those that Unicode white space shares its first byte with.
 _OPENS_NO_SPACE = _VISIBLE | _among({*range(0xC3, 0xF5)} - {0xE1, 0xE2, 0xE3})
@@ -54,8 +57,53 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cuts
 
 
+def _keys(joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece as two numbers: up to 15 bytes and their count, or else a hash of the bytes."""
+    starts, sizes = bounds[:-1], np.minimum(np.diff(bounds), 16)
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    low = eights[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+    high = eights[starts + 8] & LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+    for piece in np.flatnonzero(sizes == 16).tolist():
+        digest = xxhash.xxh3_128_intdigest(joined[bounds[piece] : bounds[piece + 1]])
+        high[piece], low[piece] = divmod(digest >> 8, 2**64)
+    return low, high | sizes.view(np.uint64) << 56
+
+
+class _KnownPieces:
+    """A hash table with linear probing that says where in ``ids`` those of each piece are."""
+
+    def __init__(self):
+        self._low, self._high = np.zeros((2, PIECE_SLOTS), np.uint64)
+        self.firsts, self.counts = np.zeros((2, PIECE_SLOTS), np.int32)
+        self.ids, self._pieces = array("I"), 0
+
+    def is_full(self) -> bool:
+        return 4 * self._pieces > 3 * PIECE_SLOTS or len(self.ids) > REMEMBERED_IDS
+
+    def slots(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The slot of each key, and one place among the keys for each slot that is new."""
+        slots, new = fold(low, high).view(np.int64) & (PIECE_SLOTS - 1), []
+        pending = np.flatnonzero((self._low[slots] != low) | (self._high[slots] != high))
+        while len(pending):
+            tried = slots[pending]
+            free = pending[self._high[tried] == 0]
+            claimed, firsts = np.unique(slots[free], return_index=True)
+            self._low[claimed], self._high[claimed] = low[free[firsts]], high[free[firsts]]
+            new += free[firsts].tolist()
+            missed = (self._low[tried] != low[pending]) | (self._high[tried] != high[pending])
+            pending = pending[missed]
+            slots[pending] = (tried[missed] + 1) % PIECE_SLOTS
+        self._pieces += len(new)
+        return slots, new
+
+    def fill(self, slots: np.ndarray, ids: list[list[int]]) -> None:
+        offsets = offsets_of(list(map(len, ids)))
+        self.firsts[slots], self.counts[slots] = len(self.ids) + offsets[:-1], np.diff(offsets)
+        self.ids.extend(chain.from_iterable(ids))
+
+
 class PieceEncoder:
-    """A tokenizer that remembers the ids of the pieces it has seen, up to ``REMEMBERED_BYTES``."""
+    """A tokenizer that remembers the ids of a bounded number of the pieces it has seen."""
 
     def __init__(self, definition: str):
         # Spark gives each task one core.
@@ -63,49 +111,35 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._known = _KnownPieces()
         self.cutting = True
         expected = self._tokenizer.encode(_PROBE.decode(), add_special_tokens=False).ids
         self.cutting = self.encode([_PROBE])[1].tolist() == expected
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_binary())
-        self._offsets, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def _learn(self, pieces: pa.Array) -> None:
-        counts, ids = [], [self._ids]
-        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_AT_ONCE):
-            texts = [piece.decode(errors="replace") for piece in some]
+    def _ids_of(self, joined: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each of the pieces between some bounds has, and all those ids."""
+        if self._known.is_full():
+            self._known = _KnownPieces()
+        slots, new = self._known.slots(*_keys(joined, bounds))
+        for some in map(np.array, batched(new, _PIECES_PER_CALL)):
+            extents = zip(bounds[some].tolist(), bounds[some + 1].tolist(), strict=True)
+            texts = [joined[start:stop].decode(errors="replace") for start, stop in extents]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            found = [encoding.ids for encoding in encodings]
-            counts.extend(map(len, found))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets_of(counts)[1:]])
-        self._ids = np.concatenate(ids)
-
-    def _numbers(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place among the known ones, to which the new ones are added."""
-        if self._pieces.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._learn(coded.dictionary[known:])
-        self._pieces = coded.dictionary
-        return coded.indices.to_numpy()[known:]
+            self._known.fill(slots[some], [encoding.ids for encoding in encodings])
+        counts, ids = self._known.counts[slots], np.frombuffer(self._known.ids, np.uint32)
+        return counts, ids[ranges(self._known.firsts[slots], counts)]
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """``(offsets, ids)``, in which text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
-        joined, origins = b"".join(texts), offsets_of([len(text) for text in texts])
-        data = np.frombuffer(joined, np.uint8)
+        joined, origins = b"".join([*texts, bytes(16)]), offsets_of(list(map(len, texts)))
+        data = np.frombuffer(joined, np.uint8)[: origins[-1]]
         cuts = _cuts(data) if self.cutting else np.zeros(len(data) + 1, bool)
         cuts[origins] = True
-        bounds = np.flatnonzero(cuts)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        numbers = self._numbers(pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers))
-        firsts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - firsts
-        offsets = offsets_of(counts)[np.searchsorted(bounds, origins)]
-        return offsets, self._ids[ranges(firsts, counts)]
+        bounds, step = np.flatnonzero(cuts), PIECE_SLOTS // 16
+        parts = (bounds[first : first + step + 1] for first in range(0, len(bounds), step))
+        counts, ids = zip(*(self._ids_of(joined, part) for part in parts), strict=True)
+        offsets = offsets_of(np.concatenate(counts))
+        return offsets[np.searchsorted(bounds, origins)], np.concatenate(ids)
 
 
 class DocumentEncoder:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martloom.llm import pfor, queries, recipe, token_store
+from martloom.llm import pfor, queries, recipe, token_store, tokenizing
 from martloom.llm.token_store import read_documents, read_range, write_tokens
 from martloom.llm.tokenizing import PieceEncoder, tokenizer_file
 from tests.building import frame
@@ -17,14 +17,15 @@ from tests.llm.corpora import DOCUMENTS, by_id, documents
 
 # Pieces of text at whose borders tokenizers decide where to split.
 FRAGMENTS = [
-    *"aZé1.,;:!?'\"-<|ΣЖ中😀 \n\t\r\x1c\x85\u00a0\u0301\u2003\u3000",
+    *"aZé1.,;:!?'\"#*)-<|ΣЖ中😀 \n\t\r\x1c\x85\u00a0\u0301\u2003\u3000",
     *["'s", "'ll", "  ", "\n\n", "the", "İ", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
 @pytest.mark.parametrize("name", [recipe.STORE_TOKENIZER, recipe.PACKING_TOKENIZER])
-def test_remembering_pieces_changes_no_id(name):
+def test_remembering_and_forgetting_pieces_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "PIECE_SLOTS", 128)
     encoder = PieceEncoder(Path(tokenizer_file(name)).read_text("utf-8"))
     assert encoder.cutting
 
