@@ -123,7 +123,7 @@ def publish_profiles(
     An answer that isn't valid JSON documents is kept as a row with only ``corrupt_record`` set.
     Returns the main registration facts of each saved row, or the flat table whole.
     """
-    answered = responses.read_responses(spark, source, endpoints).where(responses.answered())
+    answered = responses.answered_responses(spark, source, endpoints)
     bodies = materialize(responses.counted(responses.latest(answered).select("endpoint", "body")))
     profiles = _Profiles(bodies, endpoints)
     corrupt = bodies.where(F.isnull("documents") & ~is_blank(F.col("body")))

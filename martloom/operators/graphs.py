@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martloom.operators.combine import union_all
 from martloom.operators.ordered import OrderedGroups, next_row, with_position
-from martloom.operators.sizes import is_small
+from martloom.operators.sizes import is_small, spread_small
 from martloom.operators.skew import HotKeys, lookup, skewed_join
 from martloom.scratch import materialize, materialize_and_count, materialize_and_measure
 from martloom.session import shuffle_partitions
@@ -67,7 +67,8 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     steps = links.toDF("b", "onward")
     levels = [links]
     while size:
-        stepped = skewed_join(levels[-1], steps, "b").select("a", F.col("onward").alias("b"))
+        frontier = spread_small(levels[-1], "a")
+        stepped = skewed_join(frontier, steps, "b").select("a", F.col("onward").alias("b"))
         fresh = stepped.where(F.col("a") != F.col("b")).withColumn("known", F.lit(False))
         known = union_all(levels[-2:]).withColumn("known", F.lit(True))
         reached = fresh.union(known).groupBy("a", "b").agg(F.bool_or("known").alias("known"))

@@ -88,6 +88,14 @@ def latest_usable(
     return latest(read_responses(spark, source, endpoints).where(usable()).drop("http_status"))
 
 
+def answered_responses(
+    spark: SparkSession, source: Source, endpoints: Sequence[str] | None = None
+) -> DataFrame:
+    """The accepted calls, laid out so that every core has some bodies to parse."""
+    accepted = read_responses(spark, source, endpoints).where(answered()).drop("http_status")
+    return spread_small(accepted, "endpoint", "inn")
+
+
 def counted(responses: DataFrame) -> DataFrame:
     """Add each body's number of ``documents``, which is null if it isn't valid documents."""
     # Behind a generator, a later filter on the number doesn't parse the body again.
@@ -99,8 +107,8 @@ def stored_latest_bodies(
     spark: SparkSession, source: Source, endpoints: Sequence[str] | None = None
 ) -> DataFrame:
     """``latest_usable`` bodies with their number of ``documents``, stored to be read repeatedly."""
-    log = counted(read_responses(spark, source, endpoints).where(answered()))
-    chosen = latest(log.dropna(subset="documents").drop("http_status"))
+    log = counted(answered_responses(spark, source, endpoints))
+    chosen = latest(log.dropna(subset="documents"))
     return materialize(chosen.select("endpoint", "response_id", "body", "documents"), "bodies")
 
 
@@ -111,7 +119,8 @@ def documents(responses: DataFrame, schema: StructType | str) -> DataFrame:
 
 def inferred_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Each endpoint's schema as paths and types, inferred from all of its usable responses."""
-    return infer_paths(read_responses(spark, source).where(usable()), "endpoint", "body")
+    with_documents = counted(answered_responses(spark, source)).where(F.col("documents") > 0)
+    return infer_paths(with_documents, "endpoint", "body")
 
 
 def expanded_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -178,13 +187,8 @@ def field_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 def document_changes(spark: SparkSession, source: Source) -> DataFrame:
     """Every value that changed between a company's successive documents from one endpoint."""
-    fetches = (
-        spread_small(read_responses(spark, source), "endpoint", "inn")
-        .where(usable() & F.col("body").contains("{"))
-        .drop("http_status")
-        .distinct()
-    )
-    in_order = OrderedGroups.of(fetches, ["endpoint", "inn"], FETCH_ORDER)
+    fetches = counted(answered_responses(spark, source)).where(F.col("documents") > 0)
+    in_order = OrderedGroups.of(fetches.distinct(), ["endpoint", "inn"], FETCH_ORDER)
     pairs = in_order.scan(previous=previous_row("response_id", "body")).rows()
     compared = pairs.select(
         "endpoint",

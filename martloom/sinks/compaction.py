@@ -14,7 +14,7 @@ from martloom.functions.text import column
 from martloom.operators.ordered import OrderedGroups, sum_before
 from martloom.operators.skew import lookup
 from martloom.scratch import materialize, materialize_and_measure
-from martloom.sinks.partitions import overwrite_partitions
+from martloom.sinks.partitions import in_partitions, overwrite_partitions
 from martloom.sinks.tables import partition_columns, recover_table, replace_table, sql_name
 
 _PLACES_PER_FILE = 2**20
@@ -43,8 +43,10 @@ def _restore(spark: SparkSession, table: str, copy: str) -> None:
 
 def _rewrite(pieces: DataFrame, table: str, copy: str, target_bytes: int, tasks: int) -> None:
     """Lay a partition's files end to end, cut that every ``target_bytes``, and write each cut."""
-    spark = pieces.sparkSession
-    rows = spark.table(sql_name(table)).select(
+    rows, crowded = pieces.sparkSession.table(sql_name(table)), pieces.select("part.*").distinct()
+    for name, values in zip(crowded.columns, zip(*crowded.collect(), strict=True), strict=True):
+        rows = in_partitions(rows, name, set(values))
+    rows = rows.select(
         F.struct("*").alias("row"),
         F.col("_metadata.file_path").alias("file"),
         F.monotonically_increasing_id().alias("serial"),
@@ -54,11 +56,9 @@ def _rewrite(pieces: DataFrame, table: str, copy: str, target_bytes: int, tasks:
     # The cuts of one partition go to consecutive tasks, so no two of them end up in one file.
     task = F.pmod(F.hash("part") + cut, F.lit(tasks)).cast("int").alias("task")
     copied = replace_table(rows.join(pieces, "file").select("row", "start", "serial", task), copy)
-    partitions = (F.col("row")[name] for name in partition_columns(spark, table))
-    dealt = copied.repartitionById(tasks, F.col("task"))
-    overwrite_partitions(
-        dealt.sortWithinPartitions(*partitions, "start", "serial").select("row.*"), table
-    )
+    order = [*(F.col("row")[name] for name in crowded.columns), "start", "serial"]
+    dealt = copied.repartitionById(tasks, F.col("task")).sortWithinPartitions(*order)
+    overwrite_partitions(dealt.select("row.*"), table)
 
 
 def compact_table(spark: SparkSession, table: str, target_bytes: int = 128 * 2**20) -> DataFrame:

@@ -1,7 +1,7 @@
 """Updating a partitioned table by rewriting only the partitions that changed."""
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +67,8 @@ def _only_partition_column(spark: SparkSession, table: str) -> str:
     return partitions[0]
 
 
-def _in_partitions(rows: DataFrame, partition: str, values: Sequence) -> DataFrame:
+def in_partitions(rows: DataFrame, partition: str, values: Collection) -> DataFrame:
+    """The rows with one of these values, null included. Other partitions are not read."""
     chosen = column(partition).isin([value for value in values if value is not None])
     return rows.where(chosen | column(partition).isNull() if None in values else chosen)
 
@@ -112,7 +113,7 @@ def upsert_partitions(
     touched = [row[0] for row in changes.select(column(partition)).distinct().collect()]
     if not touched:
         return
-    stored = _in_partitions(spark.table(sql_name(table)), partition, touched)
+    stored = in_partitions(spark.table(sql_name(table)), partition, touched)
     if version:
         merged = latest_per_key(stored.unionByName(changes), keys, version)
     else:
@@ -137,7 +138,7 @@ def refresh_partitions(wanted: DataFrame, table: str) -> DataFrame:
         return report.where(F.col("action").isin(*actions)).select(column(partition))
 
     if written := [row[0] for row in having("added", "replaced").collect()]:
-        rows = _in_partitions(wanted, partition, written)
+        rows = in_partitions(wanted, partition, written)
         overwrite_partitions(arranged_for_writing(rows, [partition]), table)
     drop_partitions(having("dropped"), table)
     return report
