@@ -8,6 +8,7 @@ import pytest
 from martloom.llm import queries
 from martloom.llm.graph_search import search_graph
 from martloom.llm.neighbour_graph import NeighbourGraph, build_graph
+from martloom.llm.recall import measure_recall
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm import brute_force, corpora
@@ -49,6 +50,12 @@ def test_recall_on_clusters_with_one_very_common_vector(spark, tmp_path):
     assert len(found) == 90 and recall(found, vectors) >= 0.95
 
 
+def test_measured_recall_counts_the_true_neighbours_found(spark):
+    rows = frame(spark, EMBEDDINGS, [(n, [2.0**n]) for n in range(9)] + [(9, None)]).repartition(3)
+    found = frame(spark, "query_id bigint, vec_id bigint", [(0, 1), (0, 2), (8, 7), (8, 0)])
+    assert measure_recall(found, rows.where("vec_id % 8 = 0"), rows, k=2) == 0.75
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0]), (4, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
