@@ -167,16 +167,14 @@ def _connect_shard(percent: int, seats: pa.Table) -> pa.Table:
     seats = seats.sort_by([(name, "descending") for name in ("locality", "digest", "home", "node")])
     distinct = run_starts(seats["digest"].to_numpy())
     sizes, shingles = from_lists(seats["shingles"].filter(distinct))
-    found = Shard(sizes, shingles, np.arange(len(sizes)), percent).connect()[
-        np.cumsum(distinct) - 1
-    ]
+    index = Shard(sizes, shingles, np.arange(len(sizes)), percent)
+    found = index.connect()[np.cumsum(distinct) - 1]
     smallest = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(smallest, found, seats["node"].to_numpy())
     keeping = pa.array(np.arange(len(seats)), mask=~(distinct & seats["home"].to_numpy()))
     columns = dict(zip(seats.column_names, seats.columns, strict=True))
-    return pa.table(
-        columns | {"shingles": seats["shingles"].take(keeping), "group": smallest[found]}
-    )
+    columns |= {"shingles": seats["shingles"].take(keeping), "group": smallest[found]}
+    return pa.table(columns)
 
 
 def _searched_shards(
@@ -197,9 +195,8 @@ def _searched_shards(
     sets = materialize(described, "sets")
     seats = _seat(sets.where(F.isnotnull("digest")), capacity)
     schema = seats.withColumn("group", F.col("node")).schema.toNullable()
-    connected = seats.groupBy("shard").applyInArrow(
-        lambda own: _connect_shard(percent, own), schema
-    )
+    shards = seats.groupBy("shard")
+    connected = shards.applyInArrow(lambda own: _connect_shard(percent, own), schema)
     lone = sets.where(F.isnull("digest")).select(*_DOCUMENT)
     return connected.drop("digest").unionByName(lone, allowMissingColumns=True)
 
