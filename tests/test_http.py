@@ -2,9 +2,11 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 from collections import Counter
+from unittest.mock import Mock
 from urllib.response import addinfourl
 
 import pytest
@@ -94,7 +96,7 @@ def test_a_busy_service_is_left_alone_as_long_as_it_asks(monkeypatch, header, wa
             raise urllib.error.HTTPError(request.full_url, 429, "", {"Retry-After": header}, None)
 
     slept = []
-    monkeypatch.setattr(http.time, "sleep", slept.append)
+    monkeypatch.setattr(http, "time", Mock(wraps=time, sleep=slept.append))
     outcome = http._fetch_one(Service("busy://service"), urllib.request.build_opener(Busy()), {})
     assert (outcome[:2], slept) == ((False, 429), waits)
 
