@@ -1,6 +1,7 @@
 """Saving the web service's documents as tables, without knowing their schemas beforehand."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from martloom.functions.times import utc_month
 from martloom.operators import nested
 from martloom.operators.columns import SchemaError, plain_names, require_unique_names
 from martloom.operators.combine import union_all
-from martloom.operators.json_columns import DocumentColumns
+from martloom.operators.json_columns import DocumentColumns, allowing_repeated_keys
 from martloom.operators.json_schema import Shape, infer_shapes
 from martloom.plans import responses
 from martloom.scratch import materialize_and_measure, scratch_database, scratch_table
@@ -50,9 +51,11 @@ def _publish_all(
         f"{database}.{names[name]}": rows if rows.columns else rows.select(filler)
         for name, rows in tables
     }
+    with allowing_repeated_keys(spark):
+        replaced = replace_tables(spark, contents)
     tallies = [
         saved.agg(F.lit(name), F.count("*"), F.lit(",".join(sorted(rows.columns))))
-        for (name, rows), saved in zip(tables, replace_tables(spark, contents), strict=True)
+        for (name, rows), saved in zip(tables, replaced, strict=True)
     ]
     if not tallies:
         return spark.createDataFrame([], "name string, rows bigint, columns string")
@@ -129,15 +132,18 @@ def append_documents(load: DataFrame, table: str) -> DataFrame:
         months=F.collect_set("month"),
     )
     shape = infer_shapes(texts.withColumn("all", F.lit("")), "all", "json").get("", Shape())
+    save = partial(replace_table, partition_by=_PROVENANCE[-1:])
     if recover_table(spark, table):
         stored = spark.table(sql_name(table))
         shape |= _shape_of(stored)
         held = stored.where(F.col("month").isin(seen["months"]))
         texts = texts.join(held, list(_DOCUMENT_KEY), "left_anti")
         if extend_schema(spark, table, _nested(texts, shape).schema):
-            return append_to_table(_nested(texts, shape), table)
-        texts = texts.unionByName(stored.select(*_PROVENANCE))
-    return replace_table(_nested(texts, shape), table, partition_by=_PROVENANCE[-1:])
+            save = append_to_table
+        else:
+            texts = texts.unionByName(stored.select(*_PROVENANCE))
+    with allowing_repeated_keys(spark):
+        return save(_nested(texts, shape), table)
 
 
 def load_by_month(

@@ -13,7 +13,7 @@ from martloom.functions.text import is_blank
 from martloom.operators import nested
 from martloom.operators.columns import plain_names
 from martloom.operators.combine import join_many, joined_names
-from martloom.operators.json_columns import DocumentColumns
+from martloom.operators.json_columns import DocumentColumns, allowing_repeated_keys
 from martloom.operators.json_schema import Shape, infer_shapes
 from martloom.plans import responses
 from martloom.plans.dossiers import all_requests, pending_requests
@@ -111,6 +111,11 @@ class _Profiles:
         return self["req"].value("org.name.short").alias("short_name")
 
 
+def _save(parsed: DataFrame, table: str) -> DataFrame:
+    with allowing_repeated_keys(parsed.sparkSession):
+        return replace_table(parsed, table)
+
+
 def publish_profiles(
     spark: SparkSession,
     source: Source,
@@ -132,9 +137,9 @@ def publish_profiles(
     )
     target = target or scratch_table(spark, "company_profiles")
     if flat:
-        return replace_table(nested.flatten_nested(profiles.regular(rows)), target)
+        return _save(nested.flatten_nested(profiles.regular(rows)), target)
     registration = profiles["req"]
-    return replace_table(rows, target).select(
+    return _save(rows, target).select(
         *DOCUMENT_KEYS,
         profiles.short_name(),
         registration.value("org.status.dissolved", "boolean").alias("dissolved"),
@@ -158,7 +163,7 @@ def publish_joined_profiles(
     Returns an overview of each saved profile.
     """
     profiles = _Profiles(responses.stored_latest_bodies(spark, source, endpoints), endpoints)
-    return replace_table(profiles.rows, target or scratch_table(spark, "joined_profiles")).select(
+    return _save(profiles.rows, target or scratch_table(spark, "joined_profiles")).select(
         *DOCUMENT_KEYS,
         profiles.short_name(),
         profiles["contacts"].length("phones").alias("phones"),
@@ -187,7 +192,7 @@ def fetch_profiles(
     answers = materialize(responses.counted(answers), "bodies")
     profiles = _Profiles(answers, endpoints)
     target = target or scratch_table(spark, "profiles")
-    saved = replace_table(profiles.rows, target)
+    saved = _save(profiles.rows, target)
     failures = answers.where(F.isnull("documents")).drop("documents")
     others = {
         flat_target or f"{target}_flat": nested.flatten_nested(profiles.regular(saved)),

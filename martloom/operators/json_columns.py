@@ -5,10 +5,11 @@ one that a join has to prefix. So fields are always found by their keys, never b
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
@@ -17,6 +18,12 @@ from martloom.functions.text import column
 from martloom.operators.columns import distinct_names
 from martloom.operators.json_schema import Shape
 from martloom.operators.nested import OWN_VALUE
+from martloom.session import session_settings
+
+
+def allowing_repeated_keys(spark: SparkSession) -> AbstractContextManager:
+    """Save parsed documents under this, or Spark drops a mixed field in which a key repeats."""
+    return session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
 
 
 def _storable(kind: DataType) -> DataType:

@@ -103,6 +103,12 @@ def test_flat_tables_of_mixed_kinds_and_odd_endpoints(spark, database):
     assert objects == [(None, None, None), (1, None, 1), (1, None, 2), (2, "a", None)]
 
 
+def test_the_last_of_repeated_keys_counts_in_a_mixed_field_too(spark, database):
+    bodies = ['{"o": {"x": 1, "y": 2, "y": 3}}', '{"o": "a"}']
+    jobs.publish_flat_tables(spark, logged(spark, {"t": bodies}), database)
+    assert rows_of(spark.table(f"{database}.t")) == [(None, 1, 3), ("a", None, None)]
+
+
 def test_a_field_that_is_sometimes_an_array_gets_a_child_table(spark, database):
     jobs.publish_child_tables(spark, logged(spark, MIXED), database)
     elements = rows_of(spark.table(f"{database}.arrays_p"), "response_id", "p_index", "p")
