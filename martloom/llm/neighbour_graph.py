@@ -3,10 +3,12 @@
 Every node starts with random neighbours. In each step Spark joins the edges, in both directions, to
 the vectors, which brings each node's neighbourhood to one task. Its members are neighbours of
 neighbours to each other; they are compared, and every node keeps the nearest that it was offered.
-Nodes are hashed into blocks of bounded size, and a vector goes only once to a block that needs it.
+Nodes are hashed into blocks of bounded size, and a vector goes only once to a block that needs it:
+at most once for each of its edges. Vectors and offers travel between the blocks in parcels.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.arrays import from_lists, portions, ranges, run_bounds, run_starts, to_lists
 from martloom.llm.corpus import releasing_shuffles
+from martloom.llm.parcels import PARCELS, ByRemainder, arrived, deliver, posted, send
 from martloom.operators.ordered import with_position
 from martloom.operators.skew import lookup
 from martloom.scratch import materialize, materialize_and_measure
@@ -31,7 +34,9 @@ COMPONENTS_PER_BLOCK = 2**17
 _OFFERS_PER_NEIGHBOURHOOD = 6
 _PAIRS_AT_ONCE = 2**19
 _LONG_LINKS = 2
-_OFFERS = "node bigint, offered array<bigint>, distances array<float>"
+_OFFERS = pa.schema(
+    {"node": pa.int64(), "offered": pa.list_(pa.int64()), "distances": pa.list_(pa.float32())}
+)
 _LISTS = "neighbours array<bigint>, distances array<float>, fresh array<boolean>"
 
 
@@ -123,6 +128,20 @@ def _compare(
     return seats[place, one], seats[place, other], np.abs(distances.ravel()[offers])
 
 
+def _guests(blocks: int, dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each node once for every ``block`` that it has tickets for, with those tickets."""
+    for batch in batches:
+        for first, stop in portions(np.full(len(batch), dimension), COMPONENTS_PER_BLOCK):
+            nodes = batch.slice(first, stop - first)
+            counts, tickets = from_lists(nodes["tickets"])
+            visits = np.repeat(np.arange(len(nodes)), counts) * blocks + (tickets >> 1) % blocks
+            order = np.lexsort([tickets, visits])
+            bounds = run_bounds(visits[order])
+            rows, hosts = np.divmod(visits[order[bounds[:-1]]], blocks)
+            columns = {name: nodes[name].take(rows) for name in ("node", "vector", "bound")}
+            yield pa.table(columns | {"block": hosts, "tickets": to_lists(bounds, tickets[order])})
+
+
 def _local_join(degree: int, dimension: int, scale: float, guests: pa.Table) -> pa.Table:
     """Compare the members of all neighbourhoods in one block, and sum up the offers to each."""
     guests = guests.sort_by("node")
@@ -203,32 +222,29 @@ def _descend(
 ) -> DataFrame:
     """One step. A *ticket* is twice the node whose neighbourhood it admits to, plus 1 if new."""
 
-    def ticket(member: str, host: str, fresh: Column) -> Column:
-        number = 2 * F.col(host) + fresh.cast("bigint")
-        block = F.col(host) % blocks
-        return F.struct(F.col(member).alias("node"), block.alias("block"), number.alias("ticket"))
-
-    fresh = F.col("fresh")
-    both_ways = F.array(ticket("node", "neighbour", fresh), ticket("neighbour", "node", fresh))
-    hosts = graph.select(F.inline(F.array(ticket("node", "node", F.lit(False)))))
-    tickets = (
-        edges.select(F.inline(both_ways))
-        .union(hosts)
-        .repartition("node")
-        .groupBy("node", "block")
-        .agg(F.collect_list("ticket").alias("tickets"))
-    )
+    def ticket(member: str, host: str) -> Column:
+        number = 2 * F.col(host) + F.col("fresh").cast("bigint")
+        return F.struct(F.col(member).alias("node"), number.alias("ticket"))
+
+    both_ways = F.array(ticket("node", "neighbour"), ticket("neighbour", "node"))
+    with_own = F.array_append(F.collect_list("ticket"), 2 * F.col("node")).alias("tickets")
+    tickets = edges.select(F.inline(both_ways)).repartition("node").groupBy("node").agg(with_own)
     bound = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf).cast("float"))
+    holders = tickets.join(graph.select("node", "vector", bound.alias("bound")), "node")
+    to_hosts, to_homes = ByRemainder("block", blocks), ByRemainder("node", blocks)
 
     def local_join(guests: pa.Table) -> pa.Table:
-        return _local_join(degree, dimension, scale, guests)
+        return posted(to_homes, _local_join(degree, dimension, scale, guests))
+
+    def accept(own: pa.Table, mail: pa.Table) -> pa.Table:
+        parcels = mail["parcel"].to_pylist()
+        return _accept(degree, own, to_homes.combine(parcels) if parcels else _OFFERS.empty_table())
 
-    guests = tickets.join(graph.select("node", "vector", bound.alias("bound")), "node")
-    offers = guests.groupBy("block").applyInArrow(local_join, _OFFERS)
-    block = F.col("node") % blocks
+    sent = send(holders.sortWithinPartitions("node"), partial(_guests, blocks, dimension), to_hosts)
+    offers = arrived(deliver(sent, to_hosts, local_join, PARCELS), to_homes)
     schema = f"node bigint, vector {dict(graph.dtypes)['vector']}, {_LISTS}"
-    by_block = graph.groupBy(block).cogroup(offers.groupBy(block))
-    return by_block.applyInArrow(lambda own, offered: _accept(degree, own, offered), schema)
+    by_block = graph.groupBy(F.col("node") % blocks).cogroup(offers.groupBy("slot"))
+    return by_block.applyInArrow(accept, schema)
 
 
 def _with_links(graph: DataFrame, degree: int, size: int, seed: int) -> DataFrame:

@@ -10,11 +10,14 @@ then go to ranges of buckets first, where they are combined and packed anew.
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from martloom.llm.arrays import run_bounds
 from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -37,6 +40,25 @@ class Packer(Protocol):
         """The records of all these parcels."""
 
 
+class ByRemainder:
+    """Packs the rows of Arrow tables. A row's bucket is one of its numbers modulo ``buckets``."""
+
+    def __init__(self, column: str, buckets: int):
+        self.buckets, self._column = buckets, column
+
+    def pack(self, records: pa.Table, stride: int) -> Iterator[tuple[int, bytes]]:
+        addresses = records[self._column].to_numpy() % self.buckets // stride
+        order = np.argsort(addresses, kind="stable")
+        for first, stop in pairwise(run_bounds(addresses[order])):
+            with pa.ipc.new_stream(sink := pa.BufferOutputStream(), records.schema) as writer:
+                writer.write_table(records.take(order[first:stop]))
+            yield int(addresses[order[first]]), sink.getvalue().to_pybytes()
+
+    def combine(self, parcels: list[bytes]) -> pa.Table:
+        tables = (pa.ipc.open_stream(parcel).read_all() for parcel in sorted(parcels))
+        return pa.concat_tables(tables).combine_chunks()
+
+
 def _addressed(packer: Packer, stride: int, records) -> pa.Table:
     """A range's parcels are spread over as many slots as it has buckets, by their content."""
     rows = [
@@ -81,10 +103,15 @@ def send(
     return rows.mapInArrow(pack, PARCELS)
 
 
+def arrived(parcels: DataFrame, packer: Packer) -> DataFrame:
+    """The parcels after all their legs but the last, so that each ``slot`` is one bucket."""
+    for stride in _strides(packer)[1:]:
+        parcels = _per_slot(parcels, packer, partial(_addressed, packer, stride), PARCELS)
+    return parcels
+
+
 def deliver(
     parcels: DataFrame, packer: Packer, consume: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
     """Bring each bucket's records together, and ``consume`` them into rows of ``schema``."""
-    for stride in _strides(packer)[1:]:
-        parcels = _per_slot(parcels, packer, partial(_addressed, packer, stride), PARCELS)
-    return _per_slot(parcels, packer, consume, schema)
+    return _per_slot(arrived(parcels, packer), packer, consume, schema)

@@ -5,7 +5,7 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from martloom.llm import queries
+from martloom.llm import parcels, queries
 from martloom.llm.graph_search import search_graph
 from martloom.llm.neighbour_graph import NeighbourGraph, build_graph
 from martloom.llm.recall import measure_recall
@@ -56,7 +56,8 @@ def test_measured_recall_counts_the_true_neighbours_found(spark):
     assert measure_recall(found, rows.where("vec_id % 8 = 0"), rows, k=2) == 0.75
 
 
-def test_odd_rows_and_ties(spark):
+def test_odd_rows_and_ties(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     usable = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 1.0]), (4, [1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, start=5)]
