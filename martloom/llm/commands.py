@@ -24,8 +24,8 @@ def _written(rows: DataFrame, output: str) -> DataFrame:
 
 def filter_quality(spark: SparkSession, documents: str, labels: str, output: str) -> DataFrame:
     """Keep the documents that resemble those labelled good."""
-    kept = stages.drop_poor_documents(spark, spark.read.parquet(documents), {"labels": labels})
-    return _written(kept, output)
+    docs, source = spark.read.parquet(documents), {"labels": spark.read.parquet(labels)}
+    return _written(stages.drop_poor_documents(spark, docs, source), output)
 
 
 def filter_urls(

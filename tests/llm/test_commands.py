@@ -3,17 +3,34 @@ from martloom.llm import recipe
 from martloom.llm.commands import JOBS
 from martloom.llm.tokenizing import tokenizer_file
 from tests.building import frame
+from tests.comparing import rows_of
 from tests.llm.corpora import DOCUMENTS, prose
+from tests.llm.test_quality import LABELS
+
+
+def run(spark, line):
+    cli.run(spark, cli.build_parser("martloom.llm", JOBS, {}).parse_args(line.split()))
 
 
 def test_one_command_reads_what_another_wrote(spark, tmp_path):
-    raw, mixed, packed = (str(tmp_path / name) for name in ("raw", "mixed", "packed"))
-    frame(spark, DOCUMENTS, [(1, prose(1, 9), "a"), (2, prose(2, 9), "b")]).write.parquet(raw)
+    raw, labels, good, mixed, packed = (str(tmp_path / str(number)) for number in range(5))
+    rows = [(1, prose(1, 12), "a"), (2, prose(2, 12), "b"), (3, "too short", "a")]
+    frame(spark, DOCUMENTS, rows).write.parquet(raw)
+    frame(spark, LABELS, [(1, 1, 0)]).write.parquet(labels)
     tokenizer = tokenizer_file(recipe.PACKING_TOKENIZER)
-    for line in (
-        f"mix --documents {raw} --output {mixed} --weights a=1",
-        f"pack --documents {mixed} --output {packed} --tokenizer {tokenizer} --length 256",
-    ):
-        cli.run(spark, cli.build_parser("martloom.llm", JOBS, {}).parse_args(line.split()))
+    run(spark, f"filter-quality --documents {raw} --labels {labels} --output {good}")
+    run(spark, f"mix --documents {good} --output {mixed} --weights a=1")
+    run(spark, f"pack --documents {mixed} --output {packed} --tokenizer {tokenizer} --length 256")
     (sequence,) = spark.read.parquet(packed).collect()
     assert (sequence.doc_ids, len(sequence.ids)) == ([1, 1], 4 * 256)
+
+
+def test_url_rules_are_given_as_options(spark, tmp_path):
+    pages, judged = str(tmp_path / "pages"), str(tmp_path / "judged")
+    urls = [("http://a.example/ads/",), ("http://a.example/news/",)]
+    frame(spark, "url string, html string", urls).write.parquet(pages)
+    run(spark, f"filter-urls --pages {pages} --output {judged} --rules example/ads/=block")
+    assert rows_of(spark.read.parquet(judged), "path", "verdict") == [
+        ("/ads/", "block"),
+        ("/news/", "allow"),
+    ]
