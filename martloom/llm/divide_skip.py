@@ -7,13 +7,16 @@ binary search.
 
 Equal lists are kept once, with their number as a weight, since copied passages make many of them.
 The merge also jumps over sets that are already connected to the query, so a group of near copies
-costs one link for each member instead of one for each pair.
+costs one link for each member instead of one for each pair. A query that just misses such a group
+has no short lists; then the merge also jumps over the sets that a parity bitmap rules out (Sandes,
+Teodoro and Melo, 2020). Neither jump can lose a link.
 """
 
 import math
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,6 +28,8 @@ ship_with_tasks(__name__)
 
 # The cost of probing a long list relative to merging a short one, which decides how many are long.
 _PROBE_COST = 0.02
+# Bitmaps are worth comparing if the short lists have this many entries for each set that may link.
+_DENSE_LISTS = 2
 
 
 class Shard:
@@ -32,7 +37,7 @@ class Shard:
 
     def __init__(self, sizes: np.ndarray, elements: np.ndarray, groups: np.ndarray, percent: int):
         self._sizes, self._groups, self._percent = sizes, groups.copy(), percent
-        order = np.argsort(elements)
+        self._elements, order = elements, np.argsort(elements)
         holders = np.repeat(np.arange(len(sizes)), sizes)[order]
         bounds = run_bounds(elements[order])
         shared = np.diff(bounds) > 1
@@ -47,6 +52,25 @@ class Shard:
         self._offsets = offsets_of(np.bincount(members, minlength=len(sizes)))
         self._shared = np.bincount(members, self._weights[lists], len(sizes))
 
+    @cached_property
+    def _bitmaps(self) -> np.ndarray:
+        """Each element flips one bit of its set's row, so rows differ no more than sets do."""
+        words = math.ceil(self._sizes.mean() / 4)
+        bitmaps, bits = np.zeros((len(self._sizes), words), np.uint64), mix(self._elements)
+        places = np.repeat(np.arange(len(bitmaps)), self._sizes), (bits >> 6) % words
+        np.bitwise_xor.at(bitmaps, places, np.uint64(1) << (bits & 63))
+        return bitmaps
+
+    def _most_shared(self, query: int, others: np.ndarray) -> np.ndarray:
+        differing = np.bitwise_count(self._bitmaps[others] ^ self._bitmaps[query]).sum(1, np.int64)
+        return (self._sizes[others] + self._sizes[query] - differing) // 2
+
+    def _divide(self, lists: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+        """The long and the short ones of some lists, which are given longest first."""
+        most = threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
+        cut = np.searchsorted(np.cumsum(self._weights[lists]), most, side="right")
+        return lists[:cut], lists[cut:]
+
     def _probe(self, lists: np.ndarray, member: int) -> np.ndarray:
         """On each list, the first set from ``member`` on. Every list must have one."""
         origins = lists * len(self._sizes)
@@ -90,10 +114,13 @@ class Shard:
         groups = self._groups
         while len(wanted := np.flatnonzero(possible & (groups[:query] != groups[query]))):
             threshold = int(required[wanted].min())
-            most = threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)
-            cut = np.searchsorted(np.cumsum(self._weights[lists]), most, side="right")
-            long, weights = lists[:cut], self._weights[lists[:cut]]
-            for found, weight in self._merge_skip(lists[cut:], threshold - weights.sum(), wanted):
+            long, short = self._divide(lists, threshold)
+            if self._lengths[short].sum() > _DENSE_LISTS * len(wanted):
+                wanted = wanted[self._most_shared(query, wanted) >= required[wanted]]
+                if not len(wanted):
+                    return
+            weights = self._weights[long]
+            for found, weight in self._merge_skip(short, threshold - weights.sum(), wanted):
                 if weight + weights[self._probe(long, found) == found].sum() >= required[found]:
                     break
             else:
