@@ -4,8 +4,12 @@ Each query keeps a *beam* of the nearest nodes found. In one hop it asks the blo
 measure the nodes that the beam's newcomers link to; a block answers with those that are nearer than
 the beam's last, and with their links. A query is finished when no newcomer has an unseen link. Both
 halves of a hop are shuffles, so neither the index nor the queries need fit one machine.
+
+A beam of one width finds ever fewer true neighbours as the index grows. So each search measures its
+recall, and widens the beam until that is high enough.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -25,6 +29,7 @@ from martloom.llm.neighbour_graph import (
     padded,
     usable_vectors,
 )
+from martloom.llm.recall import measure_recall
 from martloom.operators.combine import union_all
 from martloom.operators.skew import lookup, skewed_join
 from martloom.scratch import materialize, materialize_and_measure
@@ -34,6 +39,9 @@ ship_with_tasks(__name__)
 
 HOPS_PER_STORED_STEP = 3
 
+_SMALL_INDEX = 2**15
+_SMALL_INDEX_BEAM = 96
+
 # A message is a query's state, its request to a block, or a block's reply. Arrays travel as bytes.
 _STATE, _REQUEST, _REPLY, _FINISHED = range(4)
 _ARRAYS = {
@@ -165,24 +173,8 @@ def _beams(asking: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
         messages = messages.where(~done)
 
 
-@releasing_shuffles
-def search_graph(
-    queries: DataFrame, graph: NeighbourGraph, k: int = 10, beam: int = 96
-) -> DataFrame:
-    """The ``k`` nearest indexed rows found for each ``(vec_id, embedding)`` of ``queries``.
-
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance of the
-    given vectors in double precision. Ties go to the smaller id, and a query's own id is left out.
-    A wider ``beam`` finds more; an index no larger than it is searched completely.
-
-    Queries that the index would not take are not answered. Of several vectors under one id, a query
-    uses the smallest and a candidate counts with its nearest. No queries or nodes give no rows.
-    """
-    usable = usable_vectors(queries).where(F.lit(graph.size > 0))
-    single = usable.groupBy(F.col("vec_id").alias("query")).agg(F.min("vector").alias("vector"))
-    asking = materialize(padded(single, graph.dimension), "queries")
-    beams = _beams(asking, graph, max(beam, k + 1))
-
+def _ranked(beams: DataFrame, asking: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
+    """For each query, the ``k`` nearest rows among those of the nodes in its beam."""
     asked, found = (F.col(name).cast("array<double>") for name in ("asked", "vector"))
     differences = F.zip_with(asked, found, lambda x, y: F.zeroifnull(x) - F.zeroifnull(y))
     score = F.sqrt(F.aggregate(differences, F.lit(0.0), lambda total, d: total + d * d))
@@ -203,3 +195,46 @@ def search_graph(
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
+
+
+def _first_beam(size: int) -> int:
+    """A guess that saves searches: vectors without clusters need about this wide a beam."""
+    return math.ceil(_SMALL_INDEX_BEAM * max(size / _SMALL_INDEX, 1) ** 0.75)
+
+
+@releasing_shuffles
+def search_graph(
+    queries: DataFrame,
+    graph: NeighbourGraph,
+    k: int = 10,
+    beam: int | None = None,
+    min_recall: float = 0.95,
+) -> DataFrame:
+    """The ``k`` nearest indexed rows found for each ``(vec_id, embedding)`` of ``queries``.
+
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance of the
+    given vectors in double precision. Ties go to the smaller id, and a query's own id is left out.
+
+    The search starts with ``beam``, which by default grows with the index. It is repeated with
+    twice the beam until a sample of the queries, held against every indexed row, has the share
+    ``min_recall`` of its true neighbours, or until the beam holds the whole index, which is exact.
+    The default leaves room for the sample's error above a recall of 0.9 over all queries.
+
+    Queries that the index would not take are not answered. Of several vectors under one id, a query
+    uses the smallest and a candidate counts with its nearest. No queries or nodes give no rows.
+    """
+    usable = usable_vectors(queries).where(F.lit(graph.size > 0))
+    single = usable.groupBy(F.col("vec_id").alias("query")).agg(F.min("vector").alias("vector"))
+    asking = materialize(padded(single, graph.dimension), "queries")
+    embedding = F.col("vector").alias("embedding")
+    asked = asking.select(F.col("query").alias("vec_id"), embedding)
+    indexed = materialize(lookup(graph.members, graph.nodes.select("node", embedding), "node"))
+    beam = max(beam or _first_beam(graph.size), k + 1)
+    while True:
+        found = materialize(_ranked(_beams(asking, graph, beam), asking, graph, k), "nearest")
+        if beam >= graph.size:
+            return found
+        recall = measure_recall(found, asked, indexed, k)
+        if recall is None or recall >= min_recall:
+            return found
+        beam = min(2 * beam, graph.size)

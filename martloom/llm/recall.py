@@ -20,7 +20,7 @@ def measure_recall(
     """The share of the ``k`` nearest ``embeddings`` that ``found`` has; null if there are none.
 
     It is measured on at most ``sample`` of the ``queries``, chosen by hash, and that bounds what is
-    broadcast. Recall falls slowly as an index grows; a wider beam brings it back.
+    broadcast. At a fixed beam, recall falls as an index grows; a wider beam brings it back.
     """
     rows, asked = usable_vectors(embeddings), usable_vectors(queries)
     dimension = rows.union(asked).agg(F.max(F.size("vector"))).first()[0] or 1

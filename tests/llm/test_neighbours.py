@@ -50,6 +50,15 @@ def test_recall_on_clusters_with_one_very_common_vector(spark, tmp_path):
     assert len(found) == 90 and recall(found, vectors) >= 0.95
 
 
+def test_the_search_widens_where_a_narrow_beam_loses_neighbours(spark):
+    # With so few links, a small index is as hard to search as a very large one.
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1200, 64)).tolist()))
+    rows = frame(spark, EMBEDDINGS, list(vectors.items()))
+    graph = build_graph(rows, degree=2, max_steps=1)
+    found = answers(search_graph(rows.where("vec_id % 40 = 0"), graph))
+    assert len(found) == 30 and recall(found, vectors) >= 0.95
+
+
 def test_measured_recall_counts_the_true_neighbours_found(spark):
     rows = frame(spark, EMBEDDINGS, [(n, [2.0**n]) for n in range(9)] + [(9, None)]).repartition(3)
     found = frame(spark, "query_id bigint, vec_id bigint", [(0, 1), (0, 2), (8, 7), (8, 0)])
