@@ -8,6 +8,8 @@ All its members but the earliest are deleted.
 
 A maximal repeated run is the union of its shortest parts that are long enough to count. So only the
 depths of those parts are looked at, and the doubling ends there, however long the documents are.
+A shorter run is boilerplate if its interval spans many documents. Then so do those of its parts, and
+the smallest depth finds them all.
 """
 
 from functools import partial
@@ -65,13 +67,22 @@ def _depths(totals: Column, min_lines: int, min_chars: int) -> Column:
     )
 
 
-def repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """Each occurrence of a repeated line: its ``line`` id, ``stretch`` and ``depths`` to test."""
+def repeated_lines(
+    docs: DataFrame, min_lines: int, min_chars: int, min_documents: int | None = None
+) -> DataFrame:
+    """Each occurrence of a repeated line: its ``line`` id, ``stretch`` and ``depths`` to test.
+
+    Where ``short`` holds, the first depth counts only if ``min_documents`` documents share it.
+    """
     lines = materialize(_lines(docs), "lines")
     uses = lines.groupBy("hash", "check").count().where(F.col("count") > 1)
-    ids = materialize(uses.select("hash", "check", F.monotonically_increasing_id().alias("line")))
+    frequent = F.lit(False) if min_documents is None else F.col("count") >= min_documents
+    line = F.monotonically_increasing_id().alias("line")
+    ids = materialize(uses.select("hash", "check", line, frequent.alias("frequent")))
     in_document = Window.partitionBy(*KEY).orderBy("position")
     ahead = F.collect_list("end").over(_along().rowsBetween(0, max(min_lines, min_chars) - 1))
+    lacks_chars = (F.size("totals") > min_lines) & ~F.array_contains("depths", min_lines)
+    depths = F.when(F.col("short"), F.array_prepend("depths", min_lines)).otherwise(F.col("depths"))
     return (
         lookup(lines, ids, ["hash", "check"])
         .drop("hash", "check")
@@ -80,7 +91,8 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         .withColumn("end", F.sum("chars").over(in_document))
         .withColumn("totals", F.array_prepend(ahead, F.col("end") - F.col("chars")))
         .withColumn("depths", _depths(F.col("totals"), min_lines, min_chars))
-        .select(*KEY, "stretch", "position", "number", "line", "depths")
+        .withColumn("short", F.col("frequent") & lacks_chars)
+        .select(*KEY, "stretch", "position", "number", "line", "short", depths.alias("depths"))
     )
 
 
@@ -115,6 +127,7 @@ def _prefixes(ranked: DataFrame, depth: int) -> DataFrame:
         .withColumn("depth", F.explode("depths"))
         .select(
             "depth",
+            (F.col("short") & (length == F.col("depths")[0])).alias("short"),
             F.col("ranks")[level].alias("front"),
             second_half["ranks"][level].alias("back"),
             F.element_at("ranks", -1).alias("rank"),
@@ -134,33 +147,51 @@ def _lcp_intervals(prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _counting(prefixes: DataFrame, min_documents: int) -> DataFrame:
+    """The long enough prefixes, and the short ones whose interval spans enough documents."""
+    short, interval = prefixes.where("short"), ["front", "back"]
+    spread = short.groupBy(*interval).agg(F.count_distinct(*KEY).alias("documents"))
+    common = materialize(spread.where(F.col("documents") >= min_documents).select(*interval))
+    return prefixes.where(~F.col("short")).unionByName(lookup(short, common, interval))
+
+
+def _later_copies(
+    docs: DataFrame, min_lines: int, min_chars: int, min_documents: int | None
+) -> DataFrame:
     """Each document's ``spans`` of lines in an LCP interval of which it isn't the earliest."""
+    repeated = repeated_lines(docs, min_lines, min_chars, min_documents)
     suffixes, needed = materialize_and_measure(
-        repeated_lines(docs, min_lines, min_chars), "suffixes", depth=F.max(F.array_max("depths"))
+        repeated, "suffixes", depth=F.max(F.array_max("depths"))
     )
     depth = needed["depth"] or 1
     prefixes = materialize(_prefixes(rank_suffixes(suffixes, depth), depth), "prefixes")
     originals = _lcp_intervals(prefixes).select("depth", "earliest.*")
+    if min_documents is not None:
+        prefixes = _counting(prefixes, min_documents)
     return merge_spans(prefixes.join(originals, originals.columns, "left_anti"))
 
 
 @releasing_shuffles
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """Delete every run of lines that also starts earlier, if it is long enough.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, min_documents: int | None = None
+) -> DataFrame:
+    """Delete every run of lines that also starts earlier, if it is long or common enough.
 
     It must have ``min_lines`` lines and ``min_chars`` characters, so a short line such as ``}``
     goes only as part of a longer repeat. Earlier is in a document with a smaller key, or further up
     in the same one; all is judged on the input. Lines are compared by 128-bit hash, without their
     outer white space. Blank lines neither count nor interrupt a run.
 
+    With ``min_documents``, a run that so many documents share is boilerplate, and needs no
+    ``min_chars``. That suits prose; source code would lose its ``}``.
+
     Adds ``spans``, the deleted ranges of line numbers from 0, and the ``kept`` text. Repeated rows
     are one document, so neither is earlier than the other. A null or empty text is kept as empty, a
     text may be of any length, and no rows give no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    finding = partial(_later_copies, docs, min_lines, min_chars)
+    finding = partial(_later_copies, docs, min_lines, min_chars, min_documents)
     spans = keep_only_result(docs.sparkSession, finding, "spans")
 
     def remaining(lines: Column) -> Column:

@@ -36,7 +36,8 @@ def repeated_byte_removal(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's text without the later copies of repeated line runs, and what went."""
-    cut = remove_repeated_lines(read_table(spark, source, "documents"))
+    docs = read_table(spark, source, "documents")
+    cut = remove_repeated_lines(docs, min_documents=recipe.BOILERPLATE_DOCUMENTS)
     removed = F.aggregate(
         "spans", F.lit(0).cast("bigint"), lambda total, span: total + span["stop"] - span["start"]
     )

@@ -16,6 +16,7 @@ SEQUENCE_LENGTH = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
+BOILERPLATE_DOCUMENTS = 5
 QUERY_EVERY = 100
 URL_RULES = (
     Rule("block", "net", "/"),

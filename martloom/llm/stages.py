@@ -46,8 +46,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: Source) ->
         for name, kind in docs.dtypes
         if name in edits
     }
-    cut = remove_repeated_lines(narrow).where(~changed | F.col("kept").rlike(WORD))
-    return restore(cut.withColumns(updates))
+    cut = remove_repeated_lines(narrow, min_documents=recipe.BOILERPLATE_DOCUMENTS)
+    return restore(cut.where(~changed | F.col("kept").rlike(WORD)).withColumns(updates))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: Source) -> DataFrame:

@@ -54,16 +54,29 @@ def later_words(texts: list[str | None], width: int) -> list[list[bool]]:
     return masks
 
 
-def first_lines(texts: list[str | None], min_lines: int, min_chars: int) -> list[list[str]]:
-    """The worded lines of each text that no long enough run seen before covers."""
+def line_runs(lines: list[str]):
+    trimmed = [line.strip(" \t\r\x0b\x0c") for line in lines]
+    for start, stop in combinations(range(len(lines) + 1), 2):
+        yield start, stop, tuple(trimmed[start:stop])
+
+
+def first_lines(
+    texts: list[str | None], min_lines: int, min_chars: int, min_documents: int | None = None
+) -> list[list[str]]:
+    """The worded lines of each text that no long or common enough run seen before covers."""
+    worded = [[line for line in (text or "").split("\n") if words_of(line)] for text in texts]
+    holders = defaultdict(set)
+    for number, lines in enumerate(worded):
+        for _, _, run in line_runs(lines):
+            holders[run].add(number)
     seen, kept = set(), []
-    for text in texts:
-        lines = [line for line in (text or "").split("\n") if words_of(line)]
-        trimmed, mask = [line.strip(" \t\r\x0b\x0c") for line in lines], [False] * len(lines)
-        for start, stop in combinations(range(len(lines) + 1), 2):
-            run = tuple(trimmed[start:stop])
-            if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
-                mask[start:stop] = [True] * len(run)
+    for lines in worded:
+        mask = [False] * len(lines)
+        for start, stop, run in line_runs(lines):
+            if run in seen and len(run) >= min_lines:
+                common = min_documents is not None and len(holders[run]) >= min_documents
+                if common or sum(map(len, run)) >= min_chars:
+                    mask[start:stop] = [True] * len(run)
             seen.add(run)
         kept.append(without(lines, mask))
     return kept

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from martloom.llm import queries
+from martloom.llm import queries, stages
 from martloom.llm.line_dedup import rank_suffixes, remove_repeated_lines
 from tests.building import frame
 from tests.llm import brute_force, corpora
@@ -20,9 +20,9 @@ def verses(count):
     return ["\n".join(draw.choices(lines, k=draw.randrange(30))) for _ in range(count)]
 
 
-def assert_as_defined(spark, texts, min_lines, min_chars):
-    rows = by_id(remove_repeated_lines(documents(spark, texts), min_lines, min_chars))
-    expected = brute_force.first_lines(texts, min_lines, min_chars)
+def assert_as_defined(spark, texts, *minimums):
+    rows = by_id(remove_repeated_lines(documents(spark, texts), *minimums))
+    expected = brute_force.first_lines(texts, *minimums)
     assert [worded_lines(row["kept"]) for row in rows] == expected
     assert all(row["spans"] or row["kept"] == (row["text"] or "") for row in rows)
 
@@ -49,6 +49,19 @@ def test_lines_that_most_documents_share(spark):
     assert_as_defined(spark, [*texts, "Home\nalone", "x\n" * 150], 1, 8)
 
 
+def test_short_boilerplate_goes_and_a_refrain_stays(spark):
+    bodies, refrain = [prose(n, 12) for n in range(1, 6)], "\n".join(["la"] * 9)
+    docs = documents(spark, [*(f"{body}\nShare this" for body in bodies), refrain])
+    expected = [f"{bodies[0]}\nShare this", *bodies[1:], refrain]
+    digest = queries.repeated_line_removal(spark, {"documents": docs})
+    for result in (digest, stages.drop_repeated_lines(spark, docs, {})):
+        assert [row["text"] for row in by_id(result)] == expected
+
+
+def test_short_runs_of_several_lines_that_many_documents_share(spark):
+    assert_as_defined(spark, verses(40), 2, 8, 5)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     line = prose(1, 20)
     docs = frame(spark, DOCUMENTS, [(None, line), (1, line), (1, line), (2, f"a\n{line}\nb")])
@@ -64,5 +77,5 @@ def test_no_rows(spark):
 def test_the_sample_corpus(spark, tiny_tables):
     texts = [doc["text"] for doc in corpora.stored_rows(tiny_tables, "documents")]
     rows = by_id(queries.repeated_line_removal(spark, tiny_tables))
-    assert [worded_lines(row["text"]) for row in rows] == brute_force.first_lines(texts, 1, 50)
+    assert [worded_lines(row["text"]) for row in rows] == brute_force.first_lines(texts, 1, 50, 5)
     assert any(row["n_removed"] for row in rows)
