@@ -101,24 +101,25 @@ class Shard:
                 head = entries[bisect_left(entries, origin + wanted[place])] - origin
                 heappush(heap, (head, own, origin))
 
-    def links(self, query: int) -> Iterator[int]:
+    def links(self, query: int, among: int | None = None) -> Iterator[int]:
         """For each other group that has an earlier set similar to ``query``, one such set.
 
-        The groups are merged as they are found.
+        The groups are merged as they are found. ``among`` confines this to so many first sets.
         """
+        stop = query if among is None else min(among, query)
         lists = self._lists[self._offsets[query] : self._offsets[query + 1]]
         lists = lists[np.argsort(-self._lengths[lists])]
-        together = self._percent * (self._sizes[:query] + self._sizes[query])
+        together = self._percent * (self._sizes[:stop] + self._sizes[query])
         required = -(-together // (100 + self._percent))
-        possible = np.minimum(self._shared[:query], self._shared[query]) >= required
-        groups = self._groups
-        while len(wanted := np.flatnonzero(possible & (groups[:query] != groups[query]))):
+        possible = np.minimum(self._shared[:stop], self._shared[query]) >= required
+        groups, screened = self._groups, False
+        while len(wanted := np.flatnonzero(possible & (groups[:stop] != groups[query]))):
             threshold = int(required[wanted].min())
             long, short = self._divide(lists, threshold)
-            if self._lengths[short].sum() > _DENSE_LISTS * len(wanted):
-                wanted = wanted[self._most_shared(query, wanted) >= required[wanted]]
-                if not len(wanted):
-                    return
+            if not screened and self._lengths[short].sum() > _DENSE_LISTS * len(wanted):
+                possible[wanted] = self._most_shared(query, wanted) >= required[wanted]
+                screened = True
+                continue
             weights = self._weights[long]
             for found, weight in self._merge_skip(short, threshold - weights.sum(), wanted):
                 if weight + weights[self._probe(long, found) == found].sum() >= required[found]:

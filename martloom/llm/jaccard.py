@@ -4,8 +4,9 @@
 2. The sets are dealt into shards of bounded size, with similar ones mostly together, and each shard
    is searched with DivideSkip. That connects nearly everything, large groups of copies included.
    Of a shard's equal sets one goes on.
-3. Two linked sets share one of their rarest shingles. So each set visits the shards in which such a
-   shingle belongs to a group other than its own, and is searched for there. No link is missed.
+3. Two linked sets share one of their rarest shingles. The sets that share one with another group
+   are dealt anew, by those shingles. Each visits the shards in which such a shingle belongs to a
+   group other than its own, and is searched for there. No link is missed.
 
 Shingles are compared by 64-bit hash.
 """
@@ -219,29 +220,50 @@ def _prefixes(sets: DataFrame, homes: DataFrame, percent: int) -> DataFrame:
     return (
         held.groupBy("node")
         .agg(rarest_first.alias("rarest"))
-        .join(homes.select("node", "size", "standing", "shard"), "node")
+        .join(homes.select("node", "size", "standing"), "node")
         .withColumn("shingle", F.explode(F.slice("rarest", 1, length)))
         .drop("rarest")
     )
 
 
-def _visits(prefixes: DataFrame) -> DataFrame:
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The shingles in prefixes of several groups, with their ``holders`` and ``top`` standing."""
+    tallies = prefixes.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("standing").alias("bottom"),
+        F.max("standing").alias("top"),
+    )
+    return lookup(prefixes, tallies.where("bottom < top").drop("bottom"), "shingle")
+
+
+def _reseat(contested: DataFrame, capacity: int) -> DataFrame:
+    """A new ``shard`` for each set, by the shingle of its prefix that most prefixes have.
+
+    A near copy's smallest shingle may come from its own edit, so the first deal leaves a few copies
+    of a common text in every shard. Left there, they would draw all the others to every shard.
+    """
+    locality = F.max(F.struct("holders", "shingle"))["shingle"].alias("locality")
+    sets = materialize(contested.groupBy("node", "size", "standing").agg(locality), "localities")
+    return _seat(sets, capacity).where("home").select("node", "standing.group", "shard")
+
+
+def _visits(contested: DataFrame, hosts: DataFrame) -> DataFrame:
     """The shards that each set must visit. Of two groups, the smaller one does the visiting."""
-    top = F.max("standing").alias("top")
-    hosts = prefixes.groupBy("shingle", "shard").agg(top)
-    outranked, hot = F.col("standing") < F.col("top"), HotKeys(prefixes, "shingle")
-    guests = lookup(prefixes, prefixes.groupBy("shingle").agg(top), "shingle", hot=hot)
-    invited = skewed_join(guests.where(outranked).drop("top", "shard"), hosts, "shingle", hot=hot)
+    hosted = contested.join(hosts.select("node", "shard"), "node")
+    tops = hosted.groupBy("shingle", "shard").agg(F.max("standing").alias("top"))
+    outranked, hot = F.col("standing") < F.col("top"), HotKeys(contested, "shingle")
+    invited = skewed_join(contested.where(outranked).drop("top"), tops, "shingle", hot=hot)
     return invited.where(outranked).select("node", "standing.group", "size", "shard").distinct()
 
 
 def _receive_guests(percent: int, seats: pa.Table) -> pa.Table:
-    """The links that the ``asking`` sets of a shard find to sets of other groups."""
+    """The links that the ``asking`` sets of a shard find to its hosts of other groups."""
     seats = seats.sort_by([(name, "ascending") for name in ("asking", "locality", "node")])
     groups = seats["group"].to_numpy()
     index = Shard(*from_lists(seats["shingles"]), groups, percent)
     asking = np.flatnonzero(seats["asking"].to_numpy()).tolist()
-    found = [(query, other) for query in asking for other in index.links(query)]
+    hosts = len(seats) - len(asking)
+    found = [(query, other) for query in asking for other in index.links(query, hosts)]
     ends = groups[np.array(found, np.int64).reshape(-1, 2).T]
     return pa.table({"a": ends[0], "b": ends[1]})
 
@@ -252,7 +274,9 @@ def _links_between_groups(
     """All links that are still missing. A shard with very many visitors is copied."""
     standings = homes.groupBy("group").agg(F.struct(F.count("*"), "group").alias("standing"))
     prefixes = materialize(_prefixes(sets, lookup(homes, standings, "group"), percent), "prefixes")
-    visits = materialize(_visits(prefixes), "visits")
+    contested = materialize(_contested(prefixes), "contested")
+    hosts = materialize(_reseat(contested, capacity), "hosts")
+    visits = materialize(_visits(contested, hosts), "visits")
     copies = _pieces(visits, "shard", capacity)
     own_piece = F.pmod(F.xxhash64("node"), F.col("pieces"))
     each_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
@@ -263,7 +287,7 @@ def _links_between_groups(
         )
 
     guests = seated(lookup(visits, copies, "shard"), own_piece, asking=True)
-    seats = guests.union(seated(homes.join(copies, "shard"), each_piece, asking=False))
+    seats = guests.union(seated(hosts.join(copies, "shard"), each_piece, asking=False))
     shards = seats.join(sets.select("node", "locality", "shingles"), "node").groupBy(
         "shard", "piece"
     )
@@ -324,7 +348,7 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     overlaps = dealt_twice.agg(F.min("group").alias("a"), F.max("group").alias("b"))
     across_shards = _regrouping(overlaps.where("a < b").drop("node"))
     sets = seats.where(F.isnotnull("shingles"))
-    homes = materialize(across_shards(sets.select("node", "size", "shard", "group")), "homes")
+    homes = materialize(across_shards(sets.select("node", "size", "group")), "homes")
     across_groups = _regrouping(_links_between_groups(sets, homes, percent, capacity))
     grouped = across_groups(across_shards(seats.where("home").select(*_DOCUMENT, "group")))
     lone = seats.where(F.isnull("group")).select(*_DOCUMENT, "group")

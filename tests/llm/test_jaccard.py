@@ -63,6 +63,26 @@ def test_large_groups_and_common_passages_over_many_shards(spark, monkeypatch):
     assert_as_defined(grouped(spark, texts), texts)
 
 
+def test_copies_that_just_miss_each_other_do_not_visit_every_shard(spark, monkeypatch):
+    visits, plan_visits = [], jaccard._visits
+
+    def recorded(*tables):
+        visits.append(plan_visits(*tables))
+        return visits[-1]
+
+    monkeypatch.setattr(jaccard, "_visits", recorded)
+    copies = [edited(prose(1, 100), seed, 2) for seed in range(400)]
+    unrelated_pairs = [prose(seed, 3000) for seed in range(1000, 1150)] * 2
+    rows = grouped(spark, copies + unrelated_pairs)
+    assert_as_defined(rows[: len(copies)], copies)
+    assert 0 < visits[0].count() <= len(copies)
+
+
+def test_a_search_among_the_first_sets_passes_over_the_others():
+    shard = Shard(np.full(4, 3), np.tile(np.arange(3), 4), np.arange(4), 75)
+    assert list(shard.links(3, among=2)) == [0, 1]
+
+
 def test_another_width_and_similarity(spark):
     texts = [prose(seed, 14, vocabulary=6) for seed in range(80)]
     assert_as_defined(grouped(spark, texts, 2, 45), texts, 2, 45)
