@@ -1,17 +1,20 @@
 """Greedy search of a neighbour graph, for many queries at once.
 
-Each query keeps a *beam* of the nearest nodes found. In one hop it asks the blocks of the index to
-measure the nodes that the beam's newcomers link to; a block answers with those that are nearer than
-the beam's last, and with their links. A query is finished when no newcomer has an unseen link. Both
-halves of a hop are shuffles, so neither the index nor the queries need fit one machine.
+Each query keeps a *beam* of the nearest nodes found. In one hop it asks the blocks of the index for
+the links of the beam's newcomers, and then has them measure the linked nodes; a block answers with
+those that are nearer than the beam's last. A query is finished when a hop brings no newcomer. All
+questions and answers are shuffled, so neither the index nor the queries need fit one machine.
+Queries travel in *cohorts* of bounded size, and a cohort sends a block one message for them all.
 
 A beam of one width finds ever fewer true neighbours as the index grows. So each search measures its
 recall, and widens the beam until that is high enough.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.llm.arrays import from_lists, offsets_of, ranges, run_bounds
+from martloom.llm.arrays import from_lists, offsets_of, ranges, run_bounds, run_starts
 from martloom.llm.corpus import releasing_shuffles
 from martloom.llm.neighbour_graph import (
     NeighbourGraph,
@@ -37,38 +40,103 @@ from martloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-HOPS_PER_STORED_STEP = 3
+HOPS_PER_STORED_STEP = 2
+# How many nodes the beams of a cohort have together. A task holds the links of that many.
+NODES_PER_COHORT = 2**15
 
+_COMPONENTS_PER_BLOCK = 2**20
+_COMPONENTS_AT_ONCE = 2**15
 _SMALL_INDEX = 2**15
 _SMALL_INDEX_BEAM = 96
 
-# A message is a query's state, its request to a block, or a block's reply. Arrays travel as bytes.
-_STATE, _REQUEST, _REPLY, _FINISHED = range(4)
-_ARRAYS = {
-    "vector": np.float64,
-    "nodes": np.int64,
-    "distances": np.float64,
-    "degrees": np.int64,
-    "links": np.int64,
-    "seen": np.int64,
-}
+# A message is a block of the index, a cohort's state, its request to a block, or a block's reply.
+_INDEX, _STATE, _REQUEST, _REPLY, _FINISHED = range(5)
+_MESSAGES = "cohort bigint, block bigint, kind bigint, content binary"
 _ARROW_MESSAGES = pa.schema(
-    dict.fromkeys(["query", "kind", "block"], pa.int64())
-    | {"bound": pa.float64(), "nearest": pa.list_(pa.int64())}
-    | dict.fromkeys(_ARRAYS, pa.binary())
+    dict.fromkeys(["cohort", "block", "kind"], pa.int64()) | {"content": pa.binary()}
 )
-_MESSAGES = "query bigint, kind bigint, block bigint, bound double, nearest array<bigint>, " + (
-    ", ".join(f"{name} binary" for name in _ARRAYS)
-)
-
-
-def _message(query: int, kind: int, **fields) -> dict:
-    packed = {name: value.tobytes() for name, value in fields.items() if name in _ARRAYS}
-    return {"query": query, "kind": kind} | fields | packed
 
 
-def _array(name: str, *messages: dict) -> np.ndarray:
-    return np.frombuffer(b"".join(message[name] or b"" for message in messages), _ARRAYS[name])
+def _message(cohort: int | None, block: int, kind: int, **arrays: np.ndarray) -> dict:
+    """Whole numbers travel in the narrowest type that holds them."""
+    for name, values in arrays.items():
+        if values.dtype.kind == "i" and values.min(initial=0) >= 0:
+            arrays[name] = values.astype(np.min_scalar_type(values.max(initial=0)))
+    return {"cohort": cohort, "block": block, "kind": kind, "content": pickle.dumps(arrays)}
+
+
+def _content(message: dict) -> dict[str, np.ndarray]:
+    return {
+        name: values.astype(np.int64) if values.dtype.kind == "u" else values
+        for name, values in pickle.loads(message["content"]).items()
+    }
+
+
+def _received(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield from batch.slice(row, 1).to_pylist()
+
+
+def _by_query(name: str, *contents: dict) -> list[np.ndarray]:
+    """Each query's part of an array, from messages whose ``counts`` say how long the parts are."""
+    counts = np.stack([content["counts"] for content in contents])
+    starts = offsets_of(counts.ravel())[:-1].reshape(counts.shape)
+    values = np.concatenate([content[name] for content in contents])
+    return np.split(values[ranges(starts.T.ravel(), counts.T.ravel())], counts.sum(0).cumsum()[:-1])
+
+
+def _measure(block: dict, request: dict) -> dict:
+    """Those of the requested nodes that are within their query's bound, with their distances."""
+    counts, rows = request["counts"], request["rows"]
+    asking = np.flatnonzero(counts)
+    owners, distances = np.repeat(np.arange(len(asking)), counts[asking]), np.empty(len(rows))
+    at_once = math.ceil(_COMPONENTS_AT_ONCE / block["vectors"].shape[1])
+    for first in range(0, len(rows), at_once):
+        some = slice(first, first + at_once)
+        differences = block["vectors"].take(rows[some], axis=0)
+        differences -= request["vectors"].take(owners[some], axis=0)
+        distances[some] = np.square(differences, out=differences).sum(axis=1)
+    near = distances <= request["bounds"][owners]
+    return {
+        "counts": np.bincount(asking[owners[near]], minlength=len(counts)),
+        "nodes": block["nodes"][rows[near]],
+        "distances": distances[near],
+    }
+
+
+def _follow(block: dict, request: dict) -> dict:
+    """The links of the requested nodes."""
+    degrees = block["degrees"][request["rows"]]
+    return {
+        "counts": np.diff(offsets_of(degrees)[offsets_of(request["counts"])]),
+        "links": block["links"][ranges(block["starts"][request["rows"]], degrees)],
+    }
+
+
+def _serve(answer: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From messages sorted by block and kind, the reply to each request. States are passed on."""
+    for message in _received(batches):
+        if message["kind"] == _INDEX:
+            block = _content(message)
+            continue
+        if message["kind"] == _REQUEST:
+            reply = answer(block, _content(message))
+            message = _message(message["cohort"], message["block"], _REPLY, **reply)
+        yield pa.RecordBatch.from_pylist([message], _ARROW_MESSAGES)
+
+
+def _advance(move: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From messages sorted by cohort and kind, each cohort's new state and requests."""
+    for cohort, (*own,) in groupby(_received(batches), itemgetter("cohort")):
+        for message in own if own[0]["kind"] == _FINISHED else move(cohort, *map(_content, own)):
+            yield pa.RecordBatch.from_pylist([message], _ARROW_MESSAGES)
+
+
+def _final_beams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for state in map(_content, _received(batches)):
+        queries = np.repeat(state["queries"], state["counts"])
+        yield pa.record_batch({"query": queries, "node": state["nodes"]})
 
 
 @dataclass(frozen=True)
@@ -80,96 +148,117 @@ class _Walk:
     blocks: int
     beam: int
 
-    def _ask(self, state: dict, wanted: np.ndarray, bound: float) -> Iterator[dict]:
-        """The state with these nodes as seen, and a request to each block that has some of them."""
-        query, seen = state["query"], np.union1d(_array("seen", state), wanted)
-        parked_at = int(wanted[query % len(wanted)]) % self.blocks
-        yield state | _message(query, _STATE, block=parked_at, seen=seen)
-        wanted = wanted[np.argsort(wanted % self.blocks, kind="stable")]
-        for first, stop in pairwise(run_bounds(wanted % self.blocks)):
-            block, vector = int(wanted[first] % self.blocks), _array("vector", state)
-            yield _message(
-                query, _REQUEST, block=block, bound=bound, vector=vector, nodes=wanted[first:stop]
-            )
-
-    def start(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A query enters at a beam's worth of random nodes, and at its own if it is indexed."""
-        spread = np.arange(self.beam) * self.size // self.beam
-        for batch in batches:
-            for row in batch.to_pylist():
-                own = [] if row["node"] is None else [row["node"]]
-                entries = np.unique([*((spread + row["query"] % self.size) % self.size), *own])
-                vector = np.array(row["vector"][: self.dimension], np.float64)
-                state = _message(row["query"], _STATE, vector=vector, seen=spread[:0])
-                asked = self._ask(state, entries, np.inf)
-                yield pa.RecordBatch.from_pylist(list(asked), _ARROW_MESSAGES)
-
-    def measure(self, block: pa.Table, messages: pa.Table) -> pa.Table:
-        """Answer the requests to one block of the index, and pass the states on."""
+    def pack(self, block: pa.Table) -> pa.Table:
+        """The vectors or the links of a block as one message. Node ``n`` is row ``n // blocks``."""
         block = block.sort_by("node")
-        nodes, vectors = block["node"].to_numpy(), matrix_of(block["vector"], self.dimension)
-        degrees, links = from_lists(block["links"])
-        offsets, answers = offsets_of(degrees), []
-        for message in messages.to_pylist():
-            if message["kind"] != _REQUEST:
-                answers.append(message)
-                continue
-            rows = np.searchsorted(nodes, _array("nodes", message))
-            distances = np.square(vectors[rows] - _array("vector", message)).sum(axis=1)
-            near = distances <= message["bound"]
-            if near.any():
-                rows = rows[near]
-                found = {
-                    "nodes": nodes[rows],
-                    "distances": distances[near],
-                    "degrees": degrees[rows],
-                    "links": links[ranges(offsets[rows], degrees[rows])],
-                }
-                answers.append(_message(message["query"], _REPLY, **found))
-        return pa.Table.from_pylist(answers, _ARROW_MESSAGES)
-
-    def _move(self, state: dict, *replies: dict) -> Iterator[dict]:
-        if state["kind"] == _FINISHED:
-            yield state
-            return
-        nodes, distances = (_array(name, *replies, state) for name in ("nodes", "distances"))
-        degrees, links = _array("degrees", *replies), _array("links", *replies)
-        beam = np.lexsort([nodes, distances])[: self.beam]
-        newcomers = beam[beam < len(degrees)]
-        linked = links[ranges(offsets_of(degrees)[newcomers], degrees[newcomers])]
-        wanted = np.setdiff1d(linked, _array("seen", state))
-        if len(wanted):
-            state |= _message(state["query"], _STATE, nodes=nodes[beam], distances=distances[beam])
-            bound = distances[beam[-1]] if len(beam) == self.beam else np.inf
-            yield from self._ask(state, wanted, bound)
+        nodes = block["node"].to_numpy()
+        if "vector" in block.column_names:
+            arrays = {"nodes": nodes, "vectors": matrix_of(block["vector"], self.dimension)}
         else:
-            yield _message(state["query"], _FINISHED, block=state["block"], nearest=nodes[beam])
-
-    def advance(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From messages sorted by query and kind, each query's new state and requests."""
-        messages = (message for batch in batches for message in batch.to_pylist())
-        for _, own in groupby(messages, itemgetter("query")):
-            yield pa.RecordBatch.from_pylist(list(self._move(*own)), _ARROW_MESSAGES)
+            degrees, links = from_lists(block["links"])
+            arrays = {"starts": offsets_of(degrees), "degrees": degrees, "links": links}
+        message = _message(None, int(nodes[0]) % self.blocks, _INDEX, **arrays)
+        return pa.Table.from_pylist([message], _ARROW_MESSAGES)
+
+    def _ask(self, cohort: int, state: dict, wanted: list, *told: str) -> Iterator[dict]:
+        """The state, and a request to each block that has some of a query's ``wanted`` nodes."""
+        rows, blocks = np.divmod(np.concatenate(wanted), self.blocks)
+        yield _message(cohort, cohort % self.blocks, _STATE if len(rows) else _FINISHED, **state)
+        owners = np.repeat(np.arange(len(wanted)), list(map(len, wanted)))
+        order = np.argsort(blocks.astype(np.min_scalar_type(self.blocks)), kind="stable")
+        for first, stop in pairwise(run_bounds(blocks[order])):
+            own = order[first:stop]
+            counts = np.bincount(owners[own], minlength=len(wanted))
+            request = {name: state[name][counts > 0] for name in told}
+            request |= {"counts": counts, "rows": rows[own]}
+            yield _message(cohort, int(blocks[own[0]]), _REQUEST, **request)
+
+    def start(self, asking: pa.Table) -> pa.Table:
+        """A query enters at a beam's worth of random nodes, and at its own if it is indexed."""
+        rows, entries = asking.sort_by("query").to_pylist(), []
+        spread = np.arange(self.beam) * self.size // self.beam
+        for row in rows:
+            own = [] if row["node"] is None else [row["node"]]
+            entries.append(np.unique([*((spread + row["query"] % self.size) % self.size), *own]))
+        state = {
+            "queries": np.array([row["query"] for row in rows]),
+            "vectors": np.array([row["vector"][: self.dimension] for row in rows], np.float64),
+            "bounds": np.full(len(rows), np.inf),
+            "counts": np.zeros(len(rows), np.int64),
+            "nodes": np.zeros(0, np.int64),
+            "distances": np.zeros(0),
+        }
+        asked = self._ask(rows[0]["cohort"], state, entries, "vectors", "bounds")
+        return pa.Table.from_pylist(list(asked), _ARROW_MESSAGES)
+
+    def admit(self, cohort: int, state: dict, *measured: dict) -> Iterator[dict]:
+        """Keep the nearest nodes in each beam, and ask for the links of its newcomers."""
+        offers = (_by_query(name, state, *measured) for name in ("nodes", "distances"))
+        beams, bounds = [], []
+        for held, nodes, distances in zip(state["counts"], *offers, strict=True):
+            last = self.beam - 1
+            bounds.append(np.partition(distances, last)[last] if last < len(nodes) else np.inf)
+            near = np.flatnonzero(distances <= bounds[-1])
+            beam = near[np.lexsort([nodes[near], distances[near]])[: self.beam]]
+            beams.append((nodes[beam], distances[beam], nodes[beam[beam >= held]]))
+        nodes, distances, newcomers = zip(*beams, strict=True)
+        state |= {
+            "bounds": np.array(bounds),
+            "counts": np.array(list(map(len, nodes))),
+            "nodes": np.concatenate(nodes),
+            "distances": np.concatenate(distances),
+        }
+        return self._ask(cohort, state, newcomers)
+
+    def explore(self, cohort: int, state: dict, *followed: dict) -> Iterator[dict]:
+        """Have the linked nodes measured that are not in the beam.
+
+        A bound only shrinks, so a node that lost once loses again, and need not be remembered.
+        """
+        linked, beams = map(np.sort, _by_query("links", *followed)), _by_query("nodes", state)
+        wanted = [
+            np.setdiff1d(links[run_starts(links)], beam, assume_unique=True)
+            for links, beam in zip(linked, beams, strict=True)
+        ]
+        return self._ask(cohort, state, wanted, "vectors", "bounds")
+
+
+def _exchange(messages: DataFrame, index: DataFrame, answer: Callable, move: Callable) -> DataFrame:
+    """The blocks ``answer`` their requests one at a time, and the cohorts ``move`` on from that."""
+    by_block = index.union(messages).repartition("block").sortWithinPartitions("block", "kind")
+    replies = by_block.mapInArrow(partial(_serve, answer), _MESSAGES)
+    by_cohort = replies.repartition("cohort").sortWithinPartitions("cohort", "kind")
+    return by_cohort.mapInArrow(partial(_advance, move), _MESSAGES)
 
 
 def _beams(asking: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
     """Each ``query`` with every ``node`` of its final beam."""
-    blocks = block_count(asking.sparkSession, graph.size, graph.dimension)
+    spark = asking.sparkSession
+    blocks = block_count(spark, graph.size * graph.dimension, _COMPONENTS_PER_BLOCK)
+    cohorts = block_count(spark, asking.count() * (beam + graph.dimension), NODES_PER_COHORT)
     walk = _Walk(graph.size, graph.dimension, blocks, beam)
-    index = graph.nodes.withColumn("block", F.col("node") % blocks).groupBy("block")
-    located = lookup(asking, graph.nodes.select("vector", "node"), "vector", "left")
-    messages = located.mapInArrow(walk.start, _MESSAGES)
-    done, beams = F.col("kind") == _FINISHED, []
+
+    def packed(column: str) -> DataFrame:
+        by_block = graph.nodes.select("node", column).groupBy(F.col("node") % blocks)
+        return materialize(by_block.applyInArrow(lambda own: walk.pack(own), _MESSAGES), "blocks")
+
+    vectors, links = packed("vector"), packed("links")
+    messages = (
+        lookup(asking, graph.nodes.select("vector", "node"), "vector", "left")
+        .withColumn("cohort", F.pmod(F.xxhash64("query"), F.lit(cohorts)))
+        .groupBy("cohort")
+        .applyInArrow(lambda own: walk.start(own), _MESSAGES)
+    )
+    done, finished = F.col("kind") == _FINISHED, []
     while True:
         for _ in range(HOPS_PER_STORED_STEP):
-            met = index.cogroup(messages.groupBy("block"))
-            replies = met.applyInArrow(lambda block, asked: walk.measure(block, asked), _MESSAGES)
-            by_query = replies.repartition("query").sortWithinPartitions("query", "kind")
-            messages = by_query.mapInArrow(walk.advance, _MESSAGES)
+            messages = _exchange(messages, vectors, _measure, walk.admit)
+            messages = _exchange(messages, links, _follow, walk.explore)
         messages, left = materialize_and_measure(messages, "search", open=F.count_if(~done))
-        beams.append(messages.where(done).select("query", F.explode("nearest").alias("node")))
+        finished.append(messages.where(done))
         if not left["open"]:
-            return union_all(beams)
+            beams = union_all(finished).mapInArrow(_final_beams, "query bigint, node bigint")
+            return materialize(beams, "beams")
         messages = messages.where(~done)
 
 

@@ -4,13 +4,13 @@ Every node starts with random neighbours. In each step Spark joins the edges, in
 the vectors, which brings each node's neighbourhood to one task. Its members are neighbours of
 neighbours to each other; they are compared, and every node keeps the nearest that it was offered.
 Nodes are hashed into blocks of bounded size, and a vector goes only once to a block that needs it:
-at most once for each of its edges. Vectors and offers travel between the blocks in parcels.
+at most once for each of its edges. Edges, vectors and offers travel between the blocks in parcels,
+and a block is stored as one parcel from step to step.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 import numpy as np
@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martloom.llm.arrays import from_lists, portions, ranges, run_bounds, run_starts, to_lists
+from martloom.llm.arrays import (
+    fold,
+    from_lists,
+    portions,
+    ranges,
+    run_bounds,
+    run_starts,
+    to_lists,
+)
 from martloom.llm.corpus import releasing_shuffles
 from martloom.llm.parcels import PARCELS, ByRemainder, arrived, deliver, posted, send
 from martloom.operators.ordered import with_position
@@ -31,13 +39,16 @@ ship_with_tasks(__name__)
 # How many vector components a block's own nodes have. A task also holds those of their neighbours.
 COMPONENTS_PER_BLOCK = 2**17
 
+_BLOCKS_PER_CORE = 8
 _OFFERS_PER_NEIGHBOURHOOD = 6
 _PAIRS_AT_ONCE = 2**19
 _LONG_LINKS = 2
+_TICKETS = pa.schema({"node": pa.int64(), "ticket": pa.int64()})
 _OFFERS = pa.schema(
     {"node": pa.int64(), "offered": pa.list_(pa.int64()), "distances": pa.list_(pa.float32())}
 )
 _LISTS = "neighbours array<bigint>, distances array<float>, fresh array<boolean>"
+_LIST_ITEMS = {"neighbours": pa.int64(), "distances": pa.float32(), "fresh": pa.bool_()}
 
 
 @dataclass(frozen=True)
@@ -81,9 +92,13 @@ def padded(vectors: DataFrame, dimension: int) -> DataFrame:
     return vectors.withColumn("vector", F.concat("vector", zeros))
 
 
-def block_count(spark: SparkSession, size: int, dimension: int) -> int:
-    """Into how many blocks the nodes are hashed."""
-    return max(shuffle_partitions(spark), math.ceil(size * dimension / COMPONENTS_PER_BLOCK))
+def block_count(spark: SparkSession, load: int, capacity: int) -> int:
+    """Into how many blocks a load is hashed: enough to bound each and to keep all cores busy.
+
+    Blocks write to one another, so any more would only make their messages more and smaller.
+    """
+    busy = min(shuffle_partitions(spark), _BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    return max(busy, math.ceil(load / capacity))
 
 
 def matrix_of(vectors: pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -128,18 +143,59 @@ def _compare(
     return seats[place, one], seats[place, other], np.abs(distances.ravel()[offers])
 
 
-def _guests(blocks: int, dimension: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _random_edges(graph: pa.Table, degree: int, size: int, seed: int) -> pa.Table:
+    """The first edges of a block's nodes, each to another node if there is one."""
+    nodes = np.repeat(graph["node"].to_numpy(), degree)
+    draws = fold(np.full_like(nodes, seed), nodes, np.arange(len(nodes)) % degree)
+    others = (nodes + 1 + (draws % max(size - 1, 1)).astype(np.int64)) % size
+    return pa.table({"node": nodes, "neighbour": others, "fresh": np.ones(len(nodes), bool)})
+
+
+def _held_edges(graph: pa.Table) -> pa.Table:
+    """The edges from a block's nodes to their neighbours."""
+    counts, others = from_lists(graph["neighbours"])
+    nodes, fresh = np.repeat(graph["node"].to_numpy(), counts), from_lists(graph["fresh"])[1]
+    return pa.table({"node": nodes, "neighbour": others, "fresh": fresh})
+
+
+def _drawn_edges(edges: pa.Table, count: int, *seeds: int) -> pa.Table:
+    """At most ``count`` edges to each neighbour. Drawing from parts first changes nothing."""
+    nodes, others = edges["node"].to_numpy(), edges["neighbour"].to_numpy()
+    order = np.argsort(fold(*(np.full_like(nodes, seed) for seed in seeds), nodes, others))
+    order = order[np.argsort(others[order] * len(order) + np.arange(len(order)))]
+    bounds = run_bounds(others[order])
+    return edges.take(order[ranges(bounds[:-1], np.minimum(np.diff(bounds), count))])
+
+
+def _tickets(edges: pa.Table) -> pa.Table:
+    """A *ticket* is twice the node whose neighbourhood it admits to, plus 1 if the edge is new."""
+    ends = np.stack([edges[name].to_numpy() for name in ("node", "neighbour")])
+    tickets = 2 * ends[::-1] + edges["fresh"].to_numpy()
+    return pa.table({"node": ends.ravel(), "ticket": tickets.ravel()})
+
+
+def _guests(blocks: int, dimension: int, graph: pa.Table, issued: pa.Table) -> pa.Table:
     """Each node once for every ``block`` that it has tickets for, with those tickets."""
-    for batch in batches:
-        for first, stop in portions(np.full(len(batch), dimension), COMPONENTS_PER_BLOCK):
-            nodes = batch.slice(first, stop - first)
-            counts, tickets = from_lists(nodes["tickets"])
-            visits = np.repeat(np.arange(len(nodes)), counts) * blocks + (tickets >> 1) % blocks
-            order = np.lexsort([tickets, visits])
-            bounds = run_bounds(visits[order])
-            rows, hosts = np.divmod(visits[order[bounds[:-1]]], blocks)
-            columns = {name: nodes[name].take(rows) for name in ("node", "vector", "bound")}
-            yield pa.table(columns | {"block": hosts, "tickets": to_lists(bounds, tickets[order])})
+    nodes = graph["node"].to_numpy()
+    holders = np.concatenate([issued["node"].to_numpy(), nodes]) // blocks
+    tickets = np.concatenate([issued["ticket"].to_numpy(), 2 * nodes])
+    visits = (tickets >> 1) % blocks * len(nodes) + holders
+    order = np.argsort(visits * (tickets.max() + 1) + tickets)
+    bounds = run_bounds(visits[order])
+    hosts, rows = np.divmod(visits[order[bounds[:-1]]], len(nodes))
+    # Arrow copies lists of a fixed length much faster.
+    vectors = graph["vector"].cast(pa.list_(graph["vector"].type.value_type, dimension))
+    columns = {name: graph[name].take(rows) for name in ("node", "bound")}
+    columns["vector"] = vectors.take(rows)
+    return pa.table(columns | {"block": hosts, "tickets": to_lists(bounds, tickets[order])})
+
+
+def _with_bounds(graph: pa.Table, degree: int) -> pa.Table:
+    """Add the distance that an offer must beat. A node that lacks neighbours takes any."""
+    counts, distances = from_lists(graph["distances"])
+    bounds, full = np.full(len(graph), np.inf, np.float32), counts == degree
+    bounds[full] = distances[np.cumsum(counts)[full] - 1]
+    return graph.append_column("bound", pa.array(bounds))
 
 
 def _local_join(degree: int, dimension: int, scale: float, guests: pa.Table) -> pa.Table:
@@ -217,34 +273,96 @@ def _edges(graph: DataFrame, detail: str) -> DataFrame:
     )
 
 
-def _descend(
-    graph: DataFrame, edges: DataFrame, blocks: int, degree: int, dimension: int, scale: float
-) -> DataFrame:
-    """One step. A *ticket* is twice the node whose neighbourhood it admits to, plus 1 if new."""
+@dataclass(frozen=True)
+class _Descent:
+    """The steps of a descent. Its graph has one parcel for each block, with the nodes in order."""
+
+    size: int
+    dimension: int
+    blocks: int
+    degree: int
+    scale: float
+    seed: int
+
+    def _by(self, column: str) -> ByRemainder:
+        return ByRemainder(column, self.blocks)
+
+    def _opened(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield self._by("node").combine([parcel.as_py()])
+
+    def _at_home(
+        self, graph: DataFrame, mail: DataFrame, kind: pa.Schema, work: Callable, schema: str
+    ) -> DataFrame:
+        """Have each block ``work`` on the records of a ``kind`` that were posted to its nodes."""
+        to_homes = self._by("node")
+
+        def unpack(block: pa.Table, own: pa.Table) -> pa.Table:
+            parcels = own["parcel"].to_pylist()
+            records = to_homes.combine(parcels) if parcels else kind.empty_table()
+            return work(to_homes.combine(block["parcel"].to_pylist()), records)
+
+        by_block = graph.groupBy("slot").cogroup(arrived(mail, to_homes).groupBy("slot"))
+        return by_block.applyInArrow(unpack, schema)
+
+    def _stored(self, block: pa.Table, **counts: int) -> pa.Table:
+        ((slot, parcel),) = self._by("node").pack(block, 1)
+        return pa.Table.from_pylist([{"slot": slot, "parcel": parcel} | counts])
+
+    def start(self, nodes: DataFrame) -> DataFrame:
+        """The graph of these ``(node, vector)`` without any edge."""
+
+        def pack(block: pa.Table) -> pa.Table:
+            for name, kind in _LIST_ITEMS.items():
+                block = block.append_column(name, pa.nulls(len(block), pa.list_(kind)))
+            return self._stored(block.sort_by("node"))
+
+        return nodes.groupBy(F.col("node") % self.blocks).applyInArrow(pack, PARCELS)
+
+    def descend(self, graph: DataFrame, step: int) -> DataFrame:
+        """The graph after one more step, with the number of edges ``renewed`` in each block."""
+        to_homes, to_neighbours, to_hosts = map(self._by, ("node", "neighbour", "block"))
+
+        # A hub's neighbourhood gets another sample of its inbound edges in every step. Senders
+        # draw too, so that those edges never all meet in one task.
+        def drawn(edges: pa.Table) -> pa.Table:
+            return _drawn_edges(edges, 2 * self.degree, self.seed, step) if step else edges
+
+        def edges_of(block: pa.Table) -> pa.Table:
+            if step:
+                return drawn(_held_edges(block))
+            return _random_edges(block, self.degree, self.size, self.seed)
+
+        def issue(edges: pa.Table) -> pa.Table:
+            return posted(to_homes, _tickets(drawn(edges)))
+
+        def travel(block: pa.Table, tickets: pa.Table) -> pa.Table:
+            block = _with_bounds(block, self.degree)
+            return posted(to_hosts, _guests(self.blocks, self.dimension, block, tickets))
+
+        def local_join(guests: pa.Table) -> pa.Table:
+            return posted(to_homes, _local_join(self.degree, self.dimension, self.scale, guests))
 
-    def ticket(member: str, host: str) -> Column:
-        number = 2 * F.col(host) + F.col("fresh").cast("bigint")
-        return F.struct(F.col(member).alias("node"), number.alias("ticket"))
+        def accept(block: pa.Table, offers: pa.Table) -> pa.Table:
+            block = _accept(self.degree, block, offers)
+            return self._stored(block, renewed=int(from_lists(block["fresh"])[1].sum()))
 
-    both_ways = F.array(ticket("node", "neighbour"), ticket("neighbour", "node"))
-    with_own = F.array_append(F.collect_list("ticket"), 2 * F.col("node")).alias("tickets")
-    tickets = edges.select(F.inline(both_ways)).repartition("node").groupBy("node").agg(with_own)
-    bound = F.coalesce(F.get("distances", degree - 1), F.lit(math.inf).cast("float"))
-    holders = tickets.join(graph.select("node", "vector", bound.alias("bound")), "node")
-    to_hosts, to_homes = ByRemainder("block", blocks), ByRemainder("node", blocks)
+        graph = graph.select("slot", "parcel")
+        edges = send(graph, lambda batches: map(edges_of, self._opened(batches)), to_neighbours)
+        tickets = deliver(edges, to_neighbours, issue, PARCELS)
+        guests = self._at_home(graph, tickets, _TICKETS, travel, PARCELS)
+        offers = deliver(guests, to_hosts, local_join, PARCELS)
+        return self._at_home(graph, offers, _OFFERS, accept, f"{PARCELS}, renewed bigint")
 
-    def local_join(guests: pa.Table) -> pa.Table:
-        return posted(to_homes, _local_join(degree, dimension, scale, guests))
+    def rows(self, graph: DataFrame, vector_type: str) -> DataFrame:
+        """The graph with one row for each node."""
 
-    def accept(own: pa.Table, mail: pa.Table) -> pa.Table:
-        parcels = mail["parcel"].to_pylist()
-        return _accept(degree, own, to_homes.combine(parcels) if parcels else _OFFERS.empty_table())
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in self._opened(batches):
+                yield from block.to_batches()
 
-    sent = send(holders.sortWithinPartitions("node"), partial(_guests, blocks, dimension), to_hosts)
-    offers = arrived(deliver(sent, to_hosts, local_join, PARCELS), to_homes)
-    schema = f"node bigint, vector {dict(graph.dtypes)['vector']}, {_LISTS}"
-    by_block = graph.groupBy(F.col("node") % blocks).cogroup(offers.groupBy("slot"))
-    return by_block.applyInArrow(accept, schema)
+        return graph.mapInArrow(unpack, f"node bigint, vector {vector_type}, {_LISTS}")
 
 
 def _with_links(graph: DataFrame, degree: int, size: int, seed: int) -> DataFrame:
@@ -286,19 +404,15 @@ def build_graph(
     size = nodes.count()
     members = materialize(lookup(rows, nodes, "vector").select("vec_id", "node").distinct())
 
-    blocks = block_count(embeddings.sparkSession, size, dimension)
-    descend = partial(_descend, blocks=blocks, degree=degree, dimension=dimension, scale=scale)
-    graph = nodes.select("*", F.inline(F.array(F.lit(None).cast(f"struct<{_LISTS}>"))))
-    strangers = F.explode(_random_others(degree, size, seed)).alias("neighbour")
-    edges = nodes.select("node", strangers, F.lit(True).alias("fresh"))
+    blocks = block_count(embeddings.sparkSession, size * dimension, COMPONENTS_PER_BLOCK)
+    descent = _Descent(size, dimension, blocks, degree, scale, seed)
+    graph = materialize(descent.start(nodes), "graph")
     for step in range(max_steps):
         graph, renewed = materialize_and_measure(
-            descend(graph, edges), "graph", edges=F.sum(F.size(F.array_remove("fresh", False)))
+            descent.descend(graph, step), "graph", edges=F.sum("renewed")
         )
         if (renewed["edges"] or 0) <= settled * degree * size:
             break
-        # A hub's neighbourhood gets another sample of its inbound edges in every step.
-        draw = F.xxhash64(F.lit(seed), F.lit(step), "node", "neighbour")
-        edges = _first_per_neighbour(_edges(graph, "fresh"), 2 * degree, draw)
+    graph = descent.rows(graph, dict(nodes.dtypes)["vector"])
     linked = materialize(_with_links(graph, degree, size, seed), "index")
     return NeighbourGraph(linked, members, size, dimension)

@@ -3,9 +3,10 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from martloom.llm import parcels, queries
+from martloom.llm import graph_search, neighbour_graph, parcels, queries
 from martloom.llm.graph_search import search_graph
 from martloom.llm.neighbour_graph import NeighbourGraph, build_graph
 from martloom.llm.recall import measure_recall
@@ -59,6 +60,31 @@ def test_the_search_widens_where_a_narrow_beam_loses_neighbours(spark):
     assert len(found) == 30 and recall(found, vectors) >= 0.95
 
 
+def test_queries_share_their_messages_to_the_blocks(spark, monkeypatch):
+    stored, store = [], graph_search.materialize_and_measure
+
+    def counted(*arguments, **metrics):
+        messages, measured = store(*arguments, **metrics)
+        stored.append(messages.count())
+        return messages, measured
+
+    monkeypatch.setattr(graph_search, "materialize_and_measure", counted)
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(300, 8)).tolist(), start=-150))
+    rows = frame(spark, EMBEDDINGS, list(vectors.items()))
+    found = answers(search_graph(rows, build_graph(rows, max_steps=1)))
+    assert len(found) == 300 and recall(found, vectors) >= 0.95
+    # Each of eight cohorts has its state, and at most one request to each of eight blocks.
+    assert max(stored) <= 8 * (1 + 8)
+
+
+def test_drawing_a_hubs_edges_in_parts_first_gives_the_same_edges():
+    edges = pa.table({"node": np.arange(1000), "neighbour": [7] * 997 + [8] * 3})
+    parts = [neighbour_graph._drawn_edges(edges.slice(n, 100), 5, 0) for n in range(0, 1000, 100)]
+    drawn = neighbour_graph._drawn_edges(pa.concat_tables(parts), 5, 0)
+    assert drawn == neighbour_graph._drawn_edges(edges, 5, 0)
+    assert drawn["neighbour"].to_pylist() == [7] * 5 + [8] * 3
+
+
 def test_measured_recall_counts_the_true_neighbours_found(spark):
     rows = frame(spark, EMBEDDINGS, [(n, [2.0**n]) for n in range(9)] + [(9, None)]).repartition(3)
     found = frame(spark, "query_id bigint, vec_id bigint", [(0, 1), (0, 2), (8, 7), (8, 0)])
