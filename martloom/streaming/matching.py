@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martloom.operators.sizes import is_broadcastable
 from martloom.operators.skew import lookup
 from martloom.scratch import materialize
 from martloom.sinks.partitions import overwrite_partitions
@@ -16,6 +17,32 @@ from martloom.streaming.outputs import Output, empty_batch, for_each_batch
 
 BATCH = "batch_number"
 
+_SIDE = "__side"
+_FOUND = "__found"
+
+
+def _as_side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(F.lit(side).alias(_SIDE), F.struct("*").alias(side))
+
+
+def _side_of(batch: DataFrame, side: str) -> DataFrame:
+    """One stream's rows of a stored batch. Parquet's statistics rule out the other's files."""
+    return batch.where(F.col(_SIDE) == side).select(f"{side}.*")
+
+
+def _matched_and_unmatched(
+    facts: DataFrame, dimension: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """The facts with their row of ``dimension`` and those that have none, both from one join."""
+    wanted = facts.select(key).distinct()
+    if is_broadcastable(wanted):
+        # A left join can't broadcast its facts, so even a few would shuffle the whole dimension.
+        dimension = dimension.join(wanted, key, "left_semi")
+    marked = dimension.withColumn(_FOUND, F.lit(True))
+    joined = materialize(lookup(facts, marked, key, "left"), "joined")
+    found = F.col(_FOUND).isNotNull()
+    return joined.where(found).drop(_FOUND), joined.where(~found).select(facts.columns)
+
 
 def append_matches(
     facts: DataFrame, dimension: DataFrame, key: str, output: Output
@@ -36,17 +63,9 @@ def append_matches(
         def before(table: str) -> DataFrame:
             return spark.table(sql_name(table)).where(F.col(BATCH) < number).drop(BATCH)
 
-        new_facts, new_keys = (
-            batch.dropna(subset=side).select(f"{side}.*") for side in batch.columns
-        )
-        needed = (
-            before(known)
-            .union(new_keys)
-            .join(new_facts.select(key).distinct(), key, "left_semi")
-        )
-        needed = materialize(needed, "needed")
-        matched = lookup(new_facts, needed, key).union(lookup(before(early), new_keys, key))
-        unmatched = lookup(new_facts, needed, key, "left_anti")
+        new_facts, new_keys = _side_of(batch, "fact"), _side_of(batch, "keyed")
+        at_once, unmatched = _matched_and_unmatched(new_facts, before(known).union(new_keys), key)
+        matched = at_once.union(lookup(before(early), new_keys, key))
         for table, rows in {output.table: matched, early: unmatched, known: new_keys}.items():
             rows = numbered(rows, number).select(spark.table(sql_name(table)).columns)
             if number == 0:
@@ -58,8 +77,7 @@ def append_matches(
     layouts = {output.table: no_facts.join(no_keys, key), early: no_facts, known: no_keys}
     for table, rows in layouts.items():
         ensure_layout(numbered(rows, 0), table, [BATCH])
-    sides = (
-        facts.select(F.struct("*").alias("fact")),
-        dimension.select(F.struct("*").alias("keyed")),
+    both = _as_side(facts, "fact").unionByName(
+        _as_side(dimension, "keyed"), allowMissingColumns=True
     )
-    return for_each_batch(sides[0].unionByName(sides[1], allowMissingColumns=True), output, match)
+    return for_each_batch(both, output, match)

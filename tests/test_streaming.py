@@ -1,5 +1,6 @@
 """Each stream is stopped after every delivery, and made to replay its last batch on restart."""
 
+import re
 import shutil
 from dataclasses import replace
 from decimal import Decimal
@@ -16,7 +17,7 @@ from martloom.scratch import unique_name
 from martloom.session import session_settings
 from martloom.sinks import partitions
 from martloom.sources.schemas import SCHEMAS
-from martloom.streaming import airline, calls, companies
+from martloom.streaming import airline, calls, companies, matching
 from martloom.streaming.inbox import read_inbox
 from martloom.streaming.outputs import Output
 from tests.building import (
@@ -124,6 +125,63 @@ def test_legs_and_tickets_meet_whichever_comes_first(rig):
     assert matched == [("a0", 2, "a", "p", 10), ("a0", 3, "a", "p", 10), ("b0", 1, "b", None, None)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_matching_with_null_keys_repeated_tickets_and_empty_deliveries(spark, rig, broadcast_limit):
+    deliveries = (
+        ([(None, "x", "p"), ("bare",), ()], [leg(None, 1), leg("bare", None), leg("a0", 1), ()]),
+        (booked(a=["p"]), []),
+        ([], []),
+        ([*booked(a=["q"]), ("bare",)], [leg("a0", 1), leg("a0", 2)]),
+    )
+    start = partial(airline.match_ticket_legs, rig.stream("tickets"), rig.stream("ticket_flights"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        for tickets, legs in deliveries:
+            rig.deliver("tickets", tickets)
+            rig.deliver("ticket_flights", legs)
+            table = rig.run(start)
+    assert rows_of(table, "ticket_no", "flight_id", "book_ref", "passenger_id") == [
+        *(("a0", number, "a", passenger) for number in (1, 2) for passenger in "pq"),
+        ("bare", None, None, None),
+    ]
+    early = spark.table(f"{rig.output.table}__early")
+    assert rows_of(early, "ticket_no", "flight_id") == [(None, None), (None, 1), ("a0", 1)]
+
+
+@pytest.fixture
+def explained_matching(spark, rig, monkeypatch, capsys):
+    def explaining(write):
+        def explain_and_write(rows, name):
+            rows.explain()
+            return write(rows, name)
+
+        return explain_and_write
+
+    def plans_of_a_later_batch():
+        tickets, legs = rig.stream("tickets"), rig.stream("ticket_flights")
+        rig.deliver("tickets", booked(a=["p"]))
+        airline.match_ticket_legs(tickets, legs, rig.output).awaitTermination()
+        for name in "materialize", "overwrite_partitions":
+            monkeypatch.setattr(matching, name, explaining(getattr(matching, name)))
+        rig.deliver("ticket_flights", [leg("a0", 1), leg("b0", 1)])
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            airline.match_ticket_legs(tickets, legs, rig.output).awaitTermination()
+        return capsys.readouterr().out
+
+    return plans_of_a_later_batch
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_new_legs_are_joined_once_and_read_without_the_new_tickets(explained_matching):
+    scans = re.findall(r"FileScan parquet \[.*", explained_matching())
+    of_legs = [scan for scan in scans if "fact:struct" in scan]
+    assert len(of_legs) == 1
+    assert "EqualTo(__side,fact)" in of_legs[0]
+
+
+def test_a_few_legs_pick_out_their_tickets_before_any_shuffle(explained_matching):
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", explained_matching())
+
+
 def test_each_booking_is_in_four_windows(rig):
     first = [("a", at(6), Decimal(5)), ("undated", None, Decimal(7))]
     for rows in first, [("late", at(5.99), None)]:
