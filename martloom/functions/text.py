ticket_itineraries: send narrower legs through both shuffles

Symptom: Building the itineraries shuffled 234 MB for 40 MB of input.
Evidence: 164 MB went to the grouping by ticket, where every row carried a random 8-byte sort hash, the ticket's text and two full timestamps, which compress badly; the legs' join by flight took another 65 MB.
Fix: A ticket number of digits travels as a bigint that is its own sort key, and the arrival as a duration; both are restored exactly, and any other ticket keeps its text and hash. Flights grow with the data and are not broadcast, and repeats are still dropped before the shuffle by ticket.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 400 s, shuffle 2.37 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1737 -> 1686 s, shuffle 14.65 -> 9.73 GB, spill 0.00 -> 0.00 GB, read 2.82 -> 2.82 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 400 -> 404 s, shuffle 2.37 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,6 +32,16 @@ def romanized(text: Column) -> Column:
     return text
 
 
+def code_as_number(code: Column) -> Column:
+    """A code of 1 to 18 digits as a bigint, behind a 1 that keeps leading zeros; else null."""
+    return F.when(code.rlike(r"\A[0-9]{1,18}\z"), F.concat(F.lit("1"), code).cast("bigint"))
+
+
+def number_as_code(number: Column) -> Column:
+    """The code that ``code_as_number`` made this number from."""
+    return F.substr(number.cast("string"), F.lit(2))
+
+
 def quoted(name: str) -> str:
     """A name as one Spark identifier, so that dots and other signs in it mean nothing."""
     return "`" + name.replace("`", "``") + "`"

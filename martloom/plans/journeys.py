@@ -2,10 +2,11 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import MONEY_TOTAL
+from martloom.functions.text import code_as_number, number_as_code
 from martloom.functions.times import micros, micros_between
 from martloom.operators.ordered import OrderedGroups, previous_row, sort_lead
 from martloom.plans import airline
@@ -18,6 +19,33 @@ SHORTEST_ACTUAL_LAYOVER = dt.timedelta(minutes=30)
 _LEG_ORDER = ("scheduled_departure", "flight_id")
 
 
+def _with_ticket_key(legs: DataFrame) -> DataFrame:
+    """Replace ``ticket_no`` by ``ticket_digits``, a number, which takes less room in a shuffle.
+
+    A ticket that can't be written as a number keeps its text in ``ticket_text`` instead.
+    """
+    return (
+        legs.withColumn("ticket_digits", code_as_number(F.col("ticket_no")))
+        .withColumn("ticket_text", F.when(F.isnull("ticket_digits"), F.col("ticket_no")))
+        .drop("ticket_no")
+    )
+
+
+def _with_duration(flights: DataFrame) -> DataFrame:
+    """Replace ``scheduled_arrival`` by ``duration``, which recurs and so compresses in a shuffle.
+
+    It is in microseconds. Where the departure is null it counts from 1970, to keep the arrival.
+    """
+    start = F.zeroifnull(F.unix_micros("scheduled_departure"))
+    timed = flights.withColumn("scheduled_arrival", F.unix_micros("scheduled_arrival") - start)
+    return timed.withColumnRenamed("scheduled_arrival", "duration")
+
+
+def _scheduled_arrival(leg: Column) -> Column:
+    start = F.zeroifnull(F.unix_micros(leg["scheduled_departure"]))
+    return F.timestamp_micros(start + leg["duration"])
+
+
 def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
     """Each ticket's legs on known flights as one route, with its ends, gaps and price.
 
@@ -28,10 +56,14 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
         *_LEG_ORDER, "scheduled_arrival", *airline.ROUTE
     )
     legs = airline.Legs(spark, source)
+    timetable = _with_duration(flights)
+    # Grouping columns are shuffled and a hash doesn't compress, so a number is its own sort lead.
+    digits, text = F.col("ticket_digits"), F.col("ticket_text")
+    lead = F.when(text.isNull(), digits).otherwise(sort_lead("ticket_text"))
     journeys = (
-        legs.on_flights(legs.repeated("amount"), flights)
-        .groupBy(sort_lead("ticket_no"), "ticket_no")
-        .agg(F.sort_array(F.collect_set(F.struct(*flights.columns, "amount"))).alias("journey"))
+        legs.on_flights(_with_ticket_key(legs.repeated("amount")), timetable)
+        .groupBy(lead.alias("lead"), text)
+        .agg(F.sort_array(F.collect_set(F.struct(*timetable.columns, "amount"))).alias("journey"))
     )
     journey = F.col("journey")
     first, last = F.element_at(journey, 1), F.element_at(journey, -1)
@@ -45,11 +77,11 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
         lambda total, fare: F.coalesce(total + fare, total, fare).cast(MONEY_TOTAL),
     )
     return journeys.select(
-        "ticket_no",
+        F.coalesce(text, number_as_code(F.col("lead"))).alias("ticket_no"),
         F.size(journey).alias("legs"),
         F.array_join(hops, ",").alias("itinerary"),
         first["scheduled_departure"].alias("first_departure"),
-        last["scheduled_arrival"].alias("last_arrival"),
+        _scheduled_arrival(last).alias("last_arrival"),
         F.size(breaks).alias("breaks"),
         (last["arrival_airport"] == first["departure_airport"]).alias("round_trip"),
         amount.alias("amount"),

@@ -1,9 +1,17 @@
 """The boundaries in the airline and company plans."""
 
+import pytest
+
 from martloom.plans import dossiers, journeys, operations, passengers, responses, sales
 from tests.building import airports, at, booked, document, flight, leg, response, warehouse
 from tests.comparing import rows_of
 
+# Made-up ticket numbers, many of which a plain cast to a number would merge, change or refuse.
+LOOKALIKE_TICKETS = [
+    *("7", "07", "0000000000007", "17", "2", "0", "00", "9" * 18, "9" * 19, "0" * 40),
+    *("", " 7", "7 ", "7\n", "+7", "-7", "7.0", "7e0", "\N{ARABIC-INDIC DIGIT SEVEN}", "x7", None),
+]
+
 
 def test_contacts_are_cleaned_but_never_salvaged(spark):
     # Made-up contacts, some of them broken on purpose.
@@ -58,6 +66,33 @@ def test_itineraries_follow_the_schedule(spark):
     ]
 
 
+def test_itineraries_keep_ticket_numbers_exactly(spark):
+    legs = [leg(ticket, number) for ticket in LOOKALIKE_TICKETS for number in (1, 2, 2, None)]
+    source = warehouse(spark, flights=[flight(1), flight(2, "B-C", 2)], ticket_flights=legs)
+    found = rows_of(journeys.ticket_itineraries(spark, source), "ticket_no", "itinerary")
+    assert len(found) == len(LOOKALIKE_TICKETS)
+    assert dict(found) == dict.fromkeys(LOOKALIKE_TICKETS, "A-B,B-C")
+    assert rows_of(journeys.ticket_itineraries(spark, warehouse(spark))) == []
+
+
+@pytest.mark.usefixtures("far_time_zone")
+def test_itineraries_over_incomplete_and_repeated_flights(spark):
+    flights = [
+        flight(1, scheduled_departure=None),
+        flight(2, scheduled_arrival=None, departure_airport=None),
+        flight(3, "A-B", 900, scheduled_arrival=at(microseconds=1)),
+        *(flight(4, "A-B", 0, 3), flight(4, "B-A", 0, 2), flight(4, "B-A", 0, 2)),
+    ]
+    legs = [leg(str(number), number) for number in (1, 2, 3, 4)]
+    source = warehouse(spark, flights=flights, ticket_flights=legs)
+    assert rows_of(journeys.ticket_itineraries(spark, source)) == [
+        ("1", 1, "A-B", None, at(1), 0, False, 10),
+        ("2", 1, "B", at(0), None, 0, None, 10),
+        ("3", 1, "A-B", at(900), at(microseconds=1), 0, False, 10),
+        ("4", 2, "B-A,A-B", at(0), at(3), 0, True, 20),
+    ]
+
+
 def test_overselling_is_counted_per_class(spark):
     fares = ["Economy", "Business", "Business", "Comfort", None, None]
     source = warehouse(

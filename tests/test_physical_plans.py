@@ -4,16 +4,16 @@ import re
 
 import pytest
 
-from martloom.plans import airline, companies, sales
+from martloom.plans import airline, companies, journeys, sales
 from martloom.plans.report import measures, questions
 from martloom.session import session_settings
 
 
 @pytest.fixture
 def explained(spark, tiny_tables, capsys):
-    def physical_plan(plan):
+    def physical_plan(plan, mode="simple"):
         with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            plan(spark, tiny_tables).explain()
+            plan(spark, tiny_tables).explain(mode=mode)
         return capsys.readouterr().out
 
     return physical_plan
@@ -46,3 +46,12 @@ def test_a_single_winner_needs_no_global_sort(explained):
 def test_one_shuffle_of_the_legs_removes_repeats_and_totals_tickets(explained):
     physical_plan = explained(lambda spark, source: airline.Legs(spark, source).fares_per_ticket())
     assert physical_plan.count("Exchange") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("plan", [journeys.ticket_itineraries])
+def test_journeys_shuffle_tickets_as_numbers_and_arrivals_as_durations(explained, plan):
+    inputs = re.findall(r"\) Exchange\nInput .*", explained(plan, "formatted"))
+    shuffled = set(re.findall(r"(\w+)#", " ".join(inputs)))
+    assert not shuffled & {"ticket_no", "scheduled_arrival"}
+    assert shuffled >= {"ticket_digits", "duration"}
