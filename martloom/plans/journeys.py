@@ -17,6 +17,7 @@ LONGEST_LAYOVER = dt.timedelta(hours=24)
 SHORTEST_ACTUAL_LAYOVER = dt.timedelta(minutes=30)
 
 _LEG_ORDER = ("scheduled_departure", "flight_id")
+_TICKET_KEY = ("ticket_digits", "ticket_text")
 
 
 def _with_ticket_key(legs: DataFrame) -> DataFrame:
@@ -91,19 +92,22 @@ def ticket_itineraries(spark: SparkSession, source: Source) -> DataFrame:
 def _connections(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """Each leg that continues its ticket's previous leg, from the same airport within a day.
 
-    The leg has its flight's route, schedule and ``columns``; ``inbound`` has the previous leg's.
+    The leg has its flight's route, scheduled departure, ``duration`` and ``columns``; ``inbound``
+    has the previous leg's.
     """
     flights = read_table(spark, source, "flights").select(
         *_LEG_ORDER, "scheduled_arrival", *airline.ROUTE, *columns
     )
     legs = airline.Legs(spark, source)
+    timetable = _with_duration(flights)
     # Repeats of a leg end up next to each other, so they need a shuffle of their own only if
     # they are many enough to make a ticket hot.
-    flown = legs.on_flights(legs.once() if legs.hot_tickets else legs.repeated(), flights)
-    journeys = OrderedGroups.of(flown, ["ticket_no"], _LEG_ORDER, skewed=bool(legs.hot_tickets))
-    layover = micros_between("inbound.scheduled_arrival", "scheduled_departure")
+    booked = legs.once() if legs.hot_tickets else legs.repeated()
+    flown = legs.on_flights(_with_ticket_key(booked), timetable)
+    journeys = OrderedGroups.of(flown, _TICKET_KEY, _LEG_ORDER, skewed=bool(legs.hot_tickets))
+    layover = micros_between(_scheduled_arrival(F.col("inbound")), "scheduled_departure")
     return (
-        journeys.scan(inbound=previous_row(*flights.columns))
+        journeys.scan(inbound=previous_row(*timetable.columns))
         .rows()
         .where(F.col("inbound.flight_id") != F.col("flight_id"))
         .where(F.col("inbound.arrival_airport") == F.col("departure_airport"))

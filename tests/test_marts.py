@@ -55,6 +55,27 @@ def test_connections_at_their_limits(spark):
     assert rows_of(journeys.unserved_city_demand(spark, source)) == [("a", "c", 4, "B")]
 
 
+@pytest.mark.usefixtures("as_if_large", "far_time_zone")
+@pytest.mark.parametrize("hot_tickets", [[], ["07", "x7", None]])
+def test_connections_keep_tickets_apart_and_take_incomplete_flights(spark, hot_tickets):
+    flights = [
+        flight(1, "A-B", scheduled_departure=None),
+        flight(2, "B-C", 25, scheduled_arrival=None),
+        flight(2, "B-C", 25, scheduled_arrival=None),
+        flight(3, "C-D", 26),
+        *(flight(number, "X-Y", number, departure_airport=None) for number in range(100, 400)),
+    ]
+    tickets = [*LOOKALIKE_TICKETS, *map(str, range(100, 200))]
+    legs = [leg(ticket, number) for ticket in tickets for number in (1, 1, 2, 3, None)]
+    legs += [leg(ticket, number) for ticket in hot_tickets for number in range(100, 400)]
+    known = airports(A="a", B="b", C="c", D="d")
+    source = warehouse(spark, flights=flights, ticket_flights=legs, airports=known)
+    count = len(tickets)
+    assert rows_of(journeys.missed_connections(spark, source)) == [("B", count, 0, 0, 0, count)]
+    assert rows_of(journeys.unserved_city_demand(spark, source)) == [("a", "c", count, "B")]
+    assert rows_of(journeys.unserved_city_demand(spark, warehouse(spark))) == []
+
+
 def test_itineraries_follow_the_schedule(spark):
     flights = [flight(3, "A-B", 0, 9), flight(1, "C-D", 2), flight(2, "D-A", 2)]
     legs = [*(leg("t", n) for n in (1, 1, 3, 8)), leg("t", 2, None), leg("u", 1, None)]

@@ -49,7 +49,7 @@ def test_one_shuffle_of_the_legs_removes_repeats_and_totals_tickets(explained):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("plan", [journeys.ticket_itineraries])
+@pytest.mark.parametrize("plan", [journeys.ticket_itineraries, journeys.unserved_city_demand])
 def test_journeys_shuffle_tickets_as_numbers_and_arrivals_as_durations(explained, plan):
     inputs = re.findall(r"\) Exchange\nInput .*", explained(plan, "formatted"))
     shuffled = set(re.findall(r"(\w+)#", " ".join(inputs)))
